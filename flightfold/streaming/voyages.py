@@ -1,0 +1,56 @@
+"""Voyage states kept up to date from a stream of log rows, and their continuous export."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from flightfold.jobs.exports import trial_destination
+from flightfold.plans.voyages import as_export_rows, fold_voyages, with_exportable
+from flightfold.schemas import VOYAGE_FACTS
+from flightfold.sources.codes import CodeLists
+from flightfold.storage.csv_export import Destination, csv_lines, publish
+from flightfold.storage.warehouse import Transaction, Warehouse
+from flightfold.streaming.runner import catch_up, start_stream, start_upserts
+
+LIVE_STATES = "live_voyage_state"
+EXPORTED = "exported_voyages"
+
+
+def start_voyage_states(
+    log: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep every voyage's state, and its number of log rows, in ``live_voyage_state``."""
+    states = fold_voyages(log, log_rows="count(1)")
+    return start_upserts(LIVE_STATES, ["voyageid"], states, warehouse, interval)
+
+
+def start_change_export(
+    log: DataFrame, warehouse: Warehouse, destination: Destination, interval: str | None = None
+) -> StreamingQuery:
+    """Export the voyages that each batch touches, once they have had an exportable row.
+
+    Exports are numbered by batch, and ``exported_voyages`` holds what a consumer has after
+    applying them in name order. A batch that stops before its commit is exported again.
+    """
+    rows = with_exportable(log, CodeLists.read(warehouse.snapshot()))
+    states = fold_voyages(rows, VOYAGE_FACTS, exportable="bool_or(exportable)")
+
+    def store(tables: Transaction, changed: DataFrame, batch_id: int) -> None:
+        voyages = tables.upsert(EXPORTED, as_export_rows(changed.where("exportable")), ["voyage_guid"])
+        if voyages.count:
+            publish(csv_lines(voyages.rows), f"schedule_changes_{batch_id:010d}", destination)
+
+    return start_stream("change_export", states, warehouse, store, interval)
+
+
+def stream_voyage_state(spark: SparkSession, location: str) -> DataFrame:
+    """Every voyage's latest known values after streaming the schedule log."""
+    return catch_up(start_voyage_states, spark, location, "schedule_log").read(LIVE_STATES)
+
+
+def stream_change_export(spark: SparkSession, location: str) -> DataFrame:
+    """What a consumer holds after applying the exports of the streamed schedule log."""
+
+    def start(log: DataFrame, warehouse: Warehouse) -> StreamingQuery:
+        return start_change_export(log, warehouse, trial_destination(warehouse))
+
+    return catch_up(start, spark, location, "schedule_log").read(EXPORTED)
