@@ -114,3 +114,15 @@ def file_retention(spark: SparkSession, location: str, today: date = defaults.TO
 def archive_age_sweep(spark: SparkSession, location: str, now: datetime = defaults.NOW) -> DataFrame:
     """The archived status files, in all subfolders, that are more than 90 days old."""
     return list_aged_files(trial_warehouse(spark, location), now)
+
+
+def retention_errors(spark: SparkSession, location: str, today: date = defaults.TODAY) -> DataFrame:
+    """What would stop a strict run: malformed rules, unknown actions and undatable entries."""
+    return apply_retention(trial_warehouse(spark, location), today, dry_run=True).errors
+
+
+def retained_files(spark: SparkSession, location: str, today: date = defaults.TODAY) -> DataFrame:
+    """The file store's listing as a retention run leaves it, with its dated archive folders."""
+    warehouse = trial_warehouse(spark, location)
+    apply_retention(warehouse, today)
+    return warehouse.read("stored_files").drop("file_text")

@@ -1,6 +1,2 @@
--- uses: slot_schedule_rows, slot_cutoff
-SELECT * FROM slot_schedule_rows
-WHERE slot_id IN (
-    SELECT slot_id FROM slot_rows
-    WHERE file_type = 3 AND file_date > (SELECT cutoff FROM slot_cutoff) AND slot_date > file_date
-)
+-- uses: slot_schedule_rows, waiting_slot_lines
+SELECT * FROM slot_schedule_rows SEMI JOIN waiting_slot_lines USING (slot_id)

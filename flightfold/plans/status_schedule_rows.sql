@@ -1,41 +1,7 @@
 -- The schedule rows of all status flights, before any mark.
--- uses: legs_at_airports
-WITH movements AS (
-    SELECT *, timezone('UTC', if(arr_dep = 'D', std, sta))::DATE AS flight_date
-    FROM legs_at_airports
-    JOIN (VALUES ('D'), ('A')) AS ends (arr_dep) ON arr_dep = 'D' OR leg_arr_apt != leg_dep_apt
-    WHERE dep_id IS NOT NULL AND arr_id IS NOT NULL AND if(arr_dep = 'D', leg_dep_apt, leg_arr_apt)
-        IN (SELECT airport_iata FROM airports WHERE of_interest)
-)
-SELECT leg_dep_apt || leg_arr_apt || strftime(flight_date, '%Y%m%d') || trim(airline_iata, ' ')
-        || trim(lpad(seller.carrier_flightnumber, 4, '0'), ' ') || arr_dep AS voyageid,
-    'O' AS feed, NULL::BIGINT AS slot_id, flight_id, seller.carrier_id, leg_id,
-    flight_kind AS message_kind, flight_transid, arr_dep, airline_iata, airline_icao,
-    lpad(seller.carrier_flightnumber, 4, '0') AS flightnumber,
-    seller.carrier_codeshare_type AS codeshare,
-    rpad(flier.carrier_code, 3, ' ') || lpad(flier.carrier_flightnumber, 4, '0')
-        AS operating_flightnumber,
-    flight_date, std, off_time, out_time, down_time, on_time, sta, sta AS eta, ata,
-    leg_dep_apt AS origin_iata, origin_icao, leg_arr_apt AS destination_iata, destination_icao,
-    if(arr_dep = 'D', leg_dep_apt, leg_arr_apt) AS airport_iata,
-    if(arr_dep = 'D', origin_icao, destination_icao) AS airport_icao,
-    if(arr_dep = 'A', leg_dep_apt, leg_arr_apt) AS last_next_iata,
-    if(arr_dep = 'A', origin_icao, destination_icao) AS last_next_icao,
-    NULL::VARCHAR AS orig_dest_iata, NULL::VARCHAR AS orig_dest_icao,
-    if(leg_aircraft_ch = 'Y', leg_aircraft_act, leg_aircraft_schd) AS aircraft_iata,
-    if(leg_aircraft_ch = 'Y', actual.aircraft_icao, planned.aircraft_icao) AS aircraft_icao,
-    NULL::INT AS seats, NULL::INT AS pax, flight_sent_utc_datetime AS lastupdated,
-    leg_service_type AS flight_type, service.servicetype_pax AS pax_flight,
-    leg_dep_delay_stat AS origin_status, leg_arr_delay_stat AS destination_status, etd, atd
-FROM movements
-JOIN status_carriers AS seller
-    ON seller.carrier_flight_id = flight_id AND seller.carrier_codeshare_type IS NOT NULL
-JOIN airlines ON airline_iata = seller.carrier_code AND airline_active = 'Y'
-JOIN type_codes AS service ON service.code_kind = 'service' AND service.type_code = leg_service_type
-LEFT JOIN status_carriers AS flier
-    ON flier.carrier_flight_id = if(seller.carrier_codeshare_type = 1, flight_id, NULL)
-    AND coalesce(flier.carrier_codeshare_type, 0) = 0
-LEFT JOIN type_codes AS actual
-    ON actual.code_kind = 'aircraft' AND actual.type_code = leg_aircraft_act
-LEFT JOIN type_codes AS planned
-    ON planned.code_kind = 'aircraft' AND planned.type_code = leg_aircraft_schd
+-- uses: movements_of_interest, sellers_and_operators
+(FROM schedule_log LIMIT 0)
+UNION ALL BY NAME
+SELECT *, origin_iata || destination_iata || strftime(flight_date, '%Y%m%d')
+    || trim(airline_iata, ' ') || trim(flightnumber, ' ') || arr_dep AS voyageid
+FROM movements_of_interest JOIN sellers_and_operators USING (flight_id)
