@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.sql import literal, named, records, union_all
 from flightfold.functions.times import minutes_between
-from flightfold.operators.joins import broadcast_if_small
+from flightfold.operators.joins import splittable_join
 from flightfold.operators.ordered import Ordered, before
 from flightfold.plans.marks import BEGINNING, slot_cutoff
 from flightfold.plans.schedule import IS_FUTURE_SLOT, SCHEDULED_FILE_TYPE
@@ -41,7 +41,7 @@ _LINK_CHECKS = {
 def _flag_known(rows: DataFrame, column: str, codes: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the column's value is in the first column of ``codes``."""
     known = codes.selectExpr(f"{codes.columns[0]} AS {column}", "true AS _known").distinct()
-    joined = rows.join(broadcast_if_small(known), column, "left")
+    joined = rows.join(known, column, "left")
     return joined.selectExpr(*rows.columns, f"_known IS TRUE AS {flag}")
 
 
@@ -134,7 +134,7 @@ def drop_reasons(
     headers = flights.selectExpr(
         "flight_id AS leg_flight_id", "flight_sent_utc_datetime IS NOT NULL AS has_send_time"
     )
-    airports = codes.airports.select("airport_iata")
+    airports = codes.airport_details("airport_iata", "airport")
     of_interest = codes.airports_of_interest("airport_iata")
     checked = legs.select("leg_id", "leg_flight_id", "leg_dep_apt", "leg_arr_apt", "leg_service_type")
     for column, known, flag in (
@@ -155,9 +155,9 @@ def drop_reasons(
         WHEN NOT known_service THEN 'unknown_service'
         WHEN NOT (from_interest OR to_interest) THEN 'not_of_interest'
     END"""
+    parents = headers.join(sellers, "leg_flight_id", "left")
     return (
-        checked.join(headers, "leg_flight_id", "left")
-        .join(sellers, "leg_flight_id", "left")
+        splittable_join(checked, parents, ["leg_flight_id"], "left")
         .selectExpr("leg_id", "leg_flight_id", f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )

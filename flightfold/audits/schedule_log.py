@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.identifiers import bare_number
-from flightfold.functions.sql import literal, named, present, records
+from flightfold.functions.sql import literal, named, present, records, union_all
 from flightfold.functions.times import minutes_between, plus_minutes
 from flightfold.operators.fold import last_non_null
-from flightfold.operators.joins import broadcast_if_small, with_group_aggregates
+from flightfold.operators.joins import broadcast_if_small, splittable_join, with_group_aggregates
 from flightfold.operators.ordered import Ordered, asof_join, before
 from flightfold.plans.voyages import fold_voyages, keyed, voyage_states, with_exportable
 from flightfold.schemas import SCHEDULE
@@ -34,22 +34,25 @@ FROM_SLOTS = f"feed = '{SLOT.code}'"
 FROM_STATUS = f"feed = '{STATUS.code}'"
 
 
-def _cells(fields: Sequence[str]) -> str:
-    """Unpivot fields to ``(field, text, number)`` without formatting any value; field is an index."""
-    as_number = {"timestamp": "unix_micros({})", "date": "unix_date({})", "string": "NULL"}
-    cells = (
-        dict(
-            field=str(index),
-            text=name if SCHEDULE[name] == "string" else "string(NULL)",
-            number=f"bigint({as_number.get(SCHEDULE[name], '{}').format(name)})",
-        )
-        for index, name in enumerate(fields)
-    )
-    return f"inline({records(cells)})"
+def _value_counts(rows: DataFrame, ids: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per ``ids``, ``field_name`` and distinct value, with ``is_null`` and its ``count``.
 
-
-def _field_name(fields: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, fields))})[field]"
+    Text and numbers are unpivoted apart, so that no value has to be formatted.
+    """
+    as_number = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
+    texts = {name: name for name in fields if SCHEDULE[name] == "string"}
+    numbers = {
+        name: as_number.get(SCHEDULE[name], "{}").format(name) for name in fields if name not in texts
+    }
+    return union_all(
+        rows.select(*ids, *named(**values))
+        .unpivot(list(ids), list(values), "field_name", "value")
+        .groupBy(*ids, "field_name", "value")
+        .count()
+        .selectExpr(*ids, "field_name", "value IS NULL AS is_null", "count")
+        for values in (texts, numbers)
+        if values
+    )
 
 
 def tie_conflicts(log: DataFrame, fields: Sequence[str] = TIE_FIELDS) -> DataFrame:
@@ -62,23 +65,18 @@ def tie_conflicts(log: DataFrame, fields: Sequence[str] = TIE_FIELDS) -> DataFra
     disputed = materialize(
         keyed(log).groupBy(*moment).agg(*named(disputed=disagree)).where("disputed")
     )
-    set_times = ", ".join(f"max(IF({name} IS NULL, NULL, lastupdated))" for name in fields)
-    last_set = keyed(log).groupBy("voyageid").agg(*named(last_set=f"array({set_times})"))
-    return (
-        log.join(broadcast_if_small(disputed), moment, "left_semi")
-        .selectExpr(*moment, _cells(fields))
-        .where("text IS NOT NULL OR number IS NOT NULL")
-        .distinct()
-        .groupBy(*moment, "field")
+    tied_rows = log.select(*moment, *fields).join(broadcast_if_small(disputed), moment, "left_semi")
+    conflicts = (
+        _value_counts(tied_rows, moment, fields)
+        .where("NOT is_null")
+        .groupBy(*moment, "field_name")
         .agg(*named(value_count="count(1)"))
         .where("value_count > 1")
-        .join(last_set, "voyageid")
-        .selectExpr(
-            *moment,
-            f"{_field_name(fields)} AS field_name",
-            "value_count",
-            "lastupdated = last_set[field] AS decisive",
-        )
+    )
+    set_times = ", ".join(f"'{name}', max(IF({name} IS NULL, NULL, lastupdated))" for name in fields)
+    last_set = keyed(log).groupBy("voyageid").agg(*named(last_set=f"map({set_times})"))
+    return splittable_join(conflicts, last_set, ["voyageid"]).selectExpr(
+        *conflicts.columns, "lastupdated = last_set[field_name] AS decisive"
     )
 
 
@@ -163,31 +161,28 @@ def missed_changes(
         .where("sent_at <= export_mark")
     )
     last_changes = changes.groupBy("voyageid").agg(*named(last_change="max(lastupdated)"))
-    return (
+    misses = (
         changes.where(FROM_STATUS)
-        .join(broadcast_if_small(overtaken), "flight_id")
+        .transform(splittable_join, broadcast_if_small(overtaken), ["flight_id"])
         .groupBy("voyageid", *overtaken.columns)
         .agg(*named(missed_rows="count(1)"))
-        .join(last_changes, "voyageid")
-        .selectExpr("*", "last_change > export_mark AS recovered")
-        .drop("last_change")
+    )
+    return splittable_join(misses, last_changes, ["voyageid"]).selectExpr(
+        *misses.columns, "last_change > export_mark AS recovered"
     )
 
 
 def profile(log: DataFrame) -> DataFrame:
     """Per feed and column: rows, nulls and the exact number of distinct values."""
     fields = [name for name in SCHEDULE if name != "feed"]
-    is_null = "text IS NULL AND number IS NULL"
     return (
-        log.selectExpr("feed", _cells(fields))
-        .groupBy("feed", "field", "text", "number")
-        .count()
-        .groupBy("feed", *named(column_name=_field_name(fields)))
+        _value_counts(log, ["feed"], fields)
+        .groupBy("feed", *named(column_name="field_name"))
         .agg(
             *named(
                 row_count="sum(count)",
-                null_count=f"sum(IF({is_null}, count, 0))",
-                distinct_count=f"count_if(NOT ({is_null}))",
+                null_count="sum(IF(is_null, count, 0))",
+                distinct_count="count_if(NOT is_null)",
             )
         )
     )

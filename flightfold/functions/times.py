@@ -54,21 +54,21 @@ def at_time_of_day(day: str, text: str) -> str:
     return f"IF({is_time_of_day(text)}, {utc_instant(clock)}, NULL)"
 
 
-def shift_from_zone(reading: str, zone: str) -> str:
-    """The instant at which the zone's clocks show ``reading``, given as ``utc_instant(clock)``.
+def local_instants(clocks: str, zone: str) -> str:
+    """For an array of readings, the instants at which the zone's clocks show them.
 
     A reading that a clock change repeats takes its later instant, and one that it skips takes the
     offset in force before the change. Spark's own conversion does the latter but picks the
     earlier of two instants, so the offset in force a day later is tried first and kept if it
-    reproduces the reading.
+    reproduces the reading. Converting an array in a loop keeps the generated code small enough
+    for the JVM to compile, which a row of ten separate conversions would not be.
     """
-    a_day_on = f"to_utc_timestamp({plus_minutes(reading, MINUTES_PER_DAY)}, {zone})"
-    later = plus_minutes(a_day_on, -MINUTES_PER_DAY)
-    return f"""CASE
-        WHEN {zone} = 'UTC' THEN {reading}
-        WHEN from_utc_timestamp({later}, {zone}) = {reading} THEN {later}
-        ELSE to_utc_timestamp({reading}, {zone})
-    END"""
+    a_day_on = f"to_utc_timestamp({plus_minutes('reading', MINUTES_PER_DAY)}, {zone})"
+    readings = f"transform({clocks}, clock -> {utc_instant('clock')})"
+    chosen = f"""transform(array({plus_minutes(a_day_on, -MINUTES_PER_DAY)}), later -> IF(
+        from_utc_timestamp(later, {zone}) = reading, later, to_utc_timestamp(reading, {zone})
+    ))[0]"""
+    return f"transform({readings}, reading -> IF(reading IS NULL OR {zone} = 'UTC', reading, {chosen}))"
 
 
 def utc_text(instant: str) -> str:

@@ -140,12 +140,11 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
     next export will leave it.
     """
     with warehouse.transaction(SLOT_WRITER, STATUS_WRITER, "export") as tables:
-        cutoff, status_mark, export_mark, slot_mark = concurrently(
+        cutoff, status_mark, export_mark = concurrently(
             tables.spark,
             lambda: marks.slot_cutoff(tables),
-            lambda: marks.status_mark(tables),
+            lambda: marks.newest_logged_status(tables),
             lambda: marks.export_mark(tables, first_export_mark),
-            lambda: marks.stored_mark(tables, SLOT.code),
         )
         changed = changed_since(tables.read("schedule_log"), CodeLists.read(tables), export_mark)
         waiting = union_all(
@@ -167,16 +166,12 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
                 next_export_mark=f"coalesce(max(last_change), {literal(export_mark)})",
             )
         )
-        marks.store_marks(
-            tables,
-            marks.Mark(
-                SLOT.code,
-                datetime.combine(cutoff, time(), timezone.utc),
-                slot_mark.last_id if slot_mark else None,
-            ),
-            marks.Mark(STATUS.code, status_mark),
-            marks.Mark(marks.EXPORT_SOURCE, export_mark),
-        )
+        recovered = {
+            SLOT.code: datetime.combine(cutoff, time(), timezone.utc),
+            STATUS.code: status_mark,
+            marks.EXPORT_SOURCE: export_mark,
+        }
+        marks.store_marks(tables, recovered)
         return materialize(report)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightfold.operators.fold import POSITIONS, merge_folds, mergeable_fold
+from flightfold.operators.fold import POSITIONS, resumable_fold
 from flightfold.operators.joins import rows_of_keys
 from flightfold.plans.history import plan_versions
 from flightfold.plans.voyages import LOG_ORDER, STATE_COLUMNS, keyed
@@ -18,11 +18,11 @@ def upsert_states(warehouse: Warehouse, batch: DataFrame) -> int:
     order or twice. Only the voyages in the batch are folded and written.
     """
     with warehouse.transaction(STATE_TABLE) as tables:
-        states = mergeable_fold(keyed(batch), ["voyageid"], LOG_ORDER, STATE_COLUMNS)
+        known = None
         if tables.has(STATE_TABLE):
             touched = keyed(batch).select("voyageid").distinct()
             known = rows_of_keys(tables.read(STATE_TABLE), touched, "voyageid")
-            states = merge_folds(states.unionByName(known), ["voyageid"])
+        states = resumable_fold(keyed(batch), ["voyageid"], LOG_ORDER, STATE_COLUMNS, known)
         return tables.upsert(STATE_TABLE, states, ["voyageid"]).count
 
 

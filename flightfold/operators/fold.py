@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from flightfold.functions.sql import named
+from flightfold.functions.sql import named, union_all
 
 POSITION = "_position"
 POSITIONS = "value_positions"
@@ -58,23 +58,25 @@ def fold(
     return positioned(rows, order).groupBy(*keys).agg(*named(**folded, **aggregates))
 
 
-def _with_positions(rows: DataFrame, keys: Sequence[str], winners: dict[str, str]) -> DataFrame:
-    values = (f"{column}.value AS {column}" for column in winners)
-    positions = ", ".join(f"{column}.position" for column in winners)
-    folded = rows.groupBy(*keys).agg(*named(**winners))
-    return folded.selectExpr(*keys, *values, f"array({positions}) AS {POSITIONS}")
-
-
-def mergeable_fold(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Iterable[str]
+def resumable_fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """``fold`` that remembers where each value came from, so that it can be merged later."""
-    winners = {column: _winner(column) for column in columns}
-    return _with_positions(positioned(rows, order), keys, winners)
-
+    """``fold`` that also keeps each value's position, so that more rows can be folded in later.
 
-def merge_folds(folds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine rows of ``mergeable_fold`` into what one fold of all their input would give."""
-    columns = [column for column in folds.columns if column not in (*keys, POSITIONS)]
-    winners = {c: _winner(c, f"{POSITIONS}[{index}]") for index, c in enumerate(columns)}
-    return _with_positions(folds, keys, winners)
+    With an ``earlier`` result, this gives what one fold of its rows and these would.
+    """
+    contenders = positioned(rows, order).selectExpr("*", f"CAST(NULL AS array<binary>) AS {POSITIONS}")
+    if earlier is not None:
+        contenders = union_all([contenders, earlier])
+    winners = {
+        column: _winner(column, f"coalesce({POSITION}, {POSITIONS}[{index}])")
+        for index, column in enumerate(columns)
+    }
+    values = (f"{column}.value AS {column}" for column in columns)
+    positions = ", ".join(f"{column}.position" for column in columns)
+    folded = contenders.groupBy(*keys).agg(*named(**winners))
+    return folded.selectExpr(*keys, *values, f"array({positions}) AS {POSITIONS}")

@@ -4,6 +4,8 @@ Every step is a join and an aggregation with map-side combining, and loops write
 shared scratch space. Only row counts decide when a loop ends; there is no cap on iterations.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from flightfold.functions.sql import named, records, union_all
@@ -12,10 +14,6 @@ from flightfold.storage.scratch import materialize, stash
 _STEPS_PER_CHECKPOINT = 5
 
 
-def nodes_of(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("explode(array(source, target)) AS node").distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for nodes with a neighbour; a component is named by one of its nodes.
 
@@ -67,22 +65,28 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
 
     ``goal`` is the smallest of those reached in that many hops. Both are null if none is.
     """
-    edges = materialize(edges)
-    reached = goals.distinct().selectExpr("node", "0 AS hops", "node AS goal")
-    known = nodes_of(edges).join(reached, "node", "left")
-    hops = 0
-    while True:
-        state = stash(known, frontier=f"count_if(hops = {hops})", open="count_if(hops IS NULL)")
-        if not (state.totals["frontier"] and state.totals["open"]):
-            return state.rows
-        frontier = state.rows.where(f"hops = {hops}").selectExpr("node AS target", "goal")
-        offers = edges.join(frontier, "target").groupBy("source").agg(*named(offer="min(goal)"))
-        hops += 1
-        known = state.rows.join(offers.toDF("node", "offer"), "node", "left").selectExpr(
-            "node",
-            f"coalesce(hops, IF(offer IS NULL, NULL, {hops})) AS hops",
-            "coalesce(goal, offer) AS goal",
+    # Every node also leads to itself at no cost, so one join both extends and keeps its answer.
+    moves = [
+        dict(source="source", node="target", cost="1"),
+        dict(source="source", node="source", cost="0"),
+        dict(source="target", node="target", cost="0"),
+    ]
+    steps = materialize(edges.selectExpr(f"inline({records(moves)})").distinct())
+    nodes = steps.where("cost = 0").select("node")
+    reached = nodes.join(goals, "node", "left_semi").selectExpr("node", "0 AS hops", "node AS goal")
+    for hops in count(1):
+        reached = (
+            steps.join(reached, "node")
+            .groupBy("source")
+            .agg(*named(best="min(struct(hops + cost AS hops, goal))"))
+            .selectExpr("source AS node", "best.*")
         )
+        if hops % _STEPS_PER_CHECKPOINT == 0:
+            saved = stash(reached, frontier=f"count_if(hops = {hops})")
+            reached = saved.rows
+            if not saved.totals["frontier"]:
+                break
+    return nodes.join(reached, "node", "left")
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

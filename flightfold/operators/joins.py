@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightfold.functions.sql import named
 from flightfold.session import parallelism
@@ -26,15 +25,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if stored_bytes <= BROADCAST_MAX_BYTES else rows
 
 
-def rows_of_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose text ``key`` occurs in ``wanted``, ahead of a grouping by that key.
+def splittable_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equality join whose hot partitions adaptive execution can always split.
 
-    A small key set is broadcast, so ``rows`` is not shuffled at all. A large one is joined on the
-    key's bytes: were it joined on the key itself, the grouping would inherit the join's
-    partitions, which forbids adaptive execution to split a hot one.
+    It splits only joins that read both sides straight from a shuffle and whose partitioning no
+    later step relies on. A neighbouring join or grouping on the same keys would spoil either, so
+    the keys' hash is added as one more key, which gives this join shuffles of its own.
     """
-    keys = materialize(wanted.selectExpr(f"binary({key}) AS _wanted"))
-    return rows.join(broadcast_if_small(keys), F.expr(f"binary({key}) = _wanted"), "left_semi")
+    hashed = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    joined = rows.selectExpr("*", hashed).join(other.selectExpr("*", hashed), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")
+
+
+def rows_of_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``; if that proves small, without a shuffle."""
+    keys = broadcast_if_small(materialize(wanted.select(key)))
+    return splittable_join(rows, keys, [key], "left_semi").select(*rows.columns)
 
 
 def with_group_aggregates(

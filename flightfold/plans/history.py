@@ -12,7 +12,14 @@ from flightfold.functions.times import utc_text
 from flightfold.operators.fold import POSITION, positioned
 from flightfold.operators.joins import rows_of_keys
 from flightfold.operators.ordered import Ordered, after, before
-from flightfold.plans.voyages import LOG_ORDER, fold_voyages, keyed, rows_after, with_exportable
+from flightfold.plans.voyages import (
+    LOG_ORDER,
+    STATE_COLUMNS,
+    fold_voyages,
+    keyed,
+    rows_after,
+    with_exportable,
+)
 from flightfold.schemas import SCHEDULE, VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.warehouse import open_tables, read_table
@@ -31,14 +38,23 @@ PLAN_FIELDS = ("std", "sta", "aircraft_iata", "flight_type", "operating_flightnu
 
 
 def states_as_of(log: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """Each voyage's state at each moment, from the rows known by then."""
-    listed = ", ".join(literal(moment) for moment in sorted(set(moments)))
-    known = (
-        log.where(f"lastupdated <= {literal(max(moments))}")
-        .selectExpr(f"explode(array({listed})) AS as_of", "*")
-        .where("lastupdated <= as_of")
+    """Each voyage's state at each moment, from the rows known by then.
+
+    The log is folded once, per voyage and period between two moments. Only those few rows per
+    voyage are then carried forward to the later moments.
+    """
+    listed = [literal(moment) for moment in sorted(set(moments))]
+    period = " ".join(f"WHEN lastupdated <= {at} THEN {index}" for index, at in enumerate(listed))
+    known = log.where(f"lastupdated <= {listed[-1]}").selectExpr("*", f"CASE {period} END AS period")
+    in_order = "OVER (PARTITION BY voyageid ORDER BY period)"
+    carried = {name: f"last({name}, true) {in_order}" for name in STATE_COLUMNS}
+    periods_valid = f"lead(period, 1, {len(listed)}) {in_order} - period"
+    valid_at = f"slice(array({', '.join(listed)}), period + 1, periods_valid)"
+    return (
+        fold_voyages(known, per=["period"])
+        .select("voyageid", "period", *named(periods_valid=periods_valid, **carried))
+        .selectExpr(f"explode({valid_at}) AS as_of", *SCHEDULE)
     )
-    return fold_voyages(known, per=["as_of"]).select("as_of", *SCHEDULE)
 
 
 def _updates(log: DataFrame, fields: Sequence[str]) -> Ordered:

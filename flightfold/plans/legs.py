@@ -1,26 +1,34 @@
 """Raw status legs in UTC, and their fold into one current record per flight leg."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.functions.sql import named, present
-from flightfold.functions.times import shift_from_zone, utc_instant
+from flightfold.functions.times import local_instants
 from flightfold.operators.fold import fold
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.warehouse import Snapshot, open_tables
 
-# Each time of a leg and the column that states it.
+# Each time of a leg and the column that states it, by the end at which it happens.
 LEG_TIMES = {
-    "std": "leg_dep_datetime_schd_datetime",
-    "etd": "leg_dep_datetime_est_datetime",
-    "atd": "leg_dep_datetime_act_datetime",
-    "off_time": "leg_dep_offblock_act_datetime",
-    "out_time": "leg_dep_airborne_act_datetime",
-    "down_time": "leg_arr_down_act_datetime",
-    "on_time": "leg_arr_onblock_act_datetime",
-    "sta": "leg_arr_datetime_schd_datetime",
-    "eta": "leg_arr_datetime_est_datetime",
-    "ata": "leg_arr_datetime_act_datetime",
+    "origin": {
+        "std": "leg_dep_datetime_schd_datetime",
+        "etd": "leg_dep_datetime_est_datetime",
+        "atd": "leg_dep_datetime_act_datetime",
+        "off_time": "leg_dep_offblock_act_datetime",
+        "out_time": "leg_dep_airborne_act_datetime",
+    },
+    "destination": {
+        "down_time": "leg_arr_down_act_datetime",
+        "on_time": "leg_arr_onblock_act_datetime",
+        "sta": "leg_arr_datetime_schd_datetime",
+        "eta": "leg_arr_datetime_est_datetime",
+        "ata": "leg_arr_datetime_act_datetime",
+    },
 }
+ALL_TIMES = tuple(name for times in LEG_TIMES.values() for name in times)
+STATE_TIMES = ("std", "atd", "sta", "eta", "ata")
 
 LEG_KEY = ("flight_transid", "dep_apt", "arr_apt")
 
@@ -35,29 +43,33 @@ _LEG_DETAILS = {
 }
 
 
-def with_utc_times(legs: DataFrame) -> DataFrame:
-    """Add the ten times as instants, from ``origin_zone``, ``destination_zone`` and the flag.
+def with_utc_times(legs: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Add the wanted times as instants, given ``origin_zone`` and ``destination_zone``.
 
     Unless the message says exactly ``UTC``, a time is local to the end at which it happens.
     """
-
-    def instant(column: str) -> str:
-        local_zone = "origin_zone" if column.startswith("leg_dep_") else "destination_zone"
-        return shift_from_zone(utc_instant(column), f"IF(flight_utcloc = 'UTC', 'UTC', {local_zone})")
-
-    return legs.select("*", *named(**{name: instant(column) for name, column in LEG_TIMES.items()}))
-
-
-def legs_in_utc(tables: Snapshot) -> DataFrame:
-    """Each leg that has a flight, once, with its times as instants."""
+    zones, arrays, times = {}, {}, {}
+    for end, columns in LEG_TIMES.items():
+        if names := [name for name in columns if name in wanted]:
+            clocks = f"array({', '.join(columns[name] for name in names)})"
+            zones[f"{end}_clock_zone"] = f"IF(flight_utcloc = 'UTC', 'UTC', {end}_zone)"
+            arrays[f"{end}_times"] = local_instants(clocks, f"{end}_clock_zone")
+            times |= {name: f"{end}_times[{index}]" for index, name in enumerate(names)}
+    converted = legs.select("*", *named(**zones)).select("*", *named(**arrays))
+    return converted.select("*", *named(**times)).drop(*zones, *arrays)
+
+
+def legs_in_utc(tables: Snapshot, wanted: Collection[str] = STATE_TIMES) -> DataFrame:
+    """Each leg that has a flight, once, with the wanted times as instants."""
     codes = CodeLists.read(tables)
-    return with_utc_times(
+    legs = (
         tables.read("status_legs")
         .withColumnRenamed("leg_flight_id", "flight_id")
         .join(tables.read("status_flights"), "flight_id")
         .join(codes.airport_zone("leg_dep_apt", "origin"), "leg_dep_apt", "left")
         .join(codes.airport_zone("leg_arr_apt", "destination"), "leg_arr_apt", "left")
     )
+    return with_utc_times(legs, wanted)
 
 
 def leg_states(legs: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ def leg_states(legs: DataFrame) -> DataFrame:
         reports,
         LEG_KEY,
         ["flight_sent_utc_datetime", "leg_id"],
-        ["flight_kind", "std", "atd", "sta", "eta", "ata", *_LEG_DETAILS],
+        ["flight_kind", *STATE_TIMES, *_LEG_DETAILS],
         reports="count(1)",
         dep_gates="count(DISTINCT dep_gate)",
     )
@@ -80,7 +92,7 @@ def leg_states(legs: DataFrame) -> DataFrame:
 
 def leg_times_utc(spark: SparkSession, location: str) -> DataFrame:
     """Every leg's scheduled, estimated and actual times in UTC."""
-    return legs_in_utc(open_tables(spark, location)).select("leg_id", *LEG_TIMES)
+    return legs_in_utc(open_tables(spark, location), ALL_TIMES).select("leg_id", *ALL_TIMES)
 
 
 def leg_current_state(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""High-water marks: how far each feed has been scheduled and how far changes were exported."""
+"""High-water marks: how far each feed has been scheduled and how far changes were exported.
 
-from dataclasses import astuple, dataclass
+Jobs keep their marks up to date, so only a first run, or a recovery, scans the log to find them.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from flightfold.defaults import utc
@@ -12,65 +16,78 @@ from flightfold.storage.warehouse import Snapshot, Transaction
 # The mark of a feed that has never delivered.
 BEGINNING = utc(2015, 1, 1)
 
+# The export's row in the marks table; the feeds' rows go by their codes.
 EXPORT_SOURCE = "S"
 
-SLOT_IDS = {"slot_rows": ["slot_id"], "slot_staging": ["slot_id"], "schedule_log": ["slot_id"]}
-STATUS_IDS = {
-    "status_flights": ["flight_id"],
-    "status_carriers": ["carrier_id", "carrier_flight_id"],
-    "status_legs": ["leg_id", "leg_flight_id"],
-    "schedule_log": ["flight_id", "carrier_id", "leg_id"],
-}
+LAST_STAGED_ID = "last staged slot id"
 
 
 @dataclass(frozen=True)
-class Mark:
-    """A row of the ``marks`` table. ``last_id`` is the last raw row that the source has handled."""
+class IdSequence:
+    """The ids of one feed's raw rows: their counter, and every column in which they occur."""
+
+    counter: str
+    columns: Mapping[str, str]
+
+    def last_used(self, tables: Snapshot) -> int:
+        """The last id handed out. At first that is the greatest in any column, and at least 0."""
+        if self.counter in tables.counters:
+            return tables.counters[self.counter]
+        ids = union_all(
+            tables.read(name).selectExpr(f"greatest(0L, {columns}) AS id")
+            for name, columns in self.columns.items()
+        )
+        [(highest,)] = ids.selectExpr("max(id)").collect()
+        return highest or 0
+
 
-    source: str
-    mark: datetime
-    last_id: int | None = None
+SLOT_IDS = IdSequence(
+    "last slot id", dict.fromkeys(["slot_rows", "slot_staging", "schedule_log"], "slot_id")
+)
+STATUS_IDS = IdSequence(
+    "last status id",
+    {
+        "status_flights": "flight_id",
+        "status_carriers": "carrier_id, carrier_flight_id",
+        "status_legs": "leg_id, leg_flight_id",
+        "schedule_log": "flight_id, carrier_id, leg_id",
+    },
+)
 
 
-def stored_mark(tables: Snapshot, source: str) -> Mark | None:
-    if not tables.has("marks"):
-        return None
-    found = tables.read("marks").where(f"source = {literal(source)}").collect()
-    return Mark(source, found[0].mark.astimezone(timezone.utc), found[0].last_id) if found else None
+def stored_marks(tables: Snapshot) -> dict[str, datetime]:
+    """The ``marks`` table, which has one row per source."""
+    found = tables.read("marks").collect() if tables.has("marks") else []
+    return {source: mark.astimezone(timezone.utc) for source, mark in found if mark}
 
 
-def store_marks(tables: Transaction, *marks: Mark) -> None:
-    rows = local_rows(tables.spark, TABLES["marks"], [astuple(mark) for mark in marks])
-    tables.upsert("marks", rows, ["source"])
+def store_marks(tables: Transaction, marks: Mapping[str, datetime]) -> None:
+    tables.upsert("marks", local_rows(tables.spark, TABLES["marks"], list(marks.items())), ["source"])
 
 
 def slot_cutoff(tables: Snapshot) -> date:
     """The file date of the last slot line that reached staging or the log."""
-    scheduled = union_all([tables.read("schedule_log"), tables.read("slot_staging")])
-    [(last_id,)] = scheduled.where(f"feed = '{SLOT.code}'").selectExpr("max(slot_id)").collect()
+    last_id = tables.counters.get(LAST_STAGED_ID)
+    if last_id is None:
+        scheduled = union_all([tables.read("schedule_log"), tables.read("slot_staging")])
+        [(last_id,)] = scheduled.where(f"feed = '{SLOT.code}'").selectExpr("max(slot_id)").collect()
     line = tables.read("slot_rows").where(f"slot_id = {literal(last_id)}")
     found = line.select("file_date").collect()
     return found[0].file_date if found else BEGINNING.date()
 
 
-def status_mark(tables: Snapshot) -> datetime:
+def newest_logged_status(tables: Snapshot) -> datetime:
     """The send time of the newest status message in the log."""
     rows = tables.read("schedule_log").where(f"feed = '{STATUS.code}'")
     [(newest,)] = rows.selectExpr("max(lastupdated)").collect()
     return newest.astimezone(timezone.utc) if newest else BEGINNING
 
 
+def status_mark(tables: Snapshot) -> datetime:
+    """The send time up to which status messages have been scheduled."""
+    return stored_marks(tables).get(STATUS.code) or newest_logged_status(tables)
+
+
 def export_mark(tables: Snapshot, first_mark: datetime = BEGINNING) -> datetime:
     """The stored export mark, or ``first_mark`` before the first export."""
-    stored = stored_mark(tables, EXPORT_SOURCE)
-    return stored.mark if stored else first_mark
-
-
-def highest_id(tables: Snapshot, id_columns: dict[str, list[str]]) -> int:
-    """The greatest id in use, counting references to rows that are gone; at least 0."""
-    ids = union_all(
-        tables.read(name).selectExpr(f"greatest(0L, {', '.join(columns)}) AS id")
-        for name, columns in id_columns.items()
-    )
-    [(highest,)] = ids.selectExpr("max(id)").collect()
-    return highest or 0
+    return stored_marks(tables).get(EXPORT_SOURCE, first_mark)

@@ -10,7 +10,8 @@ from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.identifiers import designator, padded_number, voyage_key
 from flightfold.functions.sql import literal, named
 from flightfold.functions.times import at_time_of_day, utc_date
-from flightfold.plans.legs import with_utc_times
+from flightfold.operators.joins import splittable_join
+from flightfold.plans.legs import ALL_TIMES, with_utc_times
 from flightfold.schemas import SCHEDULE
 from flightfold.sources.codes import CodeLists
 
@@ -121,8 +122,7 @@ def leg_movements(flights: DataFrame, legs: DataFrame, codes: CodeLists) -> Data
     """
     ends = "IF(leg_dep_apt = leg_arr_apt, array('D'), array('D', 'A'))"
     resolved = (
-        legs.withColumnRenamed("leg_flight_id", "flight_id")
-        .join(flights, "flight_id")
+        splittable_join(legs.withColumnRenamed("leg_flight_id", "flight_id"), flights, ["flight_id"])
         .join(codes.airport_details("leg_dep_apt", "origin"), "leg_dep_apt")
         .join(codes.airport_details("leg_arr_apt", "destination"), "leg_arr_apt")
         .join(codes.service_types("leg_service_type"), "leg_service_type")
@@ -133,30 +133,26 @@ def leg_movements(flights: DataFrame, legs: DataFrame, codes: CodeLists) -> Data
         .join(codes.airports_of_interest("airport_iata"), "airport_iata", "left_semi")
     )
     # Consumers expect the scheduled arrival under "eta", not the feed's estimate.
-    return (
-        with_utc_times(resolved)
-        .drop("eta")
-        .select(
-            "*",
-            *named(
-                feed=literal(STATUS.code),
-                message_kind="flight_kind",
-                flight_date=utc_date("IF(arr_dep = 'D', std, sta)"),
-                eta="sta",
-                origin_iata="leg_dep_apt",
-                destination_iata="leg_arr_apt",
-                airport_icao="IF(arr_dep = 'D', origin_icao, destination_icao)",
-                last_next_iata="IF(arr_dep = 'D', leg_arr_apt, leg_dep_apt)",
-                last_next_icao="IF(arr_dep = 'D', destination_icao, origin_icao)",
-                aircraft_iata="IF(leg_aircraft_ch = 'Y', leg_aircraft_act, leg_aircraft_schd)",
-                aircraft_icao="IF(leg_aircraft_ch = 'Y', actual_icao, planned_icao)",
-                lastupdated="flight_sent_utc_datetime",
-                flight_type="leg_service_type",
-                pax_flight="servicetype_pax",
-                origin_status="leg_dep_delay_stat",
-                destination_status="leg_arr_delay_stat",
-            ),
-        )
+    return with_utc_times(resolved, set(ALL_TIMES) - {"eta"}).select(
+        "*",
+        *named(
+            feed=literal(STATUS.code),
+            message_kind="flight_kind",
+            flight_date=utc_date("IF(arr_dep = 'D', std, sta)"),
+            eta="sta",
+            origin_iata="leg_dep_apt",
+            destination_iata="leg_arr_apt",
+            airport_icao="IF(arr_dep = 'D', origin_icao, destination_icao)",
+            last_next_iata="IF(arr_dep = 'D', leg_arr_apt, leg_dep_apt)",
+            last_next_icao="IF(arr_dep = 'D', destination_icao, origin_icao)",
+            aircraft_iata="IF(leg_aircraft_ch = 'Y', leg_aircraft_act, leg_aircraft_schd)",
+            aircraft_icao="IF(leg_aircraft_ch = 'Y', actual_icao, planned_icao)",
+            lastupdated="flight_sent_utc_datetime",
+            flight_type="leg_service_type",
+            pax_flight="servicetype_pax",
+            origin_status="leg_dep_delay_stat",
+            destination_status="leg_arr_delay_stat",
+        ),
     )
 
 
@@ -193,7 +189,7 @@ def status_schedule_rows(
 ) -> DataFrame:
     """One schedule row per leg, carrier, end of interest and combination of look-up matches.
 
-    All large joins are on the flight id, so each input is shuffled once.
+    The narrow flight and carrier rows are put together first, so the wide legs are shuffled once.
     """
-    facts = leg_movements(flights, legs, codes).join(selling_carriers(carriers, codes), "flight_id")
-    return as_schedule_rows(facts, keep)
+    sold_flights = selling_carriers(carriers, codes).join(flights, "flight_id")
+    return as_schedule_rows(leg_movements(sold_flights, legs, codes), keep)

@@ -130,6 +130,6 @@ TABLES: dict[str, Schema] = {
     "type_codes": columns(
         "type_code, code_kind, servicetype_pax int, service_type_exclude, aircraft_icao"
     ),
-    "marks": columns("source, mark timestamp, last_id bigint"),
+    "marks": columns("source, mark timestamp"),
     "voyages_to_export": columns("voyageid"),
 }

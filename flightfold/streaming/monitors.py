@@ -9,7 +9,7 @@ from flightfold.feeds import STATUS
 from flightfold.functions.sql import literal, named, union_all
 from flightfold.functions.times import minutes_between, period_number, plus_minutes
 from flightfold.operators.fold import fold
-from flightfold.plans.marks import Mark, store_marks, stored_mark
+from flightfold.plans.marks import store_marks, stored_marks
 from flightfold.plans.voyages import LOG_ORDER, keyed
 from flightfold.session import concurrently
 from flightfold.storage.scratch import stash
@@ -139,8 +139,7 @@ def start_overdue_arrivals(
     )
 
     def store(tables: Transaction, batch: DataFrame, _: int) -> None:
-        before = stored_mark(tables, OVERDUE)
-        newest = f"greatest(max(newest), {literal(before.mark if before else None)})"
+        newest = f"greatest(max(newest), {literal(stored_marks(tables).get(OVERDUE))})"
         changed = stash(batch, tables.spark, clock=newest)
         clock = changed.totals["clock"]
         watched = keyed(changed.rows).drop("newest")
@@ -157,7 +156,7 @@ def start_overdue_arrivals(
             tables.spark,
             lambda: tables.upsert(OVERDUE, alerts, ["voyageid"]),
             lambda: tables.overwrite(AWAITED, awaited),
-            lambda: store_marks(tables, Mark(OVERDUE, clock)),
+            lambda: store_marks(tables, {OVERDUE: clock}),
         )
 
     return start_stream(OVERDUE, arrivals, warehouse, store, interval)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightfold.schemas import TABLES, Schema, ddl
 from flightfold.session import parallelism
 from flightfold.storage.paths import SharedPath
-from flightfold.storage.warehouse import Transaction, Warehouse, trial_warehouse
+from flightfold.storage.warehouse import STREAM_WRITER, Transaction, Warehouse, trial_warehouse
 
 # State is never dropped, so it is kept on the executors' disks rather than their heaps.
 _STATE_SETTINGS = {
@@ -68,10 +68,10 @@ def start_stream(
     stored again. With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped;
     without, until it has handled what is there.
     """
-    writer = f"stream {name}"
+    writer = f"{STREAM_WRITER} {name}"
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.snapshot().runs.get(writer, 0) > batch_id:
+        if warehouse.snapshot().counters.get(writer, 0) > batch_id:
             # Spark saves a batch's state only while the batch is being read.
             batch.write.format("noop").mode("append").save()
             return

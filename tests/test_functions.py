@@ -44,7 +44,7 @@ def test_local_times_take_the_later_instant_and_the_offset_before_a_gap(spark, z
         max(clock.replace(tzinfo=ZoneInfo(zone), fold=f).astimezone(timezone.utc) for f in (0, 1))
         for clock in clocks
     ]
-    shifted = times.shift_from_zone(times.utc_instant("CAST(clock AS timestamp_ntz)"), literal(zone))
+    shifted = times.local_instants("array(CAST(clock AS timestamp_ntz))", literal(zone)) + "[0]"
     assert evaluate(spark, shifted, clock=[str(clock) for clock in clocks]) == expected
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from flightfold.operators import joins
-from flightfold.operators.fold import POSITIONS, fold, merge_folds, mergeable_fold
+from flightfold.operators.fold import POSITIONS, fold, resumable_fold
 from flightfold.operators.graph import connected_components, nearest_goals, pagerank
 from flightfold.operators.ordered import Ordered, after, asof_join, before, exact_percentiles
 from flightfold.storage.scratch import materialize
@@ -47,8 +47,9 @@ def test_fold_equals_a_window_over_the_sorted_rows(skewed):
 
 def test_folds_of_overlapping_parts_merge_into_the_fold_of_the_whole(skewed):
     how = (["key"], ["time"], ["label", "value"])
-    early, late = (mergeable_fold(skewed.where(part), *how) for part in ("id < 400", "id > 200"))
-    assert_same_rows(merge_folds(late.union(early), ["key"]).drop(POSITIONS), fold(skewed, *how))
+    earlier = resumable_fold(skewed.where("id > 200"), *how)
+    resumed = resumable_fold(skewed.where("id < 400"), *how, earlier)
+    assert_same_rows(resumed.drop(POSITIONS), fold(skewed, *how))
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

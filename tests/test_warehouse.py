@@ -68,7 +68,7 @@ def test_racing_commits_all_land(warehouse):
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(commit, range(24)))
-    assert warehouse.snapshot().runs == {f"writer {number}": 1 for number in range(24)}
+    assert warehouse.snapshot().counters == {f"writer {number}": 1 for number in range(24)}
 
 
 def test_upserts_replace_and_delete_keys_and_are_folded_in_eventually(warehouse, monkeypatch):
