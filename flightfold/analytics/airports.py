@@ -28,6 +28,7 @@ _OPENS, _ARRIVES, _CLOSES = 0, 1, 2
 def arrivals_due(states: DataFrame, now: datetime, hours: int = 48) -> DataFrame:
     """The passenger arrivals still to come, one row per physical flight with all its numbers."""
     own_number = designator("airline_iata", "trim(flightnumber)")
+    operated_as = f"coalesce(IF(codeshare = 1, operating_flightnumber, NULL), {own_number})"
     return (
         states.where(
             f"""arr_dep = 'A' AND pax_flight = 1 AND ata IS NULL
@@ -38,10 +39,7 @@ def arrivals_due(states: DataFrame, now: datetime, hours: int = 48) -> DataFrame
         .groupBy(
             "destination_iata",
             "origin_iata",
-            *named(
-                operated_as=f"coalesce(IF(codeshare = 1, operating_flightnumber, NULL), {own_number})",
-                arrival_date=utc_date("sta"),
-            ),
+            *named(operated_as=operated_as, arrival_date=utc_date("sta")),
         )
         .agg(
             *named(

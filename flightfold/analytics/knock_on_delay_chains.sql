@@ -1,6 +1,7 @@
 -- uses: leg_current_state, aircraft_turnarounds
 WITH RECURSIVE late AS (
-    SELECT [flight_transid, dep_apt, arr_apt] AS leg, (epoch(atd) - epoch(std)) / 60 AS delay_minutes,
+    SELECT [flight_transid, dep_apt, arr_apt] AS leg, (epoch(atd) - epoch(std)) / 60
+        AS delay_minutes,
         epoch(ata) - epoch(sta) > 900 AS arrived_late
     FROM leg_current_state
     WHERE aircraft_reg IS NOT NULL AND delay_minutes > 15

@@ -72,7 +72,10 @@ def partnerships(flights: DataFrame, carriers: DataFrame) -> DataFrame:
 
 
 def earliest_arrivals(
-    legs: DataFrame, origins: DataFrame, start: datetime, change_minutes: int = MIN_CONNECTION_MINUTES
+    legs: DataFrame,
+    origins: DataFrame,
+    start: datetime,
+    change_minutes: int = MIN_CONNECTION_MINUTES,
 ) -> DataFrame:
     """The earliest scheduled arrival at every airport from each ``dep_apt`` in ``origins``.
 
@@ -103,7 +106,8 @@ def earliest_arrivals(
         improved = best.rows.where("is_new").withColumnRenamed("destination", "dep_apt")
         onward = (
             timetable.join(broadcast_if_small(improved), "dep_apt")
-            .where(f"std >= {plus_minutes('earliest_arrival', change_minutes)} AND arr_apt != origin")
+            .where(f"std >= {plus_minutes('earliest_arrival', change_minutes)}")
+            .where("arr_apt != origin")
             .selectExpr("origin", "arr_apt AS destination", "sta AS earliest_arrival", "is_new")
         )
         offers = union_all([settled.selectExpr("*", "false AS is_new"), onward])

@@ -57,7 +57,7 @@ def delay_quantiles(states: DataFrame, accuracy: int = 2000) -> DataFrame:
         states.where(f"{IS_OPERATED} AND arr_dep = 'D' AND {present('airline_iata', 'std', 'atd')}")
         .groupBy("airline_iata")
         .agg(*named(flights="count(1)", found=quantiles))
-        .selectExpr("airline_iata", "flights", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        .select("airline_iata", "flights", *named(p50="found[0]", p90="found[1]", p99="found[2]"))
     )
 
 

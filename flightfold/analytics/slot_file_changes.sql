@@ -4,7 +4,8 @@ slots AS (
     WHERE file_type = 3 AND slot_date IS NOT NULL
         AND list_count([airport, arrdep, operator_code, flightnumber, last_next_iata]) = 5
     QUALIFY slot_id = max(slot_id) OVER (
-        PARTITION BY file_date, airport, arrdep, operator_code, flightnumber, last_next_iata, slot_date
+        PARTITION BY file_date, airport, arrdep, operator_code, flightnumber, last_next_iata,
+            slot_date
     )
 ), compared AS (
     SELECT file_date, airport, arrdep, operator_code, flightnumber, last_next_iata, slot_date,

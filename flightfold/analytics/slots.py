@@ -102,8 +102,9 @@ def adherence(log: DataFrame) -> DataFrame:
 
     def timed(feed: str, departure: str, arrival: str) -> DataFrame:
         time = f"CASE arr_dep WHEN 'D' THEN {departure} WHEN 'A' THEN {arrival} END"
+        rows = log.where(f"feed = '{feed}'")
         return (
-            fold_voyages(log.where(f"feed = '{feed}'"), [*route, "flightnumber", departure, arrival])
+            fold_voyages(rows, [*route, "flightnumber", departure, arrival])
             .select("voyageid", *route, *named(number=bare_number("flightnumber"), time=time))
             .where("time IS NOT NULL")
         )
@@ -136,14 +137,15 @@ def largest_origins(lines: DataFrame, places: int = 5) -> DataFrame:
     ranking = "PARTITION BY airport, week_start ORDER BY total_seats DESC, last_next_iata"
     totals = dict(
         flights="count(1)",
-        total_seats="sum(line.seats)",
-        expected_pax="sum(line.seats * line.loadfactor) FILTER (WHERE line.loadfactor BETWEEN 0 AND 1)",
+        total_seats="sum(seats)",
+        expected_pax="sum(seats * loadfactor) FILTER (WHERE loadfactor BETWEEN 0 AND 1)",
     )
     return (
         lines.where(f"arrdep = 'A' AND {present(*SLOT_KEY)}")
         .groupBy(*SLOT_KEY)
         .agg(*named(line="max_by(struct(seats, loadfactor), struct(file_date, slot_id))"))
-        .where("line.seats > 0")
+        .select(*SLOT_KEY, "line.*")
+        .where("seats > 0")
         .groupBy("airport", *named(week_start=week_start("slot_date")), "last_next_iata")
         .agg(*named(**totals))
         .selectExpr("*", f"row_number() OVER ({ranking}) AS place")

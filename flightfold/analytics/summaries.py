@@ -59,7 +59,7 @@ def voyages_per_period(days: DataFrame) -> DataFrame:
 
 
 def _filter_fill(tables: Snapshot) -> dict[int, int]:
-    """The bits set in the stored filter of each length. Lengths at least double, so they are few."""
+    """The bits set in the stored filter of each length. Lengths double, so they are few."""
     if not tables.has(NAME_FILTER):
         return {}
     fill = tables.read(NAME_FILTER).groupBy("words").agg(*named(used="sum(bit_count(bits))"))
@@ -87,7 +87,9 @@ def remember_names(warehouse: Warehouse, names: DataFrame) -> None:
 def screen_names(warehouse: Warehouse, names: DataFrame) -> DataFrame:
     """Each distinct ``file_name`` with ``maybe_loaded``; false always means not loaded."""
     tables = warehouse.snapshot()
-    answers = might_contain(names, "file_name", tables.read(NAME_FILTER), list(_filter_fill(tables)))
+    answers = might_contain(
+        names, "file_name", tables.read(NAME_FILTER), list(_filter_fill(tables))
+    )
     return answers.toDF("file_name", "maybe_loaded")
 
 
@@ -101,4 +103,6 @@ def loaded_name_filter(spark: SparkSession, location: str) -> DataFrame:
     warehouse = trial_warehouse(spark, location)
     tables = warehouse.snapshot()
     remember_names(warehouse, loaded_names(tables, STATUS))
-    return screen_names(warehouse, ledger_entries(tables.read("file_ledger"), STATUS.download_ledger))
+    return screen_names(
+        warehouse, ledger_entries(tables.read("file_ledger"), STATUS.download_ledger)
+    )

@@ -136,7 +136,9 @@ def drop_reasons(
     )
     airports = codes.airport_details("airport_iata", "airport")
     of_interest = codes.airports_of_interest("airport_iata")
-    checked = legs.select("leg_id", "leg_flight_id", "leg_dep_apt", "leg_arr_apt", "leg_service_type")
+    checked = legs.select(
+        "leg_id", "leg_flight_id", "leg_dep_apt", "leg_arr_apt", "leg_service_type"
+    )
     for column, known, flag in (
         ("leg_dep_apt", airports, "known_origin"),
         ("leg_arr_apt", airports, "known_destination"),
@@ -163,7 +165,9 @@ def drop_reasons(
     )
 
 
-def code_gaps(lines: DataFrame, carriers: DataFrame, legs: DataFrame, codes: CodeLists) -> DataFrame:
+def code_gaps(
+    lines: DataFrame, carriers: DataFrame, legs: DataFrame, codes: CodeLists
+) -> DataFrame:
     """The codes in the feeds that match no row of the code lists, or several."""
 
     def listed(rows: DataFrame, feeds: list[str], *uses: tuple[str, str]) -> DataFrame:

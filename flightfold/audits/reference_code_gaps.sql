@@ -8,7 +8,8 @@ WITH used AS (
         SELECT 'O', 'airline', carrier_code FROM status_carriers
         UNION ALL
         SELECT 'O', unnest(['airport', 'airport', 'service', 'aircraft', 'aircraft']),
-            unnest([leg_dep_apt, leg_arr_apt, leg_service_type, leg_aircraft_schd, leg_aircraft_act])
+            unnest([leg_dep_apt, leg_arr_apt, leg_service_type, leg_aircraft_schd,
+                leg_aircraft_act])
         FROM status_legs
     )
     WHERE code IS NOT NULL
@@ -21,7 +22,8 @@ WITH used AS (
             WHERE (airline_iata = code AND airline_active = 'Y')
                 OR (feed = 'A' AND airline_icao = code)
         )
-        ELSE (SELECT count(*) FROM type_codes WHERE type_codes.code_kind = kind AND type_code = code)
+        ELSE (SELECT count(*) FROM type_codes
+            WHERE type_codes.code_kind = kind AND type_code = code)
     END AS matches
     FROM used
 )

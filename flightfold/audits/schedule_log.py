@@ -42,7 +42,9 @@ def _value_counts(rows: DataFrame, ids: Sequence[str], fields: Sequence[str]) ->
     as_number = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
     texts = {name: name for name in fields if SCHEDULE[name] == "string"}
     numbers = {
-        name: as_number.get(SCHEDULE[name], "{}").format(name) for name in fields if name not in texts
+        name: as_number.get(
+            SCHEDULE[name], "{}"
+        ).format(name) for name in fields if name not in texts
     }
     return union_all(
         rows.select(*ids, *named(**values))
@@ -73,7 +75,9 @@ def tie_conflicts(log: DataFrame, fields: Sequence[str] = TIE_FIELDS) -> DataFra
         .agg(*named(value_count="count(1)"))
         .where("value_count > 1")
     )
-    set_times = ", ".join(f"'{name}', max(IF({name} IS NULL, NULL, lastupdated))" for name in fields)
+    set_times = ", ".join(
+        f"'{name}', max(IF({name} IS NULL, NULL, lastupdated))" for name in fields
+    )
     last_set = keyed(log).groupBy("voyageid").agg(*named(last_set=f"map({set_times})"))
     return splittable_join(conflicts, last_set, ["voyageid"]).selectExpr(
         *conflicts.columns, "lastupdated = last_set[field_name] AS decisive"

@@ -33,6 +33,12 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
+def _receive(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take the new entries of a real directory into a folder of the file store."""
+    received = receive_files(warehouse, options.directory, options.folder, not options.without_text)
+    print(f"{received} entries received")
+
+
 def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a feed's waiting files and schedule their rows."""
     feed = _FEEDS[options.feed]
@@ -154,6 +160,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--show", type=int, default=50, help="rows to print without --to")
         return sub
 
+    sub = command(_receive)
+    sub.add_argument("directory")
+    sub.add_argument("folder", help="for example inbox/slot, remote/status or logs")
+    sub.add_argument("--without-text", action="store_true", help="list the files, do not read them")
+
     sub = command(_import)
     sub.add_argument("feed", choices=_FEEDS)
     sub.add_argument("--directory", help="real directory whose new files enter the inbox first")

@@ -31,6 +31,11 @@ class Feed:
     warning_minutes: int
     critical_minutes: int
 
+    @property
+    def writer(self) -> str:
+        """The name under which runs that load this feed exclude each other."""
+        return f"{self.name} feed"
+
     @property
     def download_ledger(self) -> str:
         return f"{self.name}_download"

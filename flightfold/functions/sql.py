@@ -66,4 +66,4 @@ def local_rows(spark: SparkSession, schema: Schema, rows: Sequence[Sequence[Any]
         {name: f"CAST({literal(value)} AS {schema[name]})" for name, value in zip(schema, row)}
         for row in rows or [[None] * len(schema)]
     )
-    return spark.sql(f"SELECT inline({records(typed)}) LIMIT {len(rows)}")
+    return spark.sql(f"SELECT inline({records(typed)}) WHERE {bool(rows)}")

@@ -68,7 +68,8 @@ def local_instants(clocks: str, zone: str) -> str:
     chosen = f"""transform(array({plus_minutes(a_day_on, -MINUTES_PER_DAY)}), later -> IF(
         from_utc_timestamp(later, {zone}) = reading, later, to_utc_timestamp(reading, {zone})
     ))[0]"""
-    return f"transform({readings}, reading -> IF(reading IS NULL OR {zone} = 'UTC', reading, {chosen}))"
+    needs_no_shift = f"reading IS NULL OR {zone} = 'UTC'"
+    return f"transform({readings}, reading -> IF({needs_no_shift}, reading, {chosen}))"
 
 
 def utc_text(instant: str) -> str:

@@ -76,7 +76,9 @@ def apply_retention(
         problems = union_all(
             [
                 due.rows.where(IS_ERROR).selectExpr("line_no", "outcome AS error", *ENTRY_KEY),
-                rules.where("rule_state = 'malformed'").selectExpr("line_no", "rule_state AS error"),
+                rules.where("rule_state = 'malformed'").selectExpr(
+                    "line_no", "rule_state AS error"
+                ),
             ]
         )
         plan, errors = concurrently(
@@ -111,7 +113,9 @@ def file_retention(spark: SparkSession, location: str, today: date = defaults.TO
     return apply_retention(trial_warehouse(spark, location), today).plan
 
 
-def archive_age_sweep(spark: SparkSession, location: str, now: datetime = defaults.NOW) -> DataFrame:
+def archive_age_sweep(
+    spark: SparkSession, location: str, now: datetime = defaults.NOW
+) -> DataFrame:
     """The archived status files, in all subfolders, that are more than 90 days old."""
     return list_aged_files(trial_warehouse(spark, location), now)
 

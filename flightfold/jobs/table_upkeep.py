@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flightfold import defaults
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.sql import literal, local_rows, named, union_all
-from flightfold.jobs.loading import SLOT_WRITER, STATUS_WRITER
 from flightfold.operators.joins import with_group_aggregates
 from flightfold.plans import marks
 from flightfold.plans.history import compacted
@@ -64,7 +63,7 @@ def delete_old_rows(warehouse: Warehouse, oldest: date) -> DataFrame:
 
     Undated rows stay. Carriers and legs stay only with their flight.
     """
-    with warehouse.transaction() as tables:
+    with warehouse.transaction("housekeeping") as tables:
 
         def clean(name: str, flag: Callable[[DataFrame], DataFrame]) -> tuple:
             segments = tables.delete(name, flag, oldest="min(IF(doomed, NULL, deciding_date))")
@@ -107,7 +106,7 @@ def repeated_flights(flights: DataFrame, carriers: DataFrame, legs: DataFrame) -
 
 def remove_repeated_flights(warehouse: Warehouse) -> DataFrame:
     """Delete flights that a retried or re-sent file stored again, with their carriers and legs."""
-    with warehouse.transaction(STATUS_WRITER) as tables:
+    with warehouse.transaction(STATUS.writer) as tables:
         copies = tables.append("removed_flights", repeated_flights(*map(tables.read, FLIGHT_LINKS)))
 
         def remove(name: str, link: str) -> None:
@@ -139,7 +138,7 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
     The stored export mark stays at what was really exported; ``next_export_mark`` is where the
     next export will leave it.
     """
-    with warehouse.transaction(SLOT_WRITER, STATUS_WRITER, "export") as tables:
+    with warehouse.transaction(SLOT.writer, STATUS.writer, marks.EXPORT_WRITER) as tables:
         cutoff, status_mark, export_mark = concurrently(
             tables.spark,
             lambda: marks.slot_cutoff(tables),

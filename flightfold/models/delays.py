@@ -141,7 +141,7 @@ def train_late_departures(warehouse: Warehouse, score_from: date) -> DataFrame:
 def arrival_delay_model(
     spark: SparkSession, location: str, score_from: date = defaults.DELAY_SCORING_FROM
 ) -> DataFrame:
-    """The predicted arrival delay of departed flights; the exported ``eta`` is only the schedule."""
+    """The predicted arrival delay of departed flights, which the exported ``eta`` lacks."""
     return train_arrival_delays(trial_warehouse(spark, location), score_from)
 
 

@@ -29,7 +29,7 @@ _HASHED_FEATURES = 1024
 
 @dataclass(frozen=True)
 class Features:
-    """SQL expressions for a model's inputs. Codes may be null; numbers must be bounded, not null."""
+    """A model's inputs as SQL expressions. Codes may be null; numbers must not be."""
 
     codes: Mapping[str, str]
     numbers: Mapping[str, str]
@@ -41,7 +41,9 @@ class Features:
         return PipelineModel(
             [
                 SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-                FeatureHasher(inputCols=list(codes), outputCol="codes", numFeatures=_HASHED_FEATURES),
+                FeatureHasher(
+                    inputCols=list(codes), outputCol="codes", numFeatures=_HASHED_FEATURES
+                ),
                 VectorAssembler(inputCols=["codes", *numbers], outputCol="features"),
             ]
         )

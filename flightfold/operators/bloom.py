@@ -21,7 +21,9 @@ def _word(value: str) -> str:
 
 def _mask(value: str) -> str:
     digest = f"xxhash64({value}, words)"
-    bits = (f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(_BITS_PER_VALUE))
+    bits = (
+        f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(_BITS_PER_VALUE)
+    )
     return f"({' | '.join(bits)})"
 
 

@@ -15,25 +15,9 @@ POSITION = "_position"
 POSITIONS = "value_positions"
 
 
-def _sortable_bytes(column: str, kind: str) -> str:
-    if kind == "string":
-        escaped = rf"replace({column}, '\u0000', '\u0000\u0001')"
-        return f"concat(binary({escaped}), X'0000')"
-    if kind not in ("timestamp", "bigint", "int"):
-        raise TypeError(f"cannot order a fold by {column} of type {kind}")
-    number = f"unix_micros({column})" if kind == "timestamp" else f"bigint({column})"
-    return f"unhex(lpad(hex({number} ^ shiftleft(1L, 63)), 16, '0'))"
-
-
 def positioned(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's position: bytes that compare as the ``order`` columns do, nulls first.
-
-    The position is carried once per folded column, and one byte string is much cheaper to copy
-    and compare than a struct of the columns.
-    """
-    kinds = dict(rows.dtypes)
-    parts = (f"coalesce(concat(X'01', {_sortable_bytes(c, kinds[c])}), X'00')" for c in order)
-    return rows.selectExpr("*", f"concat({', '.join(parts)}) AS {POSITION}")
+    """Add each row's position: one value that compares as the ``order`` columns do, nulls first."""
+    return rows.selectExpr("*", f"struct({', '.join(order)}) AS {POSITION}")
 
 
 def _winner(value: str, position: str = POSITION, where: str | None = None) -> str:
@@ -69,13 +53,14 @@ def resumable_fold(
 
     With an ``earlier`` result, this gives what one fold of its rows and these would.
     """
-    contenders = positioned(rows, order).selectExpr("*", f"CAST(NULL AS array<binary>) AS {POSITIONS}")
+    contenders = positioned(rows, order)
+    winners = {column: _winner(column) for column in columns}
     if earlier is not None:
         contenders = union_all([contenders, earlier])
-    winners = {
-        column: _winner(column, f"coalesce({POSITION}, {POSITIONS}[{index}])")
-        for index, column in enumerate(columns)
-    }
+        winners = {
+            column: _winner(column, f"coalesce({POSITION}, {POSITIONS}[{index}])")
+            for index, column in enumerate(columns)
+        }
     values = (f"{column}.value AS {column}" for column in columns)
     positions = ", ".join(f"{column}.position" for column in columns)
     folded = contenders.groupBy(*keys).agg(*named(**winners))

@@ -35,8 +35,8 @@ def splittable_join(
     the keys' hash is added as one more key, which gives this join shuffles of its own.
     """
     hashed = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", hashed).join(other.selectExpr("*", hashed), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    left, right = rows.selectExpr("*", hashed), other.selectExpr("*", hashed)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def rows_of_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

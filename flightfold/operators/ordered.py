@@ -105,7 +105,9 @@ class Ordered:
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         group = f"struct({', '.join(self.keys)})"
-        edges = self.blocks.groupBy(_BLOCK).agg(*named(_head=f"min({group})", _tail=f"max({group})"))
+        edges = self.blocks.groupBy(_BLOCK).agg(
+            *named(_head=f"min({group})", _tail=f"max({group})")
+        )
         totals = {f"_total_{name}": c.block_total(self.order) for name, c in columns.items()}
         carried = {
             f"_carried_{name}": running.over(f"_total_{name}", self.keys, [_BLOCK])

@@ -15,13 +15,17 @@ WITH marked AS (
     HAVING arg_max(shown, (place, shown))
         IS DISTINCT FROM arg_max(shown, (place, shown)) FILTER (WHERE NOT is_new)
 ), touched AS (
-    SELECT voyageid, bool_and(is_new) AS all_new FROM marked GROUP BY voyageid HAVING bool_or(is_new)
+    SELECT voyageid, bool_and(is_new) AS all_new FROM marked
+        GROUP BY voyageid HAVING bool_or(is_new)
 )
 SELECT voyageid,
-    CASE WHEN all_new THEN 'new' WHEN count(field) > 0 THEN 'changed' ELSE 'same' END AS change_kind,
-    coalesce(string_agg(field, ',' ORDER BY field) FILTER (WHERE NOT all_new), '') AS changed_fields,
+    CASE WHEN all_new THEN 'new' WHEN count(field) > 0 THEN 'changed' ELSE 'same' END
+        AS change_kind,
+    coalesce(string_agg(field, ',' ORDER BY field) FILTER (WHERE NOT all_new), '')
+        AS changed_fields,
     voyageid NOT IN (
-        SELECT voyageid FROM exportable_rows WHERE lastupdated > TIMESTAMPTZ '2024-03-28 00:00:00+00'
+        SELECT voyageid FROM exportable_rows
+            WHERE lastupdated > TIMESTAMPTZ '2024-03-28 00:00:00+00'
     ) AS withheld
 FROM touched LEFT JOIN differences USING (voyageid)
 GROUP BY voyageid, all_new

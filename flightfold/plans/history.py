@@ -45,7 +45,9 @@ def states_as_of(log: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """
     listed = [literal(moment) for moment in sorted(set(moments))]
     period = " ".join(f"WHEN lastupdated <= {at} THEN {index}" for index, at in enumerate(listed))
-    known = log.where(f"lastupdated <= {listed[-1]}").selectExpr("*", f"CASE {period} END AS period")
+    known = log.where(f"lastupdated <= {listed[-1]}").selectExpr(
+        "*", f"CASE {period} END AS period"
+    )
     in_order = "OVER (PARTITION BY voyageid ORDER BY period)"
     carried = {name: f"last({name}, true) {in_order}" for name in STATE_COLUMNS}
     periods_valid = f"lead(period, 1, {len(listed)}) {in_order} - period"
@@ -107,7 +109,9 @@ def delta_since(log: DataFrame, codes: CodeLists, mark: datetime) -> DataFrame:
     """
     compared = sorted(name for name in VOYAGE_FACTS if name != "lastupdated")
     touched = rows_of_keys(log, rows_after(log, mark).select("voyageid").distinct(), "voyageid")
-    rows = with_exportable(touched, codes).selectExpr("*", f"lastupdated > {literal(mark)} AS is_new")
+    rows = with_exportable(touched, codes).selectExpr(
+        "*", f"lastupdated > {literal(mark)} AS is_new"
+    )
     half = f"struct(exportable, {', '.join(compared)})"
     differing = ", ".join(
         f"IF(coalesce(new.{name}, old.{name}) <=> old.{name}, NULL, '{name}')" for name in compared

@@ -18,6 +18,7 @@ BEGINNING = utc(2015, 1, 1)
 
 # The export's row in the marks table; the feeds' rows go by their codes.
 EXPORT_SOURCE = "S"
+EXPORT_WRITER = "export"
 
 LAST_STAGED_ID = "last staged slot id"
 
@@ -62,7 +63,9 @@ def stored_marks(tables: Snapshot) -> dict[str, datetime]:
 
 
 def store_marks(tables: Transaction, marks: Mapping[str, datetime]) -> None:
-    tables.upsert("marks", local_rows(tables.spark, TABLES["marks"], list(marks.items())), ["source"])
+    tables.upsert(
+        "marks", local_rows(tables.spark, TABLES["marks"], list(marks.items())), ["source"]
+    )
 
 
 def slot_cutoff(tables: Snapshot) -> date:

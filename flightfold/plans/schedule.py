@@ -122,12 +122,15 @@ def leg_movements(flights: DataFrame, legs: DataFrame, codes: CodeLists) -> Data
     """
     ends = "IF(leg_dep_apt = leg_arr_apt, array('D'), array('D', 'A'))"
     resolved = (
-        splittable_join(legs.withColumnRenamed("leg_flight_id", "flight_id"), flights, ["flight_id"])
+        legs.withColumnRenamed("leg_flight_id", "flight_id")
+        .transform(splittable_join, flights, ["flight_id"])
         .join(codes.airport_details("leg_dep_apt", "origin"), "leg_dep_apt")
         .join(codes.airport_details("leg_arr_apt", "destination"), "leg_arr_apt")
         .join(codes.service_types("leg_service_type"), "leg_service_type")
         .join(codes.aircraft_types("leg_aircraft_act", "actual_icao"), "leg_aircraft_act", "left")
-        .join(codes.aircraft_types("leg_aircraft_schd", "planned_icao"), "leg_aircraft_schd", "left")
+        .join(
+            codes.aircraft_types("leg_aircraft_schd", "planned_icao"), "leg_aircraft_schd", "left"
+        )
         .selectExpr("*", f"explode({ends}) AS arr_dep")
         .selectExpr("*", "IF(arr_dep = 'D', leg_dep_apt, leg_arr_apt) AS airport_iata")
         .join(codes.airports_of_interest("airport_iata"), "airport_iata", "left_semi")
@@ -164,10 +167,11 @@ def selling_carriers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
             operating_flightnumber=designator("carrier_code", "carrier_flightnumber"),
         )
     )
+    is_operated_by = F.expr(f"carrier_flight_id = operated_flight_id AND {ONLY_SELLS_IT}")
     return (
         carriers.where("carrier_codeshare_type IS NOT NULL")
         .join(codes.active_airlines(), F.expr("carrier_code = airline_iata"))
-        .join(operators, F.expr(f"carrier_flight_id = operated_flight_id AND {ONLY_SELLS_IT}"), "left")
+        .join(operators, is_operated_by, "left")
         .selectExpr(
             "carrier_flight_id AS flight_id",
             "carrier_id",

@@ -74,9 +74,9 @@ def slot_airlines(spark: SparkSession, location: str) -> DataFrame:
 def slot_routes(spark: SparkSession, location: str) -> DataFrame:
     """Each slot line's origin, destination and scheduled time."""
     tables = open_tables(spark, location)
-    return schedule.with_slot_routes(tables.read("slot_rows"), CodeLists.read(tables)).select(
-        "slot_id", "origin_iata", "origin_icao", "destination_iata", "destination_icao", "std", "sta"
-    )
+    routes = schedule.with_slot_routes(tables.read("slot_rows"), CodeLists.read(tables))
+    ends = ("origin_iata", "origin_icao", "destination_iata", "destination_icao")
+    return routes.select("slot_id", *ends, "std", "sta")
 
 
 def waiting_status_flights(spark: SparkSession, location: str) -> DataFrame:
@@ -127,7 +127,8 @@ def exportable_rows(spark: SparkSession, location: str) -> DataFrame:
     """The log rows that call for an export: those with a voyage and no excluded service type."""
     tables = open_tables(spark, location)
     log = voyages.keyed(tables.read("schedule_log"))
-    return voyages.with_exportable(log, CodeLists.read(tables)).where("exportable").drop("exportable")
+    flagged = voyages.with_exportable(log, CodeLists.read(tables))
+    return flagged.where("exportable").drop("exportable")
 
 
 def changed_voyages(

@@ -4,19 +4,27 @@ Jobs archive, set aside and delete files by changing this listing, in the same c
 they load. Real directories are only ever read, by ``receive_files``.
 """
 
-from posixpath import basename, dirname
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from flightfold.feeds import IS_MARKER, MARKED_NAME
 from flightfold.functions.sql import literal, named
 from flightfold.storage.paths import SharedPath
 from flightfold.storage.warehouse import Transaction, Warehouse
 
 ENTRY_KEY = ("folder", "file_name")
 
+_LISTING = pa.schema(
+    {
+        "folder": pa.string(),
+        "file_name": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_millis": pa.int64(),
+    }
+)
+
 
 def is_below(folder: str) -> str:
     """True for entries in the folder or any of its subfolders."""
@@ -48,47 +56,45 @@ def move_entries(tables: Transaction, entries: DataFrame) -> None:
     tables.upsert("stored_files", changes, ENTRY_KEY)
 
 
-def receive_files(warehouse: Warehouse, directory: str, folder: str) -> int:
-    """Take the new files of a real directory into a folder of the store; return their number.
+def list_directory(spark: SparkSession, directory: str, folder: str) -> DataFrame:
+    """A real directory and its subdirectories as listing entries below ``folder``, without text."""
 
-    The directory is left as it is. A file is new if its name or modification time is, and a marker
-    is taken again with each new version of its file, so corrected deliveries get imported.
-    """
-    spark = warehouse.spark
-    path = SharedPath(spark, directory)
-    on_disk = (
-        spark.read.format("binaryFile")
-        .load(str(path))
-        .selectExpr("*", "regexp_extract(path, '[^/]*$', 0) AS file_name")
-    )
-    details = on_disk.selectExpr("file_name", "length", "modificationTime AS version")
-    offered = (
-        _file_names(spark, on_disk, path)
-        .selectExpr(f"{literal(folder)} AS folder", "file_name", f"{MARKED_NAME} AS subject")
-        .join(details.withColumnRenamed("file_name", "subject"), "subject", "left")
-        .selectExpr(
-            *ENTRY_KEY,
-            "coalesce(version, timestamp_seconds(0)) AS modified_at",
-            f"IF({IS_MARKER}, 0, coalesce(length, 0)) AS size_bytes",
-        )
+    def walk(path: SharedPath, name: str) -> Iterator[dict]:
+        for entry in path.entries():
+            yield dict(zip(_LISTING.names, (name, *entry)))
+            if entry.is_folder:
+                yield from walk(path / entry.name, f"{name}/{entry.name}")
+
+    entries = pa.Table.from_pylist(list(walk(SharedPath(spark, directory), folder)), _LISTING)
+    return spark.createDataFrame(entries).selectExpr(
+        "* EXCEPT (modified_millis)", "timestamp_millis(modified_millis) AS modified_at"
     )
+
+
+def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text: bool = True) -> int:
+    """Take the new entries of a real directory into a folder of the store; return their number.
+
+    An entry is new if its name or modification time is, so a corrected delivery is taken again.
+    Executors read the text of the files directly in the directory, which is left as it is.
+    """
+    version = [*ENTRY_KEY, "modified_at"]
     with warehouse.transaction(f"receive {folder}") as tables:
+        offered = list_directory(tables.spark, directory, folder)
         if tables.has("received_files"):
-            seen = tables.read("received_files")
-            offered = offered.join(seen, [*ENTRY_KEY, "modified_at"], "left_anti")
-        new = tables.append(
-            "received_files", offered, oldest="min(IF(size_bytes > 0, modified_at, NULL))"
-        )
-        texts = on_disk.where(f"modificationTime >= {literal(new.totals['oldest'])}").selectExpr(
-            "file_name", "make_valid_utf8(string(content)) AS file_text"
-        )
-        entries = new.rows.join(texts, "file_name", "left").selectExpr("*", "false AS is_folder")
+            offered = offered.join(tables.read("received_files"), version, "left_anti")
+        new = tables.append("received_files", offered, oldest="min(modified_at)")
+        entries = new.rows
+        if with_text and new.count:
+            texts = (
+                tables.spark.read.format("binaryFile")
+                .load(directory)
+                .where(f"modificationTime >= {literal(new.totals['oldest'])}")
+                .selectExpr(
+                    f"{literal(folder)} AS folder",
+                    "substring_index(path, '/', -1) AS file_name",
+                    "make_valid_utf8(string(content)) AS file_text",
+                )
+            )
+            entries = entries.join(texts, list(ENTRY_KEY), "left")
         tables.upsert("stored_files", entries, ENTRY_KEY)
     return new.count
-
-
-def _file_names(spark: SparkSession, on_disk: DataFrame, directory: SharedPath) -> DataFrame:
-    """The scan skips empty files, and markers are empty, so names come from Spark's file index."""
-    paths = [unquote(urlparse(uri).path) for uri in on_disk.inputFiles()]
-    names = [basename(path) for path in paths if str(directory).endswith(dirname(path))]
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))

@@ -35,7 +35,9 @@ def start_change_export(
     states = fold_voyages(rows, VOYAGE_FACTS, exportable="bool_or(exportable)")
 
     def store(tables: Transaction, changed: DataFrame, batch_id: int) -> None:
-        voyages = tables.upsert(EXPORTED, as_export_rows(changed.where("exportable")), ["voyage_guid"])
+        voyages = tables.upsert(
+            EXPORTED, as_export_rows(changed.where("exportable")), ["voyage_guid"]
+        )
         if voyages.count:
             publish(csv_lines(voyages.rows), f"schedule_changes_{batch_id:010d}", destination)
 

@@ -43,7 +43,9 @@ def start_update_rates(
         .agg(*named(**counts))
         .selectExpr("window.start AS window_start", "feed", "airport_iata", *counts)
     )
-    return start_upserts(RATES, ["window_start", "feed", "airport_iata"], rates, warehouse, interval)
+    return start_upserts(
+        RATES, ["window_start", "feed", "airport_iata"], rates, warehouse, interval
+    )
 
 
 def start_update_bursts(
@@ -144,7 +146,9 @@ def start_overdue_arrivals(
         clock = changed.totals["clock"]
         watched = keyed(changed.rows).drop("newest")
         if tables.has(AWAITED):
-            watched = union_all([watched, tables.read(AWAITED).join(watched, "voyageid", "left_anti")])
+            watched = union_all(
+                [watched, tables.read(AWAITED).join(watched, "voyageid", "left_anti")]
+            )
         unanswered = "(resolved_at IS NULL OR resolved_at > deadline)"
         overdue = f"({unanswered} AND deadline < {literal(clock)}) IS TRUE"
         if tables.has(OVERDUE):

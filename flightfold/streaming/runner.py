@@ -109,6 +109,8 @@ def catch_up(
 ) -> Warehouse:
     """Run a stream over the named tables in a folder to their end; return its trial warehouse."""
     warehouse = trial_warehouse(spark, location)
-    sources = (read_arrivals(spark, f"{location}/{name}.parquet", TABLES[name]) for name in streamed)
+    sources = (
+        read_arrivals(spark, f"{location}/{name}.parquet", TABLES[name]) for name in streamed
+    )
     start(*sources, warehouse).awaitTermination()
     return warehouse

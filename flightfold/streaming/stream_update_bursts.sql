@@ -9,7 +9,8 @@ WITH gaps AS (
         AS burst
     FROM gaps
 )
-SELECT voyageid, min(lastupdated) AS burst_start, max(lastupdated) AS burst_end, count(*) AS updates,
+SELECT voyageid, min(lastupdated) AS burst_start, max(lastupdated) AS burst_end, count(*)
+    AS updates,
     count(*) FILTER (WHERE feed = 'O') AS status_updates
 FROM numbered
 GROUP BY voyageid, burst

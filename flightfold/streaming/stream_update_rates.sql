@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT *, to_timestamp(1200 * (floor(epoch(lastupdated) / 1200) - unnest([0, 1, 2]))) AS window_start
+    SELECT *, to_timestamp(1200 * (floor(epoch(lastupdated) / 1200) - unnest([0, 1, 2])))
+        AS window_start
     FROM schedule_log
     WHERE airport_iata IS NOT NULL
 )

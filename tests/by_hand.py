@@ -66,7 +66,9 @@ def read_slot_file(name: str, text: str | None) -> tuple[dict, list[dict]]:
     header = next((n for n, f in enumerate(lines, 1) if len(f) == 30 and f[0] == "A/C"), None)
     data = lines[header:] if header else []
     bad_widths = sum(len(fields) != 30 for fields in data)
-    facts = dict(file_name=name, header_line=header, data_lines=len(data), bad_width_lines=bad_widths)
+    facts = dict(
+        file_name=name, header_line=header, data_lines=len(data), bad_width_lines=bad_widths
+    )
     if not header or bad_widths:
         return facts | {"verdict": "rejected"}, []
     try:

@@ -104,7 +104,9 @@ def element(tag: str, *children: str, **attributes: str | None) -> str:
     return f"<{tag}{listed}>{''.join(children)}</{tag}>" if children else f"<{tag}{listed}/>"
 
 
-def leg_xml(*extra: str, dep: str = "AAA", arr: str = "CCC", std: str = "2024-04-08T10:00:00") -> str:
+def leg_xml(
+    *extra: str, dep: str = "AAA", arr: str = "CCC", std: str = "2024-04-08T10:00:00"
+) -> str:
     return element(
         "Leg",
         element("Dep", element("DateTime", Schd=std), Apt=dep),
@@ -270,7 +272,9 @@ def _schedule_rows(dice: _Dice, count: int) -> list[dict]:
     rows = []
     for _ in range(count):
         plan = plans[1] if dice.random() < 1 / 3 else dice.choice(plans)
-        row = dice.filled("schedule_log", **{name: dice.maybe(value) for name, value in plan.items()})
+        row = dice.filled(
+            "schedule_log", **{name: dice.maybe(value) for name, value in plan.items()}
+        )
         offsets = dict(etd=0, atd=0, off_time=0, out_time=1, sta=3, down_time=2, on_time=3, ata=3)
         for name, hours in offsets.items():
             moment = dice.moment(plan["std"] + timedelta(hours=hours), 6)
@@ -438,10 +442,14 @@ def _file_tables(dice: _Dice) -> dict[str, list[dict]]:
     for number in range(150):
         name = f"9_2024_04_01_00_00_00_{number}.xml"
         folder = "archive/" + dice.choice(["slot", "status", "status", "status/held", "statuses"])
-        start = dice.choice([utc(2024, 2, 29, 20), NOW - timedelta(91, 3600), NOW - timedelta(0, 7200)])
+        start = dice.choice(
+            [utc(2024, 2, 29, 20), NOW - timedelta(91, 3600), NOW - timedelta(0, 7200)]
+        )
         files.append(entry(folder, name, size_bytes=number, modified_at=dice.moment(start, 40, 20)))
         known_as = dice.choice([name, name, f"1{name}"])
-        ledger += _listed("file_ledger", (known_as, dice.choice(["status_download", "status_loaded"]), "R"))
+        ledger += _listed(
+            "file_ledger", (known_as, dice.choice(["status_download", "status_loaded"]), "R")
+        )
     for folder in ("archive/status", "archive/status/held", "archive/statuses"):
         for nudge in (-1, 0, 1):
             modified_at = NOW - timedelta(days=91, microseconds=nudge)
@@ -458,7 +466,9 @@ def _file_tables(dice: _Dice) -> dict[str, list[dict]]:
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All input tables, drawn from few values. One voyage holds a third of the log."""
     dice = _Dice(seed)
-    staged = [row | dict(feed="A", slot_id=dice.randrange(50, 100)) for row in _schedule_rows(dice, 30)]
+    staged = [
+        row | dict(feed="A", slot_id=dice.randrange(50, 100)) for row in _schedule_rows(dice, 30)
+    ]
     return {
         **CODE_LISTS,
         **_status_tables(dice),

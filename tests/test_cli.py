@@ -8,7 +8,16 @@ import pytest
 
 from flightfold.cli import main
 from flightfold.defaults import utc
-from tests.made_up import CODE_LISTS, flight_xml, leg_xml, slot_line, slot_text, status_text, write_tables
+from tests.compare import values
+from tests.made_up import (
+    CODE_LISTS,
+    flight_xml,
+    leg_xml,
+    slot_line,
+    slot_text,
+    status_text,
+    write_tables,
+)
 from tests.test_exports import written_lines
 
 
@@ -16,7 +25,8 @@ def deliver(directory: Path, name: str, text: str, minute: int = 0) -> None:
     directory.mkdir(exist_ok=True)
     (directory / name).write_text(text, encoding="utf-8")
     (directory / f"{name}.done").touch()
-    os.utime(directory / name, (utc(2024, 4, 8, 9, minute).timestamp(),) * 2)
+    for delivered in (name, f"{name}.done"):
+        os.utime(directory / delivered, (utc(2024, 4, 8, 9, minute).timestamp(),) * 2)
 
 
 @pytest.mark.usefixtures("spark")
@@ -46,3 +56,27 @@ def test_a_day_of_operations(tmp_path):
     run("housekeeping", "--retain", "2024-04-09")
     run("query", "voyage_guids", "--to", tmp_path / "guids")
     assert pq.read_table(tmp_path / "guids")["voyageid"].to_pylist() == ["AAACCC20240409XA0001D"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_planning_retention_and_downloads_for_real_directories(tmp_path):
+    warehouse, remote, rules = str(tmp_path / "warehouse"), tmp_path / "remote", tmp_path / "rules"
+    names = ["SLOTROLL3_20240101.CSV", "SLOTROLL3_20240408.CSV"]
+    for name in names:
+        deliver(remote, name, slot_text())
+    deliver(remote / "held", names[0], slot_text())
+    rules.write_text("DELETE_FILE|.*CSV$|30|f|remote/slot/held|-|Y\n")
+
+    def rows_of(command: str, *arguments: str) -> list[tuple]:
+        main(
+            [warehouse, command, *arguments, "--at", "2024-04-09", "--to", str(tmp_path / command)]
+        )
+        return values(pq.read_table(tmp_path / command))
+
+    main([warehouse, "receive", str(remote), "remote/slot", "--without-text"])
+    assert rows_of("downloads", "slot") == [(name, None, "fetch", "R", True) for name in names]
+    edited = rows_of("ledger", "slot", "--set", names[0], "D", "--delete", names[1])
+    assert edited == [("slot_download", names[0], "D")]
+    [planned] = rows_of("retention", "--rules", str(rules))
+    assert planned[1:3] == ("remote/slot/held", names[0])
+    assert (remote / "held" / names[0]).exists()

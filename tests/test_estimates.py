@@ -39,7 +39,8 @@ def test_traffic_rank_equals_a_matrix_iteration(spark, location):
 def test_distinct_voyages_are_estimated_closely(spark, location):
     exact = duck(location).sql(
         """SELECT airport_iata, period, start, count(*), count(DISTINCT voyageid) FROM (
-            SELECT *, unnest(['day', 'week', 'all']) AS period, unnest([day, monday, first]) AS start
+            SELECT *, unnest(['day', 'week', 'all']) AS period,
+                unnest([day, monday, first]) AS start
             FROM (
                 SELECT *, lastupdated::DATE AS day, date_trunc('week', day)::DATE AS monday,
                     min(day) OVER (PARTITION BY airport_iata) AS first
@@ -48,7 +49,9 @@ def test_distinct_voyages_are_estimated_closely(spark, location):
         ) GROUP BY ALL"""
     )
     truth = {row[:4]: row[4] for row in exact.fetchall()}
-    estimates = {row[:4]: row[4] for row in values(summaries.approx_changed_voyages(spark, location))}
+    estimates = {
+        row[:4]: row[4] for row in values(summaries.approx_changed_voyages(spark, location))
+    }
     assert estimates == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -71,7 +74,9 @@ def test_delay_quantiles_stand_near_their_true_ranks(spark, location):
 
 def test_the_name_filter_never_misses_a_loaded_name(spark, location):
     ledger = values(duck(location).sql("FROM file_ledger"), "ledger", "file_name")
-    loaded, downloaded = ({n for it, n in ledger if it == f"status_{k}"} for k in ("loaded", "download"))
+    loaded, downloaded = (
+        {n for it, n in ledger if it == f"status_{k}"} for k in ("loaded", "download")
+    )
     answers = dict(values(summaries.loaded_name_filter(spark, location)))
     assert set(answers) == downloaded
     assert all(answers[name] for name in downloaded & loaded)
@@ -156,7 +161,9 @@ def test_predictions_do_not_peek_at_the_outcome(spark, odd, tmp_path, query, out
     log = rows(duck(odd).sql("FROM schedule_log"))
     hidden = [row | dict.fromkeys(outcomes) if row["voyageid"] in scored else row for row in log]
     assert scored and None not in dict(values(seen)).values()
-    assert_same_rows(seen, query(spark, write_tables(tmp_path, schedule_log=hidden), date(2024, 3, 20)))
+    assert_same_rows(
+        seen, query(spark, write_tables(tmp_path, schedule_log=hidden), date(2024, 3, 20))
+    )
 
 
 def test_anomalies_are_the_planted_ones_and_quiet_nights_are_not(spark, tmp_path):

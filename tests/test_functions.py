@@ -22,7 +22,9 @@ def frame(spark, **columns: list):
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    row = ("it's \\ ${spark.app.name} 😀\n", -(2**63), 0.1, True, date(1, 1, 1), utc(1969, 7, 20), None)
+    row = (
+        "it's \\ ${spark.app.name} 😀\n", -(2**63), 0.1, True, date(1, 1, 1), utc(1969, 7, 20), None
+    )
     kinds = ("string", "bigint", "double", "boolean", "date", "timestamp", "int")
     schema = {f"c{index}": kind for index, kind in enumerate(kinds)}
     assert rows(local_rows(spark, schema, [row])) == [dict(zip(schema, row))]
@@ -67,6 +69,10 @@ def test_flight_numbers_are_padded_cut_and_bared(spark):
 
 
 def test_a_run_of_eight_digits_dates_a_name_even_if_it_is_no_date(spark):
-    names = ["a_2024-01-02_20230304", "2024_01_02-2023-05-06", "x99999999_2024-01-02", "00000101", "x"]
+    names = [
+        "a_2024-01-02_20230304", "2024_01_02-2023-05-06", "x99999999_2024-01-02", "00000101", "x"
+    ]
     found = text.read_date(text.first_date_digits("name"), separator="")
-    assert evaluate(spark, found, name=names) == [date(2023, 3, 4), date(2023, 5, 6), None, None, None]
+    assert evaluate(spark, found, name=names) == [
+        date(2023, 3, 4), date(2023, 5, 6), None, None, None
+    ]

@@ -105,12 +105,16 @@ def test_exact_percentiles_interpolate(skewed):
         | dict(high=float(np.quantile(found, 0.9)))
         for key, found in groups.items()
     ]
-    assert_same_rows(exact_percentiles(filled, ["key"], "value", mid=0.5, high=0.9, top=1), expected)
+    assert_same_rows(
+        exact_percentiles(filled, ["key"], "value", mid=0.5, high=0.9, top=1), expected
+    )
 
 
 def test_group_aggregates_equal_a_window(skewed):
     expected = skewed.selectExpr("*", "sum(value) OVER (PARTITION BY key) AS total")
-    assert_same_rows(joins.with_group_aggregates(skewed, ["key"], "id", total="sum(value)"), expected)
+    assert_same_rows(
+        joins.with_group_aggregates(skewed, ["key"], "id", total="sum(value)"), expected
+    )
 
 
 @pytest.mark.parametrize("limit, join", [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
