@@ -79,5 +79,8 @@ def as_export_rows(states: DataFrame) -> DataFrame:
 
 
 def voyage_states(spark: SparkSession, location: str) -> DataFrame:
-    """The current state of every voyage. Columns that a report leaves out are never folded."""
+    """The current state of every voyage, with all schedule columns.
+
+    Reports build on this; the columns that they leave out are never read or folded.
+    """
     return fold_voyages(read_table(spark, location, "schedule_log"))

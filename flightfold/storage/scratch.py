@@ -53,7 +53,9 @@ def save(spark: SparkSession, rows: DataFrame, path: str, **totals: str) -> Save
     observation = Observation()
     rows.observe(observation, *named(_rows="count(1)", **totals)).write.parquet(path)
     observed = observation.get
-    return Saved(spark.read.schema(rows.schema).parquet(path), observed.pop("_rows"), observed)
+    count, written = observed.pop("_rows"), spark.read.schema(rows.schema).parquet(path)
+    # Knowing that there are no rows lets the optimiser drop every join that builds on them.
+    return Saved(written if count else written.where("false"), count, observed)
 
 
 def stash(rows: DataFrame, spark: SparkSession | None = None, /, **totals: str) -> Saved:
