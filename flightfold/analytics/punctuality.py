@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.functions.sql import literal, named, present, records
 from flightfold.functions.times import minutes_between, plus_minutes, utc_date
-from flightfold.operators.fold import last_non_null, positioned
-from flightfold.operators.joins import with_group_aggregates
+from flightfold.operators.joins import splittable_join
 from flightfold.operators.ordered import exact_percentiles
 from flightfold.plans.legs import leg_current_state
-from flightfold.plans.voyages import LOG_ORDER, keyed, voyage_states
+from flightfold.plans.voyages import fold_voyages, voyage_states
+from flightfold.storage.scratch import materialize
 from flightfold.storage.warehouse import read_table
 
 ON_TIME_MINUTES = 15
@@ -63,25 +63,25 @@ def delay_quantiles(states: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 def estimate_errors(log: DataFrame, leads: Sequence[int] = (15, 60, 180)) -> DataFrame:
     """Per airline and lead time: how far off the estimate known that long before departure was."""
-    state = {
-        f"final_{name}": last_non_null(name)
-        for name in ("arr_dep", "codeshare", "airline_iata", "atd")
-    }
-    rows = with_group_aggregates(
-        positioned(keyed(log), LOG_ORDER), ["voyageid"], "lastupdated, flight_id", **state
-    ).where(
-        "final_arr_dep = 'D' AND final_codeshare = 0 AND "
-        + present("final_airline_iata", "final_atd")
+    departed = materialize(
+        fold_voyages(log)
+        .where(f"{IS_OPERATED} AND arr_dep = 'D' AND {present('airline_iata', 'atd')}")
+        .select("voyageid", "airline_iata", "atd")
     )
+    estimates = fold_voyages(log.where("etd IS NOT NULL"), ["etd"], per=["lastupdated"])
 
     def error_at(lead: int) -> dict[str, str]:
-        estimate = last_non_null("etd", where=f"lastupdated <= {plus_minutes('final_atd', -lead)}")
-        return dict(lead_minutes=str(lead), error=f"abs({minutes_between(estimate, 'final_atd')})")
+        known = f"lastupdated <= {plus_minutes('atd', -lead)}"
+        estimate = f"max_by(etd, lastupdated) FILTER (WHERE {known})"
+        return dict(lead_minutes=str(lead), error=f"abs({minutes_between(estimate, 'atd')})")
 
+    # Voyages without estimates are added back, as an outer join could not split its hot side.
     return (
-        rows.groupBy("voyageid", "final_airline_iata", "final_atd")
+        splittable_join(departed, estimates, ["voyageid"])
+        .unionByName(departed, allowMissingColumns=True)
+        .groupBy(*departed.columns)
         .agg(*named(errors=records(map(error_at, leads))))
-        .selectExpr("final_airline_iata AS airline_iata", "inline_outer(errors)")
+        .selectExpr("airline_iata", "inline_outer(errors)")
         .groupBy("airline_iata", "lead_minutes")
         .agg(
             *named(

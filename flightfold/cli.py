@@ -91,6 +91,11 @@ def _compact_log(warehouse: Warehouse, _: argparse.Namespace) -> None:
     table_upkeep.compact_log(warehouse)
 
 
+def _pack(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Gather each table's small files into larger ones."""
+    table_upkeep.pack_tables(warehouse)
+
+
 def _recover_marks(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Work the marks out from the tables and show the backlog behind each."""
     _deliver(table_upkeep.recover_marks(warehouse), options)
@@ -184,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
             scope.add_argument("--all", action="store_true")
             scope.add_argument("--dates", nargs="+", type=date.fromisoformat)
 
-    for run in (_merge, _backfill, _remove_repeats, _compact_log, _unused_segments):
+    for run in (_merge, _backfill, _remove_repeats, _compact_log, _pack, _unused_segments):
         command(run)
     command(_recover_marks, gives_rows=True)
 

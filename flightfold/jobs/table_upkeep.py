@@ -132,6 +132,13 @@ def compact_log(warehouse: Warehouse) -> DataFrame:
     return kept.rows
 
 
+def pack_tables(warehouse: Warehouse, below_bytes: int = 128 * 2**20) -> None:
+    """Gather the small files that frequent imports leave behind. No row changes."""
+    for name in warehouse.snapshot().tables:
+        with warehouse.transaction() as tables:
+            log.info("%s: %d segments packed", name, tables.pack(name, below_bytes))
+
+
 def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGINNING) -> DataFrame:
     """Work the marks out from the tables, store them, and report the backlog behind each.
 

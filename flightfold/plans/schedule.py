@@ -161,17 +161,16 @@ def leg_movements(flights: DataFrame, legs: DataFrame, codes: CodeLists) -> Data
 
 def selling_carriers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
     """The typed carriers that are active airlines; one that only sells, once per operator."""
-    operators = carriers.where(FLIES_IT).select(
-        *named(
-            operated_flight_id="carrier_flight_id",
-            operating_flightnumber=designator("carrier_code", "carrier_flightnumber"),
-        )
+    operators = carriers.where(FLIES_IT).selectExpr(
+        "carrier_flight_id",
+        "true AS only_sells",
+        f"{designator('carrier_code', 'carrier_flightnumber')} AS operating_flightnumber",
     )
-    is_operated_by = F.expr(f"carrier_flight_id = operated_flight_id AND {ONLY_SELLS_IT}")
     return (
         carriers.where("carrier_codeshare_type IS NOT NULL")
         .join(codes.active_airlines(), F.expr("carrier_code = airline_iata"))
-        .join(operators, is_operated_by, "left")
+        .selectExpr("*", f"{ONLY_SELLS_IT} AS only_sells")
+        .transform(splittable_join, operators, ["carrier_flight_id", "only_sells"], "left")
         .selectExpr(
             "carrier_flight_id AS flight_id",
             "carrier_id",
@@ -195,5 +194,5 @@ def status_schedule_rows(
 
     The narrow flight and carrier rows are put together first, so the wide legs are shuffled once.
     """
-    sold_flights = selling_carriers(carriers, codes).join(flights, "flight_id")
+    sold_flights = splittable_join(selling_carriers(carriers, codes), flights, ["flight_id"])
     return as_schedule_rows(leg_movements(sold_flights, legs, codes), keep)

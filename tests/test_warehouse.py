@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from flightfold.functions.sql import local_rows
+from flightfold.jobs.table_upkeep import pack_tables
 from flightfold.storage import warehouse as warehouses
 from flightfold.storage.scratch import materialize, shared_folder
 from flightfold.storage.warehouse import Warehouse, WriteConflict, open_tables
@@ -98,6 +99,15 @@ def test_a_delete_rewrites_only_segments_that_lose_some_rows(warehouse):
     assert numbers(warehouse) == [12, 20, 21, 22]
 
 
+def test_packing_gathers_small_segments_and_leaves_large_ones(warehouse):
+    for start, end in ((0, 2), (2, 9000), (9000, 9002)):
+        add(warehouse, start, end)
+    _, large, _ = warehouse.snapshot().tables["numbers"].segments
+    pack_tables(warehouse, below_bytes=10_000)
+    untouched, _ = warehouse.snapshot().tables["numbers"].segments
+    assert untouched == large and numbers(warehouse) == list(range(9002))
+
+
 def test_a_branch_leaves_its_source_alone(warehouse, tmp_path):
     add(warehouse, 0, 1)
     files = set(Path(tmp_path, "ware house").rglob("*"))
