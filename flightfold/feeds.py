@@ -14,6 +14,10 @@ MARKED_NAME = (
 )
 
 
+def folder_writer(folder: str) -> str:
+    return f"folder {folder}"
+
+
 @dataclass(frozen=True)
 class Feed:
     """One feed. Use ``dataclasses.replace`` to point it at other folders or file names.
@@ -32,9 +36,9 @@ class Feed:
     critical_minutes: int
 
     @property
-    def writer(self) -> str:
-        """The name under which runs that load this feed exclude each other."""
-        return f"{self.name} feed"
+    def writers(self) -> tuple[str, str]:
+        """The names under which a run claims the feed's raw tables and its inbox."""
+        return f"{self.name} feed", folder_writer(self.inbox)
 
     @property
     def download_ledger(self) -> str:

@@ -106,7 +106,7 @@ def repeated_flights(flights: DataFrame, carriers: DataFrame, legs: DataFrame) -
 
 def remove_repeated_flights(warehouse: Warehouse) -> DataFrame:
     """Delete flights that a retried or re-sent file stored again, with their carriers and legs."""
-    with warehouse.transaction(STATUS.writer) as tables:
+    with warehouse.transaction(*STATUS.writers) as tables:
         copies = tables.append("removed_flights", repeated_flights(*map(tables.read, FLIGHT_LINKS)))
 
         def remove(name: str, link: str) -> None:
@@ -145,7 +145,7 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
     The stored export mark stays at what was really exported; ``next_export_mark`` is where the
     next export will leave it.
     """
-    with warehouse.transaction(SLOT.writer, STATUS.writer, marks.EXPORT_WRITER) as tables:
+    with warehouse.transaction(*SLOT.writers, *STATUS.writers, marks.EXPORT_WRITER) as tables:
         cutoff, status_mark, export_mark = concurrently(
             tables.spark,
             lambda: marks.slot_cutoff(tables),

@@ -13,12 +13,15 @@ from flightfold.storage.warehouse import open_tables
 
 _SERIES = ["feed_name", "measure"]
 
+# The geometric mean, which one large timetable among small updates does not throw off.
+_TYPICAL_SIZE = "expm1(avg(log1p(greatest(size_bytes, 0))))"
+
 # The median absolute deviation of a normal distribution times this is its standard deviation.
 _MAD_TO_DEVIATION = 1.4826
 
 
 def hourly_activity(listing: DataFrame, log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Per feed and hour: archived ``files``, their mean ``file_size``, and log ``updates``.
+    """Per feed and hour: archived ``files``, their typical ``file_size``, and log ``updates``.
 
     Between a series' first and last hour, an hour with no activity counts 0 and has no size.
     """
@@ -35,7 +38,7 @@ def hourly_activity(listing: DataFrame, log: DataFrame, feeds: Sequence[Feed] =
     for feed in feeds:
         files, rows = files_below(listing, feed.archive), log.where(f"feed = {literal(feed.code)}")
         series += [
-            per_hour(files, feed, "modified_at", files="count(1)", file_size="avg(size_bytes)"),
+            per_hour(files, feed, "modified_at", files="count(1)", file_size=_TYPICAL_SIZE),
             per_hour(rows, feed, "lastupdated", updates="count(1)"),
         ]
     active = materialize(union_all(series))

@@ -27,8 +27,9 @@ from flightfold.storage.warehouse import Warehouse, trial_warehouse
 ARRIVAL_MODEL = "arrival_delay"
 DEPARTURE_MODEL = "late_departure"
 
-# No flight gains or loses this much on the way; such a label has a wrong date in it.
-_PLAUSIBLE_DRIFT_MINUTES = 180
+# A flight that seems to gain or lose more on the way has a wrong time in it, or met an incident
+# that says nothing about other flights.
+_PLAUSIBLE_DRIFT_MINUTES = 60
 
 _TIMETABLE = (
     "voyageid",

@@ -1,7 +1,7 @@
 """The file store, as the table ``stored_files``: one row per entry, with the text of inbox files.
 
 Jobs archive, set aside and delete files by changing this listing, in the same commit as the rows
-they load. Real directories are only ever read, by ``receive_files``.
+they load. Real directories are only ever read.
 """
 
 from collections.abc import Iterator
@@ -9,12 +9,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from flightfold.feeds import IS_MARKER, MARKER_SUFFIX, folder_writer
 from flightfold.functions.sql import literal, named
 from flightfold.storage.paths import SharedPath
 from flightfold.storage.warehouse import Transaction, Warehouse
 
 ENTRY_KEY = ("folder", "file_name")
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING = pa.schema(
     {
         "folder": pa.string(),
@@ -56,6 +58,41 @@ def move_entries(tables: Transaction, entries: DataFrame) -> None:
     tables.upsert("stored_files", changes, ENTRY_KEY)
 
 
+def _as_entries(binary_files: DataFrame, folder: str) -> DataFrame:
+    return binary_files.select(
+        *named(
+            file_name="substring_index(path, '/', -1)",
+            folder=literal(folder),
+            is_folder="false",
+            size_bytes="length",
+            modified_at="modificationTime",
+            file_text="make_valid_utf8(string(content))",
+        )
+    )
+
+
+def stream_directory(spark: SparkSession, directory: str, folder: str) -> DataFrame:
+    """A real directory's files as a stream of entries in ``folder``, each followed by its marker.
+
+    Spark's file source does not see empty files, so real markers cannot be awaited. Use this only
+    where files appear complete, as they do when renamed into place or put in an object store.
+    """
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(directory)
+    return (
+        _as_entries(files, folder)
+        .where(f"NOT {IS_MARKER}")
+        .selectExpr("*", f"explode(array('', '{MARKER_SUFFIX}')) AS suffix")
+        .selectExpr(
+            "concat(file_name, suffix) AS file_name",
+            "folder",
+            "is_folder",
+            "IF(suffix = '', size_bytes, 0) AS size_bytes",
+            "modified_at",
+            "IF(suffix = '', file_text, NULL) AS file_text",
+        )
+    )
+
+
 def list_directory(spark: SparkSession, directory: str, folder: str) -> DataFrame:
     """A real directory and its subdirectories as listing entries below ``folder``, without text."""
 
@@ -78,23 +115,16 @@ def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text:
     Executors read the text of the files directly in the directory, which is left as it is.
     """
     version = [*ENTRY_KEY, "modified_at"]
-    with warehouse.transaction(f"receive {folder}") as tables:
+    with warehouse.transaction(folder_writer(folder)) as tables:
         offered = list_directory(tables.spark, directory, folder)
         if tables.has("received_files"):
             offered = offered.join(tables.read("received_files"), version, "left_anti")
         new = tables.append("received_files", offered, oldest="min(modified_at)")
         entries = new.rows
         if with_text and new.count:
-            texts = (
-                tables.spark.read.format("binaryFile")
-                .load(directory)
-                .where(f"modificationTime >= {literal(new.totals['oldest'])}")
-                .selectExpr(
-                    f"{literal(folder)} AS folder",
-                    "substring_index(path, '/', -1) AS file_name",
-                    "make_valid_utf8(string(content)) AS file_text",
-                )
-            )
+            files = tables.spark.read.format("binaryFile").load(directory)
+            recent = files.where(f"modificationTime >= {literal(new.totals['oldest'])}")
+            texts = _as_entries(recent, folder).select(*ENTRY_KEY, "file_text")
             entries = entries.join(texts, list(ENTRY_KEY), "left")
         tables.upsert("stored_files", entries, ENTRY_KEY)
     return new.count
