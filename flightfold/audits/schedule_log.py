@@ -167,9 +167,10 @@ def missed_changes(
     last_changes = changes.groupBy("voyageid").agg(*named(last_change="max(lastupdated)"))
     misses = (
         changes.where(FROM_STATUS)
-        .transform(splittable_join, broadcast_if_small(overtaken), ["flight_id"])
-        .groupBy("voyageid", *overtaken.columns)
+        .groupBy("voyageid", "flight_id")
         .agg(*named(missed_rows="count(1)"))
+        .transform(splittable_join, broadcast_if_small(overtaken), ["flight_id"])
+        .select("voyageid", *overtaken.columns, "missed_rows")
     )
     return splittable_join(misses, last_changes, ["voyageid"]).selectExpr(
         *misses.columns, "last_change > export_mark AS recovered"

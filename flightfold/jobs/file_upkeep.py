@@ -47,7 +47,9 @@ def _carry_out(tables: Transaction, changes: DataFrame) -> None:
         fates = changes.selectExpr(*ENTRY_KEY, "target_folder", "true AS doomed")
         texts = tables.read("archived_files")
         moved = texts.join(fates.where("target_folder IS NOT NULL"), list(ENTRY_KEY))
-        tables.delete("archived_files", lambda rows: rows.join(fates, list(ENTRY_KEY), "left"))
+        tables.delete(
+            "archived_files", lambda rows: rows.join(fates, list(ENTRY_KEY), "left"), ENTRY_KEY
+        )
         relocated = moved.drop("folder").withColumnRenamed("target_folder", "folder")
         tables.append("archived_files", relocated.select(*texts.columns))
 

@@ -1,7 +1,6 @@
 """Keeps the tables lean and consistent: old rows, repeated messages, compaction and marks."""
 
 import logging
-from collections.abc import Callable
 from datetime import date, datetime, time, timezone
 from functools import partial
 
@@ -19,7 +18,7 @@ from flightfold.schemas import columns
 from flightfold.session import concurrently
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.scratch import materialize
-from flightfold.storage.warehouse import Snapshot, Warehouse, trial_warehouse
+from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,32 +29,31 @@ FLIGHT_LINKS = {
     "status_legs": "leg_flight_id",
 }
 
+# The tables whose rows expire by a date of their own, each with the column that holds it.
+DATED_BY = {
+    "slot_rows": "slot_date",
+    "schedule_log": "flight_date",
+    "status_flights": "flight_sent_datetime",
+}
+
 _HOUSEKEEPING_REPORT = columns(
     "table_name, rows_before bigint, rows_deleted bigint, rows_kept bigint, oldest_kept date"
 )
 
 
-def _expiry_rules(tables: Snapshot, oldest: date) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """Per table, a function that adds the ``deciding_date`` and whether the row is ``doomed``."""
-
-    def by_own_date(day: str, rows: DataFrame) -> DataFrame:
+def _flag_expired(rows: DataFrame, name: str, oldest: date, flights: DataFrame) -> DataFrame:
+    """Add the ``deciding_date`` to rows of the named table, and whether they are ``doomed``."""
+    if name in DATED_BY:
+        day = f"date({DATED_BY[name]})"
         expired = f"({day} < {literal(oldest)}) IS TRUE"
         return rows.select("*", *named(deciding_date=day, doomed=expired))
-
-    by_send_date = partial(by_own_date, "date(flight_sent_datetime)")
-    staying = by_send_date(tables.read("status_flights")).where("NOT doomed")
-
-    def by_flight(link: str, rows: DataFrame) -> DataFrame:
-        parents = staying.selectExpr(f"flight_id AS {link}", "deciding_date", "true AS has_parent")
-        return rows.join(parents, link, "left").selectExpr("*", "has_parent IS NULL AS doomed")
-
-    return {
-        "slot_rows": partial(by_own_date, "slot_date"),
-        "schedule_log": partial(by_own_date, "flight_date"),
-        "status_flights": by_send_date,
-        "status_carriers": partial(by_flight, FLIGHT_LINKS["status_carriers"]),
-        "status_legs": partial(by_flight, FLIGHT_LINKS["status_legs"]),
-    }
+    link = FLIGHT_LINKS[name]
+    parents = (
+        _flag_expired(flights, "status_flights", oldest, flights)
+        .where("NOT doomed")
+        .selectExpr(f"flight_id AS {link}", "deciding_date", "true AS has_parent")
+    )
+    return rows.join(parents, link, "left").selectExpr("*", "has_parent IS NULL AS doomed")
 
 
 def delete_old_rows(warehouse: Warehouse, oldest: date) -> DataFrame:
@@ -64,16 +62,22 @@ def delete_old_rows(warehouse: Warehouse, oldest: date) -> DataFrame:
     Undated rows stay. Carriers and legs stay only with their flight.
     """
     with warehouse.transaction("housekeeping") as tables:
-
-        def clean(name: str, flag: Callable[[DataFrame], DataFrame]) -> tuple:
-            segments = tables.delete(name, flag, oldest="min(IF(doomed, NULL, deciding_date))")
+        flights = tables.read("status_flights")
+
+        def clean(name: str) -> tuple:
+            segments = tables.delete(
+                name,
+                lambda rows: _flag_expired(rows, name, oldest, flights),
+                decided_by=[DATED_BY.get(name) or FLIGHT_LINKS[name]],
+                oldest="min(IF(doomed, NULL, deciding_date))",
+            )
             stored, deleted = sum(s.stored for s in segments), sum(s.deleted for s in segments)
             log.info("%s: %d of %d rows deleted", name, deleted, stored)
             oldest_kept = min((s.oldest for s in segments if s.oldest), default=None)
             return name, stored, deleted, stored - deleted, oldest_kept
 
-        rules = _expiry_rules(tables, oldest)
-        report = concurrently(tables.spark, *(partial(clean, *rule) for rule in rules.items()))
+        cleanings = (partial(clean, name) for name in DATED_BY | FLIGHT_LINKS)
+        report = concurrently(tables.spark, *cleanings)
         rows = local_rows(tables.spark, _HOUSEKEEPING_REPORT, report)
         return tables.overwrite("housekeeping_report", rows).rows
 
@@ -111,7 +115,7 @@ def remove_repeated_flights(warehouse: Warehouse) -> DataFrame:
 
         def remove(name: str, link: str) -> None:
             doomed = copies.rows.selectExpr(f"flight_id AS {link}", "true AS doomed")
-            tables.delete(name, lambda rows: rows.join(doomed, link, "left"))
+            tables.delete(name, lambda rows: rows.join(doomed, link, "left"), [link])
 
         if copies.count:
             concurrently(tables.spark, *(partial(remove, *link) for link in FLIGHT_LINKS.items()))

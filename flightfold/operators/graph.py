@@ -105,6 +105,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         dead_ends="count_if(outgoing = 0)",
     )
     even = 1 / max(nodes.count, 1)
+    # Ids are wrapped in a struct, so that the pool's can be null and still match in a join.
     pool = "named_struct('id', IF(false, node, NULL))"
     direct = edges.join(nodes.rows.toDF("source", "outgoing"), "source").selectExpr(
         "named_struct('id', source) AS giver", "target AS node", "weight / outgoing AS share"

@@ -99,21 +99,21 @@ def status_backlog(flights: DataFrame, mark: datetime) -> DataFrame:
     return flights.where(f"flight_sent_utc_datetime > {literal(mark)}")
 
 
+def near_flights(rows: DataFrame, flight_id: str, flights: DataFrame) -> DataFrame:
+    """Skip the rows whose flight id is below the smallest of ``flights``.
+
+    Ids rise with load order, so for recent flights the scan passes over nearly all row groups.
+    """
+    return rows.where(F.col(flight_id) >= flights.agg(F.min("flight_id")).scalar())
+
+
 def skipped_flights(flights: DataFrame, log: DataFrame, mark: datetime) -> DataFrame:
     """Flights that were sent before the mark but never reached the log."""
     early = flights.where(f"flight_sent_utc_datetime <= {literal(mark)}")
-    logged = log.where("flight_id IS NOT NULL").select("flight_id").distinct()
+    logged = near_flights(log.select("flight_id"), "flight_id", early).distinct()
     return early.join(logged, "flight_id", "left_anti")
 
 
-def near_flights(children: DataFrame, flight_id: str, flights: DataFrame) -> DataFrame:
-    """Skip the legs or carriers below the flights' smallest id.
-
-    Ids rise with load order, so for recent flights the scan passes over nearly all row groups.
-    """
-    return children.where(F.col(flight_id) >= flights.agg(F.min("flight_id")).scalar())
-
-
 def leg_movements(flights: DataFrame, legs: DataFrame, codes: CodeLists) -> DataFrame:
     """Each leg with known airports and service type, once per end that is of interest.
 

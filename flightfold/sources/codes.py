@@ -1,23 +1,24 @@
 """The airline, airport and type code lists, shaped for equality joins."""
 
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from flightfold.functions.sql import literal, named
+from flightfold.functions.sql import named, one_of
 from flightfold.operators.joins import broadcast_if_small
 from flightfold.storage.warehouse import Snapshot
 
-# IANA zones that Spark resolves although the JVM does not list them.
-_UNLISTED_ZONES = ("EST", "HST", "MST")
+# Where the JVM's idea of a zone differs from the IANA list: it also takes plain offsets, and
+# leaves a few old names to Spark.
+_NOT_IANA = r"\A(Z|UT|(UTC?|GMT)?[+-].*|SystemV/.*)\z"
+_ALSO_IANA = ("EST", "HST", "MST", "GMT+0", "GMT-0")
 
 
-@cache
-def _zone_names(spark: SparkSession) -> str:
-    listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    names = [name for name in listed if not name.startswith("SystemV/")]
-    return ",".join(sorted([*names, *_UNLISTED_ZONES]))
+def _known_zone(name: str) -> str:
+    """The name if it is an IANA zone, else null; converting by an unknown one would fail."""
+    resolves = f"try_reflect('java.time.ZoneId', 'of', coalesce({name}, '')) IS NOT NULL"
+    is_iana = f"({resolves} AND {name} NOT RLIKE r'{_NOT_IANA}') OR {one_of(name, _ALSO_IANA)}"
+    return f"IF({is_iana}, {name}, NULL)"
 
 
 @dataclass(frozen=True)
@@ -60,16 +61,18 @@ class CodeLists:
             self.airports.selectExpr(
                 f"airport_iata AS {code}",
                 f"airport_icao AS {prefix}_icao",
-                f"{self._known_zone()} AS {prefix}_zone",
+                f"{_known_zone('airport_timezone_name')} AS {prefix}_zone",
             )
         )
 
     def airport_zone(self, code: str, prefix: str) -> DataFrame:
         """One ``<prefix>_zone`` per IATA code, that of its lowest-numbered row."""
         zones = self.airports.groupBy("airport_iata").agg(
-            *named(zone=f"min_by({self._known_zone()}, airport_id)")
+            *named(zone="min_by(airport_timezone_name, airport_id)")
+        )
+        return broadcast_if_small(
+            zones.selectExpr(f"airport_iata AS {code}", f"{_known_zone('zone')} AS {prefix}_zone")
         )
-        return broadcast_if_small(zones.toDF(code, f"{prefix}_zone"))
 
     def airports_of_interest(self, code: str) -> DataFrame:
         """The IATA codes that any row marks as of interest, each once."""
@@ -91,7 +94,3 @@ class CodeLists:
         return broadcast_if_small(
             aircraft.selectExpr(f"type_code AS {code}", f"aircraft_icao AS {icao}")
         )
-
-    def _known_zone(self) -> str:
-        names = f"split({literal(_zone_names(self.airports.sparkSession))}, ',')"
-        return f"IF(array_contains({names}, airport_timezone_name), airport_timezone_name, NULL)"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from flightfold.catalog import find_queries
 from flightfold.cli import main
 from flightfold.defaults import utc
 from tests.compare import values
@@ -80,3 +81,8 @@ def test_planning_retention_and_downloads_for_real_directories(tmp_path):
     [planned] = rows_of("retention", "--rules", str(rules))
     assert planned[1:3] == ("remote/slot/held", names[0])
     assert (remote / "held" / names[0]).exists()
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in find_queries() if f"* `{name}`: " not in listed] == []

@@ -93,7 +93,7 @@ def test_a_delete_rewrites_only_segments_that_lose_some_rows(warehouse):
         add(warehouse, start, start + 3)
     _, partly_old, all_new = warehouse.snapshot().tables["numbers"].segments
     with warehouse.transaction() as tables:
-        tables.delete("numbers", lambda rows: rows.selectExpr("*", "id < 12 AS doomed"))
+        tables.delete("numbers", lambda rows: rows.selectExpr("*", "id < 12 AS doomed"), ["id"])
     untouched, rewritten = warehouse.snapshot().tables["numbers"].segments
     assert untouched == all_new and rewritten != partly_old
     assert numbers(warehouse) == [12, 20, 21, 22]
