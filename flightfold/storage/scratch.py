@@ -38,14 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in a shared folder that lasts as long as the application."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _scratch_folders:
         folder = SharedPath(spark, f"{shared}/flightfold-scratch-{uuid4().hex}")
         folder.create_temporary_folder()
         _scratch_folders[key] = str(folder)
-    return _scratch_folders[key]
+    return f"{_scratch_folders[key]}/{uuid4().hex}"
 
 
 def save(spark: SparkSession, rows: DataFrame, path: str, **totals: str) -> Saved:
@@ -64,7 +65,7 @@ def stash(rows: DataFrame, spark: SparkSession | None = None, /, **totals: str)
     ``spark`` is the session that reads the rows back, if it is not their own.
     """
     spark = spark or rows.sparkSession
-    return save(spark, rows, f"{_scratch_folder(spark)}/{uuid4().hex}", **totals)
+    return save(spark, rows, scratch_path(spark), **totals)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
