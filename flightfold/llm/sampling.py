@@ -22,3 +22,9 @@ def first_ranked(rows: DataFrame, rank: Column, expected_below: float, limit: in
 def bounded_sample(rows: DataFrame, key: str, total: int, limit: int) -> DataFrame:
     """At most ``limit`` of the ``total`` rows, chosen by the hash of their key."""
     return first_ranked(rows, uniform(key) * total, limit, limit)
+
+
+def excerpt(text: str, chars: int) -> Column:
+    """Up to ``chars`` from the middle of a text, away from headers and footers; empty if null."""
+    start = F.greatest(F.floor((F.length(text) - chars) / 2), F.lit(0)) + 1
+    return F.coalesce(F.substring(text, start, F.lit(chars)), F.lit(""))
