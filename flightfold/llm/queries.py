@@ -3,12 +3,18 @@
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightfold import defaults
+from flightfold.llm.embeddings import embedding_classes
+from flightfold.llm.jaccard import jaccard_classes
+from flightfold.llm.language import fit_languages, identify_languages
 from flightfold.llm.mixing import Mix, repeating_weights
 from flightfold.llm.packing import Packer
+from flightfold.llm.pii import fit_tagger, personal_spans
+from flightfold.llm.pii_patterns import KINDS
+from flightfold.llm.shingles import Similarity
 from flightfold.llm.url_filter import judge_urls, rule_table
 from flightfold.llm.warc import read_archives, write_archives
 from flightfold.storage.scratch import scratch_path
@@ -37,6 +43,46 @@ def standard_packer(tokenizer_folder: str | None = None) -> Packer:
     return Packer(os.path.join(folder, "byte_bpe_50k.json"), end_id=1, capacity=2048)
 
 
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's predicted language. A quarter is held out of training, to score the model."""
+    documents = read_table(spark, location, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    predicted = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
+    """The classes of documents that share 90% of their three-word shingles."""
+    documents = read_table(spark, location, "documents")
+    return jaccard_classes(documents, Similarity(shingle_words=3, percent=90))
+
+
+def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """The classes of equally labelled embeddings that have a cosine of 0.98 or more."""
+    return embedding_classes(read_table(spark, location, "embeddings"), threshold=0.98)
+
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those by pattern."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    documents = read_table(spark, location, "documents")
+    spans = personal_spans(F.col("text"), fit_tagger(documents))
+    base = F.filter("spans", lambda span: span.by_pattern)
+    return documents.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     return standard_mix(read_table(spark, location, "documents")).decisions(MIX_BUDGET)
