@@ -60,11 +60,13 @@ def _summarise_tile(tile: pa.Table, compare: Compare) -> pa.Table:
     query, member = (np.searchsorted(ids, side["id"].to_numpy()) for side in (queries, members))
     # Two members of one group meet twice, as each is also the other's query.
     undecided = ~queries["is_home"].to_numpy()[:, None] | (query[:, None] < member)
-    rows, columns = np.nonzero(compare(queries, members, undecided))
-    links = np.bincount(query[rows], members["copies"].to_numpy()[columns], len(ids))
-    links += np.bincount(member[columns], queries["copies"].to_numpy()[rows], len(ids))
+    linked = compare(queries, members, undecided) if undecided.any() else undecided
+    rows, columns = np.nonzero(linked)
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, query[rows], members["copies"].to_numpy()[columns])
+    np.add.at(links, member[columns], queries["copies"].to_numpy()[rows])
     anchor = _smallest_reachable(query[rows], member[columns], len(ids))
-    summary = pa.table({"id": ids, "links": links.astype(np.int64), "anchor": ids[anchor]})
+    summary = pa.table({"id": ids, "links": links, "anchor": ids[anchor]})
     return summary.filter(links > 0)
 
 
