@@ -94,7 +94,7 @@ def archived_pages(
     """Archive all pages in scratch space, and list the records that are read back."""
     folder = scratch_path(spark)
     write_archives(read_table(spark, location, "pages"), folder, captured_at)
-    return read_archives(spark, folder).drop("payload")
+    return read_archives(spark, folder).drop("record_id", "url", "payload")
 
 
 def packed_pieces(
