@@ -118,9 +118,9 @@ def write_archives(
 
 def _name_archives(folder: SharedPath) -> None:
     """Give the files just written the suffix that other tools expect."""
-    for entry in folder.entries():
-        if entry.name.endswith(".txt") and entry.size_bytes:
-            (folder / entry.name).rename(folder / (entry.name.removesuffix(".txt") + SUFFIX))
+    for name in folder.names():
+        if name.endswith(".txt") and (written := folder / name).size():
+            written.rename(folder / (name.removesuffix(".txt") + SUFFIX))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
