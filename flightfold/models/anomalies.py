@@ -1,9 +1,11 @@
 """Flags hours in which a feed behaved unlike itself, which fixed silence limits cannot see."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightfold import defaults
 from flightfold.feeds import FEEDS, Feed
 from flightfold.functions.sql import literal, named, records, union_all
 from flightfold.functions.times import period_number
@@ -20,10 +22,33 @@ _TYPICAL_SIZE = "expm1(avg(log1p(greatest(size_bytes, 0))))"
 _MAD_TO_DEVIATION = 1.4826
 
 
-def hourly_activity(listing: DataFrame, log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def _quiet_hours(active: DataFrame, now: datetime) -> DataFrame:
+    """A zero for each hour without activity, from a counted series' first hour up to ``now``."""
+    spans = (
+        active.where("measure != 'file_size'")
+        .groupBy(*_SERIES)
+        .agg(*named(since="min(hour)", until=f"greatest(max(hour), {int(now.timestamp()) // 3600})"))
+        .collect()
+    )
+    if not spans:
+        return active
+    hours = active.sparkSession.range(min(it.since for it in spans), max(it.until for it in spans))
+    series = records({name: literal(value) for name, value in it.asDict().items()} for it in spans)
+    return (
+        hours.selectExpr("id AS hour", f"inline({series})")
+        .where("hour >= since AND hour < until")
+        .selectExpr(*_SERIES, "hour", "0D AS observed")
+        .join(active, [*_SERIES, "hour"], "left_anti")
+    )
+
+
+def hourly_activity(
+    listing: DataFrame, log: DataFrame, now: datetime, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
     """Per feed and hour: archived ``files``, their typical ``file_size``, and log ``updates``.
 
-    Between a series' first and last hour, an hour with no activity counts 0 and has no size.
+    From a series' first hour to the last full one before ``now``, an hour with no activity counts
+    0 and has no size. So a silence that is still going on is scored too.
     """
 
     def per_hour(rows: DataFrame, feed: Feed, time: str, **measures: str) -> DataFrame:
@@ -42,14 +67,7 @@ def hourly_activity(listing: DataFrame, log: DataFrame, feeds: Sequence[Feed] =
             per_hour(rows, feed, "lastupdated", updates="count(1)"),
         ]
     active = materialize(union_all(series))
-    quiet = (
-        active.where("measure != 'file_size'")
-        .groupBy(*_SERIES)
-        .agg(*named(hours="sequence(min(hour), max(hour))"))
-        .selectExpr(*_SERIES, "explode(hours) AS hour", "0D AS observed")
-        .join(active, [*_SERIES, "hour"], "left_anti")
-    )
-    return union_all([active, quiet])
+    return union_all([active, _quiet_hours(active, now)])
 
 
 def _median(values: str) -> str:
@@ -89,7 +107,10 @@ def anomaly_scores(
     )
 
 
-def feed_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+def feed_anomaly_scores(
+    spark: SparkSession, location: str, now: datetime = defaults.NOW
+) -> DataFrame:
     """Each feed's hourly file count, file size and update volume, scored against its own habits."""
     tables = open_tables(spark, location)
-    return anomaly_scores(hourly_activity(tables.read("stored_files"), tables.read("schedule_log")))
+    listing, log = tables.read("stored_files"), tables.read("schedule_log")
+    return anomaly_scores(hourly_activity(listing, log, now))

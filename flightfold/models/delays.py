@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightfold import defaults
 from flightfold.analytics.punctuality import ARRIVAL_DELAY, DEPARTURE_DELAY, ON_TIME_MINUTES
 from flightfold.functions.sql import literal, present
-from flightfold.functions.times import minutes_between, utc_clock
+from flightfold.functions.times import MINUTES_PER_DAY, minutes_between, utc_clock
 from flightfold.models.training import (
     Features,
     Quality,
@@ -27,10 +27,6 @@ from flightfold.storage.warehouse import Warehouse, trial_warehouse
 ARRIVAL_MODEL = "arrival_delay"
 DEPARTURE_MODEL = "late_departure"
 
-# A flight that seems to gain or lose more on the way has a wrong time in it, or met an incident
-# that says nothing about other flights.
-_PLAUSIBLE_DRIFT_MINUTES = 60
-
 _TIMETABLE = (
     "voyageid",
     "flight_date",
@@ -80,18 +76,19 @@ def predict_arrival_delays(model: PipelineModel, states: DataFrame) -> DataFrame
 def train_arrival_delays(warehouse: Warehouse, score_from: date) -> DataFrame:
     """Learn from arrivals before ``score_from``, store the model and score the later ones.
 
-    The model learns the minutes gained or lost after leaving; the baseline assumes none.
+    The model learns the minutes gained or lost after leaving; the baseline assumes none. Every
+    labelled arrival counts. Some are reported under the wrong date, so whole days are taken out.
     """
     arrivals = materialize(
         fold_voyages(warehouse.read("schedule_log"))
         .where(f"arr_dep = 'A' AND {present('flight_date', 'std', 'sta', 'atd')}")
         .select(*_TIMETABLE, "operating_flightnumber", "atd", "off_time", "out_time", "ata")
     )
-    drift = f"{ARRIVAL_DELAY} - {DEPARTURE_DELAY}"
+    drift, half_day = f"{ARRIVAL_DELAY} - {DEPARTURE_DELAY}", MINUTES_PER_DAY // 2
     examples = (
         arrivals.where(f"flight_date < {literal(score_from)}")
-        .selectExpr("*", f"{drift} AS label")
-        .where(f"abs(label) <= {_PLAUSIBLE_DRIFT_MINUTES}")
+        .selectExpr("*", f"pmod({drift} + {half_day}, {MINUTES_PER_DAY}) - {half_day} AS label")
+        .where("label IS NOT NULL")
     )
     model = fit_regression(examples, ARRIVAL_FEATURES, typical=0.0, spread=10.0)
     scored = stash(

@@ -116,6 +116,17 @@ def test_arrival_model_beats_carrying_the_departure_delay_over(spark, sample):
     assert report["score"] == pytest.approx(error, rel=0.1) and report["baseline"] > error
 
 
+def test_arrival_model_learns_from_long_holds_and_from_labels_that_are_a_day_off(spark, tmp_path):
+    def arrival(number: int, day: int, late: timedelta) -> dict:
+        std, sta = utc(2024, 3, day, 8), utc(2024, 3, day, 10)
+        times = dict(flight_date=std.date(), std=std, atd=std, sta=sta, ata=sta + late)
+        return dict(voyageid=str(number), feed="O", lastupdated=sta, arr_dep="A", **times)
+
+    log = [arrival(n, 1, timedelta(days=n % 3 - 1, minutes=90)) for n in range(150)]
+    location = write_tables(tmp_path, schedule_log=[*log, arrival(-1, 25, timedelta())])
+    assert values(delays.arrival_delay_model(spark, location)) == [("-1", pytest.approx(90, abs=3))]
+
+
 def test_departure_model_ranks_late_flights_higher(spark, data_folder):
     location = str(data_folder / "sf0.1")
     risks = dict(values(delays.late_departure_model(spark, location)))
@@ -166,16 +177,18 @@ def test_predictions_do_not_peek_at_the_outcome(spark, odd, tmp_path, query, out
     )
 
 
-def test_anomalies_are_the_planted_ones_and_quiet_nights_are_not(spark, tmp_path):
+def test_anomalies_are_the_planted_ones_and_a_lasting_silence_but_not_quiet_nights(spark, tmp_path):
     dice, files = np.random.default_rng(3), []
     thin, flood, stunted = (utc(2024, 3, 18, hour) for hour in (9, 12, 15))
     for hour in (utc(2024, 3, 1) + timedelta(hours=step) for step in range(20 * 24)):
         count = {thin: 2, flood: 150}.get(hour, dice.integers(25, 35) if hour.hour >= 6 else 0)
         details = dict(modified_at=hour, size_bytes=40 if hour == stunted else 5000)
         files += [entry("archive/status", f"{hour} {n}", **details) for n in range(count)]
-    scores = anomalies.feed_anomaly_scores(spark, write_tables(tmp_path, stored_files=files))
+    location = write_tables(tmp_path, stored_files=files)
+    scores = anomalies.feed_anomaly_scores(spark, location, now=utc(2024, 3, 21, 7, 30))
     assert values(scores.where("is_anomaly"), "hour_start", "measure") == [
         (thin, "files"),
         (flood, "files"),
         (stunted, "file_size"),
+        (utc(2024, 3, 21, 6), "files"),
     ]
