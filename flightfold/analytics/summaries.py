@@ -8,7 +8,8 @@ from flightfold.functions.times import utc_date, week_start
 from flightfold.operators.bloom import VALUES_PER_WORD, build_filter, merge_filters, might_contain
 from flightfold.plans.downloads import ledger_entries
 from flightfold.plans.inbox import loaded_names
-from flightfold.storage.warehouse import Snapshot, Warehouse, trial_warehouse
+from flightfold.storage.tables import Snapshot
+from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 DAILY_SKETCHES = "daily_voyage_sketches"
 NAME_FILTER = "loaded_name_filter"

@@ -12,7 +12,8 @@ from flightfold.operators.ordered import Ordered, before
 from flightfold.plans.marks import BEGINNING, slot_cutoff
 from flightfold.plans.schedule import IS_FUTURE_SLOT, SCHEDULED_FILE_TYPE
 from flightfold.sources.codes import CodeLists
-from flightfold.storage.warehouse import Snapshot, open_tables, read_table
+from flightfold.storage.tables import Snapshot
+from flightfold.storage.warehouse import open_tables, read_table
 
 # The tables that hold flight ids or slot ids: the kind of id, and the column that holds it.
 _ID_HOLDERS = {

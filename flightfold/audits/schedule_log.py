@@ -15,6 +15,7 @@ from flightfold.plans.voyages import fold_voyages, keyed, voyage_states, with_ex
 from flightfold.schemas import SCHEDULE
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.scratch import materialize
+from flightfold.storage.tables import Snapshot
 from flightfold.storage.warehouse import open_tables, read_table
 
 TIE_FIELDS = (
@@ -133,37 +134,58 @@ def agreement(log: DataFrame, tolerance_minutes: int = 15) -> DataFrame:
     )
 
 
-def missed_changes(
-    log: DataFrame, codes: CodeLists, load_lag_minutes: int = STATUS.warning_minutes
-) -> DataFrame:
-    """Status changes that reached the log only after the export mark had passed their send time.
+def _recorded_misses(flights: DataFrame, runs: DataFrame) -> DataFrame:
+    """The flights whose first export after their ``loaded_at`` began at a mark beyond them."""
+    loads = flights.withColumnRenamed("loaded_at", "time")
+    return (
+        asof_join(loads, runs.withColumnRenamed("run_at", "time"), [], "time")
+        .where("following.by_mark_alone")
+        .selectExpr("flight_id", "sent_at", "following.from_mark AS export_mark", "true AS proven")
+    )
 
-    Every merge is followed by an export, which moves the mark to the merge time. A flight sent at
-    or before a merge but loaded after it is invisible to all later exports. The log has no load
-    times, so two things stand in. Flight ids rise with load order: the miss is ``proven`` if a
-    smaller id was sent after the merge. Otherwise it is suspected if the flight was sent less than
-    ``load_lag_minutes`` before the merge, by default as long as a file can take without an alarm.
-    A miss is ``recovered`` if a later change of the voyage took its whole state along.
-    """
-    flights = log.where(f"{FROM_STATUS} AND flight_id IS NOT NULL").groupBy("flight_id")
+
+def _inferred_misses(flights: DataFrame, merges: DataFrame, load_lag_minutes: int) -> DataFrame:
+    """For flights without a load time: the last merge that must, or may, have come before it."""
     lagged = plus_minutes("sent_at", load_lag_minutes)
     loads = (
-        Ordered.of(flights.agg(*named(sent_at="max(lastupdated)")), [], ["flight_id"])
+        Ordered.of(flights, [], ["flight_id"])
         .add(loaded_after=before("max", "sent_at"))
         .rows.selectExpr("*", f"greatest(loaded_after, {lagged}) AS time")
     )
-    changes = with_exportable(keyed(log), codes).where("exportable")
-    merges = changes.where(FROM_SLOTS).selectExpr("lastupdated AS time")
-    overtaken = materialize(
-        asof_join(loads, merges, [], "time", both_ways=True)
-        .selectExpr(
-            "flight_id",
-            "sent_at",
-            "previous.time AS export_mark",
-            "(loaded_after > previous.time) IS TRUE AS proven",
-        )
-        .where("sent_at <= export_mark")
+    return asof_join(loads, merges, [], "time", both_ways=True).selectExpr(
+        "flight_id",
+        "sent_at",
+        "previous.time AS export_mark",
+        "(loaded_after > previous.time) IS TRUE AS proven",
     )
+
+
+def missed_changes(tables: Snapshot, load_lag_minutes: int = STATUS.warning_minutes) -> DataFrame:
+    """Status changes that reached the log only after the export mark had passed their send time.
+
+    An export that goes by the mark alone never sees such a change. Where ``flight_loads`` has a
+    flight's load time, ``export_runs`` settles the matter: a miss is ``proven``, and a timely
+    flight is not reported. The jobs keep both tables, and records of older runs can be added.
+
+    For a flight without a load time, every merge is taken for an export that moved the mark there.
+    Flight ids rise with load order, so the miss is proven if a smaller id was sent after the merge.
+    Otherwise it is only suspected, if the flight was sent less than ``load_lag_minutes`` before.
+    A miss is ``recovered`` if a later change of the voyage took its whole state along.
+    """
+    log = tables.read("schedule_log")
+    sendings = log.where(f"{FROM_STATUS} AND flight_id IS NOT NULL")
+    flights = materialize(
+        union_all([sendings.select("flight_id", "lastupdated"), tables.read("flight_loads")])
+        .groupBy("flight_id")
+        .agg(*named(sent_at="max(lastupdated)", loaded_at="max(loaded_at)"))
+    )
+    changes = with_exportable(keyed(log), CodeLists.read(tables)).where("exportable")
+    merges = changes.where(FROM_SLOTS).selectExpr("lastupdated AS time")
+    candidates = [
+        _recorded_misses(flights.where("loaded_at IS NOT NULL"), tables.read("export_runs")),
+        _inferred_misses(flights.where("loaded_at IS NULL"), merges, load_lag_minutes),
+    ]
+    overtaken = materialize(union_all(candidates).where("sent_at <= export_mark"))
     last_changes = changes.groupBy("voyageid").agg(*named(last_change="max(lastupdated)"))
     misses = (
         changes.where(FROM_STATUS)
@@ -235,8 +257,7 @@ def feed_agreement(spark: SparkSession, location: str) -> DataFrame:
 
 def missed_export_audit(spark: SparkSession, location: str) -> DataFrame:
     """Status changes that past exports missed, because send and merge times share one mark."""
-    tables = open_tables(spark, location)
-    return missed_changes(tables.read("schedule_log"), CodeLists.read(tables))
+    return missed_changes(open_tables(spark, location))
 
 
 def schedule_profile(spark: SparkSession, location: str) -> DataFrame:

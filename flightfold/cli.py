@@ -1,6 +1,7 @@
 """The command line: ``python -m flightfold WAREHOUSE COMMAND ...``, one command per job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -8,15 +9,17 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightfold import defaults
 from flightfold.audits.deliveries import freshness
 from flightfold.catalog import find_queries
-from flightfold.feeds import FEEDS, SLOT
+from flightfold.feeds import FEEDS, SLOT, Feed
 from flightfold.jobs import exports, file_upkeep, imports, ledgers, table_upkeep
 from flightfold.plans.marks import BEGINNING
 from flightfold.session import build_session
-from flightfold.sources.file_store import receive_files
+from flightfold.sources.file_store import receive_deliveries, receive_files
 from flightfold.storage.csv_export import Destination
 from flightfold.storage.warehouse import Warehouse
+from flightfold.streaming.chain import run_chain
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -44,7 +47,7 @@ def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
     feed = _FEEDS[options.feed]
     feed = replace(feed, inbox=options.inbox or feed.inbox, archive=options.archive or feed.archive)
     if options.directory:
-        receive_files(warehouse, options.directory, feed.inbox)
+        receive_deliveries(warehouse, options.directory, feed.inbox)
     run = imports.import_slots if feed.code == SLOT.code else imports.import_status
     run(warehouse, options.at, feed, options.stop_at_failure)
 
@@ -54,9 +57,12 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     imports.merge_staging(warehouse, options.at)
 
 
-def _backfill(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Schedule the status flights that arrived too late for the send-time mark."""
-    imports.backfill_late_status(warehouse)
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Schedule the slot lines or status flights that arrived too late for their feed's mark."""
+    if options.feed == SLOT.name:
+        imports.backfill_missed_slots(warehouse)
+    else:
+        imports.backfill_late_status(warehouse, options.at)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -70,10 +76,23 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
         exports.export_changes(warehouse, destination, options.at, options.first_mark)
 
 
+def _directories(options: argparse.Namespace) -> dict[Feed, str]:
+    given = {feed: getattr(options, f"{feed.name}_directory") for feed in FEEDS}
+    return {feed: directory for feed, directory in given.items() if directory}
+
+
 def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Import both feeds, merge, and export the changes."""
+    """Take in what has landed, import both feeds, merge, and export the changes."""
     destination = Destination(options.output, options.archive)
-    exports.run_cycle(warehouse, destination, options.at, options.first_mark)
+    exports.run_cycle(warehouse, destination, options.at, options.first_mark, _directories(options))
+
+
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Keep the whole chain running, from the landing directories to change exports."""
+    destination = Destination(options.output, options.archive)
+    run_chain(warehouse, destination, _directories(options), None if options.once else options.every)
+    if not options.once:
+        warehouse.spark.streams.awaitAnyTermination()
 
 
 def _housekeeping(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -139,14 +158,28 @@ def _check_feeds(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return max(check.exit_code for check in checks)
 
 
-def _unused_segments(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def _unused_folders(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Print the data folders that no table needs any more."""
-    print(*warehouse.unused_segments(), sep="\n")
+    print(*warehouse.unused_folders(), sep="\n")
+
+
+def _run_time_arguments(query: Callable, run_at: datetime) -> dict[str, date]:
+    """The run time, for each of the query's parameters that stands for the present."""
+    presents = dict.fromkeys([defaults.NOW, defaults.MERGE_TIME, defaults.OUTLOOK_FROM], run_at)
+    presents[defaults.TODAY] = run_at.astimezone(timezone.utc).date()
+    return {
+        name: value
+        for name, parameter in inspect.signature(query).parameters.items()
+        for default, value in presents.items()
+        if parameter.default is default
+    }
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run a report, or try a job on a branch, with its default arguments."""
-    _deliver(find_queries()[options.name](warehouse.spark, options.warehouse), options)
+    """Run a report, or try a job on a branch, as of the run time."""
+    query = find_queries()[options.name]
+    arguments = _run_time_arguments(query, options.at)
+    _deliver(query(warehouse.spark, options.warehouse, **arguments), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,19 +210,25 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--archive", help="folder of the file store to move files to")
     sub.add_argument("--stop-at-failure", action="store_true")
 
-    for run in (_export, _cycle):
-        sub = command(run)
+    export, cycle, stream = map(command, (_export, _cycle, _stream))
+    for sub in (export, cycle, stream):
         sub.add_argument("output", help="directory that the consumer watches")
         sub.add_argument("--archive", help="directory that keeps a copy")
+    for sub in (export, cycle):
         sub.add_argument(
             "--first-mark", type=_moment, default=BEGINNING, help="export mark until one is stored"
         )
-        if run is _export:
-            scope = sub.add_mutually_exclusive_group()
-            scope.add_argument("--all", action="store_true")
-            scope.add_argument("--dates", nargs="+", type=date.fromisoformat)
-
-    for run in (_merge, _backfill, _remove_repeats, _compact_log, _pack, _unused_segments):
+    for sub in (cycle, stream):
+        for name in _FEEDS:
+            sub.add_argument(f"--{name}-directory", help=f"real directory where {name} files land")
+    scope = export.add_mutually_exclusive_group()
+    scope.add_argument("--all", action="store_true")
+    scope.add_argument("--dates", nargs="+", type=date.fromisoformat)
+    stream.add_argument("--every", default="1 minute", help="time between batches")
+    stream.add_argument("--once", action="store_true", help="stop after handling what is there")
+
+    command(_backfill).add_argument("feed", choices=_FEEDS)
+    for run in (_merge, _remove_repeats, _compact_log, _pack, _unused_folders):
         command(run)
     command(_recover_marks, gives_rows=True)
 

@@ -14,10 +14,6 @@ MARKED_NAME = (
 )
 
 
-def folder_writer(folder: str) -> str:
-    return f"folder {folder}"
-
-
 @dataclass(frozen=True)
 class Feed:
     """One feed. Use ``dataclasses.replace`` to point it at other folders or file names.
@@ -36,9 +32,14 @@ class Feed:
     critical_minutes: int
 
     @property
-    def writers(self) -> tuple[str, str]:
-        """The names under which a run claims the feed's raw tables and its inbox."""
-        return f"{self.name} feed", folder_writer(self.inbox)
+    def loader(self) -> str:
+        """The writer name under which a run claims the feed's raw tables."""
+        return f"{self.name} load"
+
+    @property
+    def scheduler(self) -> str:
+        """The writer name under which a run carries raw rows on to staging or the log."""
+        return f"{self.name} scheduling"
 
     @property
     def download_ledger(self) -> str:

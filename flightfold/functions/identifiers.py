@@ -2,6 +2,8 @@
 
 import uuid
 
+from flightfold.functions.times import date_digits
+
 
 def padded_number(number: str) -> str:
     """A flight number zero-padded on the left, or cut, to four characters."""
@@ -20,7 +22,7 @@ def designator(airline: str, number: str) -> str:
 
 def voyage_key(origin: str, destination: str, day: str, airline: str, number: str, end: str) -> str:
     """The key of one carrier's dated leg seen from one end; null if any part is."""
-    digits = f"replace(string({day}), '-', '')"
+    digits = date_digits(day)
     return f"concat({origin}, {destination}, {digits}, trim({airline}), trim({number}), {end})"
 
 

@@ -29,6 +29,11 @@ def utc_date(instant: str) -> str:
     return f"date_from_unix_date(int({period_number(instant, MINUTES_PER_DAY)}))"
 
 
+def date_digits(day: str) -> str:
+    """A date as ``YYYYMMDD``."""
+    return f"replace(string({day}), '-', '')"
+
+
 def week_start(day: str) -> str:
     """The Monday on or before the date."""
     return f"date_sub({day}, weekday({day}))"

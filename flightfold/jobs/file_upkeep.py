@@ -21,7 +21,8 @@ from flightfold.session import concurrently
 from flightfold.sources.file_store import ENTRY_KEY, move_entries
 from flightfold.sources.retention_rules import parse_rules, read_rule_file
 from flightfold.storage.scratch import stash
-from flightfold.storage.warehouse import Transaction, Warehouse, trial_warehouse
+from flightfold.storage.tables import Transaction
+from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 log = logging.getLogger(__name__)
 

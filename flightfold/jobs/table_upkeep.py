@@ -1,6 +1,7 @@
 """Keeps the tables lean and consistent: old rows, repeated messages, compaction and marks."""
 
 import logging
+from collections import Counter
 from datetime import date, datetime, time, timezone
 from functools import partial
 
@@ -17,7 +18,10 @@ from flightfold.plans.voyages import changed_since
 from flightfold.schemas import columns
 from flightfold.session import concurrently
 from flightfold.sources.codes import CodeLists
+from flightfold.storage.layouts import PARTITION, sent_day_layout
+from flightfold.storage.paths import SharedPath
 from flightfold.storage.scratch import materialize
+from flightfold.storage.tables import partition_of
 from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 log = logging.getLogger(__name__)
@@ -53,27 +57,30 @@ def _flag_expired(rows: DataFrame, name: str, oldest: date, flights: DataFrame)
         .where("NOT doomed")
         .selectExpr(f"flight_id AS {link}", "deciding_date", "true AS has_parent")
     )
-    return rows.join(parents, link, "left").selectExpr("*", "has_parent IS NULL AS doomed")
+    with_flight = f"{sent_day_layout('deciding_date').partition} AS {PARTITION}"
+    children = rows.drop(PARTITION).join(parents, link, "left")
+    return children.selectExpr("*", "has_parent IS NULL AS doomed", with_flight)
 
 
 def delete_old_rows(warehouse: Warehouse, oldest: date) -> DataFrame:
     """Delete what is dated before ``oldest`` from the raw tables and the log; report per table.
 
-    Undated rows stay. Carriers and legs stay only with their flight.
+    Undated rows stay. Carriers and legs stay only with their flight. Expired partitions are
+    dropped whole, and those with nothing to delete are not written.
     """
     with warehouse.transaction("housekeeping") as tables:
         flights = tables.read("status_flights")
 
         def clean(name: str) -> tuple:
-            segments = tables.delete(
+            folders = tables.delete(
                 name,
                 lambda rows: _flag_expired(rows, name, oldest, flights),
                 decided_by=[DATED_BY.get(name) or FLIGHT_LINKS[name]],
                 oldest="min(IF(doomed, NULL, deciding_date))",
             )
-            stored, deleted = sum(s.stored for s in segments), sum(s.deleted for s in segments)
+            stored, deleted = sum(f.stored for f in folders), sum(f.deleted for f in folders)
             log.info("%s: %d of %d rows deleted", name, deleted, stored)
-            oldest_kept = min((s.oldest for s in segments if s.oldest), default=None)
+            oldest_kept = min((f.oldest for f in folders if f.oldest), default=None)
             return name, stored, deleted, stored - deleted, oldest_kept
 
         cleanings = (partial(clean, name) for name in DATED_BY | FLIGHT_LINKS)
@@ -110,7 +117,7 @@ def repeated_flights(flights: DataFrame, carriers: DataFrame, legs: DataFrame) -
 
 def remove_repeated_flights(warehouse: Warehouse) -> DataFrame:
     """Delete flights that a retried or re-sent file stored again, with their carriers and legs."""
-    with warehouse.transaction(*STATUS.writers) as tables:
+    with warehouse.transaction(STATUS.loader, STATUS.scheduler) as tables:
         copies = tables.append("removed_flights", repeated_flights(*map(tables.read, FLIGHT_LINKS)))
 
         def remove(name: str, link: str) -> None:
@@ -137,10 +144,17 @@ def compact_log(warehouse: Warehouse) -> DataFrame:
 
 
 def pack_tables(warehouse: Warehouse, below_bytes: int = 128 * 2**20) -> None:
-    """Gather the small files that frequent imports leave behind. No row changes."""
-    for name in warehouse.snapshot().tables:
+    """Partition the tables that were given as plain Parquet, and write the partitions anew that
+    frequent imports have left in several small folders. No row changes."""
+    for name in warehouse.snapshot().tables.keys() - {"unexported_rows"}:
+        warehouse.lay_out(name)
         with warehouse.transaction() as tables:
-            log.info("%s: %d segments packed", name, tables.pack(name, below_bytes))
+            folders = tables.folders(name)
+            small = [it for it in folders if SharedPath(tables.spark, it).size() < below_bytes]
+            pieces = Counter(map(partition_of, small))
+            scattered = [folder for folder in small if pieces[partition_of(folder)] > 1]
+            tables.rewrite(name, scattered, lambda rows: rows.hint("rebalance", PARTITION))
+        log.info("%s: %d folders packed", name, len(scattered))
 
 
 def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGINNING) -> DataFrame:
@@ -149,7 +163,7 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
     The stored export mark stays at what was really exported; ``next_export_mark`` is where the
     next export will leave it.
     """
-    with warehouse.transaction(*SLOT.writers, *STATUS.writers, marks.EXPORT_WRITER) as tables:
+    with warehouse.transaction(SLOT.scheduler, STATUS.scheduler, marks.EXPORT_WRITER) as tables:
         cutoff, status_mark, export_mark = concurrently(
             tables.spark,
             lambda: marks.slot_cutoff(tables),

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flightfold.functions.sql import named
+from flightfold.functions.sql import named, present
 from flightfold.session import parallelism
 from flightfold.storage.paths import SharedPath
-from flightfold.storage.scratch import materialize
 
 BROADCAST_MAX_BYTES = 16 * 2**20
 BROADCAST_MAX_FILES = 256
@@ -39,12 +38,20 @@ def splittable_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def rows_of_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``; if that proves small, without a shuffle."""
-    keys = broadcast_if_small(materialize(wanted.select(key)))
+def rows_of_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in a stored table; if that is small, without a shuffle."""
+    keys = broadcast_if_small(stored.select(key))
     return splittable_join(rows, keys, [key], "left_semi").select(*rows.columns)
 
 
+def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that spreads the rows with a null key, which would all meet in one task."""
+    hashed = f"xxhash64({', '.join(keys)})"
+    left = rows.selectExpr("*", f"IF({present(*keys)}, {hashed}, xxhash64(*)) AS _key_hash")
+    right = other.selectExpr("*", f"{hashed} AS _key_hash")
+    return left.join(right, ["_key_hash", *keys], "left").drop("_key_hash")
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: str
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from flightfold import defaults
 from flightfold.functions.sql import literal, named, records
 from flightfold.functions.times import utc_text
 from flightfold.operators.fold import POSITION, positioned
-from flightfold.operators.joins import rows_of_keys
 from flightfold.operators.ordered import Ordered, after, before
 from flightfold.plans.voyages import (
     LOG_ORDER,
@@ -18,10 +17,12 @@ from flightfold.plans.voyages import (
     fold_voyages,
     keyed,
     rows_after,
+    rows_of_voyages,
     with_exportable,
 )
 from flightfold.schemas import SCHEDULE, VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
+from flightfold.storage.tables import Snapshot
 from flightfold.storage.warehouse import open_tables, read_table
 
 WATCHED_FIELDS = (
@@ -102,14 +103,14 @@ def plan_versions(log: DataFrame, fields: Sequence[str] = PLAN_FIELDS) -> DataFr
     )
 
 
-def delta_since(log: DataFrame, codes: CodeLists, mark: datetime) -> DataFrame:
+def delta_since(tables: Snapshot, mark: datetime) -> DataFrame:
     """For each voyage touched after the mark: whether, and in which fields, it really differs.
 
     ``withheld`` says that all its new rows are of excluded service types, so no export follows.
     """
     compared = sorted(name for name in VOYAGE_FACTS if name != "lastupdated")
-    touched = rows_of_keys(log, rows_after(log, mark).select("voyageid").distinct(), "voyageid")
-    rows = with_exportable(touched, codes).selectExpr(
+    touched = rows_after(tables.read("schedule_log"), mark).select("voyageid").distinct()
+    rows = with_exportable(rows_of_voyages(tables, touched), CodeLists.read(tables)).selectExpr(
         "*", f"lastupdated > {literal(mark)} AS is_new"
     )
     half = f"struct(exportable, {', '.join(compared)})"
@@ -175,5 +176,4 @@ def export_delta(
     spark: SparkSession, location: str, mark: datetime = defaults.EXPORT_MARK
 ) -> DataFrame:
     """What the next export would tell the consumer that it does not know yet."""
-    tables = open_tables(spark, location)
-    return delta_since(tables.read("schedule_log"), CodeLists.read(tables), mark)
+    return delta_since(open_tables(spark, location), mark)

@@ -1,20 +1,39 @@
 """Which inbox files an import takes, in what order, and what becomes of each."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.feeds import FEEDS, IS_MARKER, MARKED_NAME, SLOT, STATUS_LOADED_LEDGER, Feed
 from flightfold.functions.sql import literal, named, union_all
+from flightfold.operators.joins import rows_of_keys
 from flightfold.operators.ordered import Ordered, before
 from flightfold.sources.file_store import files_in
-from flightfold.storage.warehouse import Snapshot, open_tables
+from flightfold.storage.layouts import OTHER, SLOT_NAME_DAY, Layout, ledger_layout
+from flightfold.storage.scratch import stash
+from flightfold.storage.tables import Snapshot
+from flightfold.storage.warehouse import open_tables
+
+
+def record_partitions(feed: Feed) -> str:
+    """The aggregate that lists where the loading of some ``file_name`` values would be recorded."""
+    is_slot = feed.code == SLOT.code
+    layout = Layout(SLOT_NAME_DAY) if is_slot else ledger_layout(literal(STATUS_LOADED_LEDGER))
+    return f"collect_set(IF({feed.has_feed_name}, {layout.partition}, NULL))"
 
 
-def loaded_names(tables: Snapshot, feed: Feed) -> DataFrame:
-    """The names of the feed's files that were loaded before, each once."""
+def loaded_names(
+    tables: Snapshot, feed: Feed, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """The names of the feed's files that were loaded before, each once.
+
+    Given the ``record_partitions`` of some names, other names may be left out.
+    """
     if feed.code == SLOT.code:
-        records = tables.read("slot_rows")
+        records = tables.read("slot_rows", partitions and {*partitions, OTHER})
     else:
-        records = tables.read("file_ledger").where(f"ledger = '{STATUS_LOADED_LEDGER}'")
+        records = tables.read("file_ledger", partitions).where(f"ledger = '{STATUS_LOADED_LEDGER}'")
     return records.select("file_name").distinct()
 
 
@@ -52,6 +71,27 @@ def complete_files(listing: DataFrame, feed: Feed) -> DataFrame:
     return inbox.where(feed.has_feed_name).join(marked, "file_name", "left_semi")
 
 
+@dataclass(frozen=True)
+class Intake:
+    """The complete ``files`` with their text, their total size, and the names ``loaded`` before."""
+
+    files: DataFrame
+    total_bytes: int
+    loaded: DataFrame
+
+    @classmethod
+    def of(cls, tables: Snapshot, listing: DataFrame, feed: Feed) -> "Intake":
+        """Choose by names alone, so that the text is read once and need not be shuffled."""
+        names = stash(
+            complete_files(listing, feed).select("file_name", "size_bytes"),
+            size=f"coalesce(sum(least(greatest(size_bytes, 0), {2**31})), 0)",
+            partitions=record_partitions(feed),
+        )
+        files = rows_of_keys(files_in(listing, feed.inbox), names.rows, "file_name")
+        loaded = loaded_names(tables, feed, names.totals["partitions"])
+        return cls(files, names.totals["size"], loaded)
+
+
 def run_order(
     verdicts: DataFrame, loaded: DataFrame, feed: Feed, stop_at_failure: bool = False
 ) -> DataFrame:

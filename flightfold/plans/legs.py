@@ -8,7 +8,8 @@ from flightfold.functions.sql import named, present
 from flightfold.functions.times import local_instants
 from flightfold.operators.fold import fold
 from flightfold.sources.codes import CodeLists
-from flightfold.storage.warehouse import Snapshot, open_tables
+from flightfold.storage.tables import Snapshot
+from flightfold.storage.warehouse import open_tables
 
 # Each time of a leg and the column that states it, by the end at which it happens.
 LEG_TIMES = {

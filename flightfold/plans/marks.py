@@ -11,7 +11,7 @@ from flightfold.defaults import utc
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.sql import literal, local_rows, union_all
 from flightfold.schemas import TABLES
-from flightfold.storage.warehouse import Snapshot, Transaction
+from flightfold.storage.tables import Snapshot, Transaction
 
 # The mark of a feed that has never delivered.
 BEGINNING = utc(2015, 1, 1)
@@ -20,7 +20,8 @@ BEGINNING = utc(2015, 1, 1)
 EXPORT_SOURCE = "S"
 EXPORT_WRITER = "export"
 
-LAST_STAGED_ID = "last staged slot id"
+_PROGRESS_COUNTERS = ("last scheduled slot id", "slot cut-off day", "highest scheduled slot id")
+_NO_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,41 @@ def store_marks(tables: Transaction, marks: Mapping[str, datetime]) -> None:
     )
 
 
+@dataclass(frozen=True)
+class SlotProgress:
+    """How far slot lines have got into staging and the log.
+
+    ``last_id`` is the greatest id of the slot feed's rows there, and ``cutoff`` the file date of that
+    line. ``highest_id`` also covers the other feeds' rows: no line above it is in either table.
+    """
+
+    last_id: int
+    cutoff: date
+    highest_id: int
+
+    @classmethod
+    def read(cls, tables: Snapshot) -> "SlotProgress":
+        if _PROGRESS_COUNTERS[0] in tables.counters:
+            last_id, day, highest_id = map(tables.counters.get, _PROGRESS_COUNTERS)
+            return cls(last_id, date.fromordinal(day), highest_id)
+        scheduled = union_all([tables.read("schedule_log"), tables.read("slot_staging")])
+        [(last_id, highest_id)] = scheduled.selectExpr(
+            f"coalesce(max(IF(feed = '{SLOT.code}', slot_id, NULL)), {_NO_ID}L)",
+            f"coalesce(max(slot_id), {_NO_ID}L)",
+        ).collect()
+        line = tables.read("slot_rows").where(f"slot_id = {last_id}").select("file_date").collect()
+        return cls(last_id, line[0].file_date if line else BEGINNING.date(), highest_id)
+
+    def advance(self, tables: Transaction, slot_id: int, file_date: date) -> None:
+        """Note the line with the greatest id among those that a run has just scheduled."""
+        last_id, cutoff = max((self.last_id, self.cutoff), (slot_id, file_date))
+        values = (last_id, cutoff.toordinal(), max(self.highest_id, slot_id))
+        tables.counters.update(zip(_PROGRESS_COUNTERS, values))
+
+
 def slot_cutoff(tables: Snapshot) -> date:
     """The file date of the last slot line that reached staging or the log."""
-    last_id = tables.counters.get(LAST_STAGED_ID)
-    if last_id is None:
-        scheduled = union_all([tables.read("schedule_log"), tables.read("slot_staging")])
-        [(last_id,)] = scheduled.where(f"feed = '{SLOT.code}'").selectExpr("max(slot_id)").collect()
-    line = tables.read("slot_rows").where(f"slot_id = {literal(last_id)}")
-    found = line.select("file_date").collect()
-    return found[0].file_date if found else BEGINNING.date()
+    return SlotProgress.read(tables).cutoff
 
 
 def newest_logged_status(tables: Snapshot) -> datetime:

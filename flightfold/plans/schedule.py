@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.identifiers import designator, padded_number, voyage_key
 from flightfold.functions.sql import literal, named
-from flightfold.functions.times import at_time_of_day, utc_date
+from flightfold.functions.times import at_time_of_day, utc_date, utc_instant
 from flightfold.operators.joins import splittable_join
 from flightfold.plans.legs import ALL_TIMES, with_utc_times
 from flightfold.schemas import SCHEDULE
@@ -20,6 +20,7 @@ SCHEDULED_FILE_TYPE = 3
 
 # Slot files arrive late in their day, so that day's own slots are already history.
 IS_FUTURE_SLOT = "slot_date > file_date"
+IS_SCHEDULED_SLOT = f"file_type = {SCHEDULED_FILE_TYPE} AND {IS_FUTURE_SLOT}"
 
 FLIES_IT = "coalesce(carrier_codeshare_type, 0) = 0"
 ONLY_SELLS_IT = "carrier_codeshare_type = 1"
@@ -44,9 +45,7 @@ def as_schedule_rows(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def slot_backlog(lines: DataFrame, cutoff: date) -> DataFrame:
     """The lines to schedule: future slots of three-day listings dated after the cut-off."""
-    return lines.where(
-        f"file_type = {SCHEDULED_FILE_TYPE} AND file_date > {literal(cutoff)} AND {IS_FUTURE_SLOT}"
-    )
+    return lines.where(f"{IS_SCHEDULED_SLOT} AND file_date > {literal(cutoff)}")
 
 
 def with_slot_routes(lines: DataFrame, codes: CodeLists) -> DataFrame:
@@ -67,13 +66,15 @@ def with_slot_routes(lines: DataFrame, codes: CodeLists) -> DataFrame:
 
 
 def slot_schedule_rows(
-    lines: DataFrame, codes: CodeLists, loaded_at: datetime, keep: Sequence[str] = ()
+    lines: DataFrame, codes: CodeLists, loaded_at: datetime | None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One schedule row per slot line and combination of look-up matches, without any shuffle.
 
     A line whose operator is unknown gives no row; an unknown airport or service type gives nulls.
-    The seats that a slot was requested for are not passed on to consumers.
+    The seats that a slot was requested for are not passed on to consumers. Without a load time,
+    a row is timed at the start of its file's day.
     """
+    file_midnight = utc_instant("CAST(file_date AS timestamp_ntz)")
     matched = (
         lines.drop("seats")
         .join(codes.operators(), "operator_code")
@@ -87,7 +88,7 @@ def slot_schedule_rows(
             codeshare="0",
             flight_date="slot_date",
             airport_iata="airport",
-            lastupdated=literal(loaded_at),
+            lastupdated=literal(loaded_at) if loaded_at else file_midnight,
             flight_type="service_type",
             pax_flight="servicetype_pax",
         ),
@@ -159,18 +160,10 @@ def leg_movements(flights: DataFrame, legs: DataFrame, codes: CodeLists) -> Data
     )
 
 
-def selling_carriers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
-    """The typed carriers that are active airlines; one that only sells, once per operator."""
-    operators = carriers.where(FLIES_IT).selectExpr(
-        "carrier_flight_id",
-        "true AS only_sells",
-        f"{designator('carrier_code', 'carrier_flightnumber')} AS operating_flightnumber",
-    )
+def _sellers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
     return (
         carriers.where("carrier_codeshare_type IS NOT NULL")
         .join(codes.active_airlines(), F.expr("carrier_code = airline_iata"))
-        .selectExpr("*", f"{ONLY_SELLS_IT} AS only_sells")
-        .transform(splittable_join, operators, ["carrier_flight_id", "only_sells"], "left")
         .selectExpr(
             "carrier_flight_id AS flight_id",
             "carrier_id",
@@ -178,11 +171,26 @@ def selling_carriers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
             "airline_icao",
             f"{padded_number('carrier_flightnumber')} AS flightnumber",
             "carrier_codeshare_type AS codeshare",
-            "operating_flightnumber",
+            f"{ONLY_SELLS_IT} AS only_sells",
         )
     )
 
 
+def _with_operators(sellers: DataFrame, carriers: DataFrame) -> DataFrame:
+    operators = carriers.where(FLIES_IT).selectExpr(
+        "carrier_flight_id AS flight_id",
+        "true AS only_sells",
+        f"{designator('carrier_code', 'carrier_flightnumber')} AS operating_flightnumber",
+    )
+    paired = splittable_join(sellers, operators, ["flight_id", "only_sells"], "left")
+    return paired.drop("only_sells")
+
+
+def selling_carriers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
+    """The typed carriers that are active airlines; one that only sells, once per operator."""
+    return _with_operators(_sellers(carriers, codes), carriers)
+
+
 def status_schedule_rows(
     flights: DataFrame,
     carriers: DataFrame,
@@ -193,6 +201,9 @@ def status_schedule_rows(
     """One schedule row per leg, carrier, end of interest and combination of look-up matches.
 
     The narrow flight and carrier rows are put together first, so the wide legs are shuffled once.
+    Sellers meet their operators last, so a flight that is not wanted, or has no leg of interest,
+    forms no pairs.
     """
-    sold_flights = splittable_join(selling_carriers(carriers, codes), flights, ["flight_id"])
-    return as_schedule_rows(leg_movements(sold_flights, legs, codes), keep)
+    sold_flights = splittable_join(_sellers(carriers, codes), flights, ["flight_id"])
+    movements = leg_movements(sold_flights, legs, codes)
+    return as_schedule_rows(_with_operators(movements, carriers), keep)

@@ -13,11 +13,11 @@ from flightfold import defaults
 from flightfold.feeds import FEEDS
 from flightfold.functions.identifiers import uuid5
 from flightfold.functions.sql import literal, named, union_all
-from flightfold.operators.joins import rows_of_keys
 from flightfold.operators.ordered import Ordered, before
 from flightfold.plans import schedule, voyages
+from flightfold.plans.backlog import waiting_lines
 from flightfold.plans.inbox import complete_files, loaded_names
-from flightfold.plans.marks import slot_cutoff, status_mark
+from flightfold.plans.marks import SlotProgress, status_mark
 from flightfold.schemas import SCHEDULE
 from flightfold.sources.codes import CodeLists
 from flightfold.sources.file_store import ENTRY_KEY
@@ -61,7 +61,7 @@ def unloaded_files(spark: SparkSession, location: str) -> DataFrame:
 def waiting_slot_lines(spark: SparkSession, location: str) -> DataFrame:
     """The loaded slot lines that the next run will try to stage."""
     tables = open_tables(spark, location)
-    return schedule.slot_backlog(tables.read("slot_rows"), slot_cutoff(tables))
+    return waiting_lines(tables, SlotProgress.read(tables))
 
 
 def slot_airlines(spark: SparkSession, location: str) -> DataFrame:
@@ -143,8 +143,8 @@ def changed_voyage_rows(
     spark: SparkSession, location: str, mark: datetime = defaults.EXPORT_MARK
 ) -> DataFrame:
     """All log rows of the changed voyages, old and excluded ones too: what an export folds."""
-    log = read_table(spark, location, "schedule_log")
-    return rows_of_keys(log, changed_voyages(spark, location, mark), "voyageid")
+    changed = changed_voyages(spark, location, mark)
+    return voyages.rows_of_voyages(open_tables(spark, location), changed)
 
 
 def voyages_last_changed(

@@ -12,6 +12,9 @@ from flightfold.operators.fold import fold
 from flightfold.operators.joins import rows_of_keys
 from flightfold.schemas import SCHEDULE, VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
+from flightfold.storage.layouts import BY_VOYAGE
+from flightfold.storage.scratch import stash
+from flightfold.storage.tables import Snapshot
 from flightfold.storage.warehouse import read_table
 
 # Rows of one file, or of one merge, share their update time; the ids then give load order.
@@ -35,9 +38,10 @@ def fold_voyages(
     return fold(keyed(log), ["voyageid", *per], LOG_ORDER, columns, **aggregates)
 
 
-def states_of(log: DataFrame, voyages: DataFrame) -> DataFrame:
-    """The states of the listed voyages, folded from all their rows."""
-    return fold_voyages(rows_of_keys(log, voyages, "voyageid"))
+def rows_of_voyages(tables: Snapshot, voyages: DataFrame, name: str = "schedule_log") -> DataFrame:
+    """A table's rows of the listed voyages, read only from the partitions of their dates."""
+    wanted = stash(voyages.select("voyageid"), tables.spark, days=BY_VOYAGE.partitions)
+    return rows_of_keys(tables.read(name, wanted.totals["days"]), wanted.rows, "voyageid")
 
 
 def with_exportable(log: DataFrame, codes: CodeLists) -> DataFrame:
@@ -46,6 +50,11 @@ def with_exportable(log: DataFrame, codes: CodeLists) -> DataFrame:
     return flagged.selectExpr(*log.columns, "excluded IS NULL AS exportable")
 
 
+def exportable_voyages(rows: DataFrame, codes: CodeLists) -> DataFrame:
+    """The voyages for which any of the rows calls for an export."""
+    return with_exportable(keyed(rows), codes).where("exportable").select("voyageid").distinct()
+
+
 def rows_after(log: DataFrame, mark: datetime) -> DataFrame:
     return keyed(log).where(f"lastupdated > {literal(mark)}")
 
@@ -73,9 +82,9 @@ def last_changed_on(log: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def as_export_rows(states: DataFrame) -> DataFrame:
+def as_export_rows(states: DataFrame, *keep: str) -> DataFrame:
     """What a consumer is told: the facts, under a GUID derived from the voyage key."""
-    return states.selectExpr(*VOYAGE_FACTS, f"{uuid5('voyageid')} AS voyage_guid")
+    return states.selectExpr(*VOYAGE_FACTS, f"{uuid5('voyageid')} AS voyage_guid", *keep)
 
 
 def voyage_states(spark: SparkSession, location: str) -> DataFrame:

@@ -1,3 +1,2 @@
--- uses: slot_cutoff
-SELECT * FROM slot_rows
-WHERE file_type = 3 AND file_date > (SELECT cutoff FROM slot_cutoff) AND slot_date > file_date
+-- uses: slot_cutoff, unscheduled_slot_lines
+SELECT * FROM unscheduled_slot_lines WHERE file_date > (SELECT cutoff FROM slot_cutoff)

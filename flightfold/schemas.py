@@ -113,6 +113,45 @@ _PROVENANCE = columns("""
 
 SCHEDULE = _PROVENANCE | VOYAGE_FACTS
 
+_DELIVERED = VOYAGE_FACTS | columns("voyage_guid, voyageid")
+_DEADLINES = columns("voyageid, deadline timestamp, resolved_at timestamp")
+
+# What the streams keep. These tables only make sense together with their streams' checkpoints.
+STREAM_TABLES: dict[str, Schema] = {
+    "waiting_slot_files": STORED_FILES,
+    "waiting_status_files": STORED_FILES,
+    "streamed_slot_files": columns("file_name, verdict, id_offset bigint"),
+    "streamed_status_files": columns(
+        "file_name, verdict, flights bigint, legs bigint, carriers bigint"
+    ),
+    "streamed_sources": columns("feed, source_id bigint, file_order"),
+    "streamed_status_rows": (
+        STATUS_FLIGHTS | STATUS_CARRIERS | STATUS_LEGS | columns("part, owner_id bigint")
+    ),
+    "streamed_schedule": SCHEDULE,
+    "distinct_messages": columns(
+        "flight_transid, flight_sent_utc_datetime timestamp, flight_id bigint"
+    ),
+    "untimed_flights": STATUS_FLIGHTS,
+    "live_voyage_state": SCHEDULE | columns("log_rows bigint"),
+    "exported_voyages": _DELIVERED,
+    "delivered_voyages": _DELIVERED,
+    "update_rates": columns("""
+        window_start timestamp, feed, airport_iata, updates bigint, keyless bigint, delayed bigint,
+        last_update timestamp
+    """),
+    "voyage_active_periods": columns("""
+        voyageid, period bigint, earliest timestamp, latest timestamp, updates bigint,
+        status_updates bigint
+    """),
+    "delay_alerts": columns("""
+        voyageid, raised_at timestamp, worst_delay double, ever_cancelled boolean,
+        cleared_at timestamp
+    """),
+    "overdue_arrivals": _DEADLINES,
+    "awaited_arrivals": _DEADLINES,
+}
+
 TABLES: dict[str, Schema] = {
     "stored_files": STORED_FILES,
     "file_ledger": columns("file_name, ledger, file_status"),
@@ -132,4 +171,8 @@ TABLES: dict[str, Schema] = {
     ),
     "marks": columns("source, mark timestamp"),
     "voyages_to_export": columns("voyageid"),
+    "unexported_rows": SCHEDULE,
+    "flight_loads": columns("flight_id bigint, loaded_at timestamp"),
+    "export_runs": columns("run_at timestamp, from_mark timestamp, by_mark_alone boolean"),
+    **STREAM_TABLES,
 }

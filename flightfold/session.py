@@ -1,7 +1,9 @@
 """Session set-up and small helpers that depend on the session."""
 
+import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_BYTES = 32 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -29,10 +33,28 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The session's shuffle partitions if they were set, else one per core of the cluster."""
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='flightfold-')}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return folder or _single_machine_folder()
+
+
+def parallelism(spark: SparkSession, input_bytes: int = 0) -> int:
+    """The session's shuffle partitions if they were set, else one per core of the cluster.
+
+    It is more if a task's share of ``input_bytes`` would otherwise be too large.
+    """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    usual = int(configured) if configured else spark.sparkContext.defaultParallelism
+    return max(usual, input_bytes // TASK_BYTES)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

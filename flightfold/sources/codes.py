@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from flightfold.functions.sql import named, one_of
 from flightfold.operators.joins import broadcast_if_small
-from flightfold.storage.warehouse import Snapshot
+from flightfold.storage.tables import Snapshot
 
 # Where the JVM's idea of a zone differs from the IANA list: it also takes plain offsets, and
 # leaves a few old names to Spark.

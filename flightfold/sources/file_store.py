@@ -4,28 +4,23 @@ Jobs archive, set aside and delete files by changing this listing, in the same c
 they load. Real directories are only ever read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from flightfold.feeds import IS_MARKER, MARKER_SUFFIX, folder_writer
-from flightfold.functions.sql import literal, named
+from flightfold.feeds import IS_MARKER, MARKED_NAME
+from flightfold.functions.sql import literal, local_rows, named, union_all
+from flightfold.session import parallelism
 from flightfold.storage.paths import SharedPath
-from flightfold.storage.warehouse import Transaction, Warehouse
+from flightfold.storage.scratch import stash
+from flightfold.storage.tables import Snapshot, Transaction
+from flightfold.storage.task_files import file_text, list_entries
+from flightfold.storage.warehouse import Warehouse
 
 ENTRY_KEY = ("folder", "file_name")
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = pa.schema(
-    {
-        "folder": pa.string(),
-        "file_name": pa.string(),
-        "is_folder": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_millis": pa.int64(),
-    }
-)
+RECEIVED = "received_files"
+_ENTRY = (*ENTRY_KEY, "is_folder", "size_bytes", "modified_at", "location")
 
 
 def is_below(folder: str) -> str:
@@ -58,73 +53,91 @@ def move_entries(tables: Transaction, entries: DataFrame) -> None:
     tables.upsert("stored_files", changes, ENTRY_KEY)
 
 
-def _as_entries(binary_files: DataFrame, folder: str) -> DataFrame:
-    return binary_files.select(
-        *named(
-            file_name="substring_index(path, '/', -1)",
-            folder=literal(folder),
-            is_folder="false",
-            size_bytes="length",
-            modified_at="modificationTime",
-            file_text="make_valid_utf8(string(content))",
-        )
-    )
+def list_directory(spark: SparkSession, directory: str, folder: str, deep: bool = True) -> DataFrame:
+    """A real directory as listing entries below ``folder``, each with its real ``location``.
 
+    Executors do the listing, one level of subdirectories at a time if it is ``deep``.
+    """
+    root = str(SharedPath(spark, directory))
+    entries, levels = list_entries(local_rows(spark, {"location": "string"}, [(root,)])), []
+    while deep:
+        level = stash(entries, has_folders="bool_or(is_folder)")
+        entries, deep = level.rows, level.totals["has_folders"]
+        if deep:
+            levels.append(entries)
+            subfolders = entries.where("is_folder").repartition(parallelism(spark), "location")
+            entries = list_entries(subfolders)
+    in_store = f"concat({literal(folder)}, substr(parent, {len(root) + 1})) AS folder"
+    return union_all([*levels, entries]).selectExpr("*", in_store).select(*_ENTRY)
+
+
+def _with_novelty(tables: Snapshot, entries: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether no entry of this name and modification time was received before."""
+    version = [*ENTRY_KEY, "modified_at"]
+    known = tables.read(RECEIVED) if tables.has(RECEIVED) else entries.limit(0)
+    flagged = entries.join(known.selectExpr(*version, "true AS seen").distinct(), version, "left")
+    return flagged.selectExpr(*_ENTRY, "seen IS NULL AS is_new")
 
-def stream_directory(spark: SparkSession, directory: str, folder: str) -> DataFrame:
-    """A real directory's files as a stream of entries in ``folder``, each followed by its marker.
 
-    Spark's file source does not see empty files, so real markers cannot be awaited. Use this only
-    where files appear complete, as they do when renamed into place or put in an object store.
-    """
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(directory)
+def _deliveries(tables: Snapshot, directory: str, folder: str) -> DataFrame:
+    """The files directly in the directory that have a new marker, and those markers."""
+    files = list_directory(tables.spark, directory, folder, deep=False).where("NOT is_folder")
     return (
-        _as_entries(files, folder)
-        .where(f"NOT {IS_MARKER}")
-        .selectExpr("*", f"explode(array('', '{MARKER_SUFFIX}')) AS suffix")
-        .selectExpr(
-            "concat(file_name, suffix) AS file_name",
-            "folder",
-            "is_folder",
-            "IF(suffix = '', size_bytes, 0) AS size_bytes",
-            "modified_at",
-            "IF(suffix = '', file_text, NULL) AS file_text",
+        _with_novelty(tables, files)
+        .where(f"is_new OR NOT {IS_MARKER}")
+        .groupBy(*named(subject=MARKED_NAME))
+        .agg(
+            *named(
+                entries=f"collect_list(struct({', '.join(_ENTRY)}))",
+                has_both=f"bool_or({IS_MARKER}) AND NOT bool_and({IS_MARKER})",
+            )
         )
+        .where("has_both")
+        .selectExpr("inline(entries)")
     )
 
 
-def list_directory(spark: SparkSession, directory: str, folder: str) -> DataFrame:
-    """A real directory and its subdirectories as listing entries below ``folder``, without text."""
+def _receive(
+    warehouse: Warehouse, folder: str, find: Callable[[Snapshot], DataFrame], with_text: bool
+) -> int:
+    with warehouse.transaction(f"intake of {folder}") as tables:
+        new = tables.append(RECEIVED, find(tables), size="sum(size_bytes)")
+        entries = new.rows
+        if with_text and new.count:
+            is_read = f"NOT is_folder AND NOT {IS_MARKER} AND folder = {literal(folder)}"
+            tasks = parallelism(tables.spark, new.totals["size"])
+            files = entries.where(is_read).repartition(tasks, "file_name")
+            texts = files.withColumn("file_text", file_text("location"))
+            entries = union_all([texts, entries.where(f"NOT ({is_read})")])
+        if new.count:
+            tables.upsert("stored_files", entries.drop("location"), ENTRY_KEY)
+    return new.count
 
-    def walk(path: SharedPath, name: str) -> Iterator[dict]:
-        for entry in path.entries():
-            yield dict(zip(_LISTING.names, (name, *entry)))
-            if entry.is_folder:
-                yield from walk(path / entry.name, f"{name}/{entry.name}")
 
-    entries = pa.Table.from_pylist(list(walk(SharedPath(spark, directory), folder)), _LISTING)
-    return spark.createDataFrame(entries).selectExpr(
-        "* EXCEPT (modified_millis)", "timestamp_millis(modified_millis) AS modified_at"
-    )
+def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text: bool = True) -> int:
+    """Take the new entries of a real directory tree into a folder of the store, and count them.
 
+    An entry is new if its name or modification time is. Executors read the text of the files
+    directly in the directory, which is left as it is.
+    """
+
+    def new_entries(tables: Snapshot) -> DataFrame:
+        entries = _with_novelty(tables, list_directory(tables.spark, directory, folder))
+        return entries.where("is_new").drop("is_new")
+
+    return _receive(warehouse, folder, new_entries, with_text)
 
-def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text: bool = True) -> int:
-    """Take the new entries of a real directory into a folder of the store; return their number.
 
-    An entry is new if its name or modification time is, so a corrected delivery is taken again.
-    Executors read the text of the files directly in the directory, which is left as it is.
+def receive_deliveries(warehouse: Warehouse, directory: str, inbox: str) -> int:
+    """Take the complete files of a landing directory into an inbox, and count the entries.
+
+    A file is read only once its marker exists, so one that is written in steps arrives whole.
+    It is taken again whenever its marker is renewed, as for a corrected delivery. A file that
+    cannot be read fails the run.
     """
-    version = [*ENTRY_KEY, "modified_at"]
-    with warehouse.transaction(folder_writer(folder)) as tables:
-        offered = list_directory(tables.spark, directory, folder)
-        if tables.has("received_files"):
-            offered = offered.join(tables.read("received_files"), version, "left_anti")
-        new = tables.append("received_files", offered, oldest="min(modified_at)")
-        entries = new.rows
-        if with_text and new.count:
-            files = tables.spark.read.format("binaryFile").load(directory)
-            recent = files.where(f"modificationTime >= {literal(new.totals['oldest'])}")
-            texts = _as_entries(recent, folder).select(*ENTRY_KEY, "file_text")
-            entries = entries.join(texts, list(ENTRY_KEY), "left")
-        tables.upsert("stored_files", entries, ENTRY_KEY)
-    return new.count
+    return _receive(warehouse, inbox, lambda tables: _deliveries(tables, directory, inbox), True)
+
+
+def has_deliveries(warehouse: Warehouse, directory: str, inbox: str) -> bool:
+    """Whether ``receive_deliveries`` would find anything. Writes nothing."""
+    return not _deliveries(warehouse.snapshot(), directory, inbox).isEmpty()

@@ -1,18 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-    size_bytes: int
-    modified_millis: int
-
-
 class SharedPath:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
@@ -48,13 +40,6 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def entries(self) -> list[Entry]:
-        """What lies directly in the folder, including the empty files that Spark's scans skip."""
-        return [
-            Entry(it.getPath().getName(), it.isDirectory(), it.getLen(), it.getModificationTime())
-            for it in self._files.listStatus(self._path)
-        ]
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

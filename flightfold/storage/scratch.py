@@ -4,7 +4,6 @@ Lineage is cut by writing Parquet there. Such a result survives the loss of any
 read column by column, and tells the planner its true size.
 """
 
-import tempfile
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -12,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from flightfold.functions.sql import named
+from flightfold.session import shared_folder
 from flightfold.storage.paths import SharedPath
 
 _scratch_folders: dict[tuple[str, str], str] = {}
@@ -26,18 +26,6 @@ class Saved:
     totals: dict[str, Any]
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flightfold-"))
-    return context.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in a shared folder that lasts as long as the application."""
     shared = shared_folder(spark)
@@ -49,10 +37,15 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[key]}/{uuid4().hex}"
 
 
-def save(spark: SparkSession, rows: DataFrame, path: str, **totals: str) -> Saved:
-    """Write ``rows`` to a new folder, computing the aggregates in ``totals`` on the way."""
+def save(spark: SparkSession, rows: DataFrame, path: str, *order: str, **totals: str) -> Saved:
+    """Write ``rows`` to a new folder, computing the aggregates in ``totals`` on the way.
+
+    The first column of an ``order`` partitions the folder, and the others sort its files.
+    """
     observation = Observation()
-    rows.observe(observation, *named(_rows="count(1)", **totals)).write.parquet(path)
+    watched = rows.observe(observation, *named(_rows="count(1)", **totals))
+    writer = watched.sortWithinPartitions(*order).write if order else watched.write
+    writer.parquet(path, partitionBy=order[0] if order else None)
     observed = observation.get
     count, written = observed.pop("_rows"), spark.read.schema(rows.schema).parquet(path)
     # Knowing that there are no rows lets the optimiser drop every join that builds on them.

@@ -1,0 +1,84 @@
+"""Lists and reads files inside tasks, where their paths are rows rather than known to the driver.
+
+Unlike Spark's own scans, this also sees empty files and names that start with ``_`` or ``.``.
+It reaches the file systems that pyarrow does: shared local folders, HDFS, S3, GCS and ABFS.
+"""
+
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
+
+# This module's code travels with the tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ENTRIES = pa.schema(
+    {
+        "parent": pa.string(),
+        "file_name": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
+_PARQUET = dict(coerce_int96_timestamp_unit="us")
+
+
+def resolve(location: str) -> tuple[FileSystem, str]:
+    """The file system and path for a location as Hadoop writes it."""
+    scheme, _, path = location.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(path, safe='/:@')}")
+
+
+def list_entries(folders: DataFrame) -> DataFrame:
+    """What lies directly in each ``location``, with that ``parent`` and its own ``location``."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parent in (it for batch in batches for it in batch["location"].to_pylist()):
+            files, path = resolve(parent)
+            found = [
+                (parent, it.base_name, not it.is_file, it.size or 0, (it.mtime_ns or 0) // 1000)
+                for it in files.get_file_info(FileSelector(path))
+                if it.type in (FileType.File, FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRIES)))
+
+    entries = folders.select("location").mapInArrow(list_folders, from_arrow_schema(_ENTRIES))
+    return entries.selectExpr("*", "concat(parent, '/', file_name) AS location")
+
+
+def file_text(location: str) -> Column:
+    """The content of the file that a column names, with bytes that are not UTF-8 replaced."""
+
+    def content(place: str) -> bytes:
+        files, path = resolve(place)
+        with files.open_input_file(path) as source:
+            return source.read()
+
+    def read_files(places: pa.Array) -> pa.Array:
+        return pa.array(map(content, places.to_pylist()), pa.binary())
+
+    return F.make_valid_utf8(F.arrow_udf(read_files, "binary")(location).cast("string"))
+
+
+def parquet_rows(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the Parquet file at each ``location``; a column that a file lacks is null."""
+    wanted = to_arrow_schema(schema)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (it for batch in batches for it in batch["location"].to_pylist()):
+            file_system, path = resolve(location)
+            fragment = ds.ParquetFileFormat(**_PARQUET).make_fragment(path, file_system)
+            yield from fragment.to_batches(schema=wanted, batch_size=10_000, use_threads=False)
+
+    return files.select("location").mapInArrow(read_files, schema)

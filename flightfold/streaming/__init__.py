@@ -2,6 +2,6 @@
 
 Each ``start_*`` function takes streaming DataFrames and a warehouse and returns the running query.
 No stream drops a row as late, so results do not depend on arrival order, batching or restarts.
-Each ``stream_*`` function runs one over the Parquet tables in a folder, on a trial branch, until
+Each ``stream_*`` function runs one over the current tables in a folder, on a trial branch, until
 it has caught up, and returns what it stored.
 """

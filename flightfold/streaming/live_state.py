@@ -8,7 +8,8 @@ from flightfold.plans.voyages import as_export_rows, fold_voyages, with_exportab
 from flightfold.schemas import VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.csv_export import Destination, csv_lines, publish
-from flightfold.storage.warehouse import Transaction, Warehouse
+from flightfold.storage.tables import Transaction
+from flightfold.storage.warehouse import Warehouse
 from flightfold.streaming.runner import catch_up, start_stream, start_upserts
 
 LIVE_STATES = "live_voyage_state"
@@ -35,9 +36,8 @@ def start_change_export(
     states = fold_voyages(rows, VOYAGE_FACTS, exportable="bool_or(exportable)")
 
     def store(tables: Transaction, changed: DataFrame, batch_id: int) -> None:
-        voyages = tables.upsert(
-            EXPORTED, as_export_rows(changed.where("exportable")), ["voyage_guid"]
-        )
+        due = as_export_rows(changed.where("exportable"), "voyageid")
+        voyages = tables.upsert(EXPORTED, due, ["voyageid"])
         if voyages.count:
             publish(csv_lines(voyages.rows), f"schedule_changes_{batch_id:010d}", destination)
 
@@ -55,4 +55,4 @@ def stream_change_export(spark: SparkSession, location: str) -> DataFrame:
     def start(log: DataFrame, warehouse: Warehouse) -> StreamingQuery:
         return start_change_export(log, warehouse, trial_destination(warehouse))
 
-    return catch_up(start, spark, location, "schedule_log").read(EXPORTED)
+    return catch_up(start, spark, location, "schedule_log").read(EXPORTED).drop("voyageid")

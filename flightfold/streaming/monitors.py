@@ -12,8 +12,8 @@ from flightfold.operators.fold import fold
 from flightfold.plans.marks import store_marks, stored_marks
 from flightfold.plans.voyages import LOG_ORDER, keyed
 from flightfold.session import concurrently
-from flightfold.storage.scratch import stash
-from flightfold.storage.warehouse import Transaction, Warehouse
+from flightfold.storage.tables import Transaction
+from flightfold.storage.warehouse import Warehouse
 from flightfold.streaming.runner import catch_up, start_stream, start_upserts
 
 RATES = "update_rates"
@@ -142,19 +142,15 @@ def start_overdue_arrivals(
 
     def store(tables: Transaction, batch: DataFrame, _: int) -> None:
         newest = f"greatest(max(newest), {literal(stored_marks(tables).get(OVERDUE))})"
-        changed = stash(batch, tables.spark, clock=newest)
-        clock = changed.totals["clock"]
-        watched = keyed(changed.rows).drop("newest")
+        [(clock,)] = batch.selectExpr(newest).collect()
+        watched = keyed(batch).drop("newest")
         if tables.has(AWAITED):
             watched = union_all(
                 [watched, tables.read(AWAITED).join(watched, "voyageid", "left_anti")]
             )
         unanswered = "(resolved_at IS NULL OR resolved_at > deadline)"
         overdue = f"({unanswered} AND deadline < {literal(clock)}) IS TRUE"
-        if tables.has(OVERDUE):
-            alerts = watched.selectExpr("*", f"NOT ({overdue}) AS _deleted")
-        else:
-            alerts = watched.where(overdue)
+        alerts = watched.selectExpr("*", f"NOT ({overdue}) AS _deleted")
         awaited = watched.where(f"{unanswered} AND deadline >= {literal(clock)}")
         concurrently(
             tables.spark,

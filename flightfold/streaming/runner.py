@@ -1,17 +1,18 @@
 """Connects a stream to a warehouse so that every micro-batch is stored exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from posixpath import split
+from contextlib import contextmanager, suppress
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightfold.schemas import TABLES, Schema, ddl
+from flightfold.schemas import Schema, ddl
 from flightfold.session import parallelism
-from flightfold.storage.paths import SharedPath
-from flightfold.storage.warehouse import STREAM_WRITER, Transaction, Warehouse, trial_warehouse
+from flightfold.storage.scratch import stash
+from flightfold.storage.tables import Transaction
+from flightfold.storage.warehouse import STREAM_WRITER, Warehouse, WriteConflict, trial_warehouse
+from flightfold.streaming.table_source import stream_tables
 
 # State is never dropped, so it is kept on the executors' disks rather than their heaps.
 _STATE_SETTINGS = {
@@ -28,15 +29,11 @@ _starting = Lock()
 def read_arrivals(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or a single Parquet file."""
+    """Stream the Parquet files that land in a folder outside the warehouse."""
     reader = spark.readStream.schema(ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if SharedPath(spark, path).is_folder():
-        return reader.parquet(path)
-    # The file source takes folders and patterns only, so the name is written as a pattern.
-    folder, name = split(path)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return reader.parquet(path)
 
 
 @contextmanager
@@ -64,19 +61,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Run ``store(tables, batch, batch_id)`` in one transaction per micro-batch.
 
-    The commit also counts the batch, so one that Spark repeats after a stop is recognised and not
-    stored again. With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped;
-    without, until it has handled what is there.
+    The commit also notes the batch's number, so one that Spark repeats after a stop is recognised
+    and not stored again. A batch that collides with another job is run again, and one without rows
+    commits nothing, lest streams wake each other for ever. With an ``interval`` such as
+    ``"1 minute"`` the query runs until it is stopped; without, until it has handled what is there.
     """
     writer = f"{STREAM_WRITER} {name}"
+    last_batch = f"{writer} last batch"
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.snapshot().counters.get(writer, 0) > batch_id:
-            # Spark saves a batch's state only while the batch is being read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.transaction(writer, *writers) as tables:
-            store(tables, batch, batch_id)
+        # Spark saves a batch's state only while the batch is read, so even a repeat is read once.
+        saved = stash(batch, warehouse.spark)
+        while saved.count and warehouse.snapshot().counters.get(last_batch, -1) < batch_id:
+            with suppress(WriteConflict), warehouse.transaction(writer, *writers) as tables:
+                store(tables, saved.rows, batch_id)
+                tables.counters[last_batch] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _defaults_applied(updates.sparkSession):
@@ -96,7 +95,7 @@ def start_upserts(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, writing only the groups that change."""
+    """Keep a table equal to a streaming aggregation, writing only the partitions that change."""
 
     def upsert(tables: Transaction, changed: DataFrame, _: int) -> None:
         tables.upsert(table, changed, keys)
@@ -109,8 +108,5 @@ def catch_up(
 ) -> Warehouse:
     """Run a stream over the named tables in a folder to their end; return its trial warehouse."""
     warehouse = trial_warehouse(spark, location)
-    sources = (
-        read_arrivals(spark, f"{location}/{name}.parquet", TABLES[name]) for name in streamed
-    )
-    start(*sources, warehouse).awaitTermination()
+    start(*stream_tables(warehouse, "trial", *streamed), warehouse).awaitTermination()
     return warehouse

@@ -2,10 +2,17 @@
 
 import re
 from datetime import date, datetime, time, timezone
+from itertools import chain, count, groupby
+from operator import itemgetter
 from xml.etree import ElementTree
 
+from flightfold.defaults import NOW
+from flightfold.plain_sql import plain_sql
 from flightfold.schemas import SLOT_FIELDS, STATUS_LEGS
-from tests.compare import duck
+from tests.compare import duck, values
+from tests.made_up import arrow_table
+
+FIRST_NEW_ID = 10**17
 
 SLOT_NAME = re.compile(r".*slotroll(\d+)_(\d{8})\.csv", re.IGNORECASE)
 STATUS_NAME = re.compile(r"(\d+)_(?:sh)?(\d{4}(?:_\d\d){5}).*\.xml", re.IGNORECASE)
@@ -171,3 +178,33 @@ def read_inbox(location: str, feed: str) -> tuple[list[dict], list[dict]]:
     read = read_slot_file if feed == "slot" else read_status_file
     results = [read(name, text) for name, text in inbox(location, feed).items()]
     return [verdict for verdict, _ in results], [row for _, rows in results for row in rows]
+
+
+def loaded_database(location: str) -> tuple:
+    """A DuckDB in which the ready files are loaded, and ``staged`` and ``scheduled`` follow."""
+    database = duck(location)
+    admitted = values(database.sql(plain_sql("inbox_admission")), "file_name", "decision")
+    ready = {name for name, decision in admitted if decision == "ready"}
+    ids = count(FIRST_NEW_ID)
+    lines, flights = (
+        [row | {key: next(ids)} for row in read_inbox(location, feed)[1]]
+        for feed, key in (("slot", "slot_id"), ("status", "flight_id"))
+    )
+    new_rows = {"slot_rows": lines, "status_flights": flights}
+    for kind, children in (("leg", leg_rows), ("carrier", carrier_rows)):
+        new_rows[f"status_{kind}s"] = [
+            child | {f"{kind}_id": next(ids), f"{kind}_flight_id": child["flight_id"]}
+            for _, of_file in groupby(flights, itemgetter("file_name"))
+            for child in sorted(chain(*map(children, of_file)), key=itemgetter("first_position"))
+        ]
+    for name, added in new_rows.items():
+        database.register("added", arrow_table(name, [r for r in added if r["file_name"] in ready]))
+        database.execute(f"CREATE TABLE all_{name} AS FROM {name} UNION ALL FROM added")
+        database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM all_{name}")
+    database.execute(f"CREATE TABLE staged AS {plain_sql('slot_schedule_staging')}")
+    database.execute(f"CREATE TABLE scheduled AS {plain_sql('status_schedule_update')}")
+    database.execute(
+        f"""CREATE TABLE merged AS SELECT * REPLACE (TIMESTAMPTZ '{NOW}' AS lastupdated)
+        FROM (FROM slot_staging UNION ALL FROM staged)"""
+    )
+    return database, {row.get("slot_id") or row["flight_id"]: row for row in lines + flights}

@@ -183,6 +183,8 @@ ODD_STATUS_TEXTS = [
     '\ufeff<?xml version="1.0" encoding="UTF-8"?>\n<!-- a -->\n<?note b?>' + _GOOD,
     "<?xml version='1.0'?><!DOCTYPE FIMSSR>" + _GOOD,
     '\n<?xml version="1.0"?>' + _GOOD,
+    "<!DOCTYPE FIMSSR [<!ENTITY a 'A'><!ENTITY a 'B'>]>" + _GOOD.replace('"AAA"', '"A&a;&a;"'),
+    _GOOD.replace("</Dep>", "<_City>Q</_City><OffBlock Schd='whenever'/></Dep>"),
     _GOOD.replace("</Leg>", "</Legs>"),
     _GOOD.replace('"AAA"', '"A&A"'),
     _GOOD.replace('"AAA"', '"&unknown;"'),

@@ -38,16 +38,15 @@ def test_a_day_of_operations(tmp_path):
     def run(*arguments, at: str = "2024-04-08T09:30") -> int:
         return main([warehouse, *map(str, arguments), "--at", at])
 
-    deliver(slots, "SLOTROLL3_20240408.CSV", "cut off")
+    deliver(slots, "_SLOTROLL3_20240408.CSV", "cut off")
     run("import", "slot", "--directory", slots)
-    deliver(slots, "SLOTROLL3_20240408.CSV", slot_text(slot_line(aircraft_iata="é20")), minute=5)
+    deliver(slots, "_SLOTROLL3_20240408.CSV", slot_text(slot_line(aircraft_iata="é20")), minute=5)
     deliver(statuses, "1_2024_04_08_09_00_00 (1+%).xml", status_text(flight_xml(leg_xml())))
     delivered = sorted(slots.iterdir())
-    for feed, directory in (("slot", slots), ("status", statuses), ("status", statuses)):
-        run("import", feed, "--directory", directory)
-    assert sorted(slots.iterdir()) == delivered
-
+    run("cycle", output, "--slot-directory", slots, "--status-directory", statuses)
+    run("import", "status", "--directory", statuses)
     run("export", output)
+    assert sorted(slots.iterdir()) == delivered and len(list(output.glob("*.trg"))) == 1
     lines = written_lines(output / "schedule_output_2024-04-08_09-30-00.csv")
     assert ['"é20"' in line for line in lines] == [False, True]
 
@@ -83,6 +82,16 @@ def test_planning_retention_and_downloads_for_real_directories(tmp_path):
     assert (remote / "held" / names[0]).exists()
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_report_is_made_as_of_the_run_time(tmp_path):
+    arrival = dict(feed="O", arr_dep="A", pax_flight=1, lastupdated=utc(2024, 1, 1))
+    arrival |= dict(origin_iata="CCC", destination_iata="AAA", airline_iata="XA", flightnumber="1")
+    log = [arrival | dict(voyageid=str(year), sta=utc(year, 3, 30, 12)) for year in (2024, 2030)]
+    warehouse, report = write_tables(tmp_path / "warehouse", schedule_log=log), tmp_path / "report"
+    main([warehouse, "query", "upcoming_arrivals", "--at", "2030-03-30", "--to", str(report)])
+    assert [day.year for day in pq.read_table(report)["arrival_date"].to_pylist()] == [2030]
+
+
 def test_every_query_is_documented():
     listed = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
     assert [name for name in find_queries() if f"* `{name}`: " not in listed] == []

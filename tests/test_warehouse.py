@@ -8,8 +8,9 @@ import pytest
 
 from flightfold.functions.sql import local_rows
 from flightfold.jobs.table_upkeep import pack_tables
-from flightfold.storage import warehouse as warehouses
-from flightfold.storage.scratch import materialize, shared_folder
+from flightfold.session import shared_folder
+from flightfold.storage.layouts import LAYOUTS, Layout
+from flightfold.storage.scratch import materialize
 from flightfold.storage.warehouse import Warehouse, WriteConflict, open_tables
 from tests.compare import values
 
@@ -45,7 +46,7 @@ def test_rows_added_during_a_clear_survive_it(warehouse):
         tables.clear("numbers")
         add(warehouse, 5, 7)
     assert numbers(warehouse) == [5, 6]
-    assert len(warehouse.unused_segments()) == 1
+    assert len(warehouse.unused_folders()) == 1
 
 
 def test_two_runs_cannot_consume_the_same_rows(warehouse):
@@ -72,8 +73,8 @@ def test_racing_commits_all_land(warehouse):
     assert warehouse.snapshot().counters == {f"writer {number}": 1 for number in range(24)}
 
 
-def test_upserts_replace_and_delete_keys_and_are_folded_in_eventually(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouses, "MAX_PENDING_UPSERTS", 3)
+def test_upserts_replace_and_delete_keys_and_leave_other_partitions_alone(warehouse, monkeypatch):
+    monkeypatch.setitem(LAYOUTS, "pairs", Layout("key"))
     schema = {"key": "string", "value": "int", "_deleted": "boolean"}
     steps = [
         ([("a", 1, False), ("a", 2, False), ("b", 1, False)], [("a", 1), ("a", 2), ("b", 1)]),
@@ -81,30 +82,32 @@ def test_upserts_replace_and_delete_keys_and_are_folded_in_eventually(warehouse,
         ([("b", 4, False), ("c", None, True)], [("a", 3), ("b", 4)]),
         ([("a", None, True)], [("b", 4)]),
     ]
+    folders_of_b = []
     for changes, expected in steps:
         with warehouse.transaction() as tables:
             tables.upsert("pairs", local_rows(warehouse.spark, schema, changes), ["key"])
         assert values(warehouse.read("pairs")) == expected
-    assert len(warehouse.snapshot().tables["pairs"].upserts) == 1
+        folders_of_b.append(warehouse.snapshot().folders("pairs", ["b"]))
+    assert folders_of_b[1] == [] and folders_of_b[2] == folders_of_b[3] != []
 
 
-def test_a_delete_rewrites_only_segments_that_lose_some_rows(warehouse):
+def test_a_delete_rewrites_only_folders_that_lose_some_rows(warehouse):
     for start in (0, 10, 20):
         add(warehouse, start, start + 3)
-    _, partly_old, all_new = warehouse.snapshot().tables["numbers"].segments
+    _, partly_old, all_new = warehouse.snapshot().folders("numbers")
     with warehouse.transaction() as tables:
         tables.delete("numbers", lambda rows: rows.selectExpr("*", "id < 12 AS doomed"), ["id"])
-    untouched, rewritten = warehouse.snapshot().tables["numbers"].segments
+    untouched, rewritten = warehouse.snapshot().folders("numbers")
     assert untouched == all_new and rewritten != partly_old
     assert numbers(warehouse) == [12, 20, 21, 22]
 
 
-def test_packing_gathers_small_segments_and_leaves_large_ones(warehouse):
+def test_packing_gathers_small_folders_and_leaves_large_ones(warehouse):
     for start, end in ((0, 2), (2, 9000), (9000, 9002)):
         add(warehouse, start, end)
-    _, large, _ = warehouse.snapshot().tables["numbers"].segments
+    _, large, _ = warehouse.snapshot().folders("numbers")
     pack_tables(warehouse, below_bytes=10_000)
-    untouched, _ = warehouse.snapshot().tables["numbers"].segments
+    untouched, _ = warehouse.snapshot().folders("numbers")
     assert untouched == large and numbers(warehouse) == list(range(9002))
 
 
