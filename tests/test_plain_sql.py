@@ -7,6 +7,7 @@ import pytest
 from flightfold.catalog import find_queries
 from flightfold.plain_sql import plain_sql, sql_files
 from tests.compare import assert_same_table, duck
+from tests.plans import scalable, watching_plans
 
 QUERIES = {name: query for name, query in find_queries().items() if name in sql_files()}
 
@@ -22,9 +23,9 @@ def results(request, spark, scattered, sample, odd):
     ]
 
     def run(name: str, tables: str):
-        return QUERIES[name](*settings[tables]).toArrow()
+        return scalable(QUERIES[name](*settings[tables])).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with watching_plans(scattered), ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

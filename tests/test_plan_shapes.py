@@ -1,27 +1,22 @@
 """Every query copes with empty tables, and none plans work that could not be spread out."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
 
 from flightfold.analytics.punctuality import punctuality_rollup
 from flightfold.catalog import find_queries
+from flightfold.plain_sql import sql_files
 from flightfold.plans.inbox import inbox_admission
 from flightfold.plans.stages import changed_voyages, slot_airlines
 from flightfold.sources.status_xml import status_file_legs
 from tests import made_up
-
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|CollectLimit"
-    r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-)
+from tests.plans import UNSCALABLE, plan_of, scalable, watching_plans
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    execution = rows._jdf.queryExecution()
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, mode)
+def run_all(queries, spark, location: str) -> list[list]:
+    with watching_plans(spark), ThreadPoolExecutor(6) as pool:
+        return list(pool.map(lambda query: scalable(query(spark, location)).collect(), queries))
 
 
 def test_the_check_recognises_what_it_looks_for(scattered):
@@ -30,26 +25,20 @@ def test_the_check_recognises_what_it_looks_for(scattered):
     assert UNSCALABLE.search(plan_of(rows.join(rows.toDF("other")).where("id < other")))
 
 
-def test_all_plans_of_all_queries_on_empty_tables(scattered, tmp_path, monkeypatch):
+def test_all_queries_on_empty_tables(scattered, tmp_path):
     location = made_up.write_tables(tmp_path, **dict.fromkeys(made_up.odd_tables(seed=1), []))
-    frame_class, plans = type(scattered.range(0)), []
-    observe = frame_class.observe
-
-    def record_then_observe(rows: DataFrame, *arguments) -> DataFrame:
-        plans.append(plan_of(rows))
-        return observe(rows, *arguments)
-
-    def run(query) -> None:
-        result = query(scattered, location)
-        plans.append(plan_of(result))
-        result.collect()
-
-    monkeypatch.setattr(frame_class, "observe", record_then_observe)
-    queries = find_queries()
-    with ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, queries.values()))
-    assert len(plans) > 2 * len(queries)
-    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
+    run_all(find_queries().values(), scattered, location)
+
+
+def test_streams_on_a_warehouse_of_code_lists_alone(scattered, tmp_path):
+    streams = [query for name, query in find_queries().items() if name.startswith("stream_")]
+    assert not any(run_all(streams, scattered, made_up.write_tables(tmp_path, **made_up.CODE_LISTS)))
+
+
+def test_the_plans_of_the_queries_without_sql_on_filled_tables(scattered, odd):
+    """The plans of the others are watched while they are compared with their SQL."""
+    queries = [query for name, query in find_queries().items() if name not in sql_files()]
+    assert sum(map(bool, run_all(queries, scattered, odd))) >= len(queries) - 1
 
 
 @pytest.mark.parametrize(
