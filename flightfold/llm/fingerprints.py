@@ -34,17 +34,17 @@ class BottomK:
         return let(words(F.lower(text)), self._sketch_words)
 
     def _sketch_words(self, tokens: Column) -> Column:
-        shingles = F.greatest(F.size(tokens) - self.shingle_words + 1, F.lit(1))
+        last = F.greatest(F.size(tokens) - self.shingle_words, F.lit(0))
+
+        def shingle_hash(place: Column) -> Column:
+            return F.xxhash64(*(F.get(tokens, place + step) for step in range(self.shingle_words)))
 
         def add_part(sketch: Column, first: Column) -> Column:
-            places = F.sequence(first, F.least(first + self.part_shingles - 1, shingles))
-            hashes = F.transform(
-                places, lambda place: F.xxhash64(F.slice(tokens, place, self.shingle_words))
-            )
-            return self.merge(sketch, self._within(hashes, sketch))
+            places = F.sequence(first, F.least(first + self.part_shingles - 1, last))
+            return self.merge(sketch, self._within(F.transform(places, shingle_hash), sketch))
 
         empty = F.array().cast("array<bigint>")
-        parts = F.sequence(F.lit(1), shingles, F.lit(self.part_shingles))
+        parts = F.sequence(F.lit(0), last, F.lit(self.part_shingles))
         return F.when(F.size(tokens) > 0, F.aggregate(parts, empty, add_part)).otherwise(empty)
 
     def _within(self, hashes: Column, sketch: Column) -> Column:
