@@ -16,7 +16,7 @@ class Chains:
     def __init__(self, lengths: np.ndarray):
         starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
         alive = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
-        self.rows = starts[ranges(np.zeros_like(alive), alive)] + np.arange(len(alive)).repeat(alive)
+        self.rows = starts[ranges(0 * alive, alive)] + np.arange(len(alive)).repeat(alive)
         edges = offsets_of(alive).tolist()
         self.first = slice(0, edges[1] if len(alive) else 0)
         # For each later step: where its chains stood one step earlier, and where they stand now.

@@ -1,8 +1,8 @@
 """Finds near-duplicate embeddings with inverted lists and product quantisation.
 
 Equal vectors collapse into one. Every other vector is a member of the list with the nearest centre,
-and probes each list whose border is within reach. Inside a list, distances to the members' codes are
-looked up in tables; a pair goes on if it could be near, given the member's coding error, and is
+and probes each list whose border is within reach. Inside a list, distances to the members' codes
+are looked up in tables; a pair goes on if it could be near, given the member's coding error, and is
 then decided by its exact cosine. Lookups thus lose no link, and no link is below the threshold.
 """
 
@@ -27,7 +27,7 @@ _IS_COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL
 _DIGEST = "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest"
 _LIST = ("label", "dimensions", "list")
 _ENTRY = pa.struct(
-    {"home": pa.int64(), "probes": pa.list_(pa.int64()), "codes": pa.binary(), "error": pa.float32()}
+    dict(home=pa.int64(), probes=pa.list_(pa.int64()), codes=pa.binary(), error=pa.float32())
 )
 _SAMPLE_PER_LIST = 64
 _ROUNDING = 5e-3
@@ -38,9 +38,9 @@ class IndexOptions:
     """``lists`` defaults to a quarter of the square root of the number of distinct vectors.
 
     The index is fitted on at most ``max_sample`` of them. ``reach`` is the share of the linking
-    distance within which a list's border is probed. At 1 no link can be missed; at 0.5 one is missed
-    only if the step between the two vectors points within 60 degrees of straight across a border,
-    which is rare in many dimensions.
+    distance within which a list's border is probed. At 1 no link can be missed; at 0.5 one is
+    missed only if the step between the two vectors points within 60 degrees of straight across a
+    border, which is rare in many dimensions.
     """
 
     lists: int | None = None
@@ -97,11 +97,10 @@ def _links(vectors: Saved, threshold: float, options: IndexOptions) -> DataFrame
     entry = _index_entry(F.col("embedding"), quantiser, options.reach * sqrt(2 - 2 * threshold))
     index = materialize(vectors.rows.withColumn("entry", entry))
     common = (*vectors.rows.columns, "1 AS weight", "entry.home")
-    members = index.selectExpr(*common, "entry.home AS list", "entry.codes", "entry.error")
-    queries = index.selectExpr(*common, "explode(entry.probes) AS list")
-    sides = union_all(
-        [members.withColumn("is_member", F.lit(True)), queries.withColumn("is_member", F.lit(False))]
-    ).withColumn("is_home", F.expr("list = home"))
+    coded = ("entry.codes", "entry.error")
+    members = index.selectExpr(*common, "true AS is_member", "entry.home AS list", *coded)
+    queries = index.selectExpr(*common, "false AS is_member", "explode(entry.probes) AS list")
+    sides = union_all([members, queries]).withColumn("is_home", F.expr("list = home"))
     tiles = deal_tiles(sides, _LIST, options.tile_vectors)
     return link_tiles(tiles, _LIST, _lookup_then_rerank(quantiser, threshold))
 

@@ -163,7 +163,8 @@ class LanguageModel:
         labels = self.word_probabilities(words).argmax(axis=1)
         owners = np.arange(len(texts)).repeat(np.diff(words.text_offsets))
         starts = words.starts - words.text_starts[owners]
-        edges = np.flatnonzero(np.diff(owners * len(self.languages) + labels, prepend=-1, append=-1))
+        run_keys = owners * len(self.languages) + labels
+        edges = np.flatnonzero(np.diff(run_keys, prepend=-1, append=-1))
         for first, last in zip(edges[:-1], edges[1:] - 1):
             end = int(starts[last] + words.lengths[last])
             found[owners[first]].append((int(starts[first]), end, self.languages[labels[first]]))

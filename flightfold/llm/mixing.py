@@ -64,7 +64,8 @@ def _words_per_weight(sources: DataFrame, words_wanted: float, max_passes: float
             F.sum(F.when(used_up, F.col("source_size")).otherwise(0)),
             F.sum(F.when(~used_up, F.col("weight"))),
         ).first()
-        if not open_weight or (raised := (words_wanted - given * max_passes) / open_weight) <= level:
+        raised = (words_wanted - given * max_passes) / open_weight if open_weight else level
+        if raised <= level:
             return level
         level = raised
 

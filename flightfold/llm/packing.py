@@ -64,17 +64,20 @@ class Packer:
         vocabulary, capacity = Vocabulary.load(self.tokenizer_file), self.capacity
         ending = np.array([self.end_id], "<u4").tobytes()
 
-        def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces_of(doc_id: int, ids: np.ndarray, repeat: int) -> Iterator[tuple]:
+            data, total = ids.astype("<u4").tobytes() + ending, len(ids) + 1
+            for start in range(0, total, capacity):
+                part = data[4 * start : 4 * (start + capacity)]
+                yield doc_id, start, len(part) // 4, part, total, repeat
+
+        def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = Encoder(vocabulary)
             for batch in batches:
                 seen = Counter()
                 for rows in bounded_slices(batch["text"], _BATCH_BYTES):
                     pieces, encoded = [], encoder.encode(text_values(batch["text"][rows]))
                     for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
-                        data, total = ids.astype("<u4").tobytes() + ending, len(ids) + 1
-                        for start in range(0, total, capacity):
-                            part = data[4 * start : 4 * (start + capacity)]
-                            pieces.append((doc_id, start, len(part) // 4, part, total, seen[doc_id]))
+                        pieces += pieces_of(doc_id, ids, seen[doc_id])
                         seen[doc_id] += 1
                     yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
 
@@ -82,8 +85,9 @@ class Packer:
         # A token has at least one byte, which bounds the pieces without tokenizing twice.
         most = texts.selectExpr(f"sum(1 + coalesce(octet_length(text), 0) DIV {capacity})").first()
         pools = -(-(most[0] or 1) // self.pool_pieces)
+        # Repeats of one row are numbered, so that they too are spread over the pools.
         spread = "xxhash64(doc_id, start, repeat, IF(repeat > 0, spark_partition_id(), 0))"
-        pieces = texts.mapInArrow(pieces_of, from_arrow_schema(_PIECES))
+        pieces = texts.mapInArrow(tokenize, from_arrow_schema(_PIECES))
         return pieces.withColumn("pool", F.expr(f"pmod({spread}, {pools})")).drop("repeat")
 
     def place(self, pieces: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from flightfold.llm.span_tagger import SpanTagger
 
 _SHORTEST_SPAN = 6
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_()))
 )
 
 

@@ -35,8 +35,8 @@ _HARMLESS = (
     "#", "##", "###", "19##", "20##", "#####", "#.#", "#.#.", "#.##.#", "v#.#.##", "##%", "$##.##",
     "#,###,###", "###.##", "20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "1#:##:##",
     "20##-0#-2# 1#:##:##", "19##-20##", "(20##)", "[##]", "###-###", "978-#-###-#####-#", "@W",
-    "N######", "1#########", "# ## ### ##", "HHHHHHHHHHHHHHHHHHHH", "W=HHHHHHHHHHHH", "UUUU#UU##UUU",
-    "W.T", "https://W.W.T/W/####", "W.W", "W_W", "(W)", "[W]", "at W", "W", "W W W", "U#",
+    "N######", "1#########", "# ## ### ##", "HHHHHHHHHHHHHHHHHHHH", "W=HHHHHHHHHHHH", "U#", "W",
+    "UUUU#UU##UUU", "W.T", "https://W.W.T/W/####", "W.W", "W_W", "(W)", "[W]", "at W", "W W W",
 )
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "io")
 

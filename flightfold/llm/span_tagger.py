@@ -41,7 +41,7 @@ def _symbols(text: str) -> np.ndarray:
 
 def _first_embeddings(features: int, chance: np.random.Generator) -> np.ndarray:
     """Letters start out alike, and so do digits, so that what is learned of one holds for all."""
-    families = ["a" if symbol.isalpha() else "0" if symbol == "1" else symbol for symbol in _ALPHABET]
+    families = ["a" if symbol.isalpha() else symbol for symbol in _ALPHABET.replace("1", "0")]
     shared = chance.normal(0, 0.7, (features, len(_ALPHABET)))
     return shared[:, [*map(_ALPHABET.index, families)]] + chance.normal(0, 0.05, shared.shape)
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from flightfold.plain_sql import plain_sql
 
 COLUMNS = {
-    "documents": dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64"),
+    "documents": dict(
+        doc_id="int64", text="string", lang="string", source="string", n_chars="int64"
+    ),
     "pages": dict(page_id="int64", url="string", html="string"),
     "embeddings": dict(vec_id="int64", embedding=pa.list_(pa.float32()), label="int32"),
     "messages": dict(

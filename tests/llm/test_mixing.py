@@ -74,7 +74,7 @@ def test_the_mix_repeats_whole_rows_and_smaller_budgets_lie_within_larger_ones(d
 
 
 def test_rows_with_one_id_go_together_and_unweighted_sources_give_nothing(spark):
-    listed = [(None, "a b", None, "in")] * 3 + [(7, "a b", None, "in")] * 3 + [(8, "c", None, "out")]
+    listed = [(None, "a b", None, "in"), (7, "a b", None, "in")] * 3 + [(8, "c", None, "out")]
     mix = Mix(frame(spark, "documents", listed), fixed_weights({"in": 1}), [0.5])
     assert values(mix.documents(0.5), "doc_id") in ([(None,)] * 3, [(7,)] * 3)
 

@@ -89,7 +89,8 @@ def test_odd_and_repeated_rows_over_several_pools(scattered):
         assert b"".join(part for _, part in own) == as_bytes([*ids, 7])
     pools = [piece["sequence_id"] >> 24 for piece in pieces if piece["doc_id"] is None]
     assert len(pools) == 300 and len(set(pools)) > 3
+    sequences = sequences_of(pieces, 64)
     assert {row["sequence_id"]: row["ids"] for row in rows(assemble_sequences(packed))} == {
-        key: b"".join(piece["ids"] for piece in own) for key, own in sequences_of(pieces, 64).items()
+        key: b"".join(piece["ids"] for piece in own) for key, own in sequences.items()
     }
     assert packer.pack(frame(scattered, "documents", [])).isEmpty()

@@ -72,7 +72,7 @@ def test_the_tagger_finds_held_out_spans(tagger):
 def test_a_span_is_found_once_wherever_the_windows_meet(tagger):
     value, filler = "kemi [at] postbox [dot] org", prose(Random(2), 200)
     texts = [f"{filler[:length]} {value} {filler}" for length in range(220, 260)]
-    assert tagger.tag(texts) == [[Span("email", n + 1, n + 1 + len(value))] for n in range(220, 260)]
+    assert tagger.tag(texts) == [[Span("email", n, n + len(value))] for n in range(221, 261)]
 
 
 def test_the_report_keeps_all_pattern_spans_and_leaves_clean_texts_alone(

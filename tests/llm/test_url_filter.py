@@ -55,7 +55,7 @@ def test_deeply_nested_and_tied_rules_across_ranges(scattered):
         (chance.choice(["allow", "block"]), address(chance.randint(2, 4), chance.randrange(5)))
         for _ in range(300)
     ]
-    pages = [(n, f"http://{address(chance.randint(1, 5), chance.randrange(7))}") for n in range(600)]
+    pages = [(n, f"http://{address(1 + n % 5, n % 7)}") for n in range(600)]
     pages += [(n, "http://a.a.a/x") for n in [*range(600, 900), 600, None]]
     ignored = [(None, "a/"), ("block", None), ("ask", "a/")]
     found = judge_urls(
