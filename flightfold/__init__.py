@@ -6,4 +6,4 @@ each field over its log rows. The package imports the feeds, exports changed voy
 tables and the file store tidy, and reports on the data.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

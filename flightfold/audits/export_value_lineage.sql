@@ -1,33 +1,27 @@
 -- uses: ranked_log
-WITH ranked_cells AS (
-    SELECT voyageid, feed, slot_id, flight_id, carrier_id, leg_id, lastupdated, place, struct_pack(
-        rank := rank() OVER (ORDER BY COLUMNS(* EXCLUDE (
-            voyageid, feed, slot_id, flight_id, carrier_id, leg_id, lastupdated, place,
-            message_kind, flight_transid, arr_dep
-        ))),
-        shown := COLUMNS(* EXCLUDE (
-            voyageid, feed, slot_id, flight_id, carrier_id, leg_id, lastupdated, place,
-            message_kind, flight_transid, arr_dep
-        ))::VARCHAR
+WITH facts AS (
+    SELECT * EXCLUDE (
+        slot_id, flight_id, carrier_id, leg_id, lastupdated, message_kind, flight_transid, arr_dep
     )
     FROM ranked_log
-), cells AS (
-    FROM (
-        UNPIVOT ranked_cells ON COLUMNS(* EXCLUDE (
-            voyageid, feed, slot_id, flight_id, carrier_id, leg_id, lastupdated, place
-        )) INTO NAME field_name VALUE cell
-    )
-    WHERE cell.shown IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY voyageid, field_name, feed ORDER BY place DESC, cell.rank DESC
-    ) = 1
-), sources AS (
-    SELECT *, coalesce(lead(cell.shown) OVER latest_first != cell.shown, false) AS overrides
-    FROM cells
-    WINDOW latest_first AS (PARTITION BY voyageid, field_name ORDER BY place DESC)
+), claims AS (
+    SELECT voyageid, feed, max(
+        CASE WHEN COLUMNS(* EXCLUDE (voyageid, feed, place)) IS NOT NULL
+        THEN {'place': place, 'shown': COLUMNS(* EXCLUDE (voyageid, feed, place))} END
+    )::STRUCT(place BIGINT, shown VARCHAR)
+    FROM facts
+    GROUP BY voyageid, feed
+), winners AS (
+    SELECT voyageid, field_name, claim.place AS place,
+        coalesce(lead(claim.shown) OVER latest_first != claim.shown, false) AS overrides_other_feed
+    FROM (UNPIVOT claims ON COLUMNS(* EXCLUDE (voyageid, feed)) INTO NAME field_name VALUE claim)
+    WINDOW latest_first AS (PARTITION BY voyageid, field_name ORDER BY claim.place DESC)
     QUALIFY row_number() OVER latest_first = 1
 )
-SELECT voyageid, field_name, feed, slot_id, flight_id, carrier_id, leg_id, lastupdated,
+SELECT DISTINCT voyageid, field_name, feed, slot_id, flight_id, carrier_id, leg_id, lastupdated,
     file_name AS slot_file, file_name IS NOT NULL OR flight_kind IS NOT NULL AS raw_kept,
-    overrides AS overrides_other_feed
-FROM sources LEFT JOIN slot_rows USING (slot_id) LEFT JOIN status_flights USING (flight_id)
+    overrides_other_feed
+FROM winners
+JOIN ranked_log USING (voyageid, place)
+LEFT JOIN slot_rows USING (slot_id)
+LEFT JOIN status_flights USING (flight_id)

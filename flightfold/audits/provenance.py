@@ -107,8 +107,9 @@ def withdrawn_voyages(log: DataFrame, staging: DataFrame, lines: DataFrame) -> D
         .where("file_date IS NOT NULL")
     )
     key = ["series", "file_date", "slot"]
-    return checked.join(listings.select(*key).distinct(), key, "left_anti").selectExpr(
-        "voyageid", "slot_id", "slot.slot_date", "listed_on", "file_date AS checked_on", "has_status"
+    unlisted = checked.join(listings.select(*key).distinct(), key, "left_anti")
+    return unlisted.withColumnRenamed("file_date", "checked_on").select(
+        "voyageid", "slot_id", "slot.slot_date", "listed_on", "checked_on", "has_status"
     )
 
 

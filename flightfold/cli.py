@@ -90,8 +90,9 @@ def _cycle(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep the whole chain running, from the landing directories to change exports."""
     destination = Destination(options.output, options.archive)
-    run_chain(warehouse, destination, _directories(options), None if options.once else options.every)
-    if not options.once:
+    interval = None if options.once else options.every
+    run_chain(warehouse, destination, _directories(options), interval)
+    if interval:
         warehouse.spark.streams.awaitAnyTermination()
 
 

@@ -24,10 +24,11 @@ _MAD_TO_DEVIATION = 1.4826
 
 def _quiet_hours(active: DataFrame, now: datetime) -> DataFrame:
     """A zero for each hour without activity, from a counted series' first hour up to ``now``."""
+    this_hour = period_number(literal(now), 60)
     spans = (
         active.where("measure != 'file_size'")
         .groupBy(*_SERIES)
-        .agg(*named(since="min(hour)", until=f"greatest(max(hour), {int(now.timestamp()) // 3600})"))
+        .agg(*named(since="min(hour)", until=f"greatest(max(hour), {this_hour})"))
         .collect()
     )
     if not spans:

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 
 from flightfold.defaults import utc
 from flightfold.feeds import SLOT, STATUS
-from flightfold.functions.sql import literal, local_rows, union_all
+from flightfold.functions.sql import local_rows, union_all
 from flightfold.schemas import TABLES
 from flightfold.storage.tables import Snapshot, Transaction
 
@@ -73,8 +73,8 @@ def store_marks(tables: Transaction, marks: Mapping[str, datetime]) -> None:
 class SlotProgress:
     """How far slot lines have got into staging and the log.
 
-    ``last_id`` is the greatest id of the slot feed's rows there, and ``cutoff`` the file date of that
-    line. ``highest_id`` also covers the other feeds' rows: no line above it is in either table.
+    ``last_id`` is the greatest id of the slot feed's rows there, and ``cutoff`` the file date of
+    that line. ``highest_id`` also covers other feeds' rows: no line above it is in either table.
     """
 
     last_id: int

@@ -53,7 +53,9 @@ def move_entries(tables: Transaction, entries: DataFrame) -> None:
     tables.upsert("stored_files", changes, ENTRY_KEY)
 
 
-def list_directory(spark: SparkSession, directory: str, folder: str, deep: bool = True) -> DataFrame:
+def list_directory(
+    spark: SparkSession, directory: str, folder: str, deep: bool = True
+) -> DataFrame:
     """A real directory as listing entries below ``folder``, each with its real ``location``.
 
     Executors do the listing, one level of subdirectories at a time if it is ``deep``.

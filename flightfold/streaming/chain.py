@@ -35,7 +35,14 @@ DELIVERED = "delivered_voyages"
 
 # Log order, but with the ids of streamed files ranked by the files' names, not by their arrival.
 _ORDER_BY_NAME = (
-    "lastupdated", "feed", "flight_file", "flight_id", "leg_id", "carrier_id", "slot_file", "slot_id"
+    "lastupdated",
+    "feed",
+    "flight_file",
+    "flight_id",
+    "leg_id",
+    "carrier_id",
+    "slot_file",
+    "slot_id",
 )
 
 

@@ -53,8 +53,8 @@ def log(*listed: dict, **usual) -> dict:
 def slots(*listed: dict, **usual) -> dict:
     """Slot lines with ids 0, 1, ..."""
     file = dict(file_name="SLOTROLL3_20240310.CSV", file_type=3, file_date=march(10))
-    slot = dict(airport="AAA", arrdep="A", operator_code="XA", flightnumber="1", slot_date=march(11))
-    base = file | slot | dict(last_next_iata="CCC") | usual
+    slot = dict(airport="AAA", arrdep="A", operator_code="XA", flightnumber="1")
+    base = file | slot | dict(last_next_iata="CCC", slot_date=march(11)) | usual
     return {"slot_rows": [base | row | dict(slot_id=n) for n, row in enumerate(listed)]}
 
 
@@ -91,7 +91,8 @@ def connection_options() -> Case:
     departures = [dict(std=at(minutes)) for minutes in (45 - SECOND, 45, 240, 240 + SECOND)]
     others = [dict(std=at(99), destination_iata="CCC"), dict(std=at(99), origin_status="CX")]
     arrival = dict(arr_dep="A", origin_iata="CCC", destination_iata="AAA", sta=at(0))
-    tables = log(arrival, *departures, *others, arr_dep="D", origin_iata="AAA", destination_iata="B")
+    onward = dict(arr_dep="D", origin_iata="AAA", destination_iata="B")
+    tables = log(arrival, *departures, *others, **onward)
     return Case(tables, "connections destinations first_departure", [(2, 1, at(45))])
 
 
@@ -202,7 +203,8 @@ def earliest_arrival_journeys() -> Case:
 
 @case
 def airport_reachability() -> Case:
-    tables = legs(("X", "BBB", {}), ("X", "AAA", {}), ("Y", "X", {}), ("X", "Z", {}), ("Q", "Q", {}))
+    routes = [("X", "BBB"), ("X", "AAA"), ("Y", "X"), ("X", "Z"), ("Q", "Q")]
+    tables = legs(*((*route, {}) for route in routes))
     reached = [("AAA", 0, "AAA"), ("BBB", 0, "BBB"), ("X", 1, "AAA"), ("Y", 2, "AAA")]
     return Case(tables, "airport hops gateway", [*reached, ("Z", None, None)])
 
@@ -210,7 +212,8 @@ def airport_reachability() -> Case:
 @case
 def leg_current_state() -> Case:
     def report(gate: str | None, sent: datetime | None) -> tuple:
-        return "A", "B", dict(flight_transid="T", leg_dep_gate_act=gate, flight_sent_utc_datetime=sent)
+        details = dict(flight_transid="T", leg_dep_gate_act=gate, flight_sent_utc_datetime=sent)
+        return "A", "B", details
 
     tables = legs(report("9", at(0)), report("2", at(0)), report(None, at(5)), report("3", None))
     return Case(tables, "dep_gate reports dep_gates", [("2", 4, 3)])
@@ -219,7 +222,8 @@ def leg_current_state() -> Case:
 @case
 def leg_times_utc() -> Case:
     def local(origin: str, *clock: int) -> tuple:
-        return origin, "B", dict(flight_utcloc=None, leg_dep_datetime_schd_datetime=datetime(*clock))
+        details = dict(flight_utcloc=None, leg_dep_datetime_schd_datetime=datetime(*clock))
+        return origin, "B", details
 
     skipped, repeated = (2024, 3, 10, 2, 30), (2024, 11, 3, 1, 30)
     tables = legs(local("AAA", *skipped), local("AAA", *repeated), local("FFF", *repeated))
@@ -294,8 +298,9 @@ def late_status_flights() -> Case:
 
 @case
 def shadowed_slot_files() -> Case:
-    tables = slots(dict(file_name="a", file_date=march(11)), dict(file_name="b"), dict(file_name="c"))
-    return Case(tables, "file_name outcome", [("a", "unusable"), ("b", "staged"), ("c", "shadowed")])
+    days = dict(a=11, b=10, c=10)
+    tables = slots(*(dict(file_name=name, file_date=march(day)) for name, day in days.items()))
+    return Case(tables, "file_name outcome", list(zip(days, ("unusable", "staged", "shadowed"))))
 
 
 @case
@@ -486,7 +491,8 @@ def withdrawn_slot_voyages() -> Case:
 def results(request, spark, tmp_path_factory):
     """The selected cases' rows. They run a few at a time, as each leaves most cores idle."""
     queries, folder = find_queries(), tmp_path_factory.mktemp("limits")
-    names = [it.callspec.params["name"] for it in request.session.items if it.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
 
     def run(name: str) -> list[dict]:
         location = write_tables(folder / name, **CODE_LISTS, **CASES[name].tables)
