@@ -103,21 +103,27 @@ class Ordered:
         rows = step(self.blocks)
         return replace(self, blocks=materialize(rows) if self.is_split else rows)
 
-    def _carried(self, columns: dict[str, Running]) -> DataFrame:
+    def _edge_rows(self) -> DataFrame:
+        """The rows of each block's first and last group."""
+        if _WHOLE in self.keys:
+            return self.blocks
         group = f"struct({', '.join(self.keys)})"
-        edges = self.blocks.groupBy(_BLOCK).agg(
-            *named(_head=f"min({group})", _tail=f"max({group})")
-        )
+        ends = named(_head=f"min({group})", _tail=f"max({group})")
+        edges = self.blocks.groupBy(_BLOCK).agg(*ends).coalesce(1).hint("broadcast")
+        return self.blocks.join(edges, _BLOCK).where(f"{group} = _head OR {group} = _tail")
+
+    def _carried(self, columns: dict[str, Running]) -> DataFrame:
+        """What earlier or later blocks add. These are at most two rows per block, so one task."""
         totals = {f"_total_{name}": c.block_total(self.order) for name, c in columns.items()}
         carried = {
             f"_carried_{name}": running.over(f"_total_{name}", self.keys, [_BLOCK])
             for name, running in columns.items()
         }
         return (
-            self.blocks.join(edges.hint("broadcast"), _BLOCK)
-            .where(f"{group} = _head OR {group} = _tail")
+            self._edge_rows()
             .groupBy(_BLOCK, *self.keys)
             .agg(*named(**totals))
+            .coalesce(1)
             .select(_BLOCK, *self.keys, *named(**carried))
         )
 
