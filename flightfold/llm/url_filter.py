@@ -1,10 +1,10 @@
 """Judges URLs by allow and block rules, with a sort-merge range join.
 
-The keys that start with a prefix form an interval of the sort order, and such intervals are nested
-or apart. Rules and URLs are therefore sorted together and swept once, with a stack of the intervals
-that are open. A first sweep, over reversed hosts, finds the ruled domains above each URL; a second,
-over each domain's paths, finds the rules. Neither side is broadcast and the sweeps are cut into
-ranges, so there may be any number of rules and one host may hold most of either side.
+With hosts reversed, a domain and its subdomains form an interval of the sort order, and such
+intervals are nested or apart. Rules and URLs are therefore sorted together and swept once, with a
+stack of the rules whose intervals are open. A domain with more rules than the stack should carry
+has its paths swept in the same way. Neither side is broadcast and the sweeps are cut into ranges,
+so there may be any number of rules, and one host may hold most of either side.
 Everything here is a built-in Spark operation.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightfold.functions.sql import named, union_all
 from flightfold.llm.expressions import ascii_lower
 from flightfold.operators.ordered import Ordered, before
-from flightfold.storage.scratch import stash
+from flightfold.storage.scratch import materialize, stash
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -33,82 +33,95 @@ def _domain_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _path_key(domain: str, path: str) -> Column:
-    """A key within one domain. No host holds a ``#``, so none of these is within a domain key."""
-    return F.concat(F.lit("#"), domain, F.lit("#"), path)
-
-
-def _intervals(rules: DataFrame) -> DataFrame:
-    """``(prefix, level, outcome)`` for each rule, and without an outcome for each ruled domain.
-
-    The level is the height of the stack once the interval has opened.
-    """
+def _parsed(rules: DataFrame) -> DataFrame:
+    """``(domain, rule)``, where of two rules the greater one wins."""
     parts = rules.where("rule IS NOT NULL AND verdict IN ('allow', 'block')").select(
         ascii_lower(F.substring_index("rule", "/", 1)).alias("host"),
         F.regexp_extract("rule", "(?s)/.*", 0).alias("path"),
         "verdict",
     )
-    outcome = """struct(
-        length(host) + length(path) AS length, length(host) AS host_length,
-        verdict, concat(host, path) AS rule)"""
-    keyed = parts.select(_domain_key(parts.host).alias("domain"), "path", *named(outcome=outcome))
-    prefixes = union_all(
-        [
-            keyed.select(_path_key("domain", "path").alias("prefix"), "outcome"),
-            keyed.selectExpr("domain AS prefix"),
-        ]
-    )
+    rule = """struct(
+        length(host) + length(path) AS length, length(host) AS host_length, verdict, host, path)"""
+    return parts.select(_domain_key(parts.host).alias("domain"), *named(rule=rule))
+
+
+def _pushes(intervals: DataFrame) -> DataFrame:
+    """Where each interval opens, and its ``level``: the height of the stack once it has."""
     # No UTF-8 text holds the byte FF, so it closes an interval after every key within.
-    ends = (
-        prefixes.groupBy("prefix")
-        .agg(*named(outcome="max(outcome)"))
-        .selectExpr("*", "explode(array(1, -1)) AS step")
-        .selectExpr("*", "concat(binary(prefix), IF(step = 1, X'', X'FF')) AS position")
+    ends = intervals.selectExpr("*", "explode(array(1, -1)) AS step").selectExpr(
+        "*", "concat(binary(prefix), IF(step = 1, X'', X'FF')) AS position"
     )
     swept = Ordered.of(ends, [], ["position"]).add(open=before("sum", "step"))
-    return swept.rows.where("step = 1").selectExpr("prefix", "open + 1 AS level", "outcome")
+    return swept.rows.where("step = 1").selectExpr(
+        "prefix AS key", "open + 1 AS level", "struct(prefix, rules) AS pushed"
+    )
 
 
-def _sweep(points: DataFrame, intervals: DataFrame, height: int) -> DataFrame:
-    """Replace each point's ``key`` by the ``stack`` of intervals around it, outermost first.
+def _sweep(urls: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Replace each url's ``key`` by the ``stack`` of ``(prefix, rules)`` that it starts with, and
+    improve its ``best`` rule by those.
 
     Each slot of the stack holds the interval last pushed at its level, until that has closed.
     """
-    pushes = intervals.selectExpr("prefix AS key", "level", "struct(prefix, outcome) AS pushed")
-    merged = union_all([points.selectExpr("*", "xxhash64(page_id, url) AS spread"), pushes])
+    pushes = stash(_pushes(intervals), height="coalesce(max(level), 1)")
     slots = {
         f"slot_{level}": before("nearest", f"IF(level = {level}, pushed, NULL)")
-        for level in range(1, height + 1)
+        for level in range(1, pushes.totals["height"] + 1)
     }
+    merged = union_all([urls.selectExpr("*", "xxhash64(page_id, path) AS spread"), pushes.rows])
     swept = Ordered.of(merged, [], ["key", "spread"]).add(**slots).rows.where("level IS NULL")
     stack = f"filter(array({', '.join(slots)}), slot -> startswith(key, slot.prefix))"
-    return swept.select(*points.columns, *named(stack=stack)).drop("key")
+    fitting = "filter(flatten(stack.rules), rule -> startswith(path, rule.path))"
+    stacked = swept.select(*urls.columns, *named(stack=stack)).drop("key")
+    return stacked.withColumn("best", F.expr(f"greatest(best, array_max({fitting}))"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """``(page_id, host, path, rule, verdict)`` for each distinct row of ``(page_id, url)``.
+def _sweep_paths(urls: DataFrame, rules: DataFrame, is_crowded: str) -> DataFrame:
+    """Try all the ``rules`` of the crowded domains, on the urls that have one on their stack."""
+    intervals = rules.groupBy(*named(prefix="concat(domain, '#', rule.path)")).agg(
+        *named(rules="array(max(rule))")
+    )
+    crowded = f"filter(stack, slot -> {is_crowded}).prefix AS crowded"
+    urls = materialize(
+        urls.selectExpr("* EXCEPT (stack)", crowded, "monotonically_increasing_id() AS row")
+    )
+    keyed = urls.selectExpr("* EXCEPT (crowded)", "explode(crowded) AS domain").selectExpr(
+        "*", "concat(domain, '#', path) AS key"
+    )
+    retried = _sweep(keyed, intervals).groupBy("row", "page_id", "host", "path")
+    return union_all([urls.where("size(crowded) = 0"), retried.agg(*named(best="max(best)"))])
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", stacked_rules: int = 16
+) -> DataFrame:
+    """``(page_id, host, path, rule, verdict)`` for every row of ``(page_id, url)``.
 
     The host follows the first ``://`` and has A-Z in lower case; the path leaves out query and
     fragment. Both are empty for a null url or one without ``://``. ``rules`` has ``verdict`` (allow
     or block; other rows are ignored) and ``rule``, a host followed by the start of a path. A rule
     covers its host and all subdomains. The longest fitting rule wins; on a tie the longer host, and
-    then block. If none fits, the rule is null and the verdict is ``default``.
+    then block. If none fits, the rule is null and the verdict is ``default``. Null and repeated ids
+    pass through. ``stacked_rules`` bounds a domain's rules on the stack, and changes no verdict.
     """
-    intervals = stash(
-        _intervals(rules),
-        domains="coalesce(max(IF(outcome IS NULL, level, 1)), 1)",
-        paths="coalesce(max(IF(outcome IS NULL, 1, level)), 1)",
+    rules, is_crowded = _parsed(rules), f"size(slot.rules) = {stacked_rules}"
+    domains = stash(
+        rules.selectExpr("*", "row_number() OVER (PARTITION BY domain ORDER BY rule) AS place")
+        .where(f"place <= {stacked_rules}")
+        .groupBy("domain")
+        .agg(*named(slot="struct(domain AS prefix, collect_list(rule) AS rules)")),
+        crowded=f"count_if({is_crowded})",
     )
     url = F.coalesce("url", F.lit(""))
-    host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host")
-    path = F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
-
-    hosts = pages.select("page_id", "url", _domain_key(host).alias("key"))
-    in_domains = _sweep(hosts, intervals.rows.where("outcome IS NULL"), intervals.totals["domains"])
-    paths = in_domains.select("*", path, F.explode_outer("stack.prefix").alias("domain")).select(
-        "page_id", "url", _path_key("domain", "path").alias("key")
+    urls = pages.select(
+        "page_id",
+        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        F.lit(None).cast(dict(rules.dtypes)["rule"]).alias("best"),
     )
-    in_rules = _sweep(paths, intervals.rows.where("outcome IS NOT NULL"), intervals.totals["paths"])
-    best = in_rules.groupBy("page_id", "url").agg(*named(best="max(array_max(stack.outcome))"))
+    judged = _sweep(urls.withColumn("key", _domain_key(urls.host)), domains.rows.select("slot.*"))
+    if domains.totals["crowded"]:
+        crowded = domains.rows.where(is_crowded)
+        judged = _sweep_paths(judged, rules.join(crowded, "domain", "left_semi"), is_crowded)
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return best.select("page_id", host, path, "best.rule", verdict)
+    return judged.select("page_id", "host", "path", *named(rule="best.host || best.path"), verdict)

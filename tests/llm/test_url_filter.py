@@ -1,6 +1,7 @@
 """The sweep against trying every rule on every url."""
 
 import re
+from collections import Counter
 from random import Random
 
 from flightfold.llm.queries import url_verdicts
@@ -58,11 +59,9 @@ def test_deeply_nested_and_tied_rules_across_ranges(scattered):
     pages = [(n, f"http://{address(1 + n % 5, n % 7)}") for n in range(600)]
     pages += [(n, "http://a.a.a/x") for n in [*range(600, 900), 600, None]]
     ignored = [(None, "a/"), ("block", None), ("ask", "a/")]
-    found = judge_urls(
-        frame(scattered, "pages", pages), frame(scattered, "rules", rules + ignored), "block"
-    )
-    found = values(found)
-    assert len(found) == 901 and set(found) == {judged(*page) for page in pages}
+    tables = frame(scattered, "pages", pages), frame(scattered, "rules", rules + ignored)
+    found = values(judge_urls(*tables, default="block", stacked_rules=3))
+    assert Counter(found) == Counter(judged(*page) for page in pages)
 
 
 def test_no_rules_or_no_pages(spark):
