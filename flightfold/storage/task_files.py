@@ -1,4 +1,4 @@
-"""Lists and reads files inside tasks, where their paths are rows rather than known to the driver.
+"""Lists and reads files inside tasks, from paths that are rows of a DataFrame.
 
 Unlike Spark's own scans, this also sees empty files and names that start with ``_`` or ``.``.
 It reaches the file systems that pyarrow does: shared local folders, HDFS, S3, GCS and ABFS.
