@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
+from zstandard import compress, decompress
 
 from flightfold.functions.sql import named, union_all
 from flightfold.llm.batches import bounded_slices
 from flightfold.llm.shingles import Similarity
 from flightfold.llm.tiles import deal_tiles, link_tiles, with_classes
-from flightfold.operators.joins import broadcast_if_small, splittable_join
+from flightfold.operators.joins import broadcast_if_small, rows_of_keys, splittable_join
 from flightfold.session import parallelism
 from flightfold.storage.scratch import materialize, stash
 
@@ -47,6 +48,18 @@ _SIGNATURES = pa.schema(
 )
 
 
+def _stripe_row(stripe: int, values: np.ndarray) -> pa.RecordBatch:
+    """Most values are small, so their bytes compress well when grouped by significance."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    packed = compress(planes.tobytes(), level=1)
+    return pa.record_batch({"stripe": [np.int32(stripe)], "counts": [packed]})
+
+
+def _stripe_values(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(decompress(packed), np.uint8).reshape(4, -1)
+    return planes.T.copy().view("<u4").ravel()
+
+
 def _commonness(texts: DataFrame, similarity: Similarity, max_counters: int) -> np.ndarray:
     """How often tokens occur in all texts, on a log scale, in a table that is indexed by hash."""
     stripe_size = min(max(texts.count(), 1), -(-max_counters // _COUNTER_STRIPES))
@@ -58,23 +71,22 @@ def _commonness(texts: DataFrame, similarity: Similarity, max_counters: int) ->
             for tokens in similarity.shingles(batch["text"]):
                 np.add.at(counts, (tokens % np.uint64(counters)).view(np.int64), np.uint32(1))
         for stripe, part in enumerate(counts.reshape(_COUNTER_STRIPES, -1)):
-            yield pa.record_batch({"stripe": [np.int32(stripe)], "counts": [part.tobytes()]})
+            yield _stripe_row(stripe, part)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.ones(stripe_size))
         for batch in batches:
             for stripe, part in zip(batch["stripe"].to_pylist(), batch["counts"]):
-                totals[stripe] += np.frombuffer(part.as_buffer(), np.uint32)
+                totals[stripe] += _stripe_values(part.as_py())
         for stripe, total in totals.items():
-            levels = (1024 * np.log2(total)).astype(np.uint16)
-            yield pa.record_batch({"stripe": [np.int32(stripe)], "counts": [levels.tobytes()]})
+            yield _stripe_row(stripe, 1024 * np.log2(total))
 
     schema = "stripe int, counts binary"
     tasks = min(parallelism(texts.sparkSession), _COUNTER_STRIPES)
     stripes = texts.mapInArrow(count, schema).repartitionById(tasks, "stripe")
     table = np.zeros((_COUNTER_STRIPES, stripe_size), np.uint16)
     for stripe, levels in stripes.mapInArrow(add_up, schema).collect():
-        table[stripe] = np.frombuffer(levels, np.uint16)
+        table[stripe] = _stripe_values(levels)
     return table.ravel()
 
 
@@ -113,8 +125,9 @@ def _grouped_sets(sets: DataFrame) -> DataFrame:
     described = ("id", "size", "copies", "least_hits")
     postings = sets.select(*described, F.explode("signature").alias("token"))
     shared = postings.groupBy("token").agg(*named(holders="count(1)")).where("holders > 1")
+    # Read back from storage, the counts get a shuffle of their own, so a hot token can be split.
     return (
-        splittable_join(postings, shared, ["token"])
+        postings.join(materialize(shared), "token")
         .groupBy(*described)
         .agg(*named(shared="sort_array(collect_set(struct(holders, token)))"))
         .where("size(shared) >= least_hits")
@@ -186,7 +199,8 @@ def jaccard_classes(
         both = list(similarity.sets(pa.concat_tables([queries, members])["text"].combine_chunks()))
         return similarity.links(both[: len(queries)], both[len(queries) :], undecided)
 
-    opened = splittable_join(texts.toDF("id", "text"), broadcast_if_small(tiles), ["id"]).distinct()
+    wanted = rows_of_keys(texts.toDF("id", "text"), tiles, "id").distinct()
+    opened = splittable_join(wanted, broadcast_if_small(tiles), ["id"])
     return with_classes(rows, link_tiles(opened, ["group"], compare)).selectExpr(
         "doc_id", "size AS n_shingles", "component_id", "n_links"
     )
