@@ -6,11 +6,12 @@ one pass of the tokenizer and one shuffle, and no task holds more than a pool.
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from flightfold.functions.sql import named
 from flightfold.llm.batches import bounded_slices, offsets_of, text_values
 from flightfold.llm.differencing import fill_windows
+from flightfold.llm.memory import release_memory
 from flightfold.llm.tokenizing import Encoder, Vocabulary
 
 _PIECES = pa.schema(
@@ -31,8 +33,8 @@ _PIECES = pa.schema(
         "repeat": pa.int64(),
     }
 )
-# Larger batches repeat more of their words, which are then encoded only once.
-_BATCH_BYTES = 6 * 2**20
+_PIECE_ORDER = [(name, "ascending") for name in ("doc_id", "start", "length")]
+_PIECES_AT_ONCE = 512
 _SEQUENCE_BITS = 24
 
 
@@ -71,10 +73,11 @@ class Packer:
                 yield doc_id, start, len(part) // 4, part, total, repeat
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
             encoder = Encoder(vocabulary)
             for batch in batches:
                 seen = Counter()
-                for rows in bounded_slices(batch["text"], _BATCH_BYTES):
+                for rows in bounded_slices(batch["text"]):
                     pieces, encoded = [], encoder.encode(text_values(batch["text"][rows]))
                     for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
                         pieces += pieces_of(doc_id, ids, seen[doc_id])
@@ -97,19 +100,24 @@ class Packer:
         """
         capacity = self.capacity
 
-        def place_pool(pool: pa.Table) -> pa.Table:
-            pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
-            lengths = pool["length"].to_numpy()
+        def placed_batches(pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            rows = pc.sort_indices(pool, _PIECE_ORDER).to_numpy()
+            lengths = pool["length"].to_numpy()[rows]
             windows = fill_windows(lengths.tolist(), capacity)
             order, counts = np.concatenate(windows), [len(window) for window in windows]
             window = np.repeat(np.arange(len(windows)), counts)
             before = offsets_of(lengths[order])
             offset = before[:-1] - before[offsets_of(counts)[window]]
             sequence_id = (pool["pool"][0].as_py() << _SEQUENCE_BITS) + window
-            placed = pool.drop_columns("pool").take(order)
-            return placed.append_column("sequence_id", [sequence_id]).append_column(
-                "offset", [offset]
-            )
+            for first in range(0, len(order), _PIECES_AT_ONCE):
+                part = slice(first, first + _PIECES_AT_ONCE)
+                placed = pool.drop_columns("pool").take(rows[order[part]])
+                placed = placed.append_column("sequence_id", pa.array(sequence_id[part]))
+                yield placed.append_column("offset", pa.array(offset[part]))
+
+        def place_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from placed_batches(pa.concat_batches(list(batches)))
+            release_memory()
 
         carried = StructType(pieces.drop("pool").schema.fields[:])
         schema = carried.add("sequence_id", "long").add("offset", "long")

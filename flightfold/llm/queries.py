@@ -10,6 +10,7 @@ from flightfold import defaults
 from flightfold.llm.embeddings import embedding_classes
 from flightfold.llm.jaccard import jaccard_classes
 from flightfold.llm.language import fit_languages, identify_languages
+from flightfold.llm.memory import limit_arrow_batches
 from flightfold.llm.mixing import Mix, repeating_weights
 from flightfold.llm.packing import Packer
 from flightfold.llm.pii import fit_tagger, personal_spans
@@ -29,6 +30,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is set up for rows as large as documents."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
