@@ -4,7 +4,8 @@ Lines are read by their level of ``>`` marks and cut into passages, which are no
 re-wrapping, case and punctuation do not matter. A quoted passage is joined, by its hash, to the
 latest earlier message that says it in its own words. The passages of a message vote for its parent,
 and the parents form the conversations. Everything here is a built-in Spark operation, and neither a
-common passage nor a large conversation is ever gathered in one task.
+common passage nor a large conversation is ever gathered in one task. A message is parsed once,
+before any shuffle, so quotes travel only as hashes, and threads are built from ids alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -63,14 +64,42 @@ def quote_blocks(text: Column) -> Column:
     )
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """``(passage, message, level, weight)``: each sentence's hash within its channel, and size."""
-    message = F.struct("sent_at", "message_id").alias("message")
-    blocks = messages.select("channel", message, F.inline(quote_blocks(F.col("text"))))
-    sentences = blocks.withColumn("text", F.explode(F.split(F.lower("text"), _PASSAGE_END)))
-    normalised = sentences.withColumn("text", F.regexp_replace("text", r"[\s\p{Z}\p{P}]+", ""))
-    return normalised.where("text != ''").selectExpr(
-        "xxhash64(channel, text) AS passage", "message", "level", "octet_length(text) AS weight"
+def _passages(channel: Column, text: Column) -> Column:
+    """``(passage, level, weight)`` for each sentence: its hash within the channel, and its size."""
+
+    def normalised(sentence: Column) -> Column:
+        # Blanks are most of what goes, and a plain replacement drops them faster than the pattern.
+        return F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[\s\p{Z}\p{P}]+", "")
+
+    def of_block(block: Column) -> Column:
+        def hashed(sentence: Column) -> Column:
+            return F.struct(
+                F.xxhash64(channel, sentence).alias("passage"),
+                block.level.alias("level"),
+                F.octet_length(sentence).alias("weight"),
+            )
+
+        sentences = F.transform(F.split(F.lower(block.text), _PASSAGE_END), normalised)
+        return F.transform(F.array_remove(sentences, ""), hashed)
+
+    return F.flatten(F.transform(quote_blocks(text), of_block))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """One row per id, with the message's own words as ``text``, and all its ``passages``."""
+    message = F.struct(
+        "sent_at",
+        "channel",
+        "role",
+        own_words(F.col("text")).alias("text"),
+        _passages(F.col("channel"), F.col("text")).alias("passages"),
+    )
+    return (
+        messages.where("message_id IS NOT NULL")
+        .select("message_id", message.alias("message"))
+        .groupBy("message_id")
+        .agg(*named(first="min(message)"))
+        .select("message_id", "first.*")
     )
 
 
@@ -80,13 +109,17 @@ def _parents(messages: DataFrame) -> DataFrame:
     The join is a merge in order of time, so a common passage forms no pairs. A message's quotes
     sort before its own words, so that it is never its own source.
     """
-    passages = _passages(messages).withColumn("is_own", F.col("level") == 0)
+    passages = messages.selectExpr("struct(sent_at, message_id) AS message", "inline(passages)")
+    passages = passages.withColumn("is_own", F.col("level") == 0)
     sourced = Ordered.of(passages, ["passage"], ["message", "is_own"]).add(
         source=before("nearest", "IF(is_own, message, NULL)")
     )
     return (
         sourced.rows.where("NOT is_own AND source IS NOT NULL")
-        .groupBy(F.col("message.message_id").alias("message_id"), "level", "source")
+        .select("message.message_id", "level", "source", "weight")
+        # A message's votes lie scattered and would hardly combine, so one shuffle serves both sums.
+        .repartition("message_id")
+        .groupBy("message_id", "level", "source")
         .agg(*named(weight="sum(weight)"))
         .groupBy("message_id")
         .agg(*named(reply_to="max(struct(-level AS nearness, weight, source)).source.message_id"))
@@ -125,22 +158,16 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     Null times come first, and equal times are ordered by id. Of rows that share an id the earliest
     counts; rows without an id are left out, as nothing could refer to them.
     """
-    messages = materialize(
-        messages.where("message_id IS NOT NULL")
-        .groupBy("message_id")
-        .agg(*named(first="min(struct(sent_at, channel, role, text))"))
-        .select("message_id", "first.*")
-    )
-    threaded = messages.join(_with_roots(_parents(messages)), "message_id", "left").select(
+    parsed = materialize(_parsed(messages))
+    threaded = parsed.join(_with_roots(_parents(parsed)), "message_id", "left").select(
         *named(conversation_id="coalesce(root, message_id)", depth="coalesce(depth, 0)"),
         "sent_at",
         "message_id",
         "reply_to",
-        "role",
-        own_words(F.col("text")).alias("text"),
     )
     ordered = Ordered.of(threaded, ["conversation_id"], ["depth", "sent_at", "message_id"])
-    return ordered.add(position=before("sum", "1")).rows.select(
+    placed = ordered.add(position=before("sum", "1")).rows
+    return placed.join(parsed, "message_id").select(
         "conversation_id", "position", "message_id", "reply_to", "depth", "role", "text"
     )
 
