@@ -4,13 +4,15 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from uuid import NAMESPACE_DNS, uuid5
 
 import pytest
 
 from flightfold.catalog import find_queries
-from flightfold.defaults import utc
+from flightfold.defaults import EXPORT_MARK, utc
+from flightfold.feeds import SLOT
 from tests.compare import assert_same_rows, rows
-from tests.made_up import CODE_LISTS, entry, write_tables
+from tests.made_up import CODE_LISTS, delivery, entry, write_tables
 
 SECOND = 1 / 60
 DAY = 24 * 60
@@ -487,6 +489,102 @@ def withdrawn_slot_voyages() -> Case:
     return Case(tables | scheduled, "voyageid checked_on has_status", expected)
 
 
+def slot_inbox() -> dict:
+    """Slot files of 10 to 13 March, of which only the first two have a marker beside them."""
+    names = [f"SLOTROLL3_202403{day}.CSV" for day in range(10, 14)]
+    markers = zip((SLOT.inbox, SLOT.inbox, SLOT.archive), names)
+    return {
+        "stored_files": [
+            *(entry(SLOT.inbox, name) for name in names),
+            *(entry(folder, f"{name}.done") for folder, name in markers),
+            entry(SLOT.inbox, "SLOTROLL3_20240314.CSV.done"),
+            entry(SLOT.inbox, "SLOTROLL3_20240314.CSV", is_folder=True),
+            *delivery(SLOT.inbox, "notes.txt", None),
+        ]
+    }
+
+
+def changes_around_the_export_mark() -> dict:
+    """Service type P is excluded from exports."""
+    later = EXPORT_MARK + timedelta(seconds=1)
+    return log(
+        dict(voyageid="on", lastupdated=EXPORT_MARK),
+        dict(voyageid="after", lastupdated=later),
+        dict(voyageid="excluded", lastupdated=later, flight_type="P"),
+        dict(voyageid="excluded", lastupdated=EXPORT_MARK, flight_type="J"),
+        dict(voyageid="mixed", lastupdated=later, flight_type="J"),
+        dict(voyageid="mixed", lastupdated=EXPORT_MARK, flight_type="P"),
+        dict(voyageid=None, lastupdated=later),
+    )
+
+
+@case
+def file_name_parts():
+    return Case(slot_inbox(), "file_date", [(march(day),) for day in range(10, 14)])
+
+
+@case
+def marked_files():
+    expected = [("SLOTROLL3_20240310.CSV",), ("SLOTROLL3_20240311.CSV",)]
+    return Case(slot_inbox(), "file_name", expected)
+
+
+@case
+def unloaded_files():
+    return Case(slot_inbox() | slots({}), "file_name", [("SLOTROLL3_20240311.CSV",)])
+
+
+@case
+def slot_airlines():
+    """XB names two airlines, XC is inactive, and XEE is both codes of one."""
+    tables = slots(*(dict(operator_code=code) for code in ("XB", "XC", "XCC", "XEE", "xa", None)))
+    return Case(tables, "slot_id airline_icao", [(0, "XBB"), (0, "XBC"), (2, "XCC"), (3, "XEE")])
+
+
+@case
+def slot_routes():
+    tables = slots(dict(arrdep="A"), dict(arrdep="D"), slot_date=march(30), slot_time="23:59:00")
+    expected = [(0, "CCC", "AAA", None, at(DAY - 1)), (1, "AAA", "CCC", at(DAY - 1), None)]
+    return Case(tables, "slot_id origin_iata destination_iata std sta", expected)
+
+
+@case
+def sellers_and_operators():
+    """A carrier without a type only flies, and one of an inactive airline sells nothing."""
+    listed = [("XA", 1), ("XG", None), ("XG", 0), ("XC", 1)]
+    carriers = [
+        dict(carrier_id=n, carrier_flight_id=0, carrier_code=code, carrier_codeshare_type=kind)
+        | dict(carrier_flightnumber=str(n))
+        for n, (code, kind) in enumerate(listed)
+    ]
+    return Case({"status_carriers": carriers}, "carrier_id codeshare", [(0, 1), (0, 1), (2, 0)])
+
+
+@case
+def exportable_rows():
+    expected = [("on", None), ("after", None), ("excluded", "J"), ("mixed", "J")]
+    return Case(changes_around_the_export_mark(), "voyageid flight_type", expected)
+
+
+@case
+def changed_voyages():
+    return Case(changes_around_the_export_mark(), "voyageid", [("after",), ("mixed",)])
+
+
+@case
+def voyage_timelines():
+    tied = (dict(flight_id=n) for n in (2, 1, 2))
+    tables = log(*tied, dict(flight_id=9, lastupdated=at(-SECOND)), voyageid="v")
+    return Case(tables, "flight_id step log_rows", [(9, 1, 1), (1, 2, 1), (2, 3, 2)])
+
+
+@case
+def voyage_guids():
+    tables = log(*(dict(voyageid=key) for key in ("v", "v", "Ærø", "", None)))
+    expected = [(key, str(uuid5(NAMESPACE_DNS, key))) for key in ("v", "Ærø", "")]
+    return Case(tables, "voyageid voyage_guid", expected)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     """The selected cases' rows. They run a few at a time, as each leaves most cores idle."""
