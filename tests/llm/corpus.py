@@ -17,6 +17,7 @@ COLUMNS = {
     "documents": dict(
         doc_id="int64", text="string", lang="string", source="string", n_chars="int64"
     ),
+    "labels": dict(doc_id="int64", quality="int32", toxic="int32"),
     "pages": dict(page_id="int64", url="string", html="string"),
     "embeddings": dict(vec_id="int64", embedding=pa.list_(pa.float32()), label="int32"),
     "messages": dict(
@@ -28,7 +29,10 @@ COLUMNS = {
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE two", "12 + 34", "é 😀 \x00 ß", "x" * 70_000]
 
 # Names that the operators give to columns of their own.
-_CLASHING = "id size count row sketch draw copies pool key level digest tile weight found spans"
+_CLASHING = """
+    id size count row sketch draw copies pool key level digest tile weight found spans tree rank lo
+    part spill score pattern
+"""
 
 _SYLLABLES = {
     "aa": ["ka", "ki", "to", "mu", "ra", "no"],
