@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightfold import defaults
+from flightfold.llm.alignment import TokenizerPair
 from flightfold.llm.embeddings import embedding_classes
 from flightfold.llm.jaccard import jaccard_classes
 from flightfold.llm.language import fit_languages, identify_languages
@@ -16,6 +17,7 @@ from flightfold.llm.packing import Packer
 from flightfold.llm.pii import fit_tagger, personal_spans
 from flightfold.llm.pii_patterns import KINDS
 from flightfold.llm.shingles import Similarity
+from flightfold.llm.toxicity import fit_toxicity, score_toxicity
 from flightfold.llm.url_filter import judge_urls, rule_table
 from flightfold.llm.warc import read_archives, write_archives
 from flightfold.storage.scratch import scratch_path
@@ -40,10 +42,19 @@ def standard_mix(documents: DataFrame) -> Mix:
     return Mix(documents, repeating_weights(3, 1, 2), budgets=[MIX_BUDGET], max_passes=2)
 
 
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_packer(tokenizer_folder: str | None = None) -> Packer:
     """Sequences of 2048 byte-level BPE ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    return Packer(os.path.join(folder, "byte_bpe_50k.json"), end_id=1, capacity=2048)
+    return Packer(_tokenizer_file(tokenizer_folder, "byte_bpe_50k.json"), end_id=1, capacity=2048)
+
+
+def standard_tokenizer_pair(tokenizer_folder: str | None = None) -> TokenizerPair:
+    """A byte-level and a SentencePiece BPE. The folder defaults to ``$TOKENIZER_DIR``."""
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    return TokenizerPair(*(_tokenizer_file(tokenizer_folder, name) for name in names))
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
@@ -113,3 +124,20 @@ def packed_pieces(
 def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of the standard rules."""
     return judge_urls(read_table(spark, location, "pages"), rule_table(spark, URL_RULES))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is toxic. A fifth is held out of training, to score the model."""
+    documents, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    model = fit_toxicity(documents.where(~held_out), labels.where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_alignments(
+    spark: SparkSession, location: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """How the two standard tokenizers line up on each document, and how usual its links are."""
+    pair = standard_tokenizer_pair(tokenizer_folder)
+    return pair.count_links(read_table(spark, location, "documents")).documents()

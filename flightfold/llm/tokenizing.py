@@ -2,7 +2,7 @@
 
 Plain byte-level BPE never merges across the start of a word, so each distinct word of a batch is
 encoded once and its ids are copied to wherever it occurs. Other kinds of tokenizer, and texts that
-hold an added token, are left to the library.
+hold an added token or a very long word, are left to the library.
 """
 
 import json
@@ -19,6 +19,30 @@ from flightfold.llm.batches import distinct_rows, offsets_of, ranges
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes that no white space character begins with in UTF-8.
 _STARTS_INK = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+# The splitter backtracks over white space and gives up on a very long run of it.
+_LONGEST_WORD = 2**14
+
+# A byte-level vocabulary writes printable bytes as themselves, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_TO_LATIN = {256 + place: byte for place, byte in enumerate(_HIDDEN_BYTES)}
+
+
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_TO_LATIN).encode("latin-1", errors="replace")
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For all bytes but the last, whether it is a space that ink follows."""
+    return (data[:-1] == 0x20) & _STARTS_INK[data[1:]]
+
+
+def _has_long_word(text: str) -> bool:
+    if 4 * len(text) <= _LONGEST_WORD:
+        return False
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts = np.flatnonzero(_word_starts(data))
+    return np.diff(starts, prepend=0, append=len(data)).max() > _LONGEST_WORD
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int]:
@@ -37,11 +61,8 @@ def _merge_ranks(definition: dict) -> dict[bytes, int]:
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != list(range(256, 256 + len(merged))):
         return {}
-    # The vocabulary writes printable bytes as themselves, and the others from U+0100 on.
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
-    to_latin = {256 + place: byte for place, byte in enumerate(hidden)}
     return {
-        token.translate(to_latin).encode("latin-1"): token_id
+        entry_bytes(token): token_id
         for token, token_id in model["vocab"].items()
         if token_id < 256 + len(merged)
     }
@@ -64,10 +85,14 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts inside one task, without adding special tokens."""
+    """Encodes texts inside one task, without adding special tokens.
+
+    With ``specials_as_text``, their strings within a text are encoded like any other words.
+    """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, specials_as_text: bool = False):
         self._vocabulary = vocabulary
+        self._specials_as_text = specials_as_text
         self._library = None
         if ranks := vocabulary.ranks:
             self._merger = tiktoken.Encoding(
@@ -77,19 +102,21 @@ class Encoder:
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        added = self._vocabulary.added_tokens
-        plain = [
-            bool(self._vocabulary.ranks) and not any(token in text for token in added)
-            for text in texts
-        ]
+        plain = list(map(self._is_plain, texts))
         by_word = iter(self._by_word([text for text, is_plain in zip(texts, plain) if is_plain]))
         return [
             next(by_word) if is_plain else self._by_library(text)
             for text, is_plain in zip(texts, plain)
         ]
 
+    def _is_plain(self, text: str) -> bool:
+        has_added = any(token in text for token in self._vocabulary.added_tokens)
+        return bool(self._vocabulary.ranks) and not has_added and not _has_long_word(text)
+
     def _by_library(self, text: str) -> np.ndarray:
-        self._library = self._library or Tokenizer.from_str(self._vocabulary.definition)
+        if not self._library:
+            self._library = Tokenizer.from_str(self._vocabulary.definition)
+            self._library.encode_special_tokens = self._specials_as_text
         return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _by_word(self, texts: list[str]) -> list[np.ndarray]:
@@ -99,7 +126,7 @@ class Encoder:
             return [np.zeros(0, np.uint32)] * len(texts)
         text_offsets = offsets_of([len(text) for text in encoded])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & _STARTS_INK[data[1:]]
+        is_cut[:-2] = _word_starts(data)
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
         word, *spellings = distinct_rows(data, word_offsets)
