@@ -1,9 +1,19 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_ENTRIES_AT_ONCE = 10_000
+
+
+def verbatim(path: str) -> str:
+    """A glob pattern that matches only the path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
 
 class SharedPath:
     """A file or folder, resolved with the session's Hadoop configuration."""
@@ -40,13 +50,42 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def read_text(self) -> str:
+    def entries(self) -> Iterator[tuple[str, bool, int, int]]:
+        """The name, whether it is a folder, the size and the time in milliseconds of each entry.
+
+        Every call from Python into the JVM is a round trip, so a getter is mapped over a whole
+        page of entries there.
+        """
+        jvm, statuses = self._spark._jvm, self._files.listStatus(self._path)
+        invoke, commons = jvm.java.lang.invoke, jvm.org.apache.commons
+        status_class = jvm.org.apache.hadoop.fs.FileStatus._java_lang_class
+
+        def mapped(getter: str, start: int) -> list[str]:
+            function = invoke.MethodHandleProxies.asInterfaceInstance(
+                commons.collections4.Transformer._java_lang_class,
+                invoke.MethodHandles.publicLookup().unreflect(status_class.getMethod(getter, None)),
+            )
+            end = min(start + _ENTRIES_AT_ONCE, len(statuses))
+            page = commons.collections4.IteratorUtils.arrayIterator(statuses, start, end)
+            values = commons.collections4.CollectionUtils.collect(page, function)
+            return commons.lang3.StringUtils.join(values, "\0\0").split("\0\0")
+
+        getters = "getPath", "isDirectory", "getLen", "getModificationTime"
+        for start in range(0, len(statuses), _ENTRIES_AT_ONCE):
+            for path, is_folder, size, time in zip(*(mapped(getter, start) for getter in getters)):
+                yield path.rpartition("/")[2], is_folder == "true", int(size), int(time)
+
+    def read_bytes(self, start: int, count: int) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes(0, 2**31 - 1).decode()
+
     def create(self, text: str = "") -> None:
         """Write a new small file. An existing one is an error, never overwritten."""
         stream = self._files.create(self._path, False)
@@ -55,12 +94,33 @@ class SharedPath:
         finally:
             stream.close()
 
-    def rename(self, target: "SharedPath") -> None:
-        self._files.rename(self._path, target._path)
+    def rename(self, target: "SharedPath") -> bool:
+        """Whether the file system did it."""
+        return self._files.rename(self._path, target._path)
+
+    def copy(self, target: "SharedPath") -> None:
+        """Copy a file to a new place, which may be on another file system."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        settings = self._spark._jsc.hadoopConfiguration()
+        copy(self._files, self._path, target._files, target._path, False, False, settings)
+
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    @contextmanager
+    def passing_folder(self) -> Iterator["SharedPath"]:
+        """Make a new folder that disappears at the end of the block."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.create_folder()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._path, True)
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that disappears with the application."""
         if self.exists():
             raise FileExistsError(str(self))
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
