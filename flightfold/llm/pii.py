@@ -18,7 +18,6 @@ from flightfold.llm.pii_patterns import Span, is_valid, pattern_spans
 from flightfold.llm.sampling import bounded_sample, excerpt
 from flightfold.llm.span_tagger import SpanTagger
 
-_SHORTEST_SPAN = 6
 _SPANS = pa.list_(
     pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_()))
 )
@@ -44,7 +43,7 @@ def _whole_words(text: str, span: Span) -> Span:
         start += 1
     while start < end and not text[end - 1].isalnum():
         end -= 1
-    if end - start >= _SHORTEST_SPAN:
+    if start < end:
         while start and (pair := text[start - 1 : start + 1]).isalnum() and pair.isascii():
             start -= 1
         while end < len(text) and text[end].isalnum() and text[end].isascii():
@@ -63,7 +62,7 @@ def _merged(text: str, tagged: list[Span]) -> list[tuple]:
             continue
         kind, start, end = _whole_words(text, span)
         is_free = start >= read_to and 1 not in is_taken[start:end]
-        if is_free and end - start >= _SHORTEST_SPAN and is_valid(kind, text[start:end]):
+        if is_free and start < end and is_valid(kind, text[start:end]):
             spans.append((kind, start, end, False))
         read_to = end
     return sorted(spans, key=lambda span: span[1])
@@ -102,7 +101,8 @@ def mask_documents(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Every row, with each span of its ``text`` replaced by a mark such as ``<EMAIL>``.
 
     Overlapping spans share the mark of the first. Texts without personal data, null ones included,
-    stay exactly as they are, and so do all other columns.
+    stay exactly as they are, and so do all other columns, whatever they are called. Very long texts
+    are read to their end, repeated rows are masked alike, and no rows give none.
     """
 
     def mask(texts: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ tagger learns both what the patterns miss and what to leave alone.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from random import Random
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -29,6 +29,7 @@ _PERSONAL = {
     "phone": (
         "+# (N##) N##-####", "+N# ## #### ####", "+N###########", "(N##) N##-####",
         "N##-N##-####", "N##.N##.####", "0N# #### ####", "0N ## ## ## ##", "0N##/#######",
+        "1-N##-N##-####", "0N#-####-####", "N## N## ####", "(0N#) #### ####", "0N.##.##.##.##",
     ),
 }
 _HARMLESS = (
@@ -54,15 +55,18 @@ def _spell(template: str, chance: Random) -> str:
     return re.sub("[#NBHUWT]", fill, template)
 
 
-def made_up_value(kind: str, chance: Random) -> str:
-    value = _spell(chance.choice(_PERSONAL[kind]), chance)
+def _made_up_value(kind: str, template: str, chance: Random) -> str:
+    value = _spell(template, chance)
     if kind == "card":
         return value[:-1] + str(-luhn_sum(digits_of(value[:-1] + "0")) % 10)
     return value
 
 
 def planted_examples(
-    texts: Sequence[str], count: int = 600, seed: int = 0
+    texts: Sequence[str],
+    count: int = 600,
+    seed: int = 0,
+    spellings: Mapping[str, Sequence[str]] = _PERSONAL,
 ) -> list[tuple[str, list[Span]]]:
     """``count`` labelled texts, of words from ``texts`` with values and harmless numbers between.
 
@@ -82,8 +86,8 @@ def planted_examples(
             text += " ".join(words[first : first + chance.choice((1, 2, 3, 4, 6, 14))])
             text += chance.choice((" ", " ", " ", " ", ": ", "\n", ' "', " <"))
             if chance.random() < 0.5:
-                kind = chance.choice(list(_PERSONAL))
-                value = made_up_value(kind, chance)
+                kind = chance.choice(list(spellings))
+                value = _made_up_value(kind, chance.choice(spellings[kind]), chance)
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             else:
                 value = _spell(chance.choice(_HARMLESS), chance)

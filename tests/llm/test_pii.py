@@ -9,8 +9,8 @@ from random import Random
 
 import pytest
 
-from flightfold.llm import queries
-from flightfold.llm.pii import fit_tagger, mask_documents
+from flightfold.llm import queries, span_tagger
+from flightfold.llm.pii import fit_tagger, mask_documents, personal_spans
 from flightfold.llm.pii_examples import planted_examples
 from flightfold.llm.pii_patterns import Span, pattern_spans
 from flightfold.llm.span_tagger import SpanTagger
@@ -69,6 +69,45 @@ def test_the_tagger_finds_held_out_spans(tagger):
     assert hits >= 0.95 * sum(map(len, truths)) and hits >= 0.9 * sum(map(len, found))
 
 
+# Spellings that the tagger is not trained on.
+UNSEEN_SPELLINGS = {
+    "email": ("W(at)W(dot)T", "W_W [at] W-W [dot] T", "W.W (at) W.T", "W##[at]W.T"),
+    "ip": ("2HHH:HHHH::H", "2HHH:HH:HHH:H:HHHH:HHH:HH:HHHH", "B.B.B[.]B"),
+    "card": ("N###-######-#####", "N### #### #### #### ###", "N####### ########"),
+    "phone": (
+        "(N##)N##-####", "1 (N##) N##-####", "0N### ######", "0N-##-##-##-##", "N##/N##-####",
+    ),
+}
+
+
+def test_spellings_that_were_kept_out_of_training(spark, tagger):
+    examples = planted_examples([prose(Random(1), 3000)], 40, seed=9, spellings=UNSEEN_SPELLINGS)
+    documents = frame(spark, "documents", [(n, text) for n, (text, _) in enumerate(examples)])
+    tagged = documents.select("doc_id", personal_spans(documents.text, tagger).alias("spans"))
+    found = set(values(tagged.selectExpr("doc_id", "inline(spans)"), "doc_id", "start", "end"))
+    planted = {(n, *span[1:]) for n, (_, spans) in enumerate(examples) for span in spans}
+    precision, recall = (len(found & planted) / len(spans) for spans in (found, planted))
+    assert precision > 0.95 and recall > 0.8
+
+
+def test_pruning_the_path_changes_next_to_no_span(tagger, monkeypatch):
+    texts = [text for text, _ in planted_examples([prose(Random(3), 3000)], count=20, seed=4)]
+    pruned = {(n, span) for n, spans in enumerate(tagger.tag(texts)) for span in spans}
+    monkeypatch.setattr(span_tagger, "_SURELY_OUTSIDE", float("-inf"))
+    full = {(n, span) for n, spans in enumerate(tagger.tag(texts)) for span in spans}
+    assert len(pruned ^ full) <= 0.01 * len(full)
+
+
+def test_a_tagger_trained_on_names_masks_short_ones_too(spark):
+    chance, examples = Random(0), []
+    for name in ("Alice", "Robert", "Jo") * 100:
+        start = f"{prose(chance, chance.randint(1, 4))} "
+        examples.append((f"{start}{name} kato", [Span("name", len(start), len(start + name))]))
+    documents = frame(spark, "documents", [(1, "kato Alice muki Robert rano Jo kato")])
+    masked = mask_documents(documents, SpanTagger.fit(examples, steps=300))
+    assert values(masked, "text") == [("kato <NAME> muki <NAME> rano <NAME> kato",)]
+
+
 def test_a_span_is_found_once_wherever_the_windows_meet(tagger):
     value, filler = "kemi [at] postbox [dot] org", prose(Random(2), 200)
     texts = [f"{filler[:length]} {value} {filler}" for length in range(220, 260)]
