@@ -20,6 +20,8 @@ from flightfold.storage.scratch import materialize, stash
 _MARKS = r"(?:[ \t]*+>)++"
 _ATTRIBUTION = rf"(?md)^.*\b(?:wrote|writes|said):[ \t]*+\n(?=\s*+{_MARKS})"
 _QUOTED_LINE = rf"(?md)^{_MARKS}.*+\n?"
+# A backslash before its first mark says that a line is the writer's own, as in Markdown.
+_LOOKS_QUOTED, _ESCAPED = r"(?md)^([ \t]*+)(\\*+>)", r"(?md)^([ \t]*+)\\(\\*+>)"
 _PASSAGE_END = r"[.!?]\s|[。！？]|\n[ \t]*+\n"
 
 
@@ -29,10 +31,30 @@ def _without_attributions(text: Column) -> Column:
     return F.when(lines.contains(":"), F.regexp_replace(lines, _ATTRIBUTION, "")).otherwise(lines)
 
 
+def escape_marks(text: Column) -> Column:
+    """A writer's own text, made safe to stand in a message: none of its lines reads as a quote."""
+    lines = F.regexp_replace(text, r"\r\n?", "\n")
+    escaped = F.regexp_replace(lines, _LOOKS_QUOTED, r"$1\\$2")
+    return F.when(text.contains(">"), escaped).otherwise(text)
+
+
 def own_words(text: Column) -> Column:
-    """A message without its quotes and their attribution lines; empty for a null text."""
+    """A message without its quotes, their attribution lines and blank lines at either end.
+
+    Escaped marks are restored and indents stay. A null text is empty.
+    """
+
+    def restored(words: Column) -> Column:
+        unescaped = F.regexp_replace(words, _ESCAPED, "$1$2")
+        return F.when(words.contains("\\>"), unescaped).otherwise(words)
+
+    def trimmed(words: Column) -> Column:
+        inked = F.rtrim(words, F.lit(" \t\n"))
+        line_end = F.substring_index(F.substr(words, F.length(inked) + 1), "\n", 1)
+        return F.regexp_replace(F.concat(inked, line_end), r"\A[ \t\n]*\n", "")
+
     unquoted = F.regexp_replace(_without_attributions(text), _QUOTED_LINE, "")
-    return F.btrim(unquoted, F.lit(" \t\n"))
+    return let(let(unquoted, restored), trimmed)
 
 
 def quote_blocks(text: Column) -> Column:
@@ -80,7 +102,11 @@ def _passages(channel: Column, text: Column) -> Column:
             )
 
         sentences = F.transform(F.split(F.lower(block.text), _PASSAGE_END), normalised)
-        return F.transform(F.array_remove(sentences, ""), hashed)
+        # A block of punctuation alone is one passage as it stands.
+        marks = F.array_remove(F.array(F.regexp_replace(block.text, r"[\s\p{Z}]+", "")), "")
+        worded = F.array_remove(sentences, "")
+        passages = let(worded, lambda found: F.when(F.size(found) > 0, found).otherwise(marks))
+        return F.transform(passages, hashed)
 
     return F.flatten(F.transform(quote_blocks(text), of_block))
 
@@ -156,7 +182,8 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     parent. The returned text has no quotes, and is empty where the text was null.
 
     Null times come first, and equal times are ordered by id. Of rows that share an id the earliest
-    counts; rows without an id are left out, as nothing could refer to them.
+    counts; rows without an id are left out, as nothing could refer to them. Very long messages are
+    read whole, other columns are not read, and no messages give no conversations.
     """
     parsed = materialize(_parsed(messages))
     threaded = parsed.join(_with_roots(_parents(parsed)), "message_id", "left").select(
