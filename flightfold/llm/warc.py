@@ -92,7 +92,8 @@ def write_archives(
     The payload is the html in UTF-8, empty if null. Of equal payloads of ``min_revisit_bytes`` or
     more, the page with the smallest id (null last, then by url) is a response and the others
     revisit it; exact repeats of that page are responses too. Characters that a URI may not hold
-    are percent-encoded, and a missing url is ``about:blank``. No pages give no archives.
+    are percent-encoded, and a missing url is ``about:blank``. A very long page is one record, other
+    columns are not read, and no pages give no archives. Archives keep the names that Spark gives.
     """
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.selectExpr(
@@ -113,14 +114,18 @@ def write_archives(
     records = _with_originals(payloads, options.min_revisit_bytes)
     archives = records.mapInArrow(compress, "archive binary").selectExpr("string(archive)")
     archives.write.options(maxRecordsPerFile=1, compression="none").text(folder)
-    _name_archives(SharedPath(pages.sparkSession, folder))
 
 
-def _name_archives(folder: SharedPath) -> None:
-    """Give the files just written the suffix that other tools expect."""
-    for name in folder.names():
-        if name.endswith(".txt") and (written := folder / name).size():
-            written.rename(folder / (name.removesuffix(".txt") + SUFFIX))
+def add_suffixes(spark: SparkSession, folder: str) -> None:
+    """Rename the archives in a folder to ``.warc.zst``, for tools that go by the name.
+
+    This is optional, and takes one call to the file system per archive.
+    """
+    archives = SharedPath(spark, folder)
+    for name in archives.names():
+        if name.startswith("part-") and name.endswith(".txt") and (archives / name).size():
+            if not (archives / name).rename(archives / (name.removesuffix(".txt") + SUFFIX)):
+                raise OSError(f"could not rename {archives / name}")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,5 +147,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     records, held = [], 0
             yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     return files.select("content").mapInArrow(decompress, from_arrow_schema(_RECORDS))
