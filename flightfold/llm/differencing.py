@@ -2,10 +2,14 @@
 
 import heapq
 from collections.abc import Sequence
+from math import ceil
 
 Window = tuple[int, list[int]]
 """A total length, and the places of the items that make it up."""
 
+Cut = tuple[int, int, int]
+"""The place of an item, and the start and length of a part of it."""
+
 
 def balance(lengths: Sequence[int], count: int) -> list[Window]:
     """Split the items into at most ``count`` windows.
@@ -32,6 +36,12 @@ def balance(lengths: Sequence[int], count: int) -> list[Window]:
     return queue[0][3] if queue else []
 
 
+def _fewest_windows(lengths: Sequence[int], capacity: int) -> int:
+    """A lower bound: a window holds one item above half its size, two above a third, and so on."""
+    crowding = (-(-sum(size * (n + 1) > capacity for size in lengths) // n) for n in range(1, 9))
+    return max(-(-sum(lengths) // capacity), *crowding)
+
+
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The items of each window, none over ``capacity``.
 
@@ -45,10 +55,34 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     overfull = []
     while waiting:
         sizes = [lengths[item] for item in waiting]
-        windows = balance(sizes, max(-(-sum(sizes) // capacity), len(overfull) + 1))
+        more = len(overfull) + 1 + len(overfull) // 64
+        windows = balance(sizes, max(_fewest_windows(sizes, capacity), more))
         overfull = []
         for total, places in windows:
             items = sorted(waiting[place] for place in places)
             (filled if total <= capacity else overfull).append(items)
         waiting = [item for items in overfull for item in items]
     return filled
+
+
+def top_up(
+    windows: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int, max_padding: float
+) -> list[list[Cut]]:
+    """Pour the emptiest windows into the room that the others have left, cutting items to fit.
+
+    Only as many go as it takes to leave a share of ``max_padding`` empty, or less than a window.
+    """
+    ordered = sorted((sum(lengths[item] for item in items), items) for items in windows)
+    needed = sum(lengths) / capacity
+    surplus = max(len(ordered) - max(ceil(needed), int(needed / (1 - max_padding))), 0)
+    whole = [[(item, 0, lengths[item]) for item in items] for _, items in ordered]
+    loose = [cut for cuts in whole[:surplus] for cut in cuts]
+    for (total, _), cuts in zip(ordered[surplus:], whole[surplus:]):
+        while loose and total < capacity:
+            item, start, length = loose.pop()
+            taken = min(length, capacity - total)
+            cuts.append((item, start, taken))
+            total += taken
+            if taken < length:
+                loose.append((item, start + taken, length - taken))
+    return whole[surplus:]

@@ -9,12 +9,14 @@
 5. A set's hits in a group's union bound its overlap with every member. Only groups where the bound
    is high enough are opened: their texts are fetched, bounded again by their full union, and
    compared exactly.
+6. Where only the classes are wanted, a crowded group is opened with a few of its members first.
+   The sets that these connect need not meet each other, so a cluster of near copies is linear work.
 
 Groups and token order decide only how much work is done; no link depends on them.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from zstandard import compress, decompress
 from flightfold.functions.sql import named, union_all
 from flightfold.llm.batches import bounded_slices
 from flightfold.llm.shingles import Similarity
-from flightfold.llm.tiles import deal_tiles, link_tiles, with_classes
+from flightfold.llm.tiles import compare_tiles, deal_tiles, join_up, with_classes
+from flightfold.operators.graph import connected_components
 from flightfold.operators.joins import broadcast_if_small, rows_of_keys, splittable_join
 from flightfold.session import parallelism
 from flightfold.storage.scratch import materialize, stash
@@ -37,6 +40,8 @@ _TILE_SHINGLES = 2**18
 # What a set weighs in a tile at least, so that short texts do not make too many pairs.
 _LEAST_WEIGHT = 2**8
 _SPARE_PROBES = 3
+# A group whose members fill no more tiles than this is cheaper to open in one go.
+_CROWDED_TILES = 2
 _SIGNATURES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -164,7 +169,9 @@ def _qualifying_queries(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _opened_tiles(sets: DataFrame, percent: int) -> DataFrame:
+def _sides(sets: DataFrame, percent: int) -> DataFrame:
+    """The members of each group, and the queries for which it must be opened."""
+
     def side(rows: DataFrame, target: str, is_member: bool) -> DataFrame:
         columns = named(
             group=f"{target}.token",
@@ -175,11 +182,48 @@ def _opened_tiles(sets: DataFrame, percent: int) -> DataFrame:
         return rows.select("id", "copies", *columns)
 
     queries = materialize(side(_qualifying_queries(sets, percent), "target", False))
-    return deal_tiles(union_all([queries, side(sets, "home", True)]), ["group"], _TILE_SHINGLES)
+    return union_all([queries, side(sets, "home", True)])
+
+
+def _connecting_links(sides: DataFrame, open_groups: Callable[..., DataFrame]) -> DataFrame:
+    """Enough links to connect all that are connected, though not every link.
+
+    A group's queries first meet one tile's worth of its members, which for most groups is all. That
+    leaves a crowded group with one large component, its core. Its other members then meet only the
+    queries that are not together with them in the core.
+    """
+    member_weight = f"sum(least(weight, {_TILE_SHINGLES})) FILTER (WHERE is_member)"
+    crowded = stash(
+        sides.groupBy("group")
+        .agg(*named(tiles=f"ceil({member_weight} / {_TILE_SHINGLES})"))
+        .where(f"tiles > {_CROWDED_TILES}")
+    )
+    if not crowded.count:
+        return open_groups(sides)
+    sides = splittable_join(sides, broadcast_if_small(crowded.rows), ["group"], "left")
+    is_later = "is_member AND pmod(hash(id), coalesce(tiles, 1)) > 0"
+    first = open_groups(
+        sides.where(f"NOT ({is_later})").withColumn("is_home", F.expr("is_home AND tiles IS NULL"))
+    )
+    labels = connected_components(first.selectExpr("id AS source", "anchor AS target"))
+    waiting = materialize(
+        sides.where(f"tiles IS NOT NULL AND (NOT is_member OR {is_later})")
+        .join(labels.toDF("id", "label"), "id", "left")
+        .withColumn("label", F.coalesce("label", "id"))
+    )
+    sizes = waiting.groupBy("group", "label").count()
+    cores = materialize(sizes.groupBy("group").agg(*named(core="max(struct(count, label)).label")))
+    halves = """CASE WHEN is_member THEN array(label = core)
+        WHEN label = core THEN array(false) ELSE array(false, true) END"""
+    unsettled = splittable_join(waiting, broadcast_if_small(cores), ["group"])
+    return first.union(open_groups(unsettled.selectExpr("*", f"explode({halves}) AS half"), "half"))
 
 
 def jaccard_classes(
-    documents: DataFrame, similarity: Similarity = Similarity(), max_counters: int = 2**22
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    max_counters: int = 2**22,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``(doc_id, text)``.
 
@@ -187,29 +231,41 @@ def jaccard_classes(
     links lead to. Null and blank texts link with nothing. Rows that share an id are one node, and
     a row without an id takes part only as an exact copy of a row that has one; otherwise its
     component is null. ``max_counters`` bounds the table of token frequencies that every task holds;
-    a larger one finds rarer tokens in a large corpus.
+    a larger one finds rarer tokens in a large corpus. Very long texts are compared whole, other
+    columns are not read, and no rows give no classes.
+
+    Counting a cluster's links is quadratic work. Without ``count_links`` the classes are the same,
+    but there is no ``n_links``.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     signatures = _signatures(texts, similarity, _commonness(texts, similarity, max_counters))
     rows = _with_representatives(materialize(signatures))
     sets = materialize(_grouped_sets(rows.where("doc_id = id")))
-    tiles = materialize(_opened_tiles(sets, similarity.percent))
+    sides = _sides(sets, similarity.percent)
 
     def compare(queries: pa.Table, members: pa.Table, undecided: np.ndarray) -> np.ndarray:
         both = list(similarity.sets(pa.concat_tables([queries, members])["text"].combine_chunks()))
         return similarity.links(both[: len(queries)], both[len(queries) :], undecided)
 
-    wanted = rows_of_keys(texts.toDF("id", "text"), tiles, "id").distinct()
-    opened = splittable_join(wanted, broadcast_if_small(tiles), ["id"])
-    return with_classes(rows, link_tiles(opened, ["group"], compare)).selectExpr(
-        "doc_id", "size AS n_shingles", "component_id", "n_links"
+    def open_groups(chosen: DataFrame, *subgroups: str) -> DataFrame:
+        keys = ["group", *subgroups]
+        needed = chosen.select(*sides.columns, *subgroups)
+        tiles = materialize(deal_tiles(needed, keys, _TILE_SHINGLES))
+        wanted = rows_of_keys(texts.toDF("id", "text"), tiles, "id").distinct()
+        opened = splittable_join(wanted, broadcast_if_small(tiles), ["id"])
+        return compare_tiles(opened, keys, compare)
+
+    links = open_groups(sides) if count_links else _connecting_links(sides, open_groups)
+    return with_classes(rows, join_up(links)).selectExpr(
+        "doc_id", "size AS n_shingles", "component_id", *(["n_links"] if count_links else [])
     )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of each class: that with the smallest id. Rows without an id all stay."""
+    """One row of each of the ``jaccard_classes``: that with the smallest id, with all its columns
+    whatever they are called. Rows without an id all stay."""
     doubtful = stash(
-        jaccard_classes(documents, similarity)
+        jaccard_classes(documents, similarity, count_links=False)
         .groupBy("doc_id")
         .agg(*named(is_kept="bool_or(doc_id = component_id)", repeats="count(1) > 1"))
         .where("doc_id IS NOT NULL AND (repeats OR NOT is_kept)"),

@@ -24,7 +24,6 @@ WITH RECURSIVE texts AS (
     SELECT partner, origin FROM reached JOIN links USING (doc_id)
 )
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
-    min(origin) AS component_id,
-    (SELECT count(*) FROM links WHERE doc_id = reached.doc_id) AS n_links
+    min(origin) AS component_id
 FROM reached
 GROUP BY doc_id

@@ -1,12 +1,14 @@
 """Packs tokenized documents into training sequences of bounded length, with little padding.
 
-A document is cut only where it is longer than a sequence. The pieces are dealt by hash into pools
-of a few thousand, and each pool is balanced on its own by Karmarkar-Karp differencing. That takes
-one pass of the tokenizer and one shuffle, and no task holds more than a pool.
+Documents longer than a sequence are cut first. The pieces are dealt by hash into pools of a few
+thousand, and each pool is balanced on its own by Karmarkar-Karp differencing. Where their lengths
+leave too much room, a few more are cut to fill it. That takes one pass of the tokenizer and one
+shuffle, and no task holds more than a pool.
 """
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import batched
 from typing import Iterator
 
 import numpy as np
@@ -15,24 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from flightfold.functions.sql import named
-from flightfold.llm.batches import bounded_slices, offsets_of, text_values
-from flightfold.llm.differencing import fill_windows
+from flightfold.llm.batches import bounded_slices, text_values
+from flightfold.llm.differencing import fill_windows, top_up
 from flightfold.llm.memory import release_memory
 from flightfold.llm.tokenizing import Encoder, Vocabulary
 
-_PIECES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "ids": pa.binary(),
-        "doc_tokens": pa.int64(),
-        "repeat": pa.int64(),
-    }
-)
+_PIECE = {
+    "doc_id": pa.int64(),
+    "start": pa.int64(),
+    "length": pa.int64(),
+    "ids": pa.binary(),
+    "doc_tokens": pa.int64(),
+}
+_PIECES = pa.schema(_PIECE | {"repeat": pa.int64()})
+_PLACED = pa.schema(_PIECE | {"sequence_id": pa.int64(), "offset": pa.int64()})
 _PIECE_ORDER = [(name, "ascending") for name in ("doc_id", "start", "length")]
 _PIECES_AT_ONCE = 512
 _SEQUENCE_BITS = 24
@@ -43,34 +43,44 @@ class Packer:
     """Sequences of at most ``capacity`` ids, in which every document is followed by ``end_id``.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. ``pool_pieces`` bounds the
-    average number of pieces that are balanced together.
+    average number of pieces that are balanced together. A document that fits in a sequence is cut
+    only while its pool would otherwise be more than ``max_padding`` empty.
     """
 
     tokenizer_file: str
     end_id: int
     capacity: int = 2048
     pool_pieces: int = 8192
+    max_padding: float = 0.01
 
     def pack(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, start, length, ids, doc_tokens, sequence_id, offset)`` for each piece.
 
         Reads ``(doc_id, text)``. ``ids`` holds little-endian unsigned 32-bit ids, ``start`` counts
         the document's ids before the piece, and ``offset`` the sequence's. A null or empty text is
-        just the end id. Every row is packed, also if its id is null or repeated. Sequence ids are
-        distinct but not consecutive. No documents give no pieces.
+        just the end id, and a very long one fills as many sequences as it needs. Every row is
+        packed, also if its id is null or repeated. Sequence ids are distinct but not consecutive.
+        Other columns are not read, and no documents give no pieces.
         """
-        return self.place(self.cut(documents))
+        pools = self._cut(documents).groupBy("pool")
 
-    def cut(self, documents: DataFrame) -> DataFrame:
-        """Tokenize the documents, and cut them into pieces that each have their ``pool``."""
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batched(self._placed(pa.concat_batches(list(batches))), _PIECES_AT_ONCE):
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=_PLACED)
+            release_memory()
+
+        return pools.applyInArrow(place, from_arrow_schema(_PLACED))
+
+    def _cut(self, documents: DataFrame) -> DataFrame:
+        """Pieces with their ``pool``. For the shuffle, ids take as few bytes as they can."""
         vocabulary, capacity = Vocabulary.load(self.tokenizer_file), self.capacity
-        ending = np.array([self.end_id], "<u4").tobytes()
 
         def pieces_of(doc_id: int, ids: np.ndarray, repeat: int) -> Iterator[tuple]:
-            data, total = ids.astype("<u4").tobytes() + ending, len(ids) + 1
-            for start in range(0, total, capacity):
-                part = data[4 * start : 4 * (start + capacity)]
-                yield doc_id, start, len(part) // 4, part, total, repeat
+            ids = np.append(ids, np.uint32(self.end_id))
+            ids = ids.astype("<u2" if ids.max() < 2**16 else "<u4")
+            for start in range(0, len(ids), capacity):
+                part = ids[start : start + capacity]
+                yield doc_id, start, len(part), part.tobytes(), len(ids), repeat
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             release_memory()
@@ -93,35 +103,21 @@ class Packer:
         pieces = texts.mapInArrow(tokenize, from_arrow_schema(_PIECES))
         return pieces.withColumn("pool", F.expr(f"pmod({spread}, {pools})")).drop("repeat")
 
-    def place(self, pieces: DataFrame) -> DataFrame:
-        """Replace the ``pool`` of pieces from ``cut`` by their ``sequence_id`` and ``offset``.
-
-        Other columns are carried along, so ``ids`` can be dropped first if only a plan is wanted.
-        """
-        capacity = self.capacity
-
-        def placed_batches(pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            rows = pc.sort_indices(pool, _PIECE_ORDER).to_numpy()
-            lengths = pool["length"].to_numpy()[rows]
-            windows = fill_windows(lengths.tolist(), capacity)
-            order, counts = np.concatenate(windows), [len(window) for window in windows]
-            window = np.repeat(np.arange(len(windows)), counts)
-            before = offsets_of(lengths[order])
-            offset = before[:-1] - before[offsets_of(counts)[window]]
-            sequence_id = (pool["pool"][0].as_py() << _SEQUENCE_BITS) + window
-            for first in range(0, len(order), _PIECES_AT_ONCE):
-                part = slice(first, first + _PIECES_AT_ONCE)
-                placed = pool.drop_columns("pool").take(rows[order[part]])
-                placed = placed.append_column("sequence_id", pa.array(sequence_id[part]))
-                yield placed.append_column("offset", pa.array(offset[part]))
-
-        def place_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from placed_batches(pa.concat_batches(list(batches)))
-            release_memory()
-
-        carried = StructType(pieces.drop("pool").schema.fields[:])
-        schema = carried.add("sequence_id", "long").add("offset", "long")
-        return pieces.groupBy("pool").applyInArrow(place_pool, schema)
+    def _placed(self, pool: pa.RecordBatch) -> Iterator[tuple]:
+        order = pc.sort_indices(pool, _PIECE_ORDER)
+        doc_ids, starts, lengths, totals = (
+            pool[name].take(order).to_pylist() for name in _PIECE if name != "ids"
+        )
+        windows = fill_windows(lengths, self.capacity)
+        sequences = top_up(windows, lengths, self.capacity, self.max_padding)
+        for sequence_id, cuts in enumerate(sequences, pool["pool"][0].as_py() << _SEQUENCE_BITS):
+            offset = 0
+            for item, start, length in cuts:
+                narrow = pool["ids"][order[item].as_py()].as_py()
+                ids = np.frombuffer(narrow, f"<u{len(narrow) // lengths[item]}")
+                part = starts[item] + start, length, ids[start:][:length].astype("<u4").tobytes()
+                yield doc_ids[item], *part, totals[item], sequence_id, offset
+                offset += length
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
     """The classes of documents that share 90% of their three-word shingles."""
     documents = read_table(spark, location, "documents")
-    return jaccard_classes(documents, Similarity(shingle_words=3, percent=90))
+    return jaccard_classes(documents, Similarity(shingle_words=3, percent=90), count_links=False)
 
 
 def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -115,10 +115,8 @@ def packed_pieces(
     spark: SparkSession, location: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    packer = standard_packer(tokenizer_folder)
-    pieces = packer.cut(read_table(spark, location, "documents"))
-    checksummed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return packer.place(checksummed)
+    pieces = standard_packer(tokenizer_folder).pack(read_table(spark, location, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def url_verdicts(spark: SparkSession, location: str) -> DataFrame:

@@ -70,8 +70,8 @@ def _summarise_tile(tile: pa.Table, compare: Compare) -> pa.Table:
     return summary.filter(links > 0)
 
 
-def link_tiles(tiles: DataFrame, keys: Sequence[str], compare: Compare) -> DataFrame:
-    """``(id, links, component)`` for the ids that have a link; a component is its smallest id.
+def compare_tiles(tiles: DataFrame, keys: Sequence[str], compare: Compare) -> DataFrame:
+    """``(id, links, anchor)`` for each tile in which an id has links, with their smallest id.
 
     Beside the columns of ``deal_tiles``, a row has the number of ``copies`` that it stands for and
     says whether the group ``is_home`` to it. Of two ids with different homes, only one may query
@@ -83,9 +83,18 @@ def link_tiles(tiles: DataFrame, keys: Sequence[str], compare: Compare) -> DataF
 
     # Tiles cost far more than their bytes suggest, so they are not left to be merged by size.
     spread = tiles.repartition(parallelism(tiles.sparkSession), *keys, "tile")
-    summaries = materialize(
+    return materialize(
         spread.groupBy(*keys, "tile").applyInArrow(summarise, "id long, links long, anchor long")
     )
+
+
+def link_tiles(tiles: DataFrame, keys: Sequence[str], compare: Compare) -> DataFrame:
+    """Compare the tiles and join up their links."""
+    return join_up(compare_tiles(tiles, keys, compare))
+
+
+def join_up(summaries: DataFrame) -> DataFrame:
+    """``(id, links, component)`` for the ids that have a link; a component is its smallest id."""
     components = connected_components(summaries.selectExpr("id AS source", "anchor AS target"))
     linked = materialize(
         union_all([summaries.select("id", "links"), components.toDF("id", "label")])

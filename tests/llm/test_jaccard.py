@@ -62,6 +62,25 @@ def test_links_and_classes_match_all_pairs(scattered, monkeypatch, width, percen
     documents = frame(scattered, "documents", list(texts.items()))
     found = jaccard_classes(documents, Similarity(width, percent), counters)
     assert values(found, "doc_id", "n_links", "component_id") == expected
+    found = jaccard_classes(documents, Similarity(width, percent), counters, count_links=False)
+    assert values(found, "doc_id", "component_id") == [(key, lowest) for key, _, lowest in expected]
+
+
+def test_twice_the_near_copies_are_twice_the_work(spark, monkeypatch):
+    words, opened, compare_tiles = prose(Random(0), 300).split(), [], jaccard.compare_tiles
+
+    def counted(tiles, *arguments):
+        opened[-1] += tiles.count()
+        return compare_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_TILE_SHINGLES", 9000)
+    monkeypatch.setattr(jaccard, "compare_tiles", counted)
+    for copies in (600, 1200):
+        edits = ([*words[: n % 300], f"edit{n}", *words[n % 300 + 1 :]] for n in range(copies))
+        opened.append(0)
+        documents = frame(spark, "documents", [*enumerate(map(" ".join, edits))])
+        assert values(drop_near_duplicates(documents), "doc_id") == [(0,)]
+        assert opened[-1] < 4 * copies
 
 
 def test_the_sample_matches_the_sql(spark, sample):

@@ -43,4 +43,4 @@ def test_a_pool_is_packed_alike_in_however_many_batches_it_arrives(spark):
         return values(pieces, "doc_id", "start", "length", "sequence_id", "offset")
 
     in_one = packed(2**26)
-    assert len(in_one) == len(listed) and packed(2**13) == in_one
+    assert sum(start == 0 for _, start, *_ in in_one) == len(listed) and packed(2**13) == in_one

@@ -12,12 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from flightfold.llm.differencing import balance, fill_windows
+from flightfold.llm.differencing import balance, fill_windows, top_up
 from flightfold.llm.packing import Packer, assemble_sequences
 from flightfold.llm.queries import packed_pieces
 from flightfold.llm.tokenizing import Encoder, Vocabulary
 from tests.compare import rows
-from tests.llm.corpus import ODD_TEXTS, frame, read
+from tests.llm.corpus import ODD_TEXTS, frame, read, stored
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -66,17 +66,56 @@ def test_every_item_gets_one_window_and_none_overflows(lengths):
     assert all(0 < sum(lengths[item] for item in window) <= 20 for window in windows)
 
 
-def test_the_sample_is_packed_whole_with_little_padding(spark, sample):
-    doc_ids, texts, *_ = zip(*read(sample, "documents"))
-    expected = [
-        (doc_id, start, len(part), crc32(as_bytes(part)), len(ids) + 1)
-        for doc_id, ids in zip(doc_ids, ids_of(texts))
-        for start in range(0, len(ids) + 1, 2048)
-        for part in [[*ids, 1][start : start + 2048]]
-    ]
-    pieces = rows(packed_pieces(spark, sample))
-    assert sorted(tuple(piece.values())[:5] for piece in pieces) == sorted(expected)
-    assert sum(piece["length"] for piece in pieces) > 0.975 * 2048 * len(sequences_of(pieces, 2048))
+def plain_differencing(lengths: list[int], count: int) -> list[int]:
+    """The window totals, with every partition written out in full."""
+    partitions = [(item, [0] * (count - 1) + [length]) for item, length in enumerate(lengths)]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda it: (it[1][0] - it[1][-1], it[0]))
+        (item, one), (_, other), *partitions = partitions
+        partitions.append((item, sorted(a + b for a, b in zip(one, reversed(other)))))
+    return [total for total in partitions[0][1] if total]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 99), min_size=1, max_size=40), st.integers(2, 9))
+def test_differencing_equals_its_plain_form(lengths, count):
+    totals = sorted(total for total, _ in balance(lengths, count))
+    assert totals == plain_differencing(lengths, count)
+
+
+@pytest.mark.parametrize("lengths", [[700], [1025], [1100], range(800, 1400)])
+def test_awkward_lengths_are_cut_to_fill_their_windows(lengths):
+    lengths = Random(0).choices(lengths, k=2700)
+    windows = top_up(fill_windows(lengths, 2048), lengths, 2048, max_padding=0.01)
+    assert sum(lengths) >= 0.99 * 2048 * len(windows)
+    assert max(sum(length for *_, length in cuts) for cuts in windows) <= 2048
+    covered = [0] * len(lengths)
+    for item, start, length in sorted(cut for cuts in windows for cut in cuts):
+        assert start == covered[item] and length > 0
+        covered[item] += length
+    assert covered == lengths
+
+
+def test_items_that_fit_well_are_not_cut():
+    assert top_up([[0, 1], [2]], [6, 4, 9], 10, 0.01) == [[(2, 0, 9)], [(0, 0, 6), (1, 0, 4)]]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [None, [" the" * 1099] * 200, ["\n" * 1_000_000, f"a{' ' * 1_200_000}b"]],
+    ids=["sample", "just over half", "endless white space"],
+)
+def test_documents_are_packed_whole_with_little_padding(spark, sample, tmp_path, texts):
+    location = stored(tmp_path, "documents", [*enumerate(texts)]) if texts else sample
+    doc_ids, texts, *_ = zip(*read(location, "documents"))
+    expected = {doc_id: [*ids, 1] for doc_id, ids in zip(doc_ids, ids_of(texts))}
+    pieces, packed = rows(packed_pieces(spark, location)), dict.fromkeys(doc_ids, 0)
+    for doc_id, start, length, checksum, total, *_ in sorted(tuple(it.values()) for it in pieces):
+        assert (start, total) == (packed[doc_id], len(expected[doc_id]))
+        assert checksum == crc32(as_bytes(expected[doc_id][start : start + length]))
+        packed[doc_id] += length
+    assert packed == {doc_id: len(ids) for doc_id, ids in expected.items()}
+    assert sum(packed.values()) >= 0.99 * 2048 * len(sequences_of(pieces, 2048))
 
 
 def test_odd_and_repeated_rows_over_several_pools(scattered):
