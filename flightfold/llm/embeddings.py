@@ -113,7 +113,8 @@ def embedding_classes(
     Two rows link if they have equal labels and lengths, and their cosine in double precision is at
     least ``threshold``. ``component_id`` is the smallest id that links lead to, and that row is
     ``kept``. A row links with nothing if its id or label is null, or if its vector is null, empty,
-    zero or holds a null or non-finite number. Repeated rows link with each other.
+    zero or holds a null or non-finite number. Repeated rows link with each other. Other columns are
+    not read, and no rows give none.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
     comparable = rows.where(_IS_COMPARABLE)

@@ -19,7 +19,9 @@ from flightfold.llm.expressions import let, words
 class BottomK:
     """Sketches of ``k`` hashes; estimates have a relative error of about ``1 / sqrt(k)``.
 
-    A text is hashed ``part_shingles`` shingles at a time, which bounds what is ever sorted.
+    A text is hashed ``part_shingles`` shingles at a time, which bounds what is ever sorted, so very
+    long texts are sketched whole. Sketches are column expressions: they read no other column, give
+    repeated rows the same value, and add nothing to an empty table.
     """
 
     k: int = 128

@@ -80,7 +80,10 @@ def segments(text: Column, model: LanguageModel) -> Column:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row, also those with null or repeated ids."""
+    """``(doc_id, lang_pred, score)`` for every row, also those with null or repeated ids.
+
+    Very long texts are labelled to their end, other columns are not read, and no rows give none.
+    """
     predicted = documents.select("doc_id", prediction(F.col("text"), model).alias("found"))
     return predicted.select("doc_id", "found.*")
 
@@ -88,7 +91,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     """The rows, unchanged, in which one language has at least ``min_score`` of the words.
 
-    Texts without a letter always go. A model that knows no language rejects no others.
+    Texts without a letter always go. A model that knows no language rejects no others. All columns
+    stay, whatever they are called, and no rows give none.
     """
     lettered = documents.where(F.col("text").cast("string").rlike(r"\p{L}"))
     if not model.languages:

@@ -128,6 +128,7 @@ class Mix:
     size; what it cannot give is shared among the others. Documents are taken whole, so a source
     misses its target by at most half of one. A null source is a source of its own. Rows with the
     same id, null included, all count and are taken together. An empty table gives an empty mix.
+    Very long texts are counted whole, and other columns pass through, whatever they are called.
     """
 
     def __init__(

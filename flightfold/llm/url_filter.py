@@ -103,6 +103,7 @@ def judge_urls(
     covers its host and all subdomains. The longest fitting rule wins; on a tie the longer host, and
     then block. If none fits, the rule is null and the verdict is ``default``. Null and repeated ids
     pass through. ``stacked_rules`` bounds a domain's rules on the stack, and changes no verdict.
+    Very long urls are judged whole, other columns are not read, and no pages give no rows.
     """
     rules, is_crowded = _parsed(rules), f"size(slot.rules) = {stacked_rules}"
     domains = stash(

@@ -4,8 +4,8 @@ from collections import Counter
 from random import Random
 
 import corpus_pipeline
-from tests.compare import rows
-from tests.llm.corpus import COLUMNS, prose, stored
+from tests.compare import rows, values
+from tests.llm.corpus import COLUMNS, frame, prose, stored
 
 
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
@@ -47,5 +47,18 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert ids([piece for piece in packed if piece["start"] == 0]) == ids(mixed)
 
 
+def test_clashing_columns_and_endless_white_space_pass_through(spark):
+    chance = Random(0)
+    listed = [(n, prose(chance, 40), "aa", "one") for n in range(6)]
+    endless = prose(chance, 20) + "\n" * 1_000_000 + prose(chance, 20)
+    docs = given = frame(spark, "documents", [*listed, (6, endless, "aa", "one")])
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        assert set(values(docs.drop(*COLUMNS["documents"]))[0]) == {"extra"}
+        docs = corpus_pipeline.materialize(stage(spark, docs, ""))
+    tokens = dict(values(docs, "doc_id", "doc_tokens"))
+    assert list(tokens) == list(range(7)) and tokens[6] > 500_000
+
+
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(tmp_path, "documents", [])).isEmpty()
