@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet in the
 shared folder and read back, so a lost executor never costs more than part of one stage.
+
+Every stage reads very long texts whole, and gives no rows for none. Further columns, whatever they
+are called, change no decision and pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
