@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold import defaults
 from flightfold.audits.deliveries import freshness
+from flightfold.audits.export_archive import reconcile_archive
 from flightfold.catalog import find_queries
 from flightfold.feeds import FEEDS, SLOT, Feed
-from flightfold.jobs import exports, file_upkeep, imports, ledgers, table_upkeep
+from flightfold.jobs import exports, file_upkeep, imports, intake, ledgers, repairs, table_upkeep
 from flightfold.plans.marks import BEGINNING
 from flightfold.session import build_session
-from flightfold.sources.file_store import receive_deliveries, receive_files
+from flightfold.sources.file_store import receive_files
 from flightfold.storage.csv_export import Destination
 from flightfold.storage.warehouse import Warehouse
 from flightfold.streaming.chain import run_chain
@@ -42,12 +43,17 @@ def _receive(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"{received} entries received")
 
 
+def _look(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take the newly complete files of a landing directory into a feed's inbox."""
+    intake.receive_deliveries(warehouse, options.directory, _FEEDS[options.feed], options.at)
+
+
 def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a feed's waiting files and schedule their rows."""
     feed = _FEEDS[options.feed]
     feed = replace(feed, inbox=options.inbox or feed.inbox, archive=options.archive or feed.archive)
     if options.directory:
-        receive_deliveries(warehouse, options.directory, feed.inbox)
+        intake.receive_deliveries(warehouse, options.directory, feed, options.at)
     run = imports.import_slots if feed.code == SLOT.code else imports.import_status
     run(warehouse, options.at, feed, options.stop_at_failure)
 
@@ -98,7 +104,27 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _housekeeping(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Delete the rows dated before a day from the raw tables and the log."""
-    _deliver(table_upkeep.delete_old_rows(warehouse, options.retain), options)
+    report = table_upkeep.delete_old_rows(warehouse, options.retain, options.recheck_links)
+    _deliver(report, options)
+
+
+def _roll_back(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take faulty deliveries out again, and send the consumer corrections and retractions."""
+    faulty = repairs.Deliveries(options.slot_dates, options.sent_between)
+    destination = Destination(options.output, options.archive)
+    _deliver(repairs.roll_back(warehouse, faulty, destination, options.at), options)
+
+
+def _rebuild_log(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rebuild the log from the raw tables, keeping the history that they no longer hold."""
+    _deliver(repairs.rebuild_log(warehouse, options.at).report, options)
+
+
+def _reconcile(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Compare the archived exports with the log, and show the voyages to send again."""
+    result = reconcile_archive(warehouse, options.archive)
+    print("dates to export again:", *result.resend_dates)
+    _deliver(result.findings.where("finding != 'current'"), options)
 
 
 def _remove_repeats(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -124,10 +150,11 @@ def _recover_marks(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _retention(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Apply the retention rules to the file store."""
     today = options.at.astimezone(timezone.utc).date()
-    run = file_upkeep.apply_retention(
-        warehouse, today, options.rules, options.delimiter, options.dry_run, options.strict
-    )
-    _deliver(run.plan, options)
+    arguments = warehouse, today, options.rules, options.delimiter, options.dry_run, options.strict
+    if options.trees or options.root:
+        _deliver(file_upkeep.apply_tree_retention(*arguments, options.root).plan, options)
+    else:
+        _deliver(file_upkeep.apply_retention(*arguments).plan, options)
 
 
 def _age_sweep(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -204,6 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="for example inbox/slot, remote/status or logs")
     sub.add_argument("--without-text", action="store_true", help="list the files, do not read them")
 
+    sub = command(_look)
+    sub.add_argument("feed", choices=_FEEDS)
+    sub.add_argument("directory")
+
     sub = command(_import)
     sub.add_argument("feed", choices=_FEEDS)
     sub.add_argument("--directory", help="real directory whose new files enter the inbox first")
@@ -212,7 +243,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop-at-failure", action="store_true")
 
     export, cycle, stream = map(command, (_export, _cycle, _stream))
-    for sub in (export, cycle, stream):
+    roll_back = command(_roll_back, gives_rows=True)
+    roll_back.add_argument("--slot-dates", nargs="+", type=date.fromisoformat, default=())
+    roll_back.add_argument("--sent-between", nargs=2, type=_moment, metavar=("FROM", "BEFORE"))
+    for sub in (export, cycle, stream, roll_back):
         sub.add_argument("output", help="directory that the consumer watches")
         sub.add_argument("--archive", help="directory that keeps a copy")
     for sub in (export, cycle):
@@ -231,16 +265,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill).add_argument("feed", choices=_FEEDS)
     for run in (_merge, _remove_repeats, _compact_log, _pack, _unused_folders):
         command(run)
-    command(_recover_marks, gives_rows=True)
+    for run in (_recover_marks, _rebuild_log):
+        command(run, gives_rows=True)
+    command(_reconcile, gives_rows=True).add_argument("archive", help="directory of past exports")
 
     sub = command(_housekeeping, gives_rows=True)
     sub.add_argument("--retain", required=True, type=date.fromisoformat, help="oldest day to keep")
+    sub.add_argument("--recheck-links", action="store_true", help="look for orphans everywhere")
 
     sub = command(_retention, gives_rows=True)
     sub.add_argument("--rules", help="rule file (default: the retention_rules table)")
     sub.add_argument("--delimiter", default="|")
     sub.add_argument("--dry-run", action="store_true")
     sub.add_argument("--strict", action="store_true")
+    sub.add_argument("--trees", action="store_true", help="run rule after rule over whole trees")
+    sub.add_argument("--root", help="real directory whose trees to list for that")
 
     sub = command(_age_sweep, gives_rows=True)
     sub.add_argument("--days", type=int, default=file_upkeep.ARCHIVE_DAYS)

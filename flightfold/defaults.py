@@ -1,7 +1,7 @@
 """The dates that the ``(spark, location)`` entry points assume when the caller names none.
 
-Nothing in the library reads the wall clock, so every result can be reproduced. Scheduled runs
-pass their own values; the command line passes the current time.
+Only streams read the wall clock, to note when files and flights came, so every result can be
+reproduced. Scheduled runs pass their own values; the command line passes the current time.
 """
 
 from datetime import date, datetime, timezone
@@ -20,6 +20,11 @@ CYCLE_EXPORT_MARK = utc(2024, 3, 30)
 BACKDATED_DATES = (date(2024, 1, 1), date(2024, 3, 10), date(2024, 3, 20), date(2024, 3, 29))
 PAST_MOMENTS = (utc(2024, 3, 8, 12), utc(2024, 3, 15, 12), utc(2024, 3, 22, 12))
 
+LOOK_TIMES = (*(utc(2024, 4, day, hour) for day in (7, 8) for hour in (0, 12)), NOW)
+
+FAULTY_FILE_DATES = (date(2024, 3, 28), date(2024, 3, 29))
+FAULTY_PERIOD = (utc(2024, 3, 29, 6), utc(2024, 3, 29, 12))
+
 RETAIN_FROM = date(2024, 3, 15)
 FIRST_FRESHNESS_CHECK = utc(2024, 3, 1)
 OUTLOOK_FROM = utc(2024, 3, 30)

@@ -58,9 +58,14 @@ class Feed:
         """The date, or date and time, digits of the name."""
         return f"replace({self._name_part(2)}, '_', '')"
 
+    @property
+    def name_day(self) -> str:
+        """The stamp's first eight digits, whether or not they are a date."""
+        return f"left({self.name_stamp}, 8)"
+
     @property
     def file_date(self) -> str:
-        return read_date(f"left({self.name_stamp}, 8)", separator="")
+        return read_date(self.name_day, separator="")
 
     @property
     def file_type(self) -> str:

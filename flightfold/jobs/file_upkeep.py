@@ -5,23 +5,27 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightfold import defaults
 from flightfold.feeds import STATUS
-from flightfold.functions.sql import union_all
+from flightfold.functions.sql import named, union_all
+from flightfold.plans import tree_retention
 from flightfold.plans.retention import (
     IS_ACTIONED,
     IS_ERROR,
     action_plan,
+    active_rules,
     aged_files,
     listing_changes,
     sightings,
 )
+from flightfold.schemas import ENTRIES
 from flightfold.session import concurrently
-from flightfold.sources.file_store import ENTRY_KEY, move_entries
+from flightfold.sources.file_store import ENTRY_KEY, list_directory, move_entries
 from flightfold.sources.retention_rules import parse_rules, read_rule_file
-from flightfold.storage.scratch import stash
-from flightfold.storage.tables import Transaction
+from flightfold.storage.scratch import Saved, stash
+from flightfold.storage.tables import Snapshot, Transaction
 from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 log = logging.getLogger(__name__)
@@ -30,7 +34,7 @@ ARCHIVE_DAYS = 90
 
 
 class RetentionError(RuntimeError):
-    """A strict run met a malformed rule, an unknown action or an entry it could not date."""
+    """A strict run met a malformed rule, an unknown or blocked action or an undatable entry."""
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,14 @@ class RetentionRun:
     error_count: int
 
 
+@dataclass(frozen=True)
+class TreeRetentionRun(RetentionRun):
+    """Also the totals of each rule, and the whole ``listing`` as the actions leave it."""
+
+    per_rule: DataFrame
+    listing: DataFrame
+
+
 def _carry_out(tables: Transaction, changes: DataFrame) -> None:
     """Change the listing, and let the archived texts follow their entries."""
     move_entries(tables, changes)
@@ -55,6 +67,23 @@ def _carry_out(tables: Transaction, changes: DataFrame) -> None:
         tables.append("archived_files", relocated.select(*texts.columns))
 
 
+def _read_rules(tables: Snapshot, rule_file: str | None, delimiter: str) -> DataFrame:
+    lines = read_rule_file(tables.spark, rule_file) if rule_file else tables.read("retention_rules")
+    return parse_rules(lines, delimiter)
+
+
+def _store_errors(tables: Transaction, rules: DataFrame, failed: DataFrame, strict: bool) -> Saved:
+    malformed = rules.where("rule_state = 'malformed'").selectExpr("line_no", "rule_state AS error")
+    problems = union_all([failed.selectExpr("line_no", "outcome AS error", *ENTRY_KEY), malformed])
+    errors = tables.overwrite("retention_errors", problems)
+    if errors.count and strict:
+        first = errors.rows.orderBy("line_no", "file_name").first()
+        raise RetentionError(f"{errors.count} retention errors, the first: {first.asDict()}")
+    if errors.count:
+        log.error("%d retention errors; see the table retention_errors", errors.count)
+    return errors
+
+
 def apply_retention(
     warehouse: Warehouse,
     today: date,
@@ -70,36 +99,77 @@ def apply_retention(
     """
     spark = warehouse.spark
     with warehouse.transaction("retention") as tables:
-        lines = read_rule_file(spark, rule_file) if rule_file else tables.read("retention_rules")
-        rules, listing = parse_rules(lines, delimiter), tables.read("stored_files")
+        rules, listing = _read_rules(tables, rule_file, delimiter), tables.read("stored_files")
         due = stash(
-            sightings(listing, rules, today).where("outcome IS NOT NULL"),
+            sightings(listing, active_rules(rules), today).where("outcome IS NOT NULL"),
             actioned=f"count_if({IS_ACTIONED})",
         )
-        problems = union_all(
-            [
-                due.rows.where(IS_ERROR).selectExpr("line_no", "outcome AS error", *ENTRY_KEY),
-                rules.where("rule_state = 'malformed'").selectExpr(
-                    "line_no", "rule_state AS error"
-                ),
-            ]
-        )
         plan, errors = concurrently(
             spark,
             lambda: tables.overwrite("retention_plan", action_plan(due.rows)),
-            lambda: tables.overwrite("retention_errors", problems),
+            lambda: _store_errors(tables, rules, due.rows.where(IS_ERROR), strict),
         )
-        if errors.count and strict:
-            first = errors.rows.orderBy("line_no", "file_name").first()
-            raise RetentionError(f"{errors.count} retention errors, the first: {first.asDict()}")
-        if errors.count:
-            log.error("%d retention errors; see the table retention_errors", errors.count)
         if not dry_run:
             _carry_out(tables, listing_changes(listing, due.rows))
     log.info("%d entries %s", due.totals["actioned"], "are due" if dry_run else "actioned")
     return RetentionRun(plan.rows, errors.rows, due.totals["actioned"], errors.count)
 
 
+def _store_trees(tables: Transaction, outcome: DataFrame) -> None:
+    """Write the changed entries back, each to its own table.
+
+    An entry that leaves ``stored_files`` takes along the one that it hid in ``nested_files``.
+    """
+    changes = outcome.where("NOT (folder <=> previous_folder)").select(
+        *(name for name in ENTRIES if name != "folder"),
+        *named(folder="previous_folder", target_folder="folder", is_nested="is_nested"),
+    )
+    nested = changes.withColumn("target_folder", F.expr("IF(is_nested, target_folder, NULL)"))
+    concurrently(
+        tables.spark,
+        lambda: _carry_out(tables, changes.where("NOT is_nested")),
+        lambda: move_entries(tables, nested, "nested_files"),
+    )
+
+
+def apply_tree_retention(
+    warehouse: Warehouse,
+    today: date,
+    rule_file: str | None = None,
+    delimiter: str = "|",
+    dry_run: bool = False,
+    strict: bool = False,
+    root: str | None = None,
+) -> TreeRetentionRun:
+    """``apply_retention`` over whole folder trees, each rule taking up where the last left off.
+
+    The store is ``stored_files`` plus the other paths of ``nested_files``. Given a real ``root``
+    folder, its listing takes the place of the latter. The plan goes to ``tree_retention_plan``, and
+    unless it is a dry run, both listings change with it. No real file is moved or deleted.
+    """
+    spark = warehouse.spark
+    with warehouse.transaction("retention") as tables:
+        rules = _read_rules(tables, rule_file, delimiter)
+        nested = list_directory(spark, root) if root else tables.read("nested_files")
+        store = tree_retention.whole_store(tables.read("stored_files"), nested)
+        decisions, outcome = tree_retention.run_rules(store, active_rules(rules), today)
+        totals = tree_retention.rule_totals(decisions, rules)
+        plan, errors, per_rule = concurrently(
+            spark,
+            lambda: tables.overwrite("tree_retention_plan", decisions),
+            lambda: _store_errors(tables, rules, decisions.where(f"NOT {IS_ACTIONED}"), strict),
+            lambda: tables.overwrite("tree_retention_totals", totals, actioned="sum(actioned)"),
+        )
+        if root and not dry_run:
+            tables.overwrite("nested_files", nested.select(*ENTRIES))
+        if not dry_run:
+            _store_trees(tables, outcome)
+    actioned = per_rule.totals["actioned"] or 0
+    log.info("%d entries %s", actioned, "are due" if dry_run else "actioned")
+    listing = outcome.where("folder IS NOT NULL").drop("is_nested")
+    return TreeRetentionRun(plan.rows, errors.rows, actioned, errors.count, per_rule.rows, listing)
+
+
 def list_aged_files(
     warehouse: Warehouse, now: datetime, folder: str = STATUS.archive, days: int = ARCHIVE_DAYS
 ) -> DataFrame:
@@ -133,3 +203,17 @@ def retained_files(spark: SparkSession, location: str, today: date = defaults.TO
     warehouse = trial_warehouse(spark, location)
     apply_retention(warehouse, today)
     return warehouse.read("stored_files").drop("file_text")
+
+
+def folder_tree_retention(
+    spark: SparkSession, location: str, today: date = defaults.TODAY
+) -> DataFrame:
+    """What each action on a folder tree takes along, and which moves find their name taken."""
+    return apply_tree_retention(trial_warehouse(spark, location), today, dry_run=True).plan
+
+
+def retained_tree_listing(
+    spark: SparkSession, location: str, today: date = defaults.TODAY
+) -> DataFrame:
+    """Every entry of the whole store after a retention run, with the folder that it was in."""
+    return apply_tree_retention(trial_warehouse(spark, location), today).listing

@@ -2,90 +2,115 @@
 
 import logging
 from collections import Counter
-from datetime import date, datetime, time, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightfold import defaults
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.sql import literal, local_rows, named, union_all
-from flightfold.operators.joins import with_group_aggregates
+from flightfold.operators.joins import (
+    broadcast_if_small,
+    lookup,
+    splittable_join,
+    with_group_aggregates,
+)
 from flightfold.plans import marks
 from flightfold.plans.history import compacted
 from flightfold.plans.schedule import slot_backlog, status_backlog
+from flightfold.plans.update_index import refresh_index
 from flightfold.plans.voyages import changed_since
-from flightfold.schemas import columns
+from flightfold.schemas import FLIGHT_LINKS, columns
 from flightfold.session import concurrently
 from flightfold.sources.codes import CodeLists
-from flightfold.storage.layouts import PARTITION, sent_day_layout
+from flightfold.storage.footers import Bounds, expiry_bounds
+from flightfold.storage.layouts import (
+    BY_FLIGHT,
+    EXPIRY,
+    FLIGHT_EXPIRY,
+    LAYOUTS,
+    NEVER,
+    PARTITION,
+    UNCHECKED,
+)
 from flightfold.storage.paths import SharedPath
-from flightfold.storage.scratch import materialize
-from flightfold.storage.tables import partition_of
+from flightfold.storage.scratch import Saved, materialize
+from flightfold.storage.tables import Snapshot, Transaction, partition_of
 from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 log = logging.getLogger(__name__)
 
-# The status tables, each with the column that holds the flight id.
-FLIGHT_LINKS = {
-    "status_flights": "flight_id",
-    "status_carriers": "carrier_flight_id",
-    "status_legs": "leg_flight_id",
-}
-
-# The tables whose rows expire by a date of their own, each with the column that holds it.
-DATED_BY = {
-    "slot_rows": "slot_date",
-    "schedule_log": "flight_date",
-    "status_flights": "flight_sent_datetime",
-}
+_EXPIRING = ("slot_rows", "schedule_log", *FLIGHT_LINKS)
+_FOLLOW_THEIR_FLIGHT = ("status_carriers", "status_legs")
+_EPOCH = date(1970, 1, 1)
 
 _HOUSEKEEPING_REPORT = columns(
     "table_name, rows_before bigint, rows_deleted bigint, rows_kept bigint, oldest_kept date"
 )
 
 
-def _flag_expired(rows: DataFrame, name: str, oldest: date, flights: DataFrame) -> DataFrame:
-    """Add the ``deciding_date`` to rows of the named table, and whether they are ``doomed``."""
-    if name in DATED_BY:
-        day = f"date({DATED_BY[name]})"
-        expired = f"({day} < {literal(oldest)}) IS TRUE"
-        return rows.select("*", *named(deciding_date=day, doomed=expired))
-    link = FLIGHT_LINKS[name]
-    parents = (
-        _flag_expired(flights, "status_flights", oldest, flights)
-        .where("NOT doomed")
-        .selectExpr(f"flight_id AS {link}", "deciding_date", "true AS has_parent")
+def _with_expiry_of_flights(
+    rows: DataFrame, link: str, folders: Sequence[str], tables: Snapshot
+) -> DataFrame:
+    """Those carriers or legs of some folders that have a flight, in the same id ranges."""
+    ranges = set(map(partition_of, folders))
+    flights = tables.read("status_flights", None if None in ranges else ranges)
+    parents = flights.selectExpr(f"flight_id AS {link}", f"{FLIGHT_EXPIRY} AS {EXPIRY}")
+    return splittable_join(rows.drop(EXPIRY), broadcast_if_small(parents), [link])
+
+
+def _expire(tables: Transaction, before: Snapshot, name: str, oldest: date, recheck: bool) -> tuple:
+    """Delete one table's old rows, and return its line of the report."""
+    first_day, folders = (oldest - _EPOCH).days, before.folders(name)
+    bounds = expiry_bounds(tables.spark, folders)
+    stored = sum(it.rows for it in bounds.values())
+    if name in _FOLLOW_THEIR_FLIGHT:
+        ranges = before.partitions("status_flights")
+        bounds = {
+            folder: it
+            for folder, it in bounds.items()
+            if not recheck and it.first_day != UNCHECKED and partition_of(folder) in ranges
+        }
+    unknown = [folder for folder in folders if folder not in bounds]
+    boundary = [folder for folder, it in bounds.items() if it.first_day < first_day <= it.last_day]
+    kept = [it for it in bounds.values() if it.first_day >= first_day]
+    tables.clear(name, [folder for folder, it in bounds.items() if it.last_day < first_day])
+
+    def unexpired(rows: DataFrame) -> DataFrame:
+        if name not in _FOLLOW_THEIR_FLIGHT:
+            rows = rows.withColumn(EXPIRY, F.expr(LAYOUTS[name].expiry))
+        elif unknown:
+            rows = _with_expiry_of_flights(rows, FLIGHT_LINKS[name], unknown + boundary, before)
+        return rows.where(f"{EXPIRY} >= {first_day}")
+
+    rest, unpartitioned = concurrently(
+        tables.spark,
+        lambda: tables.rewrite(name, unknown + boundary, unexpired, first=f"min({EXPIRY})"),
+        lambda: before.read(name, partitions=()).count() if before.folders(name, ()) else 0,
     )
-    with_flight = f"{sent_day_layout('deciding_date').partition} AS {PARTITION}"
-    children = rows.drop(PARTITION).join(parents, link, "left")
-    return children.selectExpr("*", "has_parent IS NULL AS doomed", with_flight)
+    if rest and rest.count:
+        kept.append(Bounds(rest.count, rest.totals["first"], NEVER))
+    stored, left = stored + unpartitioned, sum(it.rows for it in kept)
+    log.info("%s: %d of %d rows deleted", name, stored - left, stored)
+    days = (_EPOCH + timedelta(it.first_day) for it in kept if it.first_day != NEVER)
+    return name, stored, stored - left, left, min(days, default=None)
 
 
-def delete_old_rows(warehouse: Warehouse, oldest: date) -> DataFrame:
+def delete_old_rows(warehouse: Warehouse, oldest: date, recheck_links: bool = False) -> DataFrame:
     """Delete what is dated before ``oldest`` from the raw tables and the log; report per table.
 
-    Undated rows stay. Carriers and legs stay only with their flight. Expired partitions are
-    dropped whole, and those with nothing to delete are not written.
+    Undated rows stay. Parquet footers say which folders go whole and which stay whole, so only
+    those on the boundary are read. Carriers and legs stay only with their flight, whose date a load
+    stores with them. Those that came any other way are joined to the flights once, and all are
+    with ``recheck_links``, which is for when flights were deleted by hand.
     """
-    with warehouse.transaction("housekeeping") as tables:
-        flights = tables.read("status_flights")
-
-        def clean(name: str) -> tuple:
-            folders = tables.delete(
-                name,
-                lambda rows: _flag_expired(rows, name, oldest, flights),
-                decided_by=[DATED_BY.get(name) or FLIGHT_LINKS[name]],
-                oldest="min(IF(doomed, NULL, deciding_date))",
-            )
-            stored, deleted = sum(f.stored for f in folders), sum(f.deleted for f in folders)
-            log.info("%s: %d of %d rows deleted", name, deleted, stored)
-            oldest_kept = min((f.oldest for f in folders if f.oldest), default=None)
-            return name, stored, deleted, stored - deleted, oldest_kept
-
-        cleanings = (partial(clean, name) for name in DATED_BY | FLIGHT_LINKS)
-        report = concurrently(tables.spark, *cleanings)
-        rows = local_rows(tables.spark, _HOUSEKEEPING_REPORT, report)
+    with warehouse.transaction(marks.REMOVER) as tables:
+        before = tables.frozen()
+        steps = (partial(_expire, tables, before, it, oldest, recheck_links) for it in _EXPIRING)
+        rows = local_rows(tables.spark, _HOUSEKEEPING_REPORT, concurrently(tables.spark, *steps))
         return tables.overwrite("housekeeping_report", rows).rows
 
 
@@ -115,24 +140,31 @@ def repeated_flights(flights: DataFrame, carriers: DataFrame, legs: DataFrame) -
     )
 
 
+def delete_flights(tables: Transaction, flights: Saved) -> None:
+    """Delete some flights, whose totals list their id ``ranges``, with their carriers and legs."""
+
+    def remove(name: str, link: str) -> None:
+        doomed = flights.rows.selectExpr(f"flight_id AS {link}", "true AS doomed")
+        flag = partial(lookup, other=broadcast_if_small(doomed), keys=[link])
+        tables.delete(name, flag, [link], flights.totals["ranges"])
+
+    if flights.count:
+        concurrently(tables.spark, *(partial(remove, *link) for link in FLIGHT_LINKS.items()))
+
+
 def remove_repeated_flights(warehouse: Warehouse) -> DataFrame:
     """Delete flights that a retried or re-sent file stored again, with their carriers and legs."""
     with warehouse.transaction(STATUS.loader, STATUS.scheduler) as tables:
-        copies = tables.append("removed_flights", repeated_flights(*map(tables.read, FLIGHT_LINKS)))
-
-        def remove(name: str, link: str) -> None:
-            doomed = copies.rows.selectExpr(f"flight_id AS {link}", "true AS doomed")
-            tables.delete(name, lambda rows: rows.join(doomed, link, "left"), [link])
-
-        if copies.count:
-            concurrently(tables.spark, *(partial(remove, *link) for link in FLIGHT_LINKS.items()))
+        repeated = repeated_flights(*map(tables.read, FLIGHT_LINKS))
+        copies = tables.append("removed_flights", repeated, ranges=BY_FLIGHT.partitions)
+        delete_flights(tables, copies)
     log.info("%d repeated flights removed", copies.count)
     return copies.rows
 
 
 def compact_log(warehouse: Warehouse) -> DataFrame:
     """Shrink the log to the rows that voyage states rest on; rows without a key are set aside."""
-    with warehouse.transaction() as tables:
+    with warehouse.transaction(marks.REMOVER) as tables:
         schedule = tables.read("schedule_log")
         kept, keyless = concurrently(
             tables.spark,
@@ -155,6 +187,8 @@ def pack_tables(warehouse: Warehouse, below_bytes: int = 128 * 2**20) -> None:
             scattered = [folder for folder in small if pieces[partition_of(folder)] > 1]
             tables.rewrite(name, scattered, lambda rows: rows.hint("rebalance", PARTITION))
         log.info("%s: %d folders packed", name, len(scattered))
+    with warehouse.transaction() as tables:
+        refresh_index(tables)
 
 
 def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGINNING) -> DataFrame:
@@ -164,12 +198,14 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
     next export will leave it.
     """
     with warehouse.transaction(SLOT.scheduler, STATUS.scheduler, marks.EXPORT_WRITER) as tables:
-        cutoff, status_mark, export_mark = concurrently(
+        export_mark = marks.export_mark(tables, first_export_mark)
+        progress, status_mark = concurrently(
             tables.spark,
-            lambda: marks.slot_cutoff(tables),
-            lambda: marks.newest_logged_status(tables),
-            lambda: marks.export_mark(tables, first_export_mark),
+            lambda: marks.SlotProgress.recover(tables),
+            lambda: marks.recover_status_mark(tables),
         )
+        progress.store(tables)
+        cutoff = progress.cutoff
         changed = changed_since(tables.read("schedule_log"), CodeLists.read(tables), export_mark)
         waiting = union_all(
             [
@@ -192,7 +228,6 @@ def recover_marks(warehouse: Warehouse, first_export_mark: datetime = marks.BEGI
         )
         recovered = {
             SLOT.code: datetime.combine(cutoff, time(), timezone.utc),
-            STATUS.code: status_mark,
             marks.EXPORT_SOURCE: export_mark,
         }
         marks.store_marks(tables, recovered)

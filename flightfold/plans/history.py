@@ -1,6 +1,6 @@
 """How voyages came to their state: past states, field changes, versions and log compaction."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +135,25 @@ def delta_since(tables: Snapshot, mark: datetime) -> DataFrame:
     )
 
 
+def states_around(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each voyage's ``old`` and ``new`` state, from rows that say ``in_old`` and ``in_new``.
+
+    A state is a struct of the fields and the number of ``log_rows``, or null if there are none.
+    """
+    sides = "array_compact(array(IF(in_old, 'old', NULL), IF(in_new, 'new', NULL)))"
+    dealt = rows.selectExpr("*", f"explode({sides}) AS side")
+    state = f"struct(log_rows, {', '.join(fields)})"
+    both = {side: f"first({state}) FILTER (WHERE side = '{side}')" for side in ("old", "new")}
+    states = fold_voyages(dealt, fields, per=["side"], log_rows="count(1)")
+    return states.groupBy("voyageid").agg(*named(**both))
+
+
+def fields_where(condition: str, fields: Iterable[str]) -> str:
+    """The sorted, comma-separated names of the fields that meet a condition on ``{field}``."""
+    names = (f"IF({condition.format(field=it)}, '{it}', NULL)" for it in sorted(fields))
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 def compacted(log: DataFrame) -> DataFrame:
     """The distinct rows that are the last to fill some column of their voyage.
 

@@ -9,7 +9,7 @@ from flightfold.feeds import FEEDS, IS_MARKER, MARKED_NAME, SLOT, STATUS_LOADED_
 from flightfold.functions.sql import literal, named, union_all
 from flightfold.operators.joins import rows_of_keys
 from flightfold.operators.ordered import Ordered, before
-from flightfold.sources.file_store import files_in
+from flightfold.sources.file_store import ENTRY_KEY, files_in
 from flightfold.storage.layouts import OTHER, SLOT_NAME_DAY, Layout, ledger_layout
 from flightfold.storage.scratch import stash
 from flightfold.storage.tables import Snapshot
@@ -73,23 +73,36 @@ def complete_files(listing: DataFrame, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class Intake:
-    """The complete ``files`` with their text, their total size, and the names ``loaded`` before."""
+    """The complete ``files`` with their text, their total size, and the names ``loaded`` before.
+
+    Files that are too large to have a text are given by their real locations, as ``in_place``.
+    """
 
     files: DataFrame
     total_bytes: int
     loaded: DataFrame
+    in_place: list[str]
 
     @classmethod
     def of(cls, tables: Snapshot, listing: DataFrame, feed: Feed) -> "Intake":
         """Choose by names alone, so that the text is read once and need not be shuffled."""
+        complete = with_locations(tables, complete_files(listing, feed))
+        size = f"least(greatest(size_bytes, 0), {2**31})"
         names = stash(
-            complete_files(listing, feed).select("file_name", "size_bytes"),
-            size=f"coalesce(sum(least(greatest(size_bytes, 0), {2**31})), 0)",
+            complete.select("file_name", "size_bytes", "location"),
+            size=f"coalesce(sum(IF(location IS NULL, {size}, 0)), 0)",
             partitions=record_partitions(feed),
+            in_place="collect_set(location)",
         )
-        files = rows_of_keys(files_in(listing, feed.inbox), names.rows, "file_name")
+        held = names.rows.where("location IS NULL")
+        files = rows_of_keys(files_in(listing, feed.inbox), held, "file_name")
         loaded = loaded_names(tables, feed, names.totals["partitions"])
-        return cls(files, names.totals["size"], loaded)
+        return cls(files, names.totals["size"], loaded, sorted(names.totals["in_place"]))
+
+
+def with_locations(tables: Snapshot, files: DataFrame) -> DataFrame:
+    """Add the real ``location`` of the files whose text the store does not hold."""
+    return files.join(tables.read("files_in_place"), [*ENTRY_KEY, "modified_at"], "left")
 
 
 def run_order(

@@ -10,7 +10,9 @@ from datetime import date, datetime, timezone
 from flightfold.defaults import utc
 from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.sql import local_rows, union_all
+from flightfold.functions.times import date_digits
 from flightfold.schemas import TABLES
+from flightfold.storage.layouts import OTHER
 from flightfold.storage.tables import Snapshot, Transaction
 
 # The mark of a feed that has never delivered.
@@ -20,7 +22,17 @@ BEGINNING = utc(2015, 1, 1)
 EXPORT_SOURCE = "S"
 EXPORT_WRITER = "export"
 
+# The writer name of every job that takes rows out of the raw slot table, staging or the log.
+REMOVER = "row removal"
+
+# Status ids up to this counter came with the tables, and later ones from loads.
+GIVEN_STATUS_IDS = "last given status id"
+
+# No flight with an id below this counter was sent after the status mark.
+_LOWEST_WAITING = "lowest waiting flight id"
+
 _PROGRESS_COUNTERS = ("last scheduled slot id", "slot cut-off day", "highest scheduled slot id")
+_REMOVALS_SEEN = "row removals before the slot cut-off"
 _NO_ID = -(2**63)
 
 
@@ -83,9 +95,18 @@ class SlotProgress:
 
     @classmethod
     def read(cls, tables: Snapshot) -> "SlotProgress":
-        if _PROGRESS_COUNTERS[0] in tables.counters:
-            last_id, day, highest_id = map(tables.counters.get, _PROGRESS_COUNTERS)
-            return cls(last_id, date.fromordinal(day), highest_id)
+        """What the last run noted, unless a job has since removed the rows that it rests on."""
+        counters = tables.counters
+        if _PROGRESS_COUNTERS[0] in counters:
+            last_id, day, highest_id = map(counters.get, _PROGRESS_COUNTERS)
+            noted = cls(last_id, date.fromordinal(day), highest_id)
+            if counters.get(_REMOVALS_SEEN, 0) == counters.get(REMOVER, 0) or noted._holds(tables):
+                return noted
+        return cls.recover(tables)
+
+    @classmethod
+    def recover(cls, tables: Snapshot) -> "SlotProgress":
+        """Work it out from the whole tables."""
         scheduled = union_all([tables.read("schedule_log"), tables.read("slot_staging")])
         [(last_id, highest_id)] = scheduled.selectExpr(
             f"coalesce(max(IF(feed = '{SLOT.code}', slot_id, NULL)), {_NO_ID}L)",
@@ -94,11 +115,23 @@ class SlotProgress:
         line = tables.read("slot_rows").where(f"slot_id = {last_id}").select("file_date").collect()
         return cls(last_id, line[0].file_date if line else BEGINNING.date(), highest_id)
 
-    def advance(self, tables: Transaction, slot_id: int, file_date: date) -> None:
-        """Note the line with the greatest id among those that a run has just scheduled."""
+    def _holds(self, tables: Snapshot) -> bool:
+        """Whether the last line and a row of it are still where they were put."""
+        is_last = f"slot_id = {self.last_id}"
+        line = tables.read("slot_rows", [f"{self.cutoff:%Y%m%d}", OTHER]).where(is_last)
+        days = [day for (day,) in line.selectExpr(date_digits("slot_date")).collect()]
+        rows = tables.read("schedule_log", [*days, OTHER]).unionByName(tables.read("slot_staging"))
+        return bool(days) and not rows.where(f"{is_last} AND feed = '{SLOT.code}'").isEmpty()
+
+    def advanced(self, slot_id: int, file_date: date) -> "SlotProgress":
+        """After scheduling lines, of which this one has the greatest id."""
         last_id, cutoff = max((self.last_id, self.cutoff), (slot_id, file_date))
-        values = (last_id, cutoff.toordinal(), max(self.highest_id, slot_id))
+        return SlotProgress(last_id, cutoff, max(self.highest_id, slot_id))
+
+    def store(self, tables: Transaction) -> None:
+        values = (self.last_id, self.cutoff.toordinal(), self.highest_id)
         tables.counters.update(zip(_PROGRESS_COUNTERS, values))
+        tables.counters[_REMOVALS_SEEN] = tables.counters.get(REMOVER, 0)
 
 
 def slot_cutoff(tables: Snapshot) -> date:
@@ -118,6 +151,23 @@ def status_mark(tables: Snapshot) -> datetime:
     return stored_marks(tables).get(STATUS.code) or newest_logged_status(tables)
 
 
+def recover_status_mark(tables: Transaction) -> datetime:
+    """Take the mark from the log again. It may fall, so any stored flight may be waiting."""
+    mark = newest_logged_status(tables)
+    store_marks(tables, {STATUS.code: mark})
+    note_lowest_waiting(tables, _NO_ID)
+    return mark
+
+
+def lowest_waiting(tables: Snapshot) -> int:
+    """An id below which no stored flight waits to be scheduled."""
+    return tables.counters.get(_LOWEST_WAITING, _NO_ID)
+
+
+def note_lowest_waiting(tables: Transaction, flight_id: int) -> None:
+    tables.counters[_LOWEST_WAITING] = flight_id
+
+
 def export_mark(tables: Snapshot, first_mark: datetime = BEGINNING) -> datetime:
     """The stored export mark, or ``first_mark`` before the first export."""
     return stored_marks(tables).get(EXPORT_SOURCE, first_mark)

@@ -4,9 +4,10 @@ The rules are a hand-written configuration. They are turned into one expression
 so every pattern is compiled once and the listing is neither joined nor shuffled.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flightfold import defaults
 from flightfold.functions.sql import literal, named, one_of, record
@@ -27,10 +28,15 @@ IS_ERROR = one_of("outcome", ERRORS)
 _RULE_TYPE = "struct<line_no: bigint, action: string, days: int, by_time: boolean, target: string>"
 
 
-def _matching_rules(rules: DataFrame) -> str:
+def active_rules(rules: DataFrame) -> list[Row]:
+    """The active ones of the parsed rules, in line order."""
+    return sorted(rules.where("rule_state = 'active'").collect(), key=lambda rule: rule.line_no)
+
+
+def _matching_rules(rules: Sequence[Row]) -> str:
     """An entry's active rules in line order: those for its folder that match its name's start."""
     matches = [f"CAST(NULL AS {_RULE_TYPE})"]
-    for rule in sorted(rules.where("rule_state = 'active'").collect(), key=lambda r: r.line_no):
+    for rule in rules:
         details = record(
             line_no=f"{rule.line_no}L",
             action=literal(rule.action if rule.action in ACTIONS else "unknown_action"),
@@ -46,7 +52,7 @@ def _matching_rules(rules: DataFrame) -> str:
     return f"array_compact(array({', '.join(matches)}))"
 
 
-def sightings(listing: DataFrame, rules: DataFrame, today: date) -> DataFrame:
+def sightings(listing: DataFrame, rules: Sequence[Row], today: date) -> DataFrame:
     """One row per entry and rule that sees it; ``outcome`` is null if the entry is too young.
 
     An entry is dated by its modification time or by its name, as the rule says. Once a rule has
@@ -133,14 +139,14 @@ def rule_summary(listing: DataFrame, rules: DataFrame, today: date) -> DataFrame
         actioned_bytes=f"sum(IF({IS_ACTIONED}, size_bytes, 0))",
         errors=f"count_if({IS_ERROR})",
     )
-    per_rule = sightings(listing, rules, today).groupBy("line_no").agg(*totals)
+    per_rule = sightings(listing, active_rules(rules), today).groupBy("line_no").agg(*totals)
     return rules.select("line_no", "rule_state").join(per_rule, "line_no", "left").fillna(0)
 
 
 def uncovered_entries(listing: DataFrame, rules: DataFrame) -> DataFrame:
     """Per folder: the entries that no active rule will ever match, and the space they hold."""
     return (
-        listing.selectExpr("*", f"size({_matching_rules(rules)}) = 0 AS is_uncovered")
+        listing.selectExpr("*", f"size({_matching_rules(active_rules(rules))}) = 0 AS is_uncovered")
         .groupBy("folder")
         .agg(
             *named(

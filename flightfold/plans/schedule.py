@@ -10,7 +10,7 @@ from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.identifiers import designator, padded_number, voyage_key
 from flightfold.functions.sql import literal, named
 from flightfold.functions.times import at_time_of_day, utc_date, utc_instant
-from flightfold.operators.joins import splittable_join
+from flightfold.operators.joins import broadcast_if_small, splittable_join
 from flightfold.plans.legs import ALL_TIMES, with_utc_times
 from flightfold.schemas import SCHEDULE
 from flightfold.sources.codes import CodeLists
@@ -182,8 +182,8 @@ def _with_operators(sellers: DataFrame, carriers: DataFrame) -> DataFrame:
         "true AS only_sells",
         f"{designator('carrier_code', 'carrier_flightnumber')} AS operating_flightnumber",
     )
-    paired = splittable_join(sellers, operators, ["flight_id", "only_sells"], "left")
-    return paired.drop("only_sells")
+    keys = ["flight_id", "only_sells"]
+    return splittable_join(sellers, broadcast_if_small(operators), keys, "left").drop("only_sells")
 
 
 def selling_carriers(carriers: DataFrame, codes: CodeLists) -> DataFrame:
@@ -200,10 +200,12 @@ def status_schedule_rows(
 ) -> DataFrame:
     """One schedule row per leg, carrier, end of interest and combination of look-up matches.
 
-    The narrow flight and carrier rows are put together first, so the wide legs are shuffled once.
-    Sellers meet their operators last, so a flight that is not wanted, or has no leg of interest,
-    forms no pairs.
+    The narrow flight and carrier rows are put together first. If they are checked to be small, they
+    are sent to the wide legs, which then never move; otherwise the legs are shuffled once. Sellers
+    meet their operators last, so a flight that is not wanted, or has no leg of interest, forms no
+    pairs.
     """
-    sold_flights = splittable_join(_sellers(carriers, codes), flights, ["flight_id"])
-    movements = leg_movements(sold_flights, legs, codes)
+    sold = splittable_join(_sellers(carriers, codes), broadcast_if_small(flights), ["flight_id"])
+    is_measured = bool(flights.inputFiles() and carriers.inputFiles())
+    movements = leg_movements(broadcast_if_small(sold) if is_measured else sold, legs, codes)
     return as_schedule_rows(_with_operators(movements, carriers), keep)

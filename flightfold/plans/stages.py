@@ -18,6 +18,7 @@ from flightfold.plans import schedule, voyages
 from flightfold.plans.backlog import waiting_lines
 from flightfold.plans.inbox import complete_files, loaded_names
 from flightfold.plans.marks import SlotProgress, status_mark
+from flightfold.plans.update_index import log_updated_on
 from flightfold.schemas import SCHEDULE
 from flightfold.sources.codes import CodeLists
 from flightfold.sources.file_store import ENTRY_KEY
@@ -151,7 +152,7 @@ def voyages_last_changed(
     spark: SparkSession, location: str, dates: Sequence[date] = defaults.BACKDATED_DATES
 ) -> DataFrame:
     """The voyages that a backdated export of the dates would take."""
-    return voyages.last_changed_on(read_table(spark, location, "schedule_log"), dates)
+    return voyages.last_changed_on(log_updated_on(open_tables(spark, location), dates), dates)
 
 
 def voyage_timelines(spark: SparkSession, location: str) -> DataFrame:

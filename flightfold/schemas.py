@@ -15,9 +15,8 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-STORED_FILES = columns(
-    "file_name, folder, is_folder boolean, size_bytes bigint, modified_at timestamp, file_text"
-)
+ENTRIES = columns("file_name, folder, is_folder boolean, size_bytes bigint, modified_at timestamp")
+STORED_FILES = ENTRIES | columns("file_text")
 
 # The fields of a slot line, by position.
 SLOT_FIELDS = columns("""
@@ -95,6 +94,13 @@ STATUS_LEGS = columns("leg_id bigint, leg_flight_id bigint") | {
     name: "timestamp_ntz" if name.endswith("_datetime") else "string" for name in LEG_ATTRIBUTES
 }
 
+# The status tables, each with the column that holds the flight id.
+FLIGHT_LINKS = {
+    "status_flights": "flight_id",
+    "status_carriers": "carrier_flight_id",
+    "status_legs": "leg_flight_id",
+}
+
 # What a voyage's consumer is told, in export order.
 VOYAGE_FACTS = columns("""
     airline_iata, airline_icao, flightnumber, codeshare int, operating_flightnumber,
@@ -154,6 +160,13 @@ STREAM_TABLES: dict[str, Schema] = {
 
 TABLES: dict[str, Schema] = {
     "stored_files": STORED_FILES,
+    "nested_files": ENTRIES,
+    "received_entries": ENTRIES,
+    "received_files": columns("""
+        feed_name, file_name, found_at timestamp, name_day, known_that_day bigint,
+        marked_at timestamp
+    """),
+    "files_in_place": columns("folder, file_name, modified_at timestamp, location"),
     "file_ledger": columns("file_name, ledger, file_status"),
     "retention_rules": columns("line_no bigint, rule_text"),
     "slot_rows": SLOT_ROWS,
@@ -171,7 +184,9 @@ TABLES: dict[str, Schema] = {
     ),
     "marks": columns("source, mark timestamp"),
     "voyages_to_export": columns("voyageid"),
+    "voyages_to_correct": columns("voyageid"),
     "unexported_rows": SCHEDULE,
+    "update_days": columns("update_date date, log_folder"),
     "flight_loads": columns("flight_id bigint, loaded_at timestamp"),
     "export_runs": columns("run_at timestamp, from_mark timestamp, by_mark_alone boolean"),
     **STREAM_TABLES,

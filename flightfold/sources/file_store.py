@@ -4,24 +4,20 @@ Jobs archive, set aside and delete files by changing this listing, in the same c
 they load. Real directories are only ever read.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from flightfold.feeds import IS_MARKER, MARKED_NAME
-from flightfold.functions.sql import literal, local_rows, named, union_all
-from flightfold.session import parallelism
+from flightfold.feeds import IS_MARKER
+from flightfold.functions.sql import literal, named, union_all
+from flightfold.operators.joins import broadcast_if_small
+from flightfold.schemas import ENTRIES
 from flightfold.storage.paths import SharedPath
-from flightfold.storage.scratch import stash
-from flightfold.storage.tables import Snapshot, Transaction
-from flightfold.storage.task_files import file_text, list_entries
+from flightfold.storage.real_files import list_tree, scan_files
+from flightfold.storage.scratch import Saved
+from flightfold.storage.tables import Transaction
 from flightfold.storage.warehouse import Warehouse
 
 ENTRY_KEY = ("folder", "file_name")
 
-RECEIVED = "received_files"
-_ENTRY = (*ENTRY_KEY, "is_folder", "size_bytes", "modified_at", "location")
-
 
 def is_below(folder: str) -> str:
     """True for entries in the folder or any of its subfolders."""
@@ -36,7 +32,7 @@ def files_below(listing: DataFrame, folder: str) -> DataFrame:
     return listing.where(f"NOT is_folder AND {is_below(folder)}")
 
 
-def move_entries(tables: Transaction, entries: DataFrame) -> None:
+def move_entries(tables: Transaction, entries: DataFrame, listing: str = "stored_files") -> None:
     """Move listing entries to their ``target_folder``, or drop those for which it is null.
 
     A moved entry replaces one of the same name; of several that meet, the newest wins.
@@ -50,70 +46,35 @@ def move_entries(tables: Transaction, entries: DataFrame) -> None:
         .agg(*named(arrival=f"max({details}) FILTER (WHERE place = target_folder)"))
         .selectExpr("place AS folder", "file_name", "arrival.*", "arrival IS NULL AS _deleted")
     )
-    tables.upsert("stored_files", changes, ENTRY_KEY)
+    tables.upsert(listing, changes, ENTRY_KEY)
 
 
-def list_directory(
-    spark: SparkSession, directory: str, folder: str, deep: bool = True
-) -> DataFrame:
-    """A real directory as listing entries below ``folder``, each with its real ``location``.
+def list_directory(spark: SparkSession, directory: str, folder: str = "") -> DataFrame:
+    """A real directory tree as listing entries, each with its real ``location``.
 
-    Executors do the listing, one level of subdirectories at a time if it is ``deep``.
+    The directory stands for ``folder``, or else for the whole store.
     """
-    root = str(SharedPath(spark, directory))
-    entries, levels = list_entries(local_rows(spark, {"location": "string"}, [(root,)])), []
-    while deep:
-        level = stash(entries, has_folders="bool_or(is_folder)")
-        entries, deep = level.rows, level.totals["has_folders"]
-        if deep:
-            levels.append(entries)
-            subfolders = entries.where("is_folder").repartition(parallelism(spark), "location")
-            entries = list_entries(subfolders)
-    in_store = f"concat({literal(folder)}, substr(parent, {len(root) + 1})) AS folder"
-    return union_all([*levels, entries]).selectExpr("*", in_store).select(*_ENTRY)
-
-
-def _with_novelty(tables: Snapshot, entries: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether no entry of this name and modification time was received before."""
-    version = [*ENTRY_KEY, "modified_at"]
-    known = tables.read(RECEIVED) if tables.has(RECEIVED) else entries.limit(0)
-    flagged = entries.join(known.selectExpr(*version, "true AS seen").distinct(), version, "left")
-    return flagged.selectExpr(*_ENTRY, "seen IS NULL AS is_new")
-
-
-def _deliveries(tables: Snapshot, directory: str, folder: str) -> DataFrame:
-    """The files directly in the directory that have a new marker, and those markers."""
-    files = list_directory(tables.spark, directory, folder, deep=False).where("NOT is_folder")
-    return (
-        _with_novelty(tables, files)
-        .where(f"is_new OR NOT {IS_MARKER}")
-        .groupBy(*named(subject=MARKED_NAME))
-        .agg(
-            *named(
-                entries=f"collect_list(struct({', '.join(_ENTRY)}))",
-                has_both=f"bool_or({IS_MARKER}) AND NOT bool_and({IS_MARKER})",
-            )
-        )
-        .where("has_both")
-        .selectExpr("inline(entries)")
-    )
+    root = SharedPath(spark, directory)
+    below_root = f"nullif(substr(parent, {len(str(root)) + 2}), '')"
+    in_store = f"concat_ws('/', nullif({literal(folder)}, ''), {below_root}) AS folder"
+    return list_tree(spark, root).selectExpr("*", in_store).select(*ENTRIES, "location")
 
 
-def _receive(
-    warehouse: Warehouse, folder: str, find: Callable[[Snapshot], DataFrame], with_text: bool
-) -> int:
-    with warehouse.transaction(f"intake of {folder}") as tables:
-        new = tables.append(RECEIVED, find(tables), size="sum(size_bytes)")
-        entries = new.rows
-        if with_text and new.count:
-            is_read = f"NOT is_folder AND NOT {IS_MARKER} AND folder = {literal(folder)}"
-            tasks = parallelism(tables.spark, new.totals["size"])
-            files = entries.where(is_read).repartition(tasks, "file_name")
-            texts = files.withColumn("file_text", file_text("location"))
-            entries = union_all([texts, entries.where(f"NOT ({is_read})")])
-        if new.count:
-            tables.upsert("stored_files", entries.drop("location"), ENTRY_KEY)
-    return new.count
+def store_entries(tables: Transaction, entries: Saved, is_read: str) -> None:
+    """Put real entries in the store, with the text of those files of one folder that ``is_read``.
+
+    Executors read them with Spark's binary file source. Bytes that are not UTF-8 are replaced.
+    """
+    has_content = f"({is_read}) AND size_bytes > 0"
+    filled, others = entries.rows.where(has_content), entries.rows.where(f"NOT ({has_content})")
+    stored = others.selectExpr(*ENTRIES, f"IF({is_read}, '', NULL) AS file_text")
+    if locations := [location for (location,) in filled.select("location").collect()]:
+        contents = scan_files(tables.spark, "binaryFile", locations)
+        texts = contents.selectExpr("file_name", "make_valid_utf8(string(content)) AS file_text")
+        details = broadcast_if_small(filled.select(*ENTRIES))
+        stored = union_all([stored, texts.join(details, "file_name")])
+    if tables.upsert("stored_files", stored, ENTRY_KEY).count != entries.count:
+        raise OSError("a file was emptied while it was being received; run again")
 
 
 def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text: bool = True) -> int:
@@ -122,24 +83,11 @@ def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text:
     An entry is new if its name or modification time is. Executors read the text of the files
     directly in the directory, which is left as it is.
     """
-
-    def new_entries(tables: Snapshot) -> DataFrame:
-        entries = _with_novelty(tables, list_directory(tables.spark, directory, folder))
-        return entries.where("is_new").drop("is_new")
-
-    return _receive(warehouse, folder, new_entries, with_text)
-
-
-def receive_deliveries(warehouse: Warehouse, directory: str, inbox: str) -> int:
-    """Take the complete files of a landing directory into an inbox, and count the entries.
-
-    A file is read only once its marker exists, so one that is written in steps arrives whole.
-    It is taken again whenever its marker is renewed, as for a corrected delivery. A file that
-    cannot be read fails the run.
-    """
-    return _receive(warehouse, inbox, lambda tables: _deliveries(tables, directory, inbox), True)
-
-
-def has_deliveries(warehouse: Warehouse, directory: str, inbox: str) -> bool:
-    """Whether ``receive_deliveries`` would find anything. Writes nothing."""
-    return not _deliveries(warehouse.snapshot(), directory, inbox).isEmpty()
+    is_read = f"{with_text} AND NOT is_folder AND NOT {IS_MARKER} AND folder = {literal(folder)}"
+    with warehouse.transaction(f"intake of {folder}") as tables:
+        listed = list_directory(tables.spark, directory, folder)
+        unseen = listed.join(tables.read("received_entries"), [*ENTRY_KEY, "modified_at"], "anti")
+        new = tables.append("received_entries", unseen)
+        if new.count:
+            store_entries(tables, new, is_read)
+    return new.count

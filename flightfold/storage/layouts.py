@@ -2,29 +2,42 @@
 
 A table that is looked up or updated by key is partitioned by something that follows from the key.
 The log goes by the date *inside* the voyage key: that is the flight date, and it keeps a voyage's
-rows together even where their own ``flight_date`` is null or wrong.
+rows together even where their own ``flight_date`` is null or wrong. Flights, their carriers and
+their legs go by ranges of the flight id, so a flight's rows lie in like-named partitions.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightfold.functions.times import date_digits, utc_date
 
-PARTITION = "partition_key"
+SEGMENT, PARTITION = "segment", "partition_key"
 
 # The partition of rows that have no value of their own.
 OTHER = "other"
 
+# The number of consecutive ids in one partition.
+ID_RANGE = 2**22
+
+# In tables whose rows expire, every file starts with this column: the day that decides it, counted
+# from 1970. It is never null, so that the file's footer always has its least and greatest value.
+EXPIRY = "expiry_day"
+# The day of a row without a date, and that of a carrier or leg whose flight was not looked up yet.
+NEVER, UNCHECKED = 2**31 - 1, 1 - 2**31
+
 
 @dataclass(frozen=True)
 class Layout:
-    """``gathered`` shuffles each partition's rows together, for writes that span many."""
+    """``gathered`` shuffles each partition's rows together, for writes that span many.
+
+    ``expiry`` is the expression for a row's ``EXPIRY``, if the table has one.
+    """
 
     value: str
     order: tuple[str, ...] = ()
     gathered: bool = True
+    expiry: str | None = None
 
     @property
     def partition(self) -> str:
@@ -37,9 +50,16 @@ class Layout:
         return f"collect_set({self.partition})"
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column, where the rows do not bring it along."""
-        given = PARTITION if PARTITION in rows.columns else "NULL"
-        dealt = rows.withColumn(PARTITION, F.expr(f"coalesce({given}, {self.partition})"))
+        """Add the partition and the expiry, where the rows do not bring them along."""
+
+        def given_or(column: str, value: str) -> str:
+            return f"coalesce({column if column in rows.columns else 'NULL'}, {value}) AS {column}"
+
+        dealt = rows.selectExpr(
+            *([given_or(EXPIRY, self.expiry)] if self.expiry else []),
+            *(column for column in rows.columns if column not in (EXPIRY, PARTITION)),
+            given_or(PARTITION, self.partition),
+        )
         return dealt.hint("rebalance", PARTITION) if self.gathered else dealt
 
 
@@ -53,29 +73,49 @@ def ledger_layout(ledger: str = "ledger") -> Layout:
     return Layout(f"concat({ledger}, '-', {month})", ("file_name",))
 
 
-def sent_day_layout(day: str = "date(flight_sent_datetime)") -> Layout:
-    return Layout(date_digits(day), ("flight_id",), gathered=False)
+def expiry_on(day: str) -> str:
+    return f"coalesce(unix_date({day}), {NEVER})"
+
+
+def id_range(column: str) -> str:
+    return f"string({column} DIV {ID_RANGE})"
 
 
+def _by_flight(link: str, expiry: str | None = None) -> Layout:
+    return Layout(id_range(link), (link,), gathered=False, expiry=expiry)
+
+
+BY_FLIGHT = _by_flight("flight_id")
+FLIGHT_EXPIRY = expiry_on("date(flight_sent_datetime)")
+
+_BY_TOP_FOLDER = Layout(
+    "substring_index(folder, '/', IF(startswith(folder, 'inbox/'), 2, 1))",
+    ("folder", "file_name"),
+    gathered=False,
+)
+
 LAYOUTS = {
     "schedule_log": Layout(
-        f"coalesce({BY_VOYAGE.value}, {date_digits('flight_date')})", ("voyageid",)
+        f"coalesce({BY_VOYAGE.value}, {date_digits('flight_date')})",
+        ("voyageid",),
+        expiry=expiry_on("flight_date"),
     ),
     # Lines are looked up both by name and by date, so those in which the two disagree lie apart.
     "slot_rows": Layout(
         f"IF({SLOT_NAME_DAY} = {date_digits('file_date')}, {SLOT_NAME_DAY}, NULL)",
         ("slot_id",),
         gathered=False,
+        expiry=expiry_on("slot_date"),
     ),
-    "status_flights": sent_day_layout(),
-    # These have no date, so their writers pass on the partition of their flight.
-    "status_carriers": Layout("''", ("carrier_flight_id",), gathered=False),
-    "status_legs": Layout("''", ("leg_flight_id",), gathered=False),
-    "stored_files": Layout(
-        "substring_index(folder, '/', IF(startswith(folder, 'inbox/'), 2, 1))",
-        ("folder", "file_name"),
-        gathered=False,
-    ),
+    "status_flights": _by_flight("flight_id", FLIGHT_EXPIRY),
+    # These have no date, so their writers pass on the expiry of their flight.
+    "status_carriers": _by_flight("carrier_flight_id", str(UNCHECKED)),
+    "status_legs": _by_flight("leg_flight_id", str(UNCHECKED)),
+    "flight_loads": BY_FLIGHT,
+    "stored_files": _BY_TOP_FOLDER,
+    "nested_files": _BY_TOP_FOLDER,
+    "received_files": Layout("concat(feed_name, '-', name_day)", ("file_name",)),
+    "streamed_sources": Layout(f"concat(feed, {id_range('source_id')})", ("source_id",), False),
     "file_ledger": ledger_layout(),
     "marks": Layout("source", gathered=False),
     "model_reports": Layout("model", gathered=False),

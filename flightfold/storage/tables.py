@@ -10,20 +10,20 @@ from dataclasses import dataclass, field, replace
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.functions.sql import local_rows, named
 from flightfold.operators.joins import broadcast_if_small
 from flightfold.schemas import TABLES, Schema, ddl
 from flightfold.session import concurrently
-from flightfold.storage.layouts import LAYOUTS, PARTITION
+from flightfold.storage.layouts import EXPIRY, LAYOUTS, PARTITION, SEGMENT
 from flightfold.storage.scratch import Saved, save, stash
 
 # The end of a written folder's path. Group 1 is its partition, if its table has any.
-_FOLDER = f"segment-[0-9a-f]{{32}}(?:/{PARTITION}=([^/]+))?"
+_FOLDER = f"{SEGMENT}=[0-9a-f]{{32}}(?:/{PARTITION}=([^/]+))?"
 
 
-def _folder_name(path: str) -> str:
+def folder_name(path: str) -> str:
     found = re.search(_FOLDER, path)
     return found[0] if found else ""
 
@@ -45,19 +45,22 @@ class Snapshot:
     """All tables as of one commit.
 
     ``counters`` holds whole numbers that must change with the tables: the commits of each named
-    writer, and the last id that a load has handed out.
+    writer, and the last id that a load has handed out. ``staged`` says under which names the
+    commit's new rows were put in the change folders.
     """
 
     spark: SparkSession
     tables: dict[str, Table]
     counters: dict[str, int]
+    staged: dict[str, str] = field(default_factory=dict, kw_only=True)
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The table's folders, or those that can hold rows of the given partitions."""
         listed = self.tables[name].folders if name in self.tables else []
         if partitions is None:
             return listed
-        return [folder for folder in listed if partition_of(folder) in {None, *partitions}]
+        wanted = {None, *partitions}
+        return [folder for folder in listed if partition_of(folder) in wanted]
 
     def partitions(self, name: str) -> set[str]:
         return set(map(partition_of, self.folders(name))) - {None}
@@ -73,12 +76,20 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or at least those of the given partitions."""
-        return self._scan(name, self.folders(name, partitions))
+        return self._scan(name, self.folders(name, partitions)).drop(EXPIRY)
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders, each with the ``folder_name`` of its own as ``_folder``."""
+        folder = f"regexp_extract(_metadata.file_path, '{_FOLDER}', 0) AS _folder"
+        return self._scan(name, folders).selectExpr("*", folder)
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = dict(self.schema(name))
+        if name in LAYOUTS and LAYOUTS[name].expiry:
+            schema[EXPIRY] = "int"
         if not folders:
-            return local_rows(self.spark, self.schema(name), [])
-        return self.spark.read.schema(ddl(self.schema(name))).parquet(*folders)
+            return local_rows(self.spark, schema, [])
+        return self.spark.read.schema(ddl(schema)).parquet(*folders)
 
 
 @dataclass
@@ -102,6 +113,10 @@ class Transaction(Snapshot):
         self.appended.setdefault(name, []).extend(written)
         return saved
 
+    def read_appended(self, name: str) -> DataFrame:
+        """The rows that this run has added to a table."""
+        return self.spark.read.schema(ddl(self.schema(name))).parquet(*self.appended[name])
+
     def share_appended(self, name: str, other: str) -> None:
         """List the rows that this run appended to one table in another too, without a copy."""
         self._swap(other, self.schema(name), self.appended[name], self.appended[name])
@@ -110,20 +125,27 @@ class Transaction(Snapshot):
         """Replace the rows that this run can see; rows that others add meanwhile are kept."""
         return self._write(name, rows, self.folders(name), totals)[0]
 
-    def clear(self, name: str) -> None:
-        """Drop the rows that this run can see; rows that others add meanwhile are kept."""
+    def clear(self, name: str, folders: Collection[str] | None = None) -> None:
+        """Drop some folders, or all that this run can see; what others add meanwhile is kept."""
         if self.has(name):
-            self._swap(name, self.schema(name), self.folders(name), [])
+            dropped = self.folders(name) if folders is None else folders
+            self._swap(name, self.schema(name), dropped, [])
 
     def rewrite(
-        self, name: str, folders: Sequence[str], keep: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace some of a table's folders by the rows that ``keep`` leaves of them."""
-        if folders:
-            partition = f"nullif(regexp_extract(_metadata.file_path, '{_FOLDER}', 1), '')"
-            rows = keep(self._scan(name, folders).selectExpr("*", f"{partition} AS {PARTITION}"))
-            columns = [*self.schema(name), *([PARTITION] if name in LAYOUTS else [])]
-            self._write(name, rows.select(*columns), folders, {})
+        self,
+        name: str,
+        folders: Sequence[str],
+        keep: Callable[[DataFrame], DataFrame],
+        **totals: str,
+    ) -> Saved | None:
+        """Replace some of a table's folders, if any, by the rows that ``keep`` leaves of them."""
+        if not folders:
+            return None
+        partition = f"nullif(regexp_extract(_metadata.file_path, '{_FOLDER}', 1), '')"
+        stored = self._scan(name, folders)
+        rows = keep(stored.selectExpr("*", f"{partition} AS {PARTITION}"))
+        columns = [*stored.columns, *([PARTITION] if name in LAYOUTS else [])]
+        return self._write(name, rows.select(*columns), folders, totals)[0]
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Saved:
         """Replace all stored rows of each key in ``rows``, in a table partitioned by its keys.
@@ -152,45 +174,40 @@ class Transaction(Snapshot):
         name: str,
         flag: Callable[[DataFrame], DataFrame],
         decided_by: Sequence[str],
-        **totals: str,
-    ) -> list[Row]:
+        partitions: Collection[str] | None = None,
+    ) -> int:
         """Remove the rows to which ``flag``, reading only ``decided_by``, adds a true ``doomed``.
 
-        Only folders that lose some but not all of their rows are rewritten. Returns one row per
-        folder with ``stored``, ``deleted`` and the ``totals`` over its values of ``decided_by``.
+        Only the given partitions are searched, and only folders that lose some but not all of
+        their rows are rewritten. Returns the number of rows removed.
         """
-        if not (folders := self.folders(name)):
-            return []
-        counted = self._with_folder_names(name, folders).groupBy("_folder", *decided_by).count()
+        if not (folders := self.folders(name, partitions)):
+            return 0
         tallies = (
-            flag(counted)
+            flag(self.read_folders(name, folders).select("_folder", *decided_by))
             .groupBy("_folder")
-            .agg(*named(stored="sum(count)", deleted="sum(IF(doomed, count, 0))", **totals))
+            .agg(*named(stored="count(1)", deleted="count_if(doomed)"))
+            .where("deleted > 0")
             .collect()
         )
-        left = {row["_folder"]: row.stored - row.deleted for row in tallies if row.deleted}
-        emptied = [folder for folder in folders if left.get(_folder_name(folder)) == 0]
-        thinned = [folder for folder in folders if left.get(_folder_name(folder))]
-        self._swap(name, self.schema(name), emptied, [])
+        left = {row["_folder"]: row.stored - row.deleted for row in tallies}
+        self.clear(name, [folder for folder in folders if left.get(folder_name(folder)) == 0])
+        thinned = [folder for folder in folders if left.get(folder_name(folder))]
         self.rewrite(name, thinned, lambda rows: flag(rows).where("doomed IS NOT TRUE"))
-        return tallies
-
-    def _with_folder_names(self, name: str, folders: Sequence[str]) -> DataFrame:
-        folder = f"regexp_extract(_metadata.file_path, '{_FOLDER}', 0) AS _folder"
-        return self._scan(name, folders).selectExpr("*", folder)
+        return sum(row.deleted for row in tallies)
 
     def _holding(self, name: str, folders: Sequence[str], keys: DataFrame) -> list[str]:
         """The folders that hold one of the keys, and any that is still to be partitioned."""
         hits = set()
         if searched := list(filter(partition_of, folders)):
-            found = self._with_folder_names(name, searched).join(keys, keys.columns, "left_semi")
+            found = self.read_folders(name, searched).join(keys, keys.columns, "left_semi")
             hits = {folder for (folder,) in found.select("_folder").distinct().collect()}
-        return [it for it in folders if not partition_of(it) or _folder_name(it) in hits]
+        return [it for it in folders if not partition_of(it) or folder_name(it) in hits]
 
     def _write(
         self, name: str, rows: DataFrame, replaced: Sequence[str], totals: dict[str, str]
     ) -> tuple[Saved, list[str]]:
-        segment = f"{self.root}/{name}/segment-{uuid4().hex}"
+        segment = f"{self.root}/{name}/{SEGMENT}={uuid4().hex}"
         if layout := LAYOUTS.get(name):
             totals = totals | {"partitions": f"collect_set({PARTITION})"}
             saved = save(self.spark, layout.deal(rows), segment, PARTITION, *layout.order, **totals)
@@ -198,7 +215,7 @@ class Transaction(Snapshot):
         else:
             saved = save(self.spark, rows, segment, **totals)
             written = [segment] if saved.count else []
-        saved = replace(saved, rows=saved.rows.drop(PARTITION))
+        saved = replace(saved, rows=saved.rows.drop(PARTITION, EXPIRY))
         self._swap(name, TABLES.get(name) or dict(saved.rows.dtypes), replaced, written)
         return saved, written
 

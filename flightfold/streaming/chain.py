@@ -6,30 +6,32 @@ takes up what batch jobs commit meanwhile. Each resumes on its own after a stop.
 
 from collections.abc import Mapping
 from contextlib import suppress
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightfold.feeds import SLOT, STATUS, Feed
 from flightfold.functions.sql import named, union_all
 from flightfold.jobs.exports import trial_destination
 from flightfold.jobs.imports import schedule_at_once
+from flightfold.jobs.intake import receive_deliveries
 from flightfold.operators.fold import fold
 from flightfold.operators.joins import lookup
 from flightfold.plans.marks import EXPORT_WRITER
+from flightfold.plans.update_index import index_folders
 from flightfold.plans.voyages import as_export_rows, keyed, rows_of_voyages, with_exportable
 from flightfold.schemas import TABLES, VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
-from flightfold.sources.file_store import has_deliveries, receive_deliveries
 from flightfold.storage.csv_export import Destination, csv_lines, publish
+from flightfold.storage.layouts import LAYOUTS
 from flightfold.storage.scratch import materialize
 from flightfold.storage.tables import Snapshot, Transaction
 from flightfold.storage.warehouse import Warehouse, WriteConflict, trial_warehouse
 from flightfold.streaming.ingest import SOURCES, start_slot_ingest, start_status_ingest
 from flightfold.streaming.runner import start_stream
-from flightfold.streaming.table_source import stream_appends, stream_tables
+from flightfold.streaming.table_source import Follower, stream_tables
 
 DELIVERED = "delivered_voyages"
 
@@ -52,8 +54,7 @@ def start_intake(warehouse: Warehouse, feed: Feed, directory: str, interval: str
     def look(_: DataFrame, __: int) -> None:
         # What a conflict leaves undone is still new at the next look.
         with suppress(WriteConflict):
-            if has_deliveries(warehouse, directory, feed.inbox):
-                receive_deliveries(warehouse, directory, feed.inbox)
+            receive_deliveries(warehouse, directory, feed, datetime.now(timezone.utc))
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
@@ -94,10 +95,10 @@ def _due_voyages(tables: Snapshot) -> DataFrame:
 
 
 def _states_by_name(tables: Snapshot, voyages: DataFrame) -> DataFrame:
-    rows = rows_of_voyages(tables, voyages).withColumn(
-        "source_id", F.expr(f"IF(feed = '{SLOT.code}', slot_id, flight_id)")
-    )
-    ranked = lookup(rows, tables.read(SOURCES), ["feed", "source_id"]).selectExpr(
+    source_id = f"IF(feed = '{SLOT.code}', slot_id, flight_id) AS source_id"
+    logged = rows_of_voyages(tables, voyages).selectExpr("*", source_id)
+    [(ranges,)] = logged.selectExpr(LAYOUTS[SOURCES].partitions).collect()
+    ranked = lookup(logged, tables.read(SOURCES, ranges), ["feed", "source_id"]).selectExpr(
         "*",
         f"IF(feed = '{SLOT.code}', file_order, NULL) AS slot_file",
         f"IF(feed = '{STATUS.code}', file_order, NULL) AS flight_file",
@@ -119,10 +120,14 @@ def start_delivery(
         voyages = tables.upsert(DELIVERED, states, ["voyageid"])
         if voyages.count:
             publish(csv_lines(voyages.rows), f"schedule_changes_{batch_id:010d}", destination)
+        index_folders(tables, tables.folders("unexported_rows"))
         tables.clear("unexported_rows")
 
-    growth = stream_appends(warehouse, "schedule_log")
-    return start_stream("delivery", growth, warehouse, store, interval, [EXPORT_WRITER])
+    # These rows only wake the stream: what is due is taken from the table, which is then emptied.
+    follower = Follower.of(warehouse, "delivery", "schedule_log")
+    growth = union_all([*follower.stored("unexported_rows"), follower.changes("schedule_log")])
+    alarm = growth.select("feed")
+    return start_stream("delivery", alarm, warehouse, store, interval, [EXPORT_WRITER])
 
 
 def run_chain(
@@ -142,7 +147,7 @@ def run_chain(
         if interval:
             started.append(start_intake(warehouse, feed, directory, interval))
         else:
-            receive_deliveries(warehouse, directory, feed.inbox)
+            receive_deliveries(warehouse, directory, feed, datetime.now(timezone.utc))
     ingests = [
         partial(start, *stream_tables(warehouse, start.__name__, "stored_files"))
         for start in (start_slot_ingest, start_status_ingest)

@@ -1,11 +1,14 @@
 import os
+from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from flightfold.session import build_session
+from flightfold.storage.tables import Snapshot, partition_of
 from flightfold.storage.warehouse import Warehouse
 from tests import made_up
 
@@ -57,3 +60,25 @@ def odd(tmp_path_factory) -> str:
 def warehouse_of(spark, tmp_path) -> Callable[..., Warehouse]:
     """Build a warehouse from lists of rows, one per table."""
     return lambda **tables: Warehouse(spark, made_up.write_tables(tmp_path / "tables", **tables))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's temporary folder, under an address that only Spark's Hadoop settings resolve."""
+    store = f"store{uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{store}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set]:
+    """For each table, the partitions of the folders that are scanned; None if unpartitioned."""
+    partitions, scan = defaultdict(set), Snapshot._scan
+
+    def recorded(tables: Snapshot, name: str, folders: list[str]):
+        partitions[name] |= set(map(partition_of, folders))
+        return scan(tables, name, folders)
+
+    monkeypatch.setattr(Snapshot, "_scan", recorded)
+    return partitions

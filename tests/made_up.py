@@ -184,6 +184,18 @@ ODD_STATUS_TEXTS = [
     "<?xml version='1.0'?><!DOCTYPE FIMSSR>" + _GOOD,
     '\n<?xml version="1.0"?>' + _GOOD,
     "<!DOCTYPE FIMSSR [<!ENTITY a 'A'><!ENTITY a 'B'>]>" + _GOOD.replace('"AAA"', '"A&a;&a;"'),
+    *(
+        f"<!DOCTYPE FIMSSR [<!-- it's ]> --><!ENTITY a {value}>]>" + _GOOD.replace("AAA", "&a;")
+        for value in (
+            f"'{'x' * 257}'",
+            '"O\'Hare ]>"',
+            "'\"A\" &amp; B &#233; &#38;#38;'",
+            "'<Note/>'",
+            "'&#60;'",
+            "SYSTEM 'file:///made-up'",
+        )
+    ),
+    "<!DOCTYPE FIMSSR [<!ENTITY a '<Note b=\"c\"/>'>]>" + _GOOD.replace("</Leg>", "&a;</Leg>"),
     _GOOD.replace("</Dep>", "<_City>Q</_City><OffBlock Schd='whenever'/></Dep>"),
     _GOOD.replace("</Leg>", "</Legs>"),
     _GOOD.replace('"AAA"', '"A&A"'),

@@ -25,14 +25,16 @@ def scalable(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def watching_plans(spark: SparkSession) -> Iterator[None]:
-    """Fail any of the session's intermediate writes whose plan is not scalable."""
-    frame_class = type(spark.range(0))
+def watching_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """List the plans of the session's intermediate writes, and fail any that is not scalable."""
+    frame_class, plans = type(spark.range(0)), []
     observe = frame_class.observe
 
     def check_then_observe(rows: DataFrame, *arguments) -> DataFrame:
-        return observe(scalable(rows) if rows.sparkSession is spark else rows, *arguments)
+        if rows.sparkSession is spark:
+            plans.append(plan_of(scalable(rows)))
+        return observe(rows, *arguments)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame_class, "observe", check_then_observe)
-        yield
+        yield plans
