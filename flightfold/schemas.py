@@ -164,7 +164,7 @@ TABLES: dict[str, Schema] = {
     "received_entries": ENTRIES,
     "received_files": columns("""
         feed_name, file_name, found_at timestamp, name_day, known_that_day bigint,
-        marked_at timestamp
+        written_at timestamp, marked_at timestamp
     """),
     "files_in_place": columns("folder, file_name, modified_at timestamp, location"),
     "file_ledger": columns("file_name, ledger, file_status"),

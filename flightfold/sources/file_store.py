@@ -6,14 +6,15 @@ they load. Real directories are only ever read.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightfold.feeds import IS_MARKER
+from flightfold.feeds import IS_MARKER, Feed
 from flightfold.functions.sql import literal, named, union_all
 from flightfold.operators.joins import broadcast_if_small
 from flightfold.schemas import ENTRIES
+from flightfold.storage.layouts import may_list
 from flightfold.storage.paths import SharedPath
 from flightfold.storage.real_files import list_tree, scan_files
 from flightfold.storage.scratch import Saved
-from flightfold.storage.tables import Transaction
+from flightfold.storage.tables import Snapshot, Transaction
 from flightfold.storage.warehouse import Warehouse
 
 ENTRY_KEY = ("folder", "file_name")
@@ -32,6 +33,12 @@ def files_below(listing: DataFrame, folder: str) -> DataFrame:
     return listing.where(f"NOT is_folder AND {is_below(folder)}")
 
 
+def read_inbox(tables: Snapshot, feed: Feed) -> DataFrame:
+    """The files in a feed's inbox, without opening the rest of the listing."""
+    partitions = [it for it in tables.partitions("stored_files") if may_list(it, feed.inbox)]
+    return files_in(tables.read("stored_files", partitions), feed.inbox)
+
+
 def move_entries(tables: Transaction, entries: DataFrame, listing: str = "stored_files") -> None:
     """Move listing entries to their ``target_folder``, or drop those for which it is null.
 

@@ -6,6 +6,7 @@ rows together even where their own ``flight_date`` is null or wrong. Flights, th
 their legs go by ranges of the flight id, so a flight's rows lie in like-named partitions.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ SEGMENT, PARTITION = "segment", "partition_key"
 # The partition of rows that have no value of their own.
 OTHER = "other"
 
+# What a partition's name may not hold.
+_UNSAFE = "[^0-9A-Za-z]"
+
 # The number of consecutive ids in one partition.
 ID_RANGE = 2**22
 
@@ -42,7 +46,7 @@ class Layout:
     @property
     def partition(self) -> str:
         """The expression for a row's partition, as text that is safe in a path."""
-        return f"coalesce(nullif(regexp_replace({self.value}, '[^0-9A-Za-z]', '-'), ''), '{OTHER}')"
+        return f"coalesce(nullif(regexp_replace({self.value}, '{_UNSAFE}', '-'), ''), '{OTHER}')"
 
     @property
     def partitions(self) -> str:
@@ -66,11 +70,11 @@ class Layout:
 BY_VOYAGE = Layout("regexp_extract(voyageid, '20[0-9]{2}[01][0-9][0-3][0-9]', 0)", ("voyageid",))
 
 SLOT_NAME_DAY = "substr(file_name, -12, 8)"
+_NAME_MONTH = "regexp_extract(file_name, '20[0-9]{2}_?[01][0-9]', 0)"
 
 
 def ledger_layout(ledger: str = "ledger") -> Layout:
-    month = "regexp_extract(file_name, '20[0-9]{2}_?[01][0-9]', 0)"
-    return Layout(f"concat({ledger}, '-', {month})", ("file_name",))
+    return Layout(f"concat({ledger}, '-', {_NAME_MONTH})", ("file_name",))
 
 
 def expiry_on(day: str) -> str:
@@ -88,12 +92,21 @@ def _by_flight(link: str, expiry: str | None = None) -> Layout:
 BY_FLIGHT = _by_flight("flight_id")
 FLIGHT_EXPIRY = expiry_on("date(flight_sent_datetime)")
 
+# An archive never stops growing, so it is also split by the month in its files' names.
 _BY_TOP_FOLDER = Layout(
-    "substring_index(folder, '/', IF(startswith(folder, 'inbox/'), 2, 1))",
+    "concat(substring_index(folder, '/', IF(folder RLIKE '^(inbox|archive)/', 2, 1)),"
+    f" IF(startswith(folder, 'archive/'), {_NAME_MONTH}, ''))",
     ("folder", "file_name"),
     gathered=False,
 )
 
+
+def may_list(partition: str, folder: str) -> bool:
+    """Whether a partition of the file store's listing can hold entries of the folder."""
+    safe = re.sub(_UNSAFE, "-", folder)
+    return partition == OTHER or safe.startswith(partition.rstrip("0123456789-"))
+
+
 LAYOUTS = {
     "schedule_log": Layout(
         f"coalesce({BY_VOYAGE.value}, {date_digits('flight_date')})",
@@ -119,6 +132,8 @@ LAYOUTS = {
     "file_ledger": ledger_layout(),
     "marks": Layout("source", gathered=False),
     "model_reports": Layout("model", gathered=False),
+    "streamed_status_rows": _by_flight("owner_id"),
+    "distinct_messages": Layout(date_digits(utc_date("flight_sent_utc_datetime"))),
     "update_rates": Layout(date_digits(utc_date("window_start"))),
     "streamed_schedule": Layout(date_digits(utc_date("lastupdated")), ("flight_id",)),
     "voyage_state": BY_VOYAGE,

@@ -52,6 +52,7 @@ def test_odd_names_and_contents_arrive_from_a_mounted_folder(spark, tmp_path, mo
     commits = warehouse.latest_commit()
     assert look() == 0 and warehouse.latest_commit() == commits
     land(folder, "SLOTROLL3_20240409.CSV", "half and whole")
+    (folder / "SLOTROLL3_20240408.CSV.Done").touch()
     assert look() == 1
     texts |= {"SLOTROLL3_20240407.CSV": "a�b", "SLOTROLL3_20240409.CSV": "half and whole"}
     assert dict(values(warehouse.read("stored_files").dropna(), "file_name", "file_text")) == texts
