@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from flightfold import defaults
 from flightfold.feeds import FEEDS, SLOT, STATUS
 from flightfold.functions.identifiers import uuid5
-from flightfold.functions.sql import literal, named, one_of, union_all
+from flightfold.functions.sql import literal, named, one_of
 from flightfold.jobs.exports import publish_run, trial_destination
 from flightfold.jobs.table_upkeep import delete_flights
 from flightfold.operators.joins import broadcast_if_small, lookup
 from flightfold.plans import marks
+from flightfold.plans.backlog import flight_ranges
 from flightfold.plans.history import fields_where, states_around
 from flightfold.plans.schedule import IS_SCHEDULED_SLOT, slot_schedule_rows, status_schedule_rows
 from flightfold.plans.voyages import as_export_rows, fold_voyages, keyed, rows_of_voyages
@@ -24,7 +25,7 @@ from flightfold.schemas import FLIGHT_LINKS, SCHEDULE, VOYAGE_FACTS
 from flightfold.session import concurrently
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.csv_export import Destination, publish
-from flightfold.storage.layouts import BY_FLIGHT, OTHER
+from flightfold.storage.layouts import OTHER
 from flightfold.storage.scratch import materialize, stash
 from flightfold.storage.tables import Snapshot, Transaction
 from flightfold.storage.warehouse import Warehouse, trial_warehouse
@@ -113,7 +114,7 @@ def remove_deliveries(warehouse: Warehouse, faulty: Deliveries) -> DataFrame:
         lines, flights = concurrently(
             tables.spark,
             lambda: stash(before.read("slot_rows", days).where(is_dated).select("slot_id")),
-            lambda: stash(sent.select("flight_id"), ranges=BY_FLIGHT.partitions),
+            lambda: stash(sent.select("flight_id"), ranges=flight_ranges(before)),
         )
 
         def flag(rows: DataFrame) -> DataFrame:

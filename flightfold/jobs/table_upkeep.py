@@ -19,6 +19,7 @@ from flightfold.operators.joins import (
     with_group_aggregates,
 )
 from flightfold.plans import marks
+from flightfold.plans.backlog import flight_ranges
 from flightfold.plans.history import compacted
 from flightfold.plans.schedule import slot_backlog, status_backlog
 from flightfold.plans.update_index import refresh_index
@@ -28,11 +29,11 @@ from flightfold.session import concurrently
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.footers import Bounds, expiry_bounds
 from flightfold.storage.layouts import (
-    BY_FLIGHT,
     EXPIRY,
     FLIGHT_EXPIRY,
     LAYOUTS,
     NEVER,
+    OTHER,
     PARTITION,
     UNCHECKED,
 )
@@ -57,7 +58,7 @@ def _with_expiry_of_flights(
 ) -> DataFrame:
     """Those carriers or legs of some folders that have a flight, in the same id ranges."""
     ranges = set(map(partition_of, folders))
-    flights = tables.read("status_flights", None if None in ranges else ranges)
+    flights = tables.read("status_flights", None if ranges & {None, OTHER} else ranges)
     parents = flights.selectExpr(f"flight_id AS {link}", f"{FLIGHT_EXPIRY} AS {EXPIRY}")
     return splittable_join(rows.drop(EXPIRY), broadcast_if_small(parents), [link])
 
@@ -156,7 +157,7 @@ def remove_repeated_flights(warehouse: Warehouse) -> DataFrame:
     """Delete flights that a retried or re-sent file stored again, with their carriers and legs."""
     with warehouse.transaction(STATUS.loader, STATUS.scheduler) as tables:
         repeated = repeated_flights(*map(tables.read, FLIGHT_LINKS))
-        copies = tables.append("removed_flights", repeated, ranges=BY_FLIGHT.partitions)
+        copies = tables.append("removed_flights", repeated, ranges=flight_ranges(tables))
         delete_flights(tables, copies)
     log.info("%d repeated flights removed", copies.count)
     return copies.rows

@@ -12,6 +12,7 @@ from flightfold.feeds import SLOT, STATUS
 from flightfold.functions.sql import local_rows, union_all
 from flightfold.functions.times import date_digits
 from flightfold.schemas import TABLES
+from flightfold.storage.flight_ranges import LAST_LOADED_ID
 from flightfold.storage.layouts import OTHER
 from flightfold.storage.tables import Snapshot, Transaction
 
@@ -25,9 +26,6 @@ EXPORT_WRITER = "export"
 # The writer name of every job that takes rows out of the raw slot table, staging or the log.
 REMOVER = "row removal"
 
-# Status ids up to this counter came with the tables, and later ones from loads.
-GIVEN_STATUS_IDS = "last given status id"
-
 # No flight with an id below this counter was sent after the status mark.
 _LOWEST_WAITING = "lowest waiting flight id"
 
@@ -59,7 +57,7 @@ SLOT_IDS = IdSequence(
     "last slot id", dict.fromkeys(["slot_rows", "slot_staging", "schedule_log"], "slot_id")
 )
 STATUS_IDS = IdSequence(
-    "last status id",
+    LAST_LOADED_ID,
     {
         "status_flights": "flight_id",
         "status_carriers": "carrier_id, carrier_flight_id",

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from flightfold.functions.times import date_digits, utc_date
+from flightfold.storage.flight_ranges import ID_RANGE
 
 SEGMENT, PARTITION = "segment", "partition_key"
 
@@ -21,9 +22,6 @@ OTHER = "other"
 # What a partition's name may not hold.
 _UNSAFE = "[^0-9A-Za-z]"
 
-# The number of consecutive ids in one partition.
-ID_RANGE = 2**22
-
 # In tables whose rows expire, every file starts with this column: the day that decides it, counted
 # from 1970. It is never null, so that the file's footer always has its least and greatest value.
 EXPIRY = "expiry_day"
@@ -35,13 +33,15 @@ NEVER, UNCHECKED = 2**31 - 1, 1 - 2**31
 class Layout:
     """``gathered`` shuffles each partition's rows together, for writes that span many.
 
-    ``expiry`` is the expression for a row's ``EXPIRY``, if the table has one.
+    ``expiry`` is the expression for a row's ``EXPIRY``, if the table has one. ``by_flight`` says
+    that the value is a flight id, whose range the warehouse knows.
     """
 
     value: str
     order: tuple[str, ...] = ()
     gathered: bool = True
     expiry: str | None = None
+    by_flight: bool = False
 
     @property
     def partition(self) -> str:
@@ -81,15 +81,10 @@ def expiry_on(day: str) -> str:
     return f"coalesce(unix_date({day}), {NEVER})"
 
 
-def id_range(column: str) -> str:
-    return f"string({column} DIV {ID_RANGE})"
-
-
 def _by_flight(link: str, expiry: str | None = None) -> Layout:
-    return Layout(id_range(link), (link,), gathered=False, expiry=expiry)
+    return Layout(link, (link,), gathered=False, expiry=expiry, by_flight=True)
 
 
-BY_FLIGHT = _by_flight("flight_id")
 FLIGHT_EXPIRY = expiry_on("date(flight_sent_datetime)")
 
 # An archive never stops growing, so it is also split by the month in its files' names.
@@ -124,11 +119,11 @@ LAYOUTS = {
     # These have no date, so their writers pass on the expiry of their flight.
     "status_carriers": _by_flight("carrier_flight_id", str(UNCHECKED)),
     "status_legs": _by_flight("leg_flight_id", str(UNCHECKED)),
-    "flight_loads": BY_FLIGHT,
+    "flight_loads": _by_flight("flight_id"),
     "stored_files": _BY_TOP_FOLDER,
     "nested_files": _BY_TOP_FOLDER,
     "received_files": Layout("concat(feed_name, '-', name_day)", ("file_name",)),
-    "streamed_sources": Layout(f"concat(feed, {id_range('source_id')})", ("source_id",), False),
+    "streamed_sources": Layout(f"concat(feed, source_id DIV {ID_RANGE})", ("source_id",), False),
     "file_ledger": ledger_layout(),
     "marks": Layout("source", gathered=False),
     "model_reports": Layout("model", gathered=False),

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.functions.sql import local_rows, named
 from flightfold.operators.joins import broadcast_if_small
-from flightfold.schemas import TABLES, Schema, ddl
+from flightfold.schemas import FLIGHT_LINKS, TABLES, Schema, ddl
 from flightfold.session import concurrently
-from flightfold.storage.layouts import EXPIRY, LAYOUTS, PARTITION, SEGMENT
+from flightfold.storage.flight_ranges import GIVEN_BOUNDS, FlightRanges, given_bounds
+from flightfold.storage.layouts import EXPIRY, LAYOUTS, OTHER, PARTITION, SEGMENT, Layout
 from flightfold.storage.scratch import Saved, save, stash
 
 # The end of a written folder's path. Group 1 is its partition, if its table has any.
@@ -60,11 +61,19 @@ class Snapshot:
         if partitions is None:
             return listed
         wanted = {None, *partitions}
+        if partitions and name in LAYOUTS and LAYOUTS[name].by_flight:
+            wanted.add(OTHER)
         return [folder for folder in listed if partition_of(folder) in wanted]
 
     def partitions(self, name: str) -> set[str]:
         return set(map(partition_of, self.folders(name))) - {None}
 
+    def layout(self, name: str) -> Layout | None:
+        layout = LAYOUTS.get(name)
+        if layout and layout.by_flight:
+            return replace(layout, value=FlightRanges.of(self.counters).of_id(layout.value))
+        return layout
+
     def has(self, name: str) -> bool:
         """Whether any data was stored under the name; answered without running a Spark job."""
         return bool(self.folders(name))
@@ -141,6 +150,10 @@ class Transaction(Snapshot):
         """Replace some of a table's folders, if any, by the rows that ``keep`` leaves of them."""
         if not folders:
             return None
+        if name in FLIGHT_LINKS and not all(map(partition_of, folders)):
+            with self._lock:
+                if GIVEN_BOUNDS not in self.counters:
+                    self.counters.update(given_bounds(self.read("status_flights", partitions=())))
         partition = f"nullif(regexp_extract(_metadata.file_path, '{_FOLDER}', 1), '')"
         stored = self._scan(name, folders)
         rows = keep(stored.selectExpr("*", f"{partition} AS {PARTITION}"))
@@ -208,7 +221,7 @@ class Transaction(Snapshot):
         self, name: str, rows: DataFrame, replaced: Sequence[str], totals: dict[str, str]
     ) -> tuple[Saved, list[str]]:
         segment = f"{self.root}/{name}/{SEGMENT}={uuid4().hex}"
-        if layout := LAYOUTS.get(name):
+        if layout := self.layout(name):
             totals = totals | {"partitions": f"collect_set({PARTITION})"}
             saved = save(self.spark, layout.deal(rows), segment, PARTITION, *layout.order, **totals)
             written = [f"{segment}/{PARTITION}={it}" for it in sorted(saved.totals["partitions"])]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightfold.feeds import SLOT, STATUS, Feed
-from flightfold.functions.sql import named, union_all
+from flightfold.functions.sql import named, one_of, union_all
 from flightfold.jobs.exports import trial_destination
 from flightfold.jobs.imports import schedule_at_once
 from flightfold.jobs.intake import receive_deliveries
@@ -97,7 +97,8 @@ def _due_voyages(tables: Snapshot) -> DataFrame:
 def _states_by_name(tables: Snapshot, voyages: DataFrame) -> DataFrame:
     source_id = f"IF(feed = '{SLOT.code}', slot_id, flight_id) AS source_id"
     logged = rows_of_voyages(tables, voyages).selectExpr("*", source_id)
-    [(ranges,)] = logged.selectExpr(LAYOUTS[SOURCES].partitions).collect()
+    streamed = logged.where(one_of(LAYOUTS[SOURCES].partition, tables.partitions(SOURCES)))
+    [(ranges,)] = streamed.selectExpr(LAYOUTS[SOURCES].partitions).collect()
     ranked = lookup(logged, tables.read(SOURCES, ranges), ["feed", "source_id"]).selectExpr(
         "*",
         f"IF(feed = '{SLOT.code}', file_order, NULL) AS slot_file",
