@@ -186,7 +186,7 @@ class Manifest:
             leaf_digest([documents[field] for field in fields]).alias("digest"),
             F.struct("source", *extras).alias("details"),
         )
-        sources = Forest.grow(leaves, ["doc_id", "digest"], fan_out)
+        sources = Forest.grow(materialize(leaves), ["doc_id", "digest"], fan_out)
         subroots = sources.roots().selectExpr("tree AS source_tree", "'' AS tree", "digest")
         return cls(sources, Forest.grow(subroots, ["source_tree"], fan_out))
 
