@@ -82,6 +82,27 @@ def test_planning_retention_and_downloads_for_real_directories(tmp_path):
     assert (remote / "held" / names[0]).exists()
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_rebuild_a_reconciliation_and_a_rollback(tmp_path, capsys):
+    warehouse = write_tables(tmp_path / "warehouse", **CODE_LISTS)
+    slots, output, archive = (tmp_path / name for name in ("slots", "output", "archive"))
+
+    def run(*arguments) -> str:
+        main([warehouse, *map(str, arguments), "--at", "2024-04-09"])
+        return capsys.readouterr().out
+
+    deliver(slots, "SLOTROLL3_20240408.CSV", slot_text(slot_line()))
+    archive.mkdir()
+    run("look", "slot", slots)
+    run("import", "slot")
+    assert "|A   |1      |0       |0   |" in run("rebuild-log")
+    assert "dates to export again: 2024-04-08" in run("reconcile", archive)
+    run("export", output, "--archive", archive)
+    assert "dates to export again:\n" in run("reconcile", archive)
+    assert "retract" in run("roll-back", output, "--slot-dates", "2024-04-08")
+    assert len(list(output.glob("retractions/*.trg"))) == 1
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_report_is_made_as_of_the_run_time(tmp_path):
     arrival = dict(feed="O", arr_dep="A", pax_flight=1, lastupdated=utc(2024, 1, 1))
