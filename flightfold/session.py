@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from typing import Any
 
@@ -63,5 +64,6 @@ def parallelism(spark: SparkSession, input_bytes: int = 0) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail overlaps the next's start."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        heirs = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, heir) for heir in heirs]
         return [action.result() for action in running]

@@ -4,6 +4,9 @@ Jobs archive, set aside and delete files by changing this listing, in the same c
 they load. Real directories are only ever read.
 """
 
+from collections.abc import Iterator
+from itertools import batched, chain, islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.feeds import IS_MARKER, Feed
@@ -19,6 +22,12 @@ from flightfold.storage.warehouse import Warehouse
 
 ENTRY_KEY = ("folder", "file_name")
 
+_FILES_PER_SCAN = 10_000
+
+
+class FileChanged(OSError):
+    """A file was written to between being listed and being read. Nothing was stored; look again."""
+
 
 def is_below(folder: str) -> str:
     """True for entries in the folder or any of its subfolders."""
@@ -67,21 +76,29 @@ def list_directory(spark: SparkSession, directory: str, folder: str = "") -> Dat
     return list_tree(spark, root).selectExpr("*", in_store).select(*ENTRIES, "location")
 
 
+def _read_texts(files: DataFrame) -> Iterator[DataFrame]:
+    """The files' texts and true sizes. A scan's list of files lies on the driver, so a backlog is
+    read in several."""
+    locations = (location for (location,) in files.select("location").toLocalIterator())
+    read = named(size_bytes="bigint(length(content))", file_text="make_valid_utf8(string(content))")
+    for scanned in batched(locations, _FILES_PER_SCAN):
+        yield scan_files(files.sparkSession, "binaryFile", scanned).select("file_name", *read)
+
+
 def store_entries(tables: Transaction, entries: Saved, is_read: str) -> None:
     """Put real entries in the store, with the text of those files of one folder that ``is_read``.
 
     Executors read them with Spark's binary file source. Bytes that are not UTF-8 are replaced.
+    Raises ``FileChanged`` if a file no longer has the size that it was listed with.
     """
     has_content = f"({is_read}) AND size_bytes > 0"
     filled, others = entries.rows.where(has_content), entries.rows.where(f"NOT ({has_content})")
-    stored = others.selectExpr(*ENTRIES, f"IF({is_read}, '', NULL) AS file_text")
-    if locations := [location for (location,) in filled.select("location").collect()]:
-        contents = scan_files(tables.spark, "binaryFile", locations)
-        texts = contents.selectExpr("file_name", "make_valid_utf8(string(content)) AS file_text")
-        details = broadcast_if_small(filled.select(*ENTRIES))
-        stored = union_all([stored, texts.join(details, "file_name")])
-    if tables.upsert("stored_files", stored, ENTRY_KEY).count != entries.count:
-        raise OSError("a file was emptied while it was being received; run again")
+    unread = others.selectExpr(*ENTRIES, f"IF({is_read}, '', NULL) AS file_text")
+    details = broadcast_if_small(filled.select(*ENTRIES))
+    scans = (texts.join(details, ["file_name", "size_bytes"]) for texts in _read_texts(filled))
+    parts = chain([union_all([unread, *islice(scans, 1)])], scans)
+    if sum(tables.upsert("stored_files", it, ENTRY_KEY).count for it in parts) != entries.count:
+        raise FileChanged("a file changed while it was being received; run again")
 
 
 def receive_files(warehouse: Warehouse, directory: str, folder: str, with_text: bool = True) -> int:

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _ENTRIES_AT_ONCE = 10_000
+_ENTRY_GETTERS = ("getPath", "isDirectory", "getLen", "getModificationTime")
 
 
 def verbatim(path: str) -> str:
@@ -45,6 +47,13 @@ class SharedPath:
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def state(self) -> tuple[int, int] | None:
+        """A file's size and its time in whole seconds, or None if it is gone."""
+        if not self.exists():
+            return None
+        status = self._files.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime() // 1000
+
     def names(self) -> list[str]:
         """The names in a small folder; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -53,30 +62,44 @@ class SharedPath:
     def entries(self) -> Iterator[tuple[str, bool, int, int]]:
         """The name, whether it is a folder, the size and the time in milliseconds of each entry.
 
-        Every call from Python into the JVM is a round trip, so a getter is mapped over a whole
-        page of entries there.
+        Entries are fetched a page at a time, so a store that lists in pages, as HDFS and object
+        stores do, is never held whole. Every call from Python into the JVM is a round trip, so
+        each method is applied to a whole page there.
         """
-        jvm, statuses = self._spark._jvm, self._files.listStatus(self._path)
+        jvm, listing = self._spark._jvm, self._files.listStatusIterator(self._path)
         invoke, commons = jvm.java.lang.invoke, jvm.org.apache.commons
-        status_class = jvm.org.apache.hadoop.fs.FileStatus._java_lang_class
-
-        def mapped(getter: str, start: int) -> list[str]:
-            function = invoke.MethodHandleProxies.asInterfaceInstance(
-                commons.collections4.Transformer._java_lang_class,
-                invoke.MethodHandles.publicLookup().unreflect(status_class.getMethod(getter, None)),
-            )
-            end = min(start + _ENTRIES_AT_ONCE, len(statuses))
-            page = commons.collections4.IteratorUtils.arrayIterator(statuses, start, end)
-            values = commons.collections4.CollectionUtils.collect(page, function)
-            return commons.lang3.StringUtils.join(values, "\0\0").split("\0\0")
-
-        getters = "getPath", "isDirectory", "getLen", "getModificationTime"
-        for start in range(0, len(statuses), _ENTRIES_AT_ONCE):
-            for path, is_folder, size, time in zip(*(mapped(getter, start) for getter in getters)):
+        collections, hadoop = commons.collections4, jvm.org.apache.hadoop
+
+        def function(owner, method: str, kind=collections.Transformer):
+            found = owner._java_lang_class.getMethod(method, None)
+            handle = invoke.MethodHandles.publicLookup().unreflect(found)
+            return invoke.MethodHandleProxies.asInterfaceInstance(kind._java_lang_class, handle)
+
+        has_more = function(hadoop.fs.RemoteIterator, "hasNext", collections.Predicate)
+        take = function(hadoop.fs.RemoteIterator, "next")
+        getters = [function(hadoop.fs.FileStatus, getter) for getter in _ENTRY_GETTERS]
+        while listing.hasNext():
+            turns = jvm.java.util.Collections.nCopies(_ENTRIES_AT_ONCE, listing)
+            open_turns = collections.IterableUtils.filteredIterable(turns, has_more)
+            page = collections.CollectionUtils.collect(open_turns, take)
+            columns = (collections.CollectionUtils.collect(page, getter) for getter in getters)
+            texts = (commons.lang3.StringUtils.join(it, "\0\0").split("\0\0") for it in columns)
+            for path, is_folder, size, time in zip(*texts):
                 yield path.rpartition("/")[2], is_folder == "true", int(size), int(time)
 
+    def _for_reading(self) -> tuple[JavaObject, JavaObject]:
+        """The file system and the path to open. Hadoop cannot name the checksum file of a name
+        with a colon, so such a file is read without one."""
+        if ":" not in self._uri.rpartition("/")[2]:
+            return self._files, self._path
+        path = self._files.resolvePath(self._path)
+        files = path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+        checking = self._spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class
+        return files.getRawFileSystem() if checking.isInstance(files) else files, path
+
     def read_bytes(self, start: int, count: int) -> bytes:
-        stream = self._files.open(self._path)
+        files, path = self._for_reading()
+        stream = files.open(path)
         try:
             stream.seek(start)
             return bytes(stream.readNBytes(count))
@@ -102,7 +125,7 @@ class SharedPath:
         """Copy a file to a new place, which may be on another file system."""
         copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         settings = self._spark._jsc.hadoopConfiguration()
-        copy(self._files, self._path, target._files, target._path, False, False, settings)
+        copy(*self._for_reading(), target._files, target._path, False, False, settings)
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -5,6 +5,7 @@ which matter to a feed. So names come from the file system, and content from Spa
 """
 
 import json
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flightfold.functions.sql import union_all
+from flightfold.functions.sql import local_rows, union_all
+from flightfold.schemas import columns
 from flightfold.session import parallelism
 from flightfold.storage.paths import SharedPath, verbatim
-from flightfold.storage.scratch import scratch_path, stash
+from flightfold.storage.scratch import passing_scratch, scratch_path, stash
 
 # This module's code travels with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The path of a scanned row's file. Spark reports it percent-encoded.
 SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
+# The names that Spark's file sources take for hidden, or cannot open.
+_REFUSED_NAME = re.compile(r"\A[_.]|:|\._COPYING_\Z")
+
 _PAGE_ENTRIES = 20_000
 _ENTRY = pa.schema(
     {
@@ -49,9 +55,10 @@ _LISTING = (
 )
 
 
-def _paged(spark: SparkSession, folders: Iterable[SharedPath], pages: SharedPath) -> DataFrame:
+def _paged(spark: SparkSession, folders: Iterable[SharedPath]) -> DataFrame:
     """A file system hands a folder's entries to one client; tasks then take them page by page."""
     entries = ((str(folder), *entry) for folder in folders for entry in folder.entries())
+    pages = SharedPath(spark, scratch_path(spark))
     pages.create_folder()
     for number, page in enumerate(batched(entries, _PAGE_ENTRIES)):
         lines = (json.dumps(dict(zip(_ENTRY.names, entry))) for entry in page)
@@ -61,9 +68,9 @@ def _paged(spark: SparkSession, folders: Iterable[SharedPath], pages: SharedPath
 
 @contextmanager
 def listed_folder(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """What lies directly in a folder at this moment, for the length of the block."""
-    with SharedPath(spark, scratch_path(spark)).passing_folder() as pages:
-        yield _paged(spark, [SharedPath(spark, folder)], pages)
+    """What lies directly in a folder at this moment, for a block of ``passing_scratch``."""
+    with passing_scratch(spark):
+        yield _paged(spark, [SharedPath(spark, folder)])
 
 
 def resolve(location: str) -> tuple[FileSystem, str]:
@@ -99,7 +106,7 @@ def list_tree(spark: SparkSession, root: SharedPath) -> DataFrame:
 
     Executors share a level's folders, unless only the session's Hadoop settings lead to them.
     """
-    entries, levels = _paged(spark, [root], SharedPath(spark, scratch_path(spark))), []
+    entries, levels = _paged(spark, [root]), []
     while True:
         levels.append(stash(entries, folders="count_if(is_folder)"))
         if not levels[-1].totals["folders"]:
@@ -111,7 +118,7 @@ def list_tree(spark: SparkSession, root: SharedPath) -> DataFrame:
             entries = listed.selectExpr(*_LISTING)
         else:
             folders = (SharedPath(spark, location) for (location,) in subfolders.toLocalIterator())
-            entries = _paged(spark, folders, SharedPath(spark, scratch_path(spark)))
+            entries = _paged(spark, folders)
 
 
 def scan_files(
@@ -119,17 +126,24 @@ def scan_files(
 ) -> DataFrame:
     """The rows of some files, each with its ``file_name`` and the offset of its ``split``.
 
-    Spark refuses a name that it takes for hidden, so such a file is read from a copy.
+    A file whose name Spark refuses is read from a copy under another.
     """
-    prefix, copies = uuid4().hex, SharedPath(spark, scratch_path(spark))
+    copies, own_names = SharedPath(spark, scratch_path(spark)), {}
 
-    def visible(location: str) -> str:
+    def readable(location: str) -> str:
         name = location.rpartition("/")[2]
-        if not name.startswith(("_", ".")) and not name.endswith("._COPYING_"):
+        if not _REFUSED_NAME.search(name):
             return location
-        SharedPath(spark, location).copy(copy := copies / (prefix + name))
+        own_names[alias := uuid4().hex] = name
+        SharedPath(spark, location).copy(copy := copies / alias)
         return str(copy)
 
-    rows = spark.read.load([verbatim(visible(it)) for it in locations], source, **options)
-    name = f"replace(substring_index({SCANNED_PATH}, '/', -1), '{prefix}', '') AS file_name"
-    return rows.selectExpr(name, "_metadata.file_block_start AS split", "*")
+    rows = spark.read.load([verbatim(readable(it)) for it in locations], source, **options)
+    name = f"substring_index({SCANNED_PATH}, '/', -1) AS file_name"
+    rows = rows.selectExpr(name, "_metadata.file_block_start AS split", "*")
+    if not own_names:
+        return rows
+    # These are no more names than the scan's own list of files.
+    names = local_rows(spark, columns("file_name, own_name"), list(own_names.items()))
+    restored = rows.join(names.hint("broadcast"), "file_name", "left")
+    return restored.withColumn("file_name", F.coalesce("own_name", "file_name")).drop("own_name")

@@ -4,6 +4,9 @@ Lineage is cut by writing Parquet there. Such a result survives the loss of any
 read column by column, and tells the planner its true size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -15,6 +18,7 @@ from flightfold.session import shared_folder
 from flightfold.storage.paths import SharedPath
 
 _scratch_folders: dict[tuple[str, str], str] = {}
+_passing_folder: ContextVar[str | None] = ContextVar("passing scratch folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,9 @@ class Saved:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in a shared folder that lasts as long as the application."""
+    """An unused shared path, which lasts as long as the application or ``passing_scratch``."""
+    if passing := _passing_folder.get():
+        return f"{passing}/{uuid4().hex}"
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _scratch_folders:
@@ -37,6 +43,21 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[key]}/{uuid4().hex}"
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what was put in scratch space inside it.
+
+    A stream runs for months, so each of its batches cleans up after itself. Work started with
+    ``concurrently`` belongs to the block; what other threads do meanwhile does not.
+    """
+    with SharedPath(spark, scratch_path(spark)).passing_folder() as folder:
+        outer = _passing_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
+
+
 def save(spark: SparkSession, rows: DataFrame, path: str, *order: str, **totals: str) -> Saved:
     """Write ``rows`` to a new folder, computing the aggregates in ``totals`` on the way.
 
@@ -53,7 +74,7 @@ def save(spark: SparkSession, rows: DataFrame, path: str, *order: str, **totals:
 
 
 def stash(rows: DataFrame, spark: SparkSession | None = None, /, **totals: str) -> Saved:
-    """``save`` to scratch space, which lasts as long as the application.
+    """``save`` to a ``scratch_path``.
 
     ``spark`` is the session that reads the rows back, if it is not their own.
     """

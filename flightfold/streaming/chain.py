@@ -24,6 +24,7 @@ from flightfold.plans.update_index import index_folders
 from flightfold.plans.voyages import as_export_rows, keyed, rows_of_voyages, with_exportable
 from flightfold.schemas import TABLES, VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
+from flightfold.sources.file_store import FileChanged
 from flightfold.storage.csv_export import Destination, csv_lines, publish
 from flightfold.storage.layouts import LAYOUTS
 from flightfold.storage.scratch import materialize
@@ -52,8 +53,8 @@ def start_intake(warehouse: Warehouse, feed: Feed, directory: str, interval: str
     """At every interval, take the newly marked files of a real directory into the feed's inbox."""
 
     def look(_: DataFrame, __: int) -> None:
-        # What a conflict leaves undone is still new at the next look.
-        with suppress(WriteConflict):
+        # What either leaves undone is still new at the next look.
+        with suppress(WriteConflict, FileChanged):
             receive_deliveries(warehouse, directory, feed, datetime.now(timezone.utc))
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightfold.schemas import Schema, ddl
 from flightfold.session import parallelism
-from flightfold.storage.scratch import stash
+from flightfold.storage.scratch import passing_scratch, stash
 from flightfold.storage.tables import Transaction
 from flightfold.storage.warehouse import STREAM_WRITER, Warehouse, WriteConflict, trial_warehouse
 from flightfold.streaming.table_source import stream_tables
@@ -65,10 +65,12 @@ def start_stream(
     and not stored again. A batch that collides with another job is run again, and one without rows
     commits nothing, lest streams wake each other for ever. With an ``interval`` such as
     ``"1 minute"`` the query runs until it is stopped; without, until it has handled what is there.
+    What ``store`` puts in scratch space is removed with its batch.
     """
     writer = f"{STREAM_WRITER} {name}"
     last_batch = f"{writer} last batch"
 
+    @passing_scratch(warehouse.spark)
     def store_once(batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state only while the batch is read, so even a repeat is read once.
         saved = stash(batch, warehouse.spark)

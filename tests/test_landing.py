@@ -9,9 +9,11 @@ import pytest
 from flightfold.defaults import NOW, utc
 from flightfold.feeds import SLOT, STATUS
 from flightfold.jobs import exports, intake
-from flightfold.sources.file_store import list_directory
+from flightfold.sources import file_store
+from flightfold.sources.file_store import FileChanged, list_directory
 from flightfold.storage import paths, real_files
 from flightfold.storage.csv_export import Destination
+from flightfold.storage.scratch import scratch_path
 from flightfold.storage.warehouse import Warehouse
 from flightfold.streaming import chain
 from tests.compare import values
@@ -33,6 +35,10 @@ def land(folder: Path, name: str, text: str = "", marker: str | None = ".done")
         (folder / f"{name}{marker}").touch()
 
 
+def scratch_names(spark) -> set[str]:
+    return set(paths.SharedPath(spark, scratch_path(spark).rpartition("/")[0]).names())
+
+
 def test_odd_names_and_contents_arrive_from_a_mounted_folder(spark, tmp_path, mounted):
     warehouse, folder = Warehouse(spark, f"{mounted}/tables"), tmp_path / "landing [1]"
     texts = {f"{start}SLOTROLL3_20240408.CSV": start for start in ("", "_", ".", "é {a,b}* 1+%20")}
@@ -92,6 +98,39 @@ def test_a_look_that_stops_has_received_nothing(spark, tmp_path, monkeypatch):
     assert intake.receive_deliveries(warehouse, str(folder), SLOT, NOW) == 1
 
 
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_a_backlog_with_names_that_spark_refuses_is_read_in_bounded_scans(
+    spark, tmp_path, mounted, monkeypatch, is_mounted
+):
+    def counted(session, source, locations):
+        scans.append(len(locations))
+        return real_files.scan_files(session, source, locations)
+
+    monkeypatch.setattr(file_store, "_FILES_PER_SCAN", 3)
+    monkeypatch.setattr(file_store, "scan_files", counted)
+    starts, scans = ("10:30 ", "_" * 228, ".it's\\", "a", "b"), []
+    texts = {f"{start}SLOTROLL3_20240408.CSV": start for start in starts}
+    for name, text in texts.items():
+        land(tmp_path / "landing", name, text)
+    warehouse, before = Warehouse(spark, str(tmp_path / "tables")), scratch_names(spark)
+    folder = f"{mounted if is_mounted else tmp_path}/landing"
+    assert intake.receive_deliveries(warehouse, folder, SLOT, NOW) == 5
+    assert scans == [3, 2] and scratch_names(spark) == before
+    assert dict(values(warehouse.read("stored_files").dropna(), "file_name", "file_text")) == texts
+
+
+def test_a_file_that_is_rewritten_during_a_look_is_not_taken_in_part(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "tables")), tmp_path / "landing"
+    land(folder, name := "SLOTROLL3_20240408.CSV", "the first delivery")
+    with real_files.listed_folder(spark, str(folder)) as listing, pytest.raises(FileChanged):
+        land(folder, name, "the corr", marker=None)
+        intake.look(warehouse, listing, SLOT, NOW)
+    land(folder, name, "the corrected delivery")
+    assert intake.receive_deliveries(warehouse, str(folder), SLOT, NOW) == 1
+    texts = values(warehouse.read("stored_files").dropna(), "file_text")
+    assert texts == [("the corrected delivery",)]
+
+
 def test_trees_are_listed_alike_on_local_and_mounted_stores(spark, tmp_path, mounted, monkeypatch):
     monkeypatch.setattr(paths, "_ENTRIES_AT_ONCE", 2)
     for folder, name in (("a", "_one"), ("a/b c/é", ".two"), ("", "three")):

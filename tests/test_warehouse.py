@@ -8,9 +8,10 @@ import pytest
 
 from flightfold.functions.sql import local_rows
 from flightfold.jobs.table_upkeep import pack_tables
-from flightfold.session import shared_folder
+from flightfold.session import concurrently, shared_folder
 from flightfold.storage.layouts import LAYOUTS, Layout
-from flightfold.storage.scratch import materialize
+from flightfold.storage.paths import SharedPath
+from flightfold.storage.scratch import materialize, passing_scratch
 from flightfold.storage.warehouse import Warehouse, WriteConflict, open_tables
 from tests.compare import values
 
@@ -130,6 +131,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_passing_scratch_takes_along_only_what_its_own_block_wrote(spark):
+    def written() -> SharedPath:
+        return SharedPath.of_uri(spark, materialize(spark.range(1)).inputFiles()[0])
+
+    earlier = written()
+    with pytest.raises(InterruptedError), passing_scratch(spark), ThreadPoolExecutor() as other_job:
+        own, foreign = [written(), *concurrently(spark, written)], other_job.submit(written)
+        raise InterruptedError("made-up stop")
+    assert not any(file.exists() for file in own)
+    assert all(file.exists() for file in (earlier, foreign.result(), written()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
