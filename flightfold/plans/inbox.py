@@ -1,20 +1,24 @@
 """Which inbox files an import takes, in what order, and what becomes of each."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.feeds import FEEDS, IS_MARKER, MARKED_NAME, SLOT, STATUS_LOADED_LEDGER, Feed
-from flightfold.functions.sql import literal, named, union_all
+from flightfold.functions.sql import literal, named, one_of, union_all
 from flightfold.operators.joins import rows_of_keys
 from flightfold.operators.ordered import Ordered, before
 from flightfold.sources.file_store import ENTRY_KEY, files_in
 from flightfold.storage.layouts import OTHER, SLOT_NAME_DAY, Layout, ledger_layout
+from flightfold.storage.paths import SharedPath
 from flightfold.storage.scratch import stash
 from flightfold.storage.tables import Snapshot
 from flightfold.storage.warehouse import open_tables
 
+log = logging.getLogger(__name__)
+
 
 def record_partitions(feed: Feed) -> str:
     """The aggregate that lists where the loading of some ``file_name`` values would be recorded."""
@@ -101,8 +105,24 @@ class Intake:
 
 
 def with_locations(tables: Snapshot, files: DataFrame) -> DataFrame:
-    """Add the real ``location`` of the files whose text the store does not hold."""
-    return files.join(tables.read("files_in_place"), [*ENTRY_KEY, "modified_at"], "left")
+    """Add the real ``location`` of the files whose text the store does not hold.
+
+    One that is gone from there, or was written to since it was received, is left out: its marker
+    no longer vouches for it. It waits in the inbox, without holding up the others, until it is
+    back as it was or is marked anew.
+    """
+    located = files.join(tables.read("files_in_place"), [*ENTRY_KEY, "modified_at"], "left")
+    if not tables.has("files_in_place"):
+        return located
+    received = located.selectExpr("location", "size_bytes", "unix_seconds(modified_at)")
+    altered = [
+        location
+        for location, size, time in received.where("location IS NOT NULL").collect()
+        if SharedPath(tables.spark, location).state() != (size, time)
+    ]
+    for location in altered:
+        log.warning("%s is no longer as it was received, and waits", location)
+    return located.where(f"location IS NULL OR NOT {one_of('location', altered)}")
 
 
 def run_order(
