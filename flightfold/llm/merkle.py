@@ -216,6 +216,36 @@ class Manifest:
         )
 
 
+def verify_documents(
+    documents: DataFrame, proofs: DataFrame, root: str | None, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Check a data set against stored ``Manifest.proofs``, trusting nothing but the ``root``.
+
+    Returns ``(leaf, doc_id, held, proven, status)`` per distinct row: how often the data set holds
+    it, and in how many places proofs put it under the root. The status is ``intact`` if these
+    agree, ``missing`` or ``surplus`` if it is held too seldom or too often, and ``unproven`` if no
+    proof vouches for it. An altered row is thus unproven, and its original missing. A row that was
+    removed together with its proof shows only in the root of a new manifest.
+
+    Null, empty and very long fields count as in ``Manifest.of``, and other columns are not read.
+    Both sides are counted rather than joined, so a row with many copies forms no pairs.
+    """
+    leaf = leaf_digest([documents[field] for field in fields]).alias("leaf")
+    held = documents.select(leaf, "doc_id", *named(is_held="true"))
+    proven = (
+        proofs.where(fold_proof(proofs.leaf, proofs.proof) == F.lit(root))
+        .groupBy("leaf", F.sha2(F.to_json("proof"), 256))
+        .agg(*named(doc_id="min(doc_id)", is_held="false"))
+        .select(*held.columns)
+    )
+    status = """CASE WHEN proven = 0 THEN 'unproven' WHEN held < proven THEN 'missing'
+        WHEN held > proven THEN 'surplus' ELSE 'intact' END"""
+    counts = named(
+        doc_id="max_by(doc_id, is_held)", held="count_if(is_held)", proven="count_if(NOT is_held)"
+    )
+    return held.union(proven).groupBy("leaf").agg(*counts).selectExpr("*", f"{status} AS status")
+
+
 def audit_copy(
     documents: DataFrame,
     received: Mapping[str, str],

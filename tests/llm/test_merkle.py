@@ -1,5 +1,6 @@
 """Manifests and proofs against trees built level by level in plain Python."""
 
+from collections import Counter
 from hashlib import sha256
 from itertools import batched
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightfold.llm import merkle
-from flightfold.llm.merkle import FIELDS, Manifest, audit_copy, proof_digest
+from flightfold.llm.merkle import FIELDS, Manifest, audit_copy, proof_digest, verify_documents
 from tests.compare import assert_same_rows, rows, values
 from tests.llm.corpus import ODD_TEXTS, frame, table
 from tests.plans import scalable, watching_plans
@@ -98,6 +99,37 @@ def test_only_changed_rows_fail_the_audit(spark):
         assert row["siblings"] == digest(*(step["left"] + step["right"] for step in row["proof"]))
 
 
+def test_a_copy_is_verified_from_stored_proofs_and_the_root_alone(spark, tmp_path):
+    def leaves(listed: list[tuple]) -> Counter:
+        return Counter(map(leaf_of, table("documents", listed).to_pylist()))
+
+    originals = [*odd_documents(), *[(900, "a frequent row")] * 200]
+    manifest, folder = Manifest.of(frame(spark, "documents", originals)), str(tmp_path / "proofs")
+    manifest.proofs().write.parquet(folder)
+    stored, root = spark.read.parquet(folder), manifest.root()
+    # A deliberately corrupted copy, whose maker also doubles the proofs and forges one.
+    lost, changed, doubled, *untouched = originals
+    altered = (changed[0], "another text", *changed[2:])
+    copy, [old_leaf], [new_leaf] = [altered, doubled, doubled], leaves([changed]), leaves([altered])
+    offered = stored.union(stored.replace(old_leaf, new_leaf, "leaf"))
+    documents = frame(spark, "documents", copy + untouched)
+
+    found = rows(scalable(verify_documents(documents, offered, root)))
+    held, proven = leaves(copy + untouched), leaves(originals)
+    assert values(found, "leaf", "held", "proven") == sorted(
+        (leaf, held[leaf], proven[leaf]) for leaf in held | proven
+    )
+    assert values([row for row in found if row["status"] != "intact"], "doc_id", "status") == [
+        (lost[0], "missing"),
+        (changed[0], "missing"),
+        (changed[0], "unproven"),
+        (doubled[0], "surplus"),
+    ]
+    under_another_root = verify_documents(documents, stored, digest(root))
+    assert set(values(under_another_root, "status")) == {("unproven",)}
+    assert verify_documents(documents.limit(0), stored.limit(0), None).isEmpty()
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     [row] = rows(Manifest.of(frame(spark, "documents", [(1, "alone")])).proofs())
     assert row["leaf"] == row["subroot"] == row["root"] and row["proof"] == []
