@@ -71,6 +71,12 @@ class Terms:
         return *np.divmod(cells, max(len(wanted), 1)), counts
 
 
+def word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points at which each word starts, and those just past each."""
+    starts, lengths = runs(_IN_WORD.take(code_points(text), mode="clip"))
+    return starts, starts + lengths
+
+
 def whole_words(words: str) -> np.ndarray:
     """The sorted terms that stand for exactly these words."""
     terms = Terms.of([words]).terms

@@ -12,18 +12,20 @@ The classifier is a few kilobytes and travels with the tasks, so scoring shuffle
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from flightfold.functions.sql import named
-from flightfold.llm.batches import bounded_slices, text_values
+from flightfold.llm.batches import bounded_slices, runs, text_values
 from flightfold.llm.crf import Adam
 from flightfold.llm.label_model import LabelModel, logistic
 from flightfold.llm.sampling import bounded_sample
-from flightfold.llm.terms import FAMILIES, Terms, family_of
+from flightfold.llm.terms import FAMILIES, Terms, family_of, word_bounds
 from flightfold.llm.toxicity_voters import STANDARD_VOTERS, Lexicon, Voter
 from flightfold.operators.joins import broadcast_if_small, lookup
 from flightfold.session import parallelism
@@ -38,6 +40,8 @@ _LEXICON_RATIO, _FEATURE_RATIO = 8, 3
 _LEAST_EVIDENCE, _LEAST_TEXTS = 8, 1.5
 _TRAINING_STEPS = 400
 _WEIGHT_DECAY = 0.3
+_WINDOWS_AT_ONCE = 1024
+_PASSAGES = pa.list_(pa.struct(dict(start=pa.int64(), end=pa.int64(), score=pa.float64())))
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,24 @@ class ToxicityModel:
         text, place, values = _features(texts, self.terms)
         return logistic(self.bias + np.bincount(text, self.weights[place] * values, len(texts)))
 
+    def passages(self, text: str, step: int) -> list[tuple[int, int, float]]:
+        """``(start, end, score)`` of what toxic windows cover. A window is two ``step``s of words,
+        and one begins at every step; the last is moved back, so that it is no shorter."""
+        starts, ends = word_bounds(text)
+        size = min(2 * step, len(starts))
+        if not size:
+            return []
+        firsts = [*range(0, len(starts) - size, step), len(starts) - size]
+        worst = np.zeros(len(starts))
+        for some in batched(firsts, _WINDOWS_AT_ONCE):
+            windows = [text[starts[first] : ends[first + size - 1]] for first in some]
+            for first, score in zip(some, self.scores(windows)):
+                worst[first : first + size] = np.maximum(worst[first : first + size], score)
+        return [
+            (int(starts[first]), int(ends[first + words - 1]), float(worst[first:][:words].max()))
+            for first, words in zip(*runs(worst >= 0.5))
+        ]
+
     def report(self) -> list[tuple[str, float, str | None, float]]:
         """Each voter's name and accuracy, the voter that it depends on, and their correlation."""
         accuracies, correlations = self.labels.accuracies, self.labels.correlations
@@ -262,3 +284,23 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     score = _per_text(model.scores, "double", F.col("text")).alias("score")
     return documents.select("doc_id", score).selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def toxic_passages(documents: DataFrame, model: ToxicityModel, step_words: int = 30) -> DataFrame:
+    """``(doc_id, start, end, score)`` for each stretch of a ``text`` that is toxic on its own.
+
+    A document's score goes by how dense its telling terms are, so a long and mostly clean one can
+    hide an abusive paragraph. Here the same classifier reads windows of twice ``step_words`` that
+    overlap by half, so any ``step_words`` in a row lie whole in one. Windows that score 0.5 or more
+    are merged where they meet, under their highest score. Places are code points, and the end is
+    not included. Very long texts are read to their end, a text without words has no passage, and a
+    repeated row repeats its own. Other columns are not read.
+    """
+    if step_words < 1:
+        raise ValueError("a step is one word or more")
+
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([model.passages(it, step_words) for it in text_values(texts)], _PASSAGES)
+
+    passages = F.arrow_udf(find, from_arrow_type(_PASSAGES))(F.col("text").cast("string"))
+    return documents.select("doc_id", F.inline(passages))

@@ -14,7 +14,7 @@ import pytest
 from flightfold.llm.label_model import LabelModel
 from flightfold.llm.queries import toxicity_scores
 from flightfold.llm.terms import FAMILIES, Terms, whole_words
-from flightfold.llm.toxicity import Supervision, fit_toxicity, score_toxicity
+from flightfold.llm.toxicity import Supervision, fit_toxicity, score_toxicity, toxic_passages
 from flightfold.llm.toxicity_voters import STANDARD_VOTERS
 from tests.compare import rows, values
 from tests.llm.corpus import ODD_TEXTS, frame, prose, read, stored
@@ -106,14 +106,48 @@ def abusive_corpus() -> list[tuple]:
     return [(n, f"{prose(chance, 60)} {'' if n % 5 else abuse()}") for n in range(400)]
 
 
-def test_without_labels_the_classifier_learns_a_stem_that_no_voter_knows(spark):
-    model = fit_toxicity(frame(spark, "documents", abusive_corpus()))
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_toxicity(frame(spark, "documents", abusive_corpus()))
+
+
+def test_without_labels_the_classifier_learns_a_stem_that_no_voter_knows(model):
     clean = prose(Random(1), 12)
     unseen, harmless = model.scores([f"{clean} zorgish zorgling", clean])
     assert unseen > 0.5 > harmless
     assert {name: accuracy for name, accuracy, *_ in model.report()}["insults"] > 0.95
 
 
+def passages_by_hand(model, text: str, step: int) -> list[tuple]:
+    words, merged = [word.span() for word in re.finditer(r"\w+", text)], []
+    last = max(len(words) - 2 * step, 0)
+    for first in sorted({min(first, last) for first in range(0, len(words), step)}):
+        stop = min(first + 2 * step, len(words))
+        [score] = model.scores([text[words[first][0] : words[stop - 1][1]]])
+        if score >= 0.5 and merged and first <= merged[-1][1]:
+            merged[-1] = merged[-1][0], stop, max(score, merged[-1][2])
+        elif score >= 0.5:
+            merged.append((first, stop, score))
+    return [(words[first][0], words[stop - 1][1], pytest.approx(it)) for first, stop, it in merged]
+
+
+def test_abuse_that_a_long_text_dilutes_is_found_as_a_passage(spark, model):
+    abuse, clean = "stupid idiot, zorgish scum and zorgling crap", prose(Random(2), 20_000)
+    hiding = f"😀 {clean} {abuse} {clean} {abuse}"
+    texts = [hiding, clean, abuse, f"{abuse} " * 50, *ODD_TEXTS]
+    listed = [*enumerate(texts), (2, abuse)]
+    documents = frame(spark, "documents", listed)
+    found = values(toxic_passages(documents, model))
+    assert found == [
+        (key, *passage)
+        for key, text in sorted(listed)
+        for passage in passages_by_hand(model, text or "", 30)
+    ]
+    assert model.scores([hiding])[0] < 0.5 and [key for key, *_ in found] == [0, 0, 2, 2, 3]
+    assert all(abuse in hiding[start:end] and end - start < 1000 for _, start, end, _ in found[:2])
+    assert toxic_passages(documents.limit(0), model).isEmpty()
+
+
 def test_odd_rows_and_labels(scattered):
     corpus = abusive_corpus()
     listed = [*corpus, *enumerate(ODD_TEXTS, 1000), *[corpus[5]] * 200, (None, corpus[0][1])]
