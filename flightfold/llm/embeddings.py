@@ -1,9 +1,10 @@
 """Finds near-duplicate embeddings with inverted lists and product quantisation.
 
 Equal vectors collapse into one. Every other vector is a member of the list with the nearest centre,
-and probes each list whose border is within reach. Inside a list, distances to the members' codes
-are looked up in tables; a pair goes on if it could be near, given the member's coding error, and is
-then decided by its exact cosine. Lookups thus lose no link, and no link is below the threshold.
+and probes each list whose border is within reach. Members travel there as codes and probes as one
+byte per coordinate, and their distances are looked up in tables. Only vectors that could be near
+another, given both coding errors, are then fetched whole and decided by their exact cosines.
+Lookups thus lose no link, and no link is below the threshold.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -19,7 +21,8 @@ from flightfold.functions.sql import named, union_all
 from flightfold.llm.quantiser import Quantiser, unit_rows
 from flightfold.llm.sampling import bounded_sample
 from flightfold.llm.tiles import Compare, deal_tiles, link_tiles, with_classes
-from flightfold.operators.joins import splittable_join
+from flightfold.operators.joins import broadcast_if_small, splittable_join
+from flightfold.session import parallelism
 from flightfold.storage.scratch import Saved, materialize, stash
 
 _IS_COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL
@@ -28,6 +31,7 @@ _DIGEST = "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest"
 _LIST = ("label", "dimensions", "list")
 _ENTRY = pa.struct(
     dict(home=pa.int64(), probes=pa.list_(pa.int64()), codes=pa.binary(), error=pa.float32())
+    | dict(rounded=pa.binary(), step=pa.float32())
 )
 _SAMPLE_PER_LIST = 64
 _ROUNDING = 5e-3
@@ -59,29 +63,57 @@ def _index_entry(embedding: Column, quantiser: Quantiser, reach: float) -> Colum
             # A pair in two lists is looked for once, from the list with the lower number.
             later = np.arange(len(quantiser.centres)) >= home[:, None]
             probes = map(np.flatnonzero, quantiser.within_reach(points, home, reach) & later)
-            entries += zip(home, probes, map(np.ndarray.tobytes, codes), error)
+            step = np.maximum(abs(points).max(axis=1) / 127, 1e-9).astype(np.float32)
+            rounded = np.rint(points / step[:, None]).astype(np.int8)
+            codes, rounded = (map(np.ndarray.tobytes, rows) for rows in (codes, rounded))
+            entries += zip(home, probes, codes, error, rounded, step)
         return pa.array(entries, _ENTRY)
 
     return F.arrow_udf(encode, from_arrow_type(_ENTRY))(embedding)
 
 
-def _lookup_then_rerank(quantiser: Quantiser, threshold: float) -> Compare:
-    def compare(queries: pa.Table, members: pa.Table, undecided: np.ndarray) -> np.ndarray:
-        codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8)
+def _byte_rows(values: pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), kind).reshape(-1, width)
+
+
+def _shortlist(index: DataFrame, quantiser: Quantiser, distance: float, per_tile: int) -> DataFrame:
+    """``(row, list, is_member, is_home)``: where a vector may be within the distance of another."""
+
+    def look_up(tile: pa.Table) -> pa.Table:
+        members, probes = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
+        steps = probes["step"].to_numpy()[:, None]
         estimates = quantiser.distances(
-            unit_rows(queries["embedding"], quantiser.width),
-            members["list"][0].as_py(),
-            codes.reshape(len(members), -1),
+            steps * _byte_rows(probes["rounded"], np.int8, quantiser.width),
+            tile["list"][0].as_py(),
+            _byte_rows(members["codes"], np.uint8, len(quantiser.codebooks)),
         )
-        limits = sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _ROUNDING
-        linked = undecided & (estimates <= limits)
-        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        if len(rows):
-            width = members["dimensions"][0].as_py()
-            asking = unit_rows(queries["embedding"].take(rows), width)
-            found = unit_rows(members["embedding"].take(columns), width)
-            linked[np.ix_(rows, columns)] &= asking @ found.T >= threshold
-        return linked
+        slack = members["error"].to_numpy() + steps * sqrt(quantiser.width) / 2 + _ROUNDING
+        is_other = probes["id"].to_numpy()[:, None] != members["id"].to_numpy()
+        near = is_other & (estimates <= distance + slack)
+        listed = [probes.filter(near.any(axis=1)), members.filter(near.any(axis=0))]
+        return pa.concat_tables(listed).select(["id", "list", "is_member", "is_home"])
+
+    common = ("row AS id", "label", "dimensions", "home", "1 AS weight")
+    members = index.selectExpr(*common, "true AS is_member", "home AS list", "codes", "error")
+    probes = index.selectExpr(
+        *common, "false AS is_member", "explode(probes) AS list", "rounded", "step"
+    )
+    sides = union_all([members, probes]).withColumn("is_home", F.expr("list = home")).drop("home")
+    listed = (
+        deal_tiles(sides, _LIST, per_tile)
+        .drop("weight")
+        .repartition(parallelism(index.sparkSession), *_LIST, "tile")
+        .groupBy(*_LIST, "tile")
+        .applyInArrow(look_up, "id long, list long, is_member boolean, is_home boolean")
+    )
+    return materialize(listed.distinct().withColumnRenamed("id", "row"))
+
+
+def _exact_cosines(threshold: float) -> Compare:
+    def compare(queries: pa.Table, members: pa.Table, undecided: np.ndarray) -> np.ndarray:
+        width = members["dimensions"][0].as_py()
+        asking, found = (unit_rows(side["embedding"], width) for side in (queries, members))
+        return undecided & (asking @ found.T >= threshold)
 
     return compare
 
@@ -94,15 +126,14 @@ def _links(vectors: Saved, threshold: float, options: IndexOptions) -> DataFrame
     sample = bounded_sample(vectors.rows.select("id", "embedding"), "id", vectors.count, wanted)
     quantiser = Quantiser.fit(sample.toArrow()["embedding"], lists, options.subspace_size)
 
-    entry = _index_entry(F.col("embedding"), quantiser, options.reach * sqrt(2 - 2 * threshold))
-    index = materialize(vectors.rows.withColumn("entry", entry))
-    common = (*vectors.rows.columns, "1 AS weight", "entry.home")
-    coded = ("entry.codes", "entry.error")
-    members = index.selectExpr(*common, "true AS is_member", "entry.home AS list", *coded)
-    queries = index.selectExpr(*common, "false AS is_member", "explode(entry.probes) AS list")
-    sides = union_all([members, queries]).withColumn("is_home", F.expr("list = home"))
-    tiles = deal_tiles(sides, _LIST, options.tile_vectors)
-    return link_tiles(tiles, _LIST, _lookup_then_rerank(quantiser, threshold))
+    distance = sqrt(2 - 2 * threshold)
+    entry = _index_entry(F.col("embedding"), quantiser, options.reach * distance)
+    entries = vectors.rows.withColumn("entry", entry)
+    index = materialize(entries.select("row", "label", "dimensions", "entry.*"))
+    shortlist = _shortlist(index, quantiser, distance, options.tile_vectors)
+    fetched = vectors.rows.join(broadcast_if_small(shortlist), "row").selectExpr("*", "1 AS weight")
+    tiles = deal_tiles(fetched.drop("row"), _LIST, options.tile_vectors)
+    return link_tiles(tiles, _LIST, _exact_cosines(threshold))
 
 
 def embedding_classes(
@@ -121,7 +152,7 @@ def embedding_classes(
     vectors = stash(
         comparable.groupBy("label", "embedding")
         .agg(*named(id="min(vec_id)", copies="count(1)"))
-        .withColumn("dimensions", F.size("embedding"))
+        .select("*", *named(dimensions="size(embedding)", row="monotonically_increasing_id()"))
     )
     represented = splittable_join(
         comparable.selectExpr("vec_id", "label", _DIGEST),

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from flightfold.llm import embeddings
 from flightfold.llm.embeddings import IndexOptions, embedding_classes
+from flightfold.llm.tiles import link_tiles
 from tests.compare import values
 from tests.llm.corpus import classes_by_hand, frame
 
@@ -54,5 +56,21 @@ def test_recall_at_the_usual_reach_and_rows_that_link_with_nothing(spark, vector
     assert (links <= true_links).all() and links[sparse].sum() >= 0.98 * true_links[sparse].sum()
 
 
+@pytest.mark.parametrize("pairs", [0, 10])
+def test_only_vectors_that_may_have_a_link_are_fetched_whole(spark, monkeypatch, pairs):
+    def recorded(tiles, *arguments):
+        fetched.update(key for (key,) in values(tiles, "id"))
+        return link_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(embeddings, "link_tiles", recorded)
+    chance, fetched = np.random.default_rng(1), set()
+    seeds = chance.normal(size=(2000, 64))
+    points = [*seeds, *(seeds[:pairs] + chance.normal(0, 0.1, (pairs, 64)))]
+    listed = frame(spark, "embeddings", [(key, it.tolist(), 0) for key, it in enumerate(points)])
+    found = values(embedding_classes(listed, 0.98, IndexOptions(reach=1)), "vec_id", "n_links")
+    planted = {*range(pairs), *range(2000, 2000 + pairs)}
+    assert {key for key, links in found if links} == fetched == planted
+
+
 def test_an_empty_table(spark):
     assert embedding_classes(frame(spark, "embeddings", []), 0.98).isEmpty()
