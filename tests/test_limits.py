@@ -560,6 +560,34 @@ def sellers_and_operators():
     return Case({"status_carriers": carriers}, "carrier_id codeshare", [(0, 1), (0, 1), (2, 0)])
 
 
+@case
+def rebuilt_schedule():
+    """Both feeds in one shape, although the log's mark has passed the flight. That leaves New York
+    at 22:00, which is the next day in UTC. A slot on its file's own day is left out."""
+    line = dict(file_type=3, file_date=march(29), arrdep="D", slot_time="06:00")
+    line |= dict(operator_code="XDD", flightnumber="7 ")
+    tables = log({}) | slots(dict(slot_date=march(30)), dict(slot_date=march(29)), **line)
+    tables["status_flights"] = [
+        dict(flight_id=1, flight_transid="T", flight_kind="U", flight_sent_utc_datetime=at(-DAY))
+    ]
+    tables["status_carriers"] = [
+        dict(carrier_id=kind, carrier_flight_id=1, carrier_codeshare_type=kind)
+        | dict(carrier_code=code, carrier_flightnumber=number)
+        for kind, (code, number) in enumerate([("XA", "12"), ("XG", "98765")])
+    ]
+    tables["status_legs"] = [
+        dict(leg_id=1, leg_flight_id=1, leg_service_type="J", leg_dep_apt="AAA", leg_arr_apt="BBB")
+        | dict(leg_dep_datetime_schd_datetime=datetime(2024, 3, 29, 22))
+        | dict(leg_arr_datetime_schd_datetime=datetime(2024, 3, 30, 9))
+    ]
+    expected = [("AAACCC20240330XDD7D", "A", "7 ", None, at(360), None)] + [
+        (f"AAABBB20240330{code}{number}{end}", "O", number, operated_as, at(120), at(540))
+        for code, number, operated_as in [("XA", "0012", None), ("XG", "9876", "XA 0012")]
+        for end in "DA"
+    ]
+    return Case(tables, "voyageid feed flightnumber operating_flightnumber std sta", expected)
+
+
 @case
 def exportable_rows():
     expected = [("on", None), ("after", None), ("excluded", "J"), ("mixed", "J")]
