@@ -10,18 +10,21 @@ Digests are SHA-256 in lower-case hexadecimal, and a parent hashes its children'
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightfold.functions.sql import named, record, union_all
-from flightfold.operators.joins import broadcast_if_small, splittable_join
+from flightfold.operators.joins import broadcast_if_small, rows_of_keys, splittable_join
 from flightfold.operators.ordered import Ordered, before
 from flightfold.storage.scratch import materialize, stash
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+_DIGEST_CHARS = 64
+_LEAF_ORDER = ("doc_id", "digest")
+
 # One shuffle gathers at most this many consecutive nodes, and builds all the levels above them.
 _BLOCK_NODES = 1000
 # A node that covers more leaves is copied to several buckets, so that no ancestor is a hot key.
@@ -119,6 +122,20 @@ class Forest:
         tops = self.nodes.where(f"level = {self.height}")
         return tops.selectExpr("tree", "digest", "hi AS leaves")
 
+    def with_trees(self, keys: DataFrame, regrown: "Forest") -> "Forest":
+        """This forest less the trees with the stored ``keys``, and with all of another one."""
+        keys, height = broadcast_if_small(keys), max(self.height, regrown.height)
+        leaves, nodes = (
+            splittable_join(rows, keys, ["tree"], "left_anti") for rows in (self.leaves, self.nodes)
+        )
+        lifted = (
+            it.roots().select("tree", "digest", *named(level=str(height), lo="0L", hi="leaves"))
+            for it in (replace(self, nodes=nodes), regrown)
+            if it.height < height
+        )
+        all_nodes = union_all([nodes, regrown.nodes, *lifted])
+        return Forest(union_all([leaves, regrown.leaves]), all_nodes, height, self.fan_out)
+
     def paths(self) -> DataFrame:
         """The leaves, each with the ``path`` of its siblings up to the root of its tree.
 
@@ -157,12 +174,24 @@ class Forest:
         )
 
 
+def _leaves(rows: DataFrame, fields: Sequence[str], carried: Mapping[str, Column]) -> DataFrame:
+    extras = (value.alias(name) for name, value in carried.items())
+    return materialize(
+        rows.select(
+            *named(tree="coalesce(concat(':', source), '-')", doc_id="doc_id"),
+            leaf_digest([rows[field] for field in fields]).alias("digest"),
+            F.struct("source", *extras).alias("details"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The trees of a data set's ``sources``, and the ``top`` tree over their subroots."""
 
     sources: Forest
     top: Forest
+    fields: Sequence[str]
 
     @classmethod
     def of(
@@ -180,15 +209,55 @@ class Manifest:
         very long fields are all hashed whole, and differently. Other columns are not read. An
         empty table has no root and no proofs.
         """
-        extras = (value.alias(name) for name, value in (carried or {}).items())
-        leaves = documents.select(
-            *named(tree="coalesce(concat(':', source), '-')", doc_id="doc_id"),
-            leaf_digest([documents[field] for field in fields]).alias("digest"),
-            F.struct("source", *extras).alias("details"),
-        )
-        sources = Forest.grow(materialize(leaves), ["doc_id", "digest"], fan_out)
+        leaves = _leaves(documents, fields, carried or {})
+        return cls._over(Forest.grow(leaves, _LEAF_ORDER, fan_out), fields)
+
+    @classmethod
+    def _over(cls, sources: Forest, fields: Sequence[str]) -> "Manifest":
         subroots = sources.roots().selectExpr("tree AS source_tree", "'' AS tree", "digest")
-        return cls(sources, Forest.grow(subroots, ["source_tree"], fan_out))
+        return cls(sources, Forest.grow(subroots, ["source_tree"], sources.fan_out), fields)
+
+    def revised(self, documents: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest that ``of`` would give once the ``documents`` have replaced all rows with
+        their ids, or been added, and the other rows with a ``doc_id`` in ``removed`` have gone.
+
+        Only these documents' texts are hashed, and only the sources that gain or lose a row are
+        grown again, from their digests. A null id replaces and removes nothing, and an unknown or
+        repeated one in ``removed`` does no harm. Carried values are null for the new rows.
+        """
+        added, leaves = _leaves(documents, self.fields, {}), self.sources.leaves.drop("rank")
+        ids = (rows.select("doc_id") for rows in (added, removed) if rows is not None)
+        gone = broadcast_if_small(materialize(union_all(ids).distinct()))
+        lost = leaves.join(gone, "doc_id", "left_semi")
+        touched = materialize(added.select("tree").union(lost.select("tree")).distinct())
+        staying = rows_of_keys(leaves, touched, "tree").join(gone, "doc_id", "left_anti")
+        regrown = Forest.grow(union_all([staying, added]), _LEAF_ORDER, self.sources.fan_out)
+        return self._over(self.sources.with_trees(touched, regrown), self.fields)
+
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """``(doc_id, rows_lost, rows_gained, change)`` for each id whose rows differ; null is one.
+
+        The change is ``added``, ``removed`` or, if the id both lost and gained a row, ``altered``.
+        No text is needed, and the leaves of sources with an unchanged subroot are not compared.
+        """
+        if tuple(self.fields) != tuple(older.fields):
+            raise ValueError("the manifests commit to different fields")
+        subroots = self.sources.roots().union(older.sources.roots()).groupBy("tree", "digest")
+        touched = materialize(subroots.count().where("count = 1").select("tree").distinct())
+        signed = union_all(
+            manifest.sources.leaves.selectExpr("tree", "doc_id", "digest", f"{sign} AS sign")
+            for manifest, sign in ((self, 1), (older, -1))
+        )
+        change = "IF(rows_lost = 0, 'added', IF(rows_gained = 0, 'removed', 'altered')) AS change"
+        return (
+            rows_of_keys(signed, touched, "tree")
+            .groupBy("doc_id", "digest")
+            .agg(*named(net="sum(sign)"))
+            .where("net != 0")
+            .groupBy("doc_id")
+            .agg(*named(rows_lost="sum(greatest(-net, 0))", rows_gained="sum(greatest(net, 0))"))
+            .selectExpr("*", change)
+        )
 
     def root(self) -> str | None:
         """The digest to publish."""
@@ -225,7 +294,7 @@ def verify_documents(
     it, and in how many places proofs put it under the root. The status is ``intact`` if these
     agree, ``missing`` or ``surplus`` if it is held too seldom or too often, and ``unproven`` if no
     proof vouches for it. An altered row is thus unproven, and its original missing. A row that was
-    removed together with its proof shows only in the root of a new manifest.
+    removed together with its proof shows in ``withheld_subtrees``.
 
     Null, empty and very long fields count as in ``Manifest.of``, and other columns are not read.
     Both sides are counted rather than joined, so a row with many copies forms no pairs.
@@ -246,6 +315,38 @@ def verify_documents(
     return held.union(proven).groupBy("leaf").agg(*counts).selectExpr("*", f"{status} AS status")
 
 
+def withheld_subtrees(proofs: DataFrame, root: str | None) -> DataFrame:
+    """``(place, digest)`` of the largest subtrees under the ``root`` that no valid proof enters.
+
+    Every proof names the siblings of its path, so rows that were dropped with their proofs leave a
+    sibling that nobody accounts for. A place lists the children, from 0, that lead there from the
+    root; it is empty if no proof is valid. If nothing is withheld and ``verify_documents`` finds
+    all intact, the copy is complete. Repeated proofs count once, and a null root lacks nothing.
+    """
+    own_places = f"transform(reverse(proof), step -> int(length(step.left) DIV {_DIGEST_CHARS}))"
+    siblings = f"regexp_extract_all(concat(step.left, step.right), '.{{{_DIGEST_CHARS}}}', 0)"
+    sibling = record(
+        place="array_append(slice(path, 1, depth), n + int(n >= path[depth]))", digest="digest"
+    )
+    valid = proofs.where(fold_proof(proofs.leaf, proofs.proof) == F.lit(root))
+    paths = valid.selectExpr("proof", f"{own_places} AS path")
+    entered = record(place="slice(path, 1, depth)", digest="string(NULL)")
+    mentions = f"""concat(
+        transform(sequence(0, size(path)), depth -> {entered}),
+        flatten(transform(
+            reverse(proof), (step, depth) -> transform({siblings}, (digest, n) -> {sibling}))))"""
+    top = proofs.sparkSession.range(int(root is not None)).select(
+        F.array().cast("array<int>").alias("place"), F.lit(root).cast("string").alias("digest")
+    )
+    return (
+        paths.selectExpr(f"inline({mentions})")
+        .union(top)
+        .groupBy("place")
+        .agg(*named(digest="IF(bool_or(digest IS NULL), NULL, max(digest))"))
+        .dropna()
+    )
+
+
 def audit_copy(
     documents: DataFrame,
     received: Mapping[str, str],

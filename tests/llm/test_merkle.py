@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightfold.llm import merkle
-from flightfold.llm.merkle import FIELDS, Manifest, audit_copy, proof_digest, verify_documents
+from flightfold.llm.manifest_files import read_manifest, write_manifest
+from flightfold.llm.merkle import (
+    FIELDS,
+    Manifest,
+    audit_copy,
+    proof_digest,
+    verify_documents,
+    withheld_subtrees,
+)
 from tests.compare import assert_same_rows, rows, values
 from tests.llm.corpus import ODD_TEXTS, frame, table
 from tests.plans import scalable, watching_plans
@@ -130,6 +138,68 @@ def test_a_copy_is_verified_from_stored_proofs_and_the_root_alone(spark, tmp_pat
     assert verify_documents(documents.limit(0), stored.limit(0), None).isEmpty()
 
 
+def test_rows_that_were_dropped_with_their_proofs_leave_withheld_subtrees(spark):
+    def withheld(*dropped: int, root: str | None) -> list[tuple]:
+        kept = [row for place, row in enumerate(proofs) if place not in dropped]
+        # A deliberately forged proof stands in for each dropped one.
+        forged = [proofs[place] | {"leaf": digest("forged")} for place in dropped]
+        listed = [(row["leaf"], row["proof"]) for row in kept * 2 + forged] + [(None, None)]
+        schema = "leaf string, proof array<struct<left: string, right: string>>"
+        found = scalable(withheld_subtrees(spark.createDataFrame(listed, schema), root))
+        return sorted((row["place"], row["digest"]) for row in rows(found))
+
+    copies = [(1, "a copy", "aa", "a")] * 9
+    proofs = proofs_by_hand([*copies, (2, "two", "aa", "b"), (3, "three", "aa", "b")])
+    root, copy = proofs[0]["root"], proofs[0]["leaf"]
+    assert withheld(root=root) == withheld(root=None) == []
+    assert withheld(1, 6, 7, 8, 9, 10, root=root) == [
+        ([0, 0, 1], copy),
+        ([0, 2], digest(copy, copy, copy)),
+        ([1], proofs[9]["subroot"]),
+    ]
+    assert withheld(*range(11), root=root) == [([], root)]
+
+
+def test_a_stored_manifest_is_revised_to_what_the_new_rows_give(scattered, tmp_path):
+    def revised(manifest: Manifest, listed: list[tuple], written: list[tuple], removed: list):
+        gone = {*removed, *(row[0] for row in written)} - {None}
+        listed = [row for row in listed if row[0] not in gone] + written
+        changes = (frame(scattered, "documents", it) for it in (written, [*zip(removed)]))
+        with watching_plans(scattered):
+            manifest = manifest.revised(*changes)
+        assert_same_rows(comparable(manifest.proofs()), comparable(proofs_by_hand(listed)))
+        return manifest, listed
+
+    sources = ["kept"] * 5 + ["thinned"] * 4 + ["emptied", "lone", None, None]
+    listed = [(n, f"text {n}", "aa", source) for n, source in enumerate(sources)]
+    listed += [listed[8], (None, "nameless", "aa", "thinned")]
+    write_manifest(Manifest.of(frame(scattered, "documents", listed)), folder := f"{tmp_path}/[1]")
+    first = read_manifest(scattered, folder)
+
+    taller = [(n, None, "aa", "new") for n in range(100, 130)]
+    written = [(6, "edited", "aa", "thinned"), (11, "text 11", "aa", "new"), listed[8], *taller]
+    second, listed = revised(first, listed, written, removed=[5, 9, 9, 999, None])
+    assert values(scalable(second.changes_since(first))) == [
+        (5, 1, 0, "removed"),
+        (6, 1, 1, "altered"),
+        (8, 1, 0, "removed"),
+        (9, 1, 0, "removed"),
+        (11, 1, 1, "altered"),
+        *((n, 0, 1, "added") for n in range(100, 130)),
+    ]
+    write_manifest(second, folder := f"{tmp_path}/2")
+    revised(read_manifest(scattered, folder), listed, [(None, "", None, "lone")], removed=[])
+    assert first.changes_since(first).isEmpty()
+
+
+def test_an_empty_manifest_is_stored_filled_and_emptied_again(spark, tmp_path):
+    nothing, one = frame(spark, "documents", []), frame(spark, "documents", [(1, "alone")])
+    write_manifest(Manifest.of(nothing), str(tmp_path))
+    filled = read_manifest(spark, str(tmp_path)).revised(one)
+    assert filled.root() == proofs_by_hand([(1, "alone")])[0]["root"]
+    assert filled.revised(nothing, removed=one).root() is None
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     [row] = rows(Manifest.of(frame(spark, "documents", [(1, "alone")])).proofs())
     assert row["leaf"] == row["subroot"] == row["root"] and row["proof"] == []
