@@ -10,21 +10,25 @@ has more links than words, so links never become rows. They are counted external
    past it, again a bounded number per task, and return what they add to their documents.
 
 A frequent token thus costs each spill one tally entry per partner, and no task holds more than a
-buffer, a few runs and one part's tally, whose size the two vocabularies bound.
+buffer, a few runs and one part's tally, whose size the two vocabularies bound. Runs and tallies
+can be kept, so a corpus that grows is counted again by merging, without tokenizing any text twice.
 """
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from hashlib import sha256
+from itertools import accumulate, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from flightfold.functions.sql import union_all
 from flightfold.llm.batches import bounded_slices, utf8_values
 from flightfold.llm.memory import release_memory
 from flightfold.llm.spill_runs import (
@@ -38,7 +42,8 @@ from flightfold.llm.spill_runs import (
 from flightfold.llm.token_links import Aligner, Alignment
 from flightfold.llm.tokenizing import Vocabulary
 from flightfold.session import parallelism
-from flightfold.storage.scratch import materialize, stash
+from flightfold.storage.paths import SharedPath, verbatim
+from flightfold.storage.scratch import materialize, scratch_path
 
 _SLICE_BYTES = 2**19
 _SPILL_DOCUMENTS = 2**17
@@ -51,6 +56,8 @@ _RESULT = pa.schema(dict.fromkeys(("doc_id", *_COUNTS, *_SUMS), pa.int64()) | _D
 _RUN = pa.schema({"part": pa.int32(), "tally": pa.binary(), "records": pa.binary()})
 # A spill is its runs and one row for each of its documents, in their ``place``.
 _SPILLED = pa.schema([("spill", pa.int64()), ("place", pa.int64()), *_SUMMARY, *_RUN])
+_STORED = {"spilled": from_arrow_schema(_SPILLED), "tallies": "part int, tally binary"}
+_SETTINGS = "links.json"
 
 
 def _aligned_slices(
@@ -72,6 +79,10 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(_STORED[name]).parquet(verbatim(f"{folder}/{name}"))
+
+
 @dataclass(frozen=True)
 class CorpusAlignment:
     """The ``spilled`` runs and documents of a corpus, and the merged ``tallies`` of its parts."""
@@ -182,26 +193,65 @@ class TokenizerPair:
 
     def count_links(self, documents: DataFrame) -> CorpusAlignment:
         """Tokenize, spill and merge. The result gives the pair counts and each document's sums."""
-        spills = self._map_aligned(documents, self._spill, _SPILLED)
-        spilled = stash(spills, spills="count_if(place = 0)")
+        self.write_links(documents, folder := scratch_path(documents.sparkSession))
+        return self.read_links(documents.sparkSession, [folder])
+
+    def write_links(self, documents: DataFrame, folder: str) -> None:
+        """Keep the runs and tallies of some documents in a new folder, for ``read_links``.
+
+        The folder's settings come last, and mark it complete.
+        """
+        spark = documents.sparkSession
+        self._map_aligned(documents, self._spill, _SPILLED).write.parquet(f"{folder}/spilled")
+        spilled = _stored(spark, folder, "spilled")
+        [(spills, last)] = spilled.where("place = 0").selectExpr("count(1)", "max(spill)").collect()
+        runs = spilled.where("part IS NOT NULL").withColumn("shard", F.xxhash64("spill"))
+        self._merged(runs, spills).write.parquet(f"{folder}/tallies")
+        settings = dict(made_by=self._signature(), spills=spills, spill_ids=(last or 0) + 1)
+        (SharedPath(spark, folder) / _SETTINGS).create(json.dumps(settings))
+
+    def read_links(self, spark: SparkSession, folders: Sequence[str]) -> CorpusAlignment:
+        """What ``count_links`` gives for the documents of one or more written folders together.
+
+        Raises ``ValueError`` unless all were written with these tokenizers and ``radix_bits``.
+        """
+        settings = [json.loads((SharedPath(spark, it) / _SETTINGS).read_text()) for it in folders]
+        if {it["made_by"] for it in settings} != {self._signature()}:
+            raise ValueError("give folders that were written with these tokenizers and this radix")
+        first_ids = accumulate((it["spill_ids"] for it in settings), initial=0)
+        spilled = union_all(
+            _stored(spark, folder, "spilled").withColumn("spill", F.col("spill") + first_id)
+            for folder, first_id in zip(folders, first_ids)
+        )
+        tallies = union_all(
+            _stored(spark, folder, "tallies").withColumn("shard", F.lit(place).cast("long"))
+            for place, folder in enumerate(folders)
+        )
+        if len(folders) > 1:
+            tallies = materialize(self._merged(tallies, len(folders)))
+        shards = self._shards_for(sum(it["spills"] for it in settings))
+        return CorpusAlignment(spilled, tallies.drop("shard"), shards)
+
+    def _signature(self) -> str:
+        files = (Path(file).read_bytes() for file in (self.byte_bpe_file, self.piece_model_file))
+        return "/".join([*(sha256(file).hexdigest() for file in files), str(self.radix_bits)])
+
+    def _shards_for(self, runs: int) -> int:
+        return max(-(-runs // self.fan_in), 1)
+
+    def _merged(self, tallies: DataFrame, left: int) -> DataFrame:
+        """One tally per part, of ``(part, shard, tally)`` rows with at most ``left`` in a part."""
 
         def merge(runs: pa.Table) -> pa.Table:
             tally = merge_tallies(runs["tally"].to_pylist())
             return runs.select(["part", "shard"])[:1].append_column("tally", [[tally]])
 
-        def shards_for(runs: int) -> int:
-            return max(-(-runs // self.fan_in), 1)
-
-        tallies = spilled.rows.where("part IS NOT NULL").selectExpr(
-            "part", "xxhash64(spill) AS shard", "tally"
-        )
-        left = spilled.totals["spills"]
+        tallies = tallies.select("part", "shard", "tally")
         while left > 1:
-            left = shards_for(left)
+            left = self._shards_for(left)
             dealt = _spread(tallies.withColumn("shard", F.pmod("shard", left)), "part", "shard")
             tallies = dealt.applyInArrow(merge, "part int, shard long, tally binary")
-        merged = materialize(tallies.drop("shard"))
-        return CorpusAlignment(spilled.rows, merged, shards_for(spilled.totals["spills"]))
+        return tallies.drop("shard")
 
     def _spill(self, slices: Iterator[tuple[pa.Array, Alignment]]) -> Iterator[pa.RecordBatch]:
         for spill in count(TaskContext.get().partitionId() << 32):

@@ -106,6 +106,18 @@ def test_odd_rows_over_many_spills_and_several_merges(spark):
     assert values(corpus.pair_counts()) == pairs
 
 
+def test_deliveries_that_were_counted_apart_merge_into_the_whole(spark, tmp_path):
+    listed, pair = odd_documents(), replace(standard_tokenizer_pair(), radix_bits=2, fan_in=2)
+    deliveries = {f"{tmp_path}/[{n}]": it for n, it in enumerate([listed[::2], [], listed[1::2]])}
+    for folder, delivery in deliveries.items():
+        pair.write_links(frame(spark, "documents", delivery), folder)
+    corpus, (documents, pairs) = pair.read_links(spark, list(deliveries)), counted_by_hand(listed)
+    assert_same_rows(corpus.documents(), documents)
+    assert values(corpus.pair_counts()) == pairs
+    with pytest.raises(ValueError, match="radix"):
+        replace(pair, radix_bits=3).read_links(spark, list(deliveries))
+
+
 def test_groups_hold_the_ids_of_both_sides(spark):
     listed = odd_documents()[:312]
     found = rows(standard_tokenizer_pair().groups(frame(spark, "documents", listed)))
