@@ -5,7 +5,7 @@ Jobs keep their marks up to date, so only a first run, or a recovery, scans the
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from flightfold.defaults import utc
 from flightfold.feeds import SLOT, STATUS
@@ -15,6 +15,7 @@ from flightfold.schemas import TABLES
 from flightfold.storage.flight_ranges import LAST_LOADED_ID
 from flightfold.storage.layouts import OTHER
 from flightfold.storage.tables import Snapshot, Transaction
+from flightfold.storage.warehouse import STREAM_WRITER
 
 # The mark of a feed that has never delivered.
 BEGINNING = utc(2015, 1, 1)
@@ -29,6 +30,9 @@ REMOVER = "row removal"
 # No flight with an id below this counter was sent after the status mark.
 _LOWEST_WAITING = "lowest waiting flight id"
 
+# In microseconds after the beginning.
+_FIRST_STREAMED_MARK = f"{STREAM_WRITER} first status mark"
+
 _PROGRESS_COUNTERS = ("last scheduled slot id", "slot cut-off day", "highest scheduled slot id")
 _REMOVALS_SEEN = "row removals before the slot cut-off"
 _NO_ID = -(2**63)
@@ -149,6 +153,12 @@ def status_mark(tables: Snapshot) -> datetime:
     return stored_marks(tables).get(STATUS.code) or newest_logged_status(tables)
 
 
+def first_streamed_mark(tables: Transaction, mark: datetime) -> datetime:
+    """The status mark before a stream first moved it. The first batch notes the current one."""
+    tables.counters.setdefault(_FIRST_STREAMED_MARK, (mark - BEGINNING) // timedelta.resolution)
+    return BEGINNING + timedelta(microseconds=tables.counters[_FIRST_STREAMED_MARK])
+
+
 def recover_status_mark(tables: Transaction) -> datetime:
     """Take the mark from the log again. It may fall, so any stored flight may be waiting."""
     mark = newest_logged_status(tables)
