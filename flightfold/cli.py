@@ -21,6 +21,7 @@ from flightfold.sources.file_store import receive_files
 from flightfold.storage.csv_export import Destination
 from flightfold.storage.warehouse import Warehouse
 from flightfold.streaming.chain import run_chain
+from flightfold.streaming.table_source import BATCH_BYTES
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -97,7 +98,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep the whole chain running, from the landing directories to change exports."""
     destination = Destination(options.output, options.archive)
     interval = None if options.once else options.every
-    run_chain(warehouse, destination, _directories(options), interval)
+    run_chain(warehouse, destination, _directories(options), interval, options.batch_mib * 2**20)
     if interval:
         warehouse.spark.streams.awaitAnyTermination()
 
@@ -260,6 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--all", action="store_true")
     scope.add_argument("--dates", nargs="+", type=date.fromisoformat)
     stream.add_argument("--every", default="1 minute", help="time between batches")
+    stream.add_argument(
+        "--batch-mib", type=int, default=BATCH_BYTES // 2**20, help="most of a table in one batch"
+    )
     stream.add_argument("--once", action="store_true", help="stop after handling what is there")
 
     command(_backfill).add_argument("feed", choices=_FEEDS)

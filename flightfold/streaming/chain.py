@@ -32,7 +32,7 @@ from flightfold.storage.tables import Snapshot, Transaction
 from flightfold.storage.warehouse import Warehouse, WriteConflict, trial_warehouse
 from flightfold.streaming.ingest import SOURCES, start_slot_ingest, start_status_ingest
 from flightfold.streaming.runner import start_stream
-from flightfold.streaming.table_source import Follower, stream_tables
+from flightfold.streaming.table_source import BATCH_BYTES, Follower, stream_tables
 
 DELIVERED = "delivered_voyages"
 
@@ -66,10 +66,12 @@ def start_intake(warehouse: Warehouse, feed: Feed, directory: str, interval: str
     )
 
 
-def start_scheduling(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_scheduling(
+    warehouse: Warehouse, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Bring every raw line and flight that the log lacks, and all staged rows, into the log."""
     names = ("slot_rows", "status_flights", "slot_staging")
-    lines, flights, staged = stream_tables(warehouse, "scheduling", *names)
+    lines, flights, staged = stream_tables(warehouse, "scheduling", *names, batch_bytes=batch_bytes)
     # Staged rows only wake the stream: they are taken from the table, which is emptied with it.
     arrivals = union_all([lines, flights, staged.select("voyageid")])
 
@@ -137,11 +139,13 @@ def run_chain(
     destination: Destination,
     directories: Mapping[Feed, str] | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> list[StreamingQuery]:
     """Start all stages, fed from the feeds' landing ``directories`` and the file store.
 
     With an ``interval`` they run until they are stopped. Without, each in turn handles what is
-    there, and all have ended when this returns.
+    there, and all have ended when this returns. A backlog is loaded and scheduled in batches of
+    ``batch_bytes`` per table, which may differ from run to run.
     """
     warehouse.lay_out("stored_files")
     started = []
@@ -150,14 +154,16 @@ def run_chain(
             started.append(start_intake(warehouse, feed, directory, interval))
         else:
             receive_deliveries(warehouse, directory, feed, datetime.now(timezone.utc))
+    stream = partial(stream_tables, warehouse, batch_bytes=batch_bytes)
     ingests = [
-        partial(start, *stream_tables(warehouse, start.__name__, "stored_files"))
+        partial(start, *stream(start.__name__, "stored_files"))
         for start in (start_slot_ingest, start_status_ingest)
     ]
-    for stage in (ingests, [start_scheduling], [partial(start_delivery, destination=destination)]):
+    scheduling = partial(start_scheduling, batch_bytes=batch_bytes)
+    for stage in (ingests, [scheduling], [partial(start_delivery, destination=destination)]):
         started += [start(warehouse, interval=interval) for start in stage]
-        for stream in [] if interval else started:
-            stream.awaitTermination()
+        for query in [] if interval else started:
+            query.awaitTermination()
     return started
 
 
