@@ -158,6 +158,8 @@ STREAM_TABLES: dict[str, Schema] = {
     "awaited_arrivals": _DEADLINES,
 }
 
+_CLOSED_SUBFOLDERS = columns("location, modified_at timestamp, listed_at timestamp")
+
 TABLES: dict[str, Schema] = {
     "stored_files": STORED_FILES,
     "nested_files": ENTRIES,
@@ -166,6 +168,8 @@ TABLES: dict[str, Schema] = {
         feed_name, file_name, found_at timestamp, name_day, known_that_day bigint,
         written_at timestamp, marked_at timestamp
     """),
+    "slot_closed_subfolders": _CLOSED_SUBFOLDERS,
+    "status_closed_subfolders": _CLOSED_SUBFOLDERS,
     "files_in_place": columns("folder, file_name, modified_at timestamp, location"),
     "file_ledger": columns("file_name, ledger, file_status"),
     "retention_rules": columns("line_no bigint, rule_text"),

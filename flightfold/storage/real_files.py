@@ -34,6 +34,8 @@ SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 # The names that Spark's file sources take for hidden, or cannot open.
 _REFUSED_NAME = re.compile(r"\A[_.]|:|\._COPYING_\Z")
+# Nor can Hadoop match a pattern, as an escaped location is, that has a colon in its path.
+_COLON_IN_PATH = re.compile(r"[^/]*+(?://[^/]*)?+[^:]*:")
 
 _PAGE_ENTRIES = 20_000
 _ENTRY = pa.schema(
@@ -93,31 +95,34 @@ def _list_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         files, path = resolve(parent)
         found = (
             (parent, it.base_name, not it.is_file, it.size or 0, (it.mtime_ns or 0) // 10**6)
-            for it in files.get_file_info(FileSelector(path))
+            for it in files.get_file_info(FileSelector(path, allow_not_found=True))
             if it.type in (FileType.File, FileType.Directory)
         )
         for page in batched(found, _PAGE_ENTRIES):
             yield pa.RecordBatch.from_struct_array(pa.array(page, pa.struct(_ENTRY)))
 
 
-def list_tree(spark: SparkSession, root: SharedPath) -> DataFrame:
-    """Everything below a folder, listed one level of subfolders at a time.
+def list_subfolders(root: SharedPath, subfolders: DataFrame) -> DataFrame:
+    """What lies directly in each ``location`` below a root; nothing for one that has gone.
 
-    Executors share a level's folders, unless only the session's Hadoop settings lead to them.
+    Executors share the folders, unless only the session's Hadoop settings lead to them.
     """
+    spark, locations = subfolders.sparkSession, subfolders.select("location")
+    if _tasks_can_list(root):
+        spread = locations.repartition(parallelism(spark), "location")
+        return spread.mapInArrow(_list_in_task, from_arrow_schema(_ENTRY)).selectExpr(*_LISTING)
+    folders = (SharedPath(spark, location) for (location,) in locations.toLocalIterator())
+    return _paged(spark, filter(SharedPath.exists, folders), SharedPath(spark, scratch_path(spark)))
+
+
+def list_tree(spark: SparkSession, root: SharedPath) -> DataFrame:
+    """Everything below a folder, listed one level of subfolders at a time."""
     entries, levels = _paged(spark, [root], SharedPath(spark, scratch_path(spark))), []
     while True:
         levels.append(stash(entries, folders="count_if(is_folder)"))
         if not levels[-1].totals["folders"]:
             return union_all(level.rows for level in levels)
-        subfolders = levels[-1].rows.where("is_folder").select("location")
-        if _tasks_can_list(root):
-            spread = subfolders.repartition(parallelism(spark), "location")
-            listed = spread.mapInArrow(_list_in_task, from_arrow_schema(_ENTRY))
-            entries = listed.selectExpr(*_LISTING)
-        else:
-            folders = (SharedPath(spark, location) for (location,) in subfolders.toLocalIterator())
-            entries = _paged(spark, folders, SharedPath(spark, scratch_path(spark)))
+        entries = list_subfolders(root, levels[-1].rows.where("is_folder"))
 
 
 def scan_files(
@@ -125,13 +130,14 @@ def scan_files(
 ) -> DataFrame:
     """The rows of some files, each with its ``file_name`` and the offset of its ``split``.
 
-    A file whose name Spark refuses is read from a copy under another.
+    A file whose name or folder Spark refuses is read from a copy under another.
     """
     copies, own_names = SharedPath(spark, scratch_path(spark)), {}
 
     def readable(location: str) -> str:
         name = location.rpartition("/")[2]
-        if not _REFUSED_NAME.search(name):
+        is_unmatchable = verbatim(location) != location and _COLON_IN_PATH.match(location)
+        if not (is_unmatchable or _REFUSED_NAME.search(name)):
             return location
         own_names[alias := uuid4().hex] = name
         SharedPath(spark, location).copy(copy := copies / alias)
