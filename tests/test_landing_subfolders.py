@@ -123,11 +123,12 @@ def test_large_files_are_imported_from_their_subfolders(warehouse_of, tmp_path):
     assert values(imports.import_slots(warehouse, NOW).rows, "flightnumber") == [("7",), ("8",)]
 
 
-def test_a_cycle_from_the_command_line(warehouse_of, tmp_path):
+@pytest.mark.parametrize("command", ["cycle --at=2024-04-09", "stream --once --batch-mib=1"])
+def test_the_whole_way_from_the_command_line(warehouse_of, tmp_path, command):
     warehouse = warehouse_of(**CODE_LISTS)
     land(tmp_path / "slot/0408", name(8), slot_text(slot_line()))
     land(tmp_path / "status/0408", "1_2024_04_08_09_00_00.xml", status_text(flight_xml(leg_xml())))
     folders = [f"--{feed}-directory={tmp_path}/{feed}/*" for feed in ("slot", "status")]
-    cli.main([str(warehouse.root), "cycle", f"{tmp_path}/output", "--at=2024-04-09", *folders])
+    cli.main([str(warehouse.root), *command.split(), f"{tmp_path}/output", *folders])
     assert values(warehouse.read("schedule_log"), "feed") == [("A",), ("O",)]
     assert len(list(tmp_path.glob("output/*.trg"))) == 1
