@@ -15,7 +15,8 @@ from flightfold.functions.identifiers import uuid5
 from flightfold.functions.sql import literal, named, one_of
 from flightfold.jobs.exports import publish_run, trial_destination
 from flightfold.jobs.table_upkeep import delete_flights
-from flightfold.operators.joins import broadcast_if_small, lookup
+from flightfold.operators.bloom import screened
+from flightfold.operators.joins import broadcast_if_small, lookup, splittable_join
 from flightfold.plans import marks
 from flightfold.plans.backlog import flight_ranges
 from flightfold.plans.history import fields_where, states_around
@@ -190,13 +191,26 @@ def _rebuilt_rows(tables: Snapshot) -> DataFrame:
     return status_schedule_rows(timed, carriers, legs, codes).union(of_lines.select(*SCHEDULE))
 
 
-def _rebuild_report(compared: DataFrame) -> DataFrame:
-    counts = named(
-        rebuilt="count_if(NOT in_old)",
-        replaced="count_if(NOT in_new)",
-        kept="count_if(in_old AND in_new)",
-    )
-    return compared.groupBy("feed").agg(*counts)
+def _split_log(old_log: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of voyages that surely stay as they are, and the others with ``is_replaced``.
+
+    The log's keys alone decide which voyages gain or lose a row, so that only their rows need to be
+    joined and compared whole.
+    """
+    keys = old_log.selectExpr("voyageid", _ORIGIN).where("origin IS NOT NULL")
+    rebuilt = fresh.selectExpr(_ORIGIN).distinct()
+    replaced = materialize(splittable_join(keys, rebuilt, ["origin"], "left_semi"))
+    touched = stash(replaced.select("voyageid").union(fresh.select("voyageid")).distinct())
+    rows = screened(old_log, "voyageid", touched)
+    origins = broadcast_if_small(replaced.selectExpr("origin", "true AS is_replaced").distinct())
+    affected = lookup(rows.where("maybe").selectExpr(*SCHEDULE, _ORIGIN), origins, ["origin"])
+    return rows.where("NOT maybe").drop("maybe"), materialize(affected.drop("origin"))
+
+
+def _rebuild_report(new_log: DataFrame, replaced: DataFrame) -> DataFrame:
+    fates = new_log.select("feed", "row_source").union(replaced.selectExpr("feed", "'replaced'"))
+    counts = {it: f"count_if(row_source = '{it}')" for it in ("rebuilt", "replaced", "kept")}
+    return fates.groupBy("feed").agg(*named(**counts))
 
 
 def rebuild_log(warehouse: Warehouse, run_at: datetime = defaults.NOW) -> Rebuild:
@@ -209,9 +223,8 @@ def rebuild_log(warehouse: Warehouse, run_at: datetime = defaults.NOW) -> Rebuil
     """
     with warehouse.transaction(*_WRITERS) as tables:
         old_log, fresh = tables.read("schedule_log"), materialize(_rebuilt_rows(tables))
-        origins = materialize(fresh.selectExpr(_ORIGIN, "true AS is_replaced").distinct())
-        old = lookup(old_log.selectExpr("*", _ORIGIN), broadcast_if_small(origins), ["origin"])
-        old = old.select(*SCHEDULE, *named(in_old="true", in_new="is_replaced IS NULL"))
+        untouched, affected = _split_log(old_log, fresh)
+        old = affected.select(*SCHEDULE, *named(in_old="true", in_new="is_replaced IS NULL"))
         compared = old.union(fresh.select(*SCHEDULE, *named(in_old="false", in_new="true")))
 
         def list_voyages() -> DataFrame:
@@ -230,15 +243,18 @@ def rebuild_log(warehouse: Warehouse, run_at: datetime = defaults.NOW) -> Rebuil
         flights = fresh.select("flight_id").dropna().subtract(old_log.select("flight_id").dropna())
         loads = flights.selectExpr("flight_id", f"{literal(run_at)} AS loaded_at")
         source = "IF(in_old, 'kept', 'rebuilt') AS row_source"
-        new_log = compared.where("in_new").selectExpr(*SCHEDULE, source)
-        rows, voyages, report, *_ = concurrently(
+        new_log = untouched.selectExpr(*SCHEDULE, "'kept' AS row_source").union(
+            compared.where("in_new").selectExpr(*SCHEDULE, source)
+        )
+        rows, voyages, *_ = concurrently(
             tables.spark,
             lambda: tables.overwrite("schedule_log", new_log).rows,
             list_voyages,
-            lambda: tables.overwrite("rebuild_report", _rebuild_report(compared)).rows,
             lambda: tables.append("flight_loads", loads),
             lambda: tables.delete("slot_staging", flag_rebuilt, ["slot_id"]),
         )
+        counts = _rebuild_report(rows, affected.where("is_replaced"))
+        report = tables.overwrite("rebuild_report", counts).rows
         _recover_feed_marks(tables)
     return Rebuild(rows, voyages, report)
 

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flightfold.functions.sql import named
+from flightfold.storage.scratch import Saved, materialize
 
 # At this load about one unseen value in 3,500 passes for a seen one.
 VALUES_PER_WORD = 2
 _BITS_PER_VALUE = 8
 
+# A filter that is sent to every task grows no longer. It then lets more unseen values pass.
+_MOST_BROADCAST_WORDS = 2**20
+
 
 def _word(value: str) -> str:
     return f"pmod(xxhash64({value}), words)"
@@ -49,3 +53,18 @@ def might_contain(
         .groupBy(column)
         .agg(*named(maybe="bool_or((bits & mask) <=> mask)"))
     )
+
+
+def screened(rows: DataFrame, column: str, seen: Saved) -> DataFrame:
+    """Add ``maybe``, which is false only if ``seen`` lacks the row's value. Null is a value.
+
+    The rows are never shuffled, however many values were seen.
+    """
+    words = min(seen.count // VALUES_PER_WORD + 1, _MOST_BROADCAST_WORDS)
+    bits = materialize(build_filter(seen.rows, column, words).drop("words"))
+    return (
+        rows.selectExpr("*", f"{words}L AS words")
+        .select("*", *named(word=_word(column), mask=_mask(column)))
+        .join(bits.hint("broadcast"), "word", "left")
+        .selectExpr(*rows.columns, "(bits & mask) <=> mask AS maybe")
+    )

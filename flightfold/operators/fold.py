@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from flightfold.functions.sql import named, union_all
+from flightfold.operators.grouping import summarise_by
 
 POSITION = "_position"
 POSITIONS = "value_positions"
@@ -46,18 +47,30 @@ def last_non_null(value: str, where: str | None = None) -> str:
     return f"{_winner(value, where=where)}.value"
 
 
-def fold(
+def plain_fold(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Iterable[str],
     **aggregates: str,
 ) -> DataFrame:
-    """One row per key with the folded ``columns`` and further aggregates; works on streams too."""
+    """``fold`` as a bare aggregation, for the first of several steps in ``summarise_by``."""
     folded = {column: last_non_null(column) for column in columns}
     return positioned(rows, order).groupBy(*keys).agg(*named(**folded, **aggregates))
 
 
+def fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Iterable[str],
+    **aggregates: str,
+) -> DataFrame:
+    """One row per key with the folded ``columns`` and further aggregates; works on streams too."""
+    names = list(columns)
+    return summarise_by(rows, keys, lambda part: plain_fold(part, keys, order, names, **aggregates))
+
+
 def resumable_fold(
     rows: DataFrame,
     keys: Sequence[str],

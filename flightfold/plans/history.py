@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from flightfold import defaults
 from flightfold.functions.sql import literal, named, records
 from flightfold.functions.times import utc_text
-from flightfold.operators.fold import POSITION, positioned
+from flightfold.operators.fold import POSITION, plain_fold, positioned
+from flightfold.operators.grouping import summarise_by
 from flightfold.operators.ordered import Ordered, after, before
 from flightfold.plans.voyages import (
     LOG_ORDER,
@@ -141,11 +142,15 @@ def states_around(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     A state is a struct of the fields and the number of ``log_rows``, or null if there are none.
     """
     sides = "array_compact(array(IF(in_old, 'old', NULL), IF(in_new, 'new', NULL)))"
-    dealt = rows.selectExpr("*", f"explode({sides}) AS side")
     state = f"struct(log_rows, {', '.join(fields)})"
     both = {side: f"first({state}) FILTER (WHERE side = '{side}')" for side in ("old", "new")}
-    states = fold_voyages(dealt, fields, per=["side"], log_rows="count(1)")
-    return states.groupBy("voyageid").agg(*named(**both))
+
+    def fold_sides(part: DataFrame) -> DataFrame:
+        dealt = part.selectExpr("*", f"explode({sides}) AS side")
+        states = plain_fold(dealt, ["voyageid", "side"], LOG_ORDER, fields, log_rows="count(1)")
+        return states.groupBy("voyageid").agg(*named(**both))
+
+    return summarise_by(keyed(rows), ["voyageid"], fold_sides)
 
 
 def fields_where(condition: str, fields: Iterable[str]) -> str:
