@@ -178,3 +178,38 @@ def test_each_daily_cycle_exports_the_voyages_of_what_landed_since(warehouse_of,
     land(messages, "1_2024_04_06_08_00_00.xml", message("5", "06T08"))
     assert cycle(8) == ["0002", "0004"]
     assert cycle(9) == []
+
+
+@pytest.mark.parametrize("is_mounted, expected_scans", [(False, []), (True, [15, 15, 10])])
+def test_a_large_backlog_is_stored_at_once_and_planned_file_by_file_only_where_it_must_be(
+    spark, tmp_path, mounted, monkeypatch, is_mounted, expected_scans
+):
+    def counted(session, source, locations):
+        scans.append(len(locations))
+        return real_files.scan_files(session, source, locations)
+
+    monkeypatch.setattr(file_store, "_FILES_PER_SCAN", 15)
+    monkeypatch.setattr(file_store, "scan_files", counted)
+    monkeypatch.setattr(real_files, "_PAGE_BYTES", 5)
+    starts, scans = ("10:30 ", "_", ".", "é {a,b}* 1+%20", *map(str, range(35))), []
+    texts = {f"{start}SLOTROLL3_20240408.CSV": start for start in starts}
+    for name, text in texts.items():
+        land(tmp_path / "landing [1]", name, text)
+    # Deliberately not UTF-8.
+    land(tmp_path / "landing [1]", "SLOTROLL3_20240407.CSV", "a\udcffb")
+    texts["SLOTROLL3_20240407.CSV"] = "a\ufffdb"
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    folder = f"{mounted if is_mounted else tmp_path}/landing [1]"
+    assert intake.receive_deliveries(warehouse, folder, SLOT, NOW) == 40
+    assert scans == expected_scans and len(warehouse.snapshot().folders("stored_files")) == 1
+    assert dict(values(warehouse.read("stored_files").dropna(), "file_name", "file_text")) == texts
+
+
+def test_a_file_of_a_large_backlog_that_is_rewritten_meanwhile_fails_the_look(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "tables")), tmp_path / "landing"
+    for number in range(40):
+        land(folder, f"{number}SLOTROLL3_20240408.CSV", "the first delivery")
+    with real_files.listed_folder(spark, str(folder)) as listing, pytest.raises(FileChanged):
+        land(folder, "7SLOTROLL3_20240408.CSV", "the corr", marker=None)
+        intake.look(warehouse, listing, SLOT, NOW)
+    assert not warehouse.snapshot().has("stored_files")
