@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.feeds import STATUS
 from flightfold.functions.sql import literal, named, records, union_all
+from flightfold.operators.grouping import summarise_by
 from flightfold.operators.joins import broadcast_if_small, lookup, splittable_join
 from flightfold.plans.voyages import LOG_ORDER, keyed
 from flightfold.schemas import VOYAGE_FACTS
@@ -23,7 +24,10 @@ _SLOT = "struct(airport, arrdep, operator_code, flightnumber, last_next_iata, sl
 
 
 def _fields_by_source(log: DataFrame) -> DataFrame:
-    """One row per log row that supplies part of its voyage's state, with those ``fields``.
+    """One row per log row that supplies part of its voyage's state.
+
+    ``supplied`` has a bit for each such field, and ``overriding`` one for each field of the voyage
+    in which the other feeds disagree. A voyage's fields stay in one row until they are reported.
 
     Each feed first puts forward its last claim to every field. The latest claim wins, and the one
     before it is what the other feeds alone would have given.
@@ -35,25 +39,28 @@ def _fields_by_source(log: DataFrame) -> DataFrame:
     }
     listed = records(
         dict(
-            field_name=literal(name),
             source=f"{name}.source",
             value=f"string({'unix_micros' if kind == 'timestamp' else ''}({name}.value))",
         )
         for name, kind in _TRACED.items()
     )
-    overrides = "(get(claims, 1).value != claims[0].value) IS TRUE AS overrides_other_feed"
+    ranked = "transform(feeds[0], (field, i) -> sort_array(transform(feeds, it -> it[i]), false))"
+    sources = "array_distinct(array_compact(transform(ranked, claims -> claims[0].source)))"
+
+    def bits(condition: str) -> str:
+        flags = f"transform(ranked, (claims, i) -> IF({condition}, shiftleft(1L, i), 0L))"
+        return f"aggregate({flags}, 0L, (so_far, flag) -> so_far | flag)"
+
     return (
-        keyed(log)
-        .groupBy("voyageid", "feed")
+        log.groupBy("voyageid", "feed")
         .agg(*named(**claims))
-        .repartition("voyageid")
-        .selectExpr("voyageid", f"inline({listed})")
-        .where("source IS NOT NULL")
-        .groupBy("voyageid", "field_name")
-        .agg(*named(claims="sort_array(collect_list(struct(source, value)), false)"))
-        .groupBy("voyageid", *named(source="claims[0].source"))
-        .agg(*named(fields=f"collect_list(struct(field_name, {overrides}))"))
-        .select("voyageid", "source.*", "fields")
+        .groupBy("voyageid")
+        .agg(*named(feeds=f"collect_list({listed})"))
+        .selectExpr("voyageid", f"{ranked} AS ranked")
+        .select("*", *named(overriding=bits("get(claims, 1).value != claims[0].value")))
+        .selectExpr("*", f"explode({sources}) AS source")
+        .select("*", *named(supplied=bits("claims[0].source <=> source")))
+        .select("voyageid", "source.*", "supplied", "overriding")
     )
 
 
@@ -63,17 +70,20 @@ def value_lineage(log: DataFrame, lines: DataFrame, flights: DataFrame) -> DataF
     ``raw_kept`` says whether that row's slot line or status flight is still stored, and
     ``overrides_other_feed`` whether the other feeds alone would have given another value.
     """
-    sources = lookup(_fields_by_source(log), lines.select("slot_id", "file_name"), ["slot_id"])
+    suppliers = summarise_by(keyed(log), ["voyageid"], _fields_by_source)
+    sources = lookup(suppliers, lines.select("slot_id", "file_name"), ["slot_id"])
+    names = ", ".join(map(literal, _TRACED))
     return (
         lookup(sources, flights.selectExpr("flight_id", "true AS has_flight"), ["flight_id"])
-        .selectExpr("*", "inline(fields)")
+        .selectExpr("*", f"posexplode(array({names})) AS (field, field_name)")
+        .where("bit_get(supplied, field) = 1")
         .selectExpr(
             "voyageid",
             "field_name",
             *_SOURCE,
             "file_name AS slot_file",
             "file_name IS NOT NULL OR has_flight IS TRUE AS raw_kept",
-            "overrides_other_feed",
+            "bit_get(overriding, field) = 1 AS overrides_other_feed",
         )
     )
 
