@@ -1,15 +1,42 @@
 """Tables derived from the schedule log: the current state of each voyage, and its history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.operators.fold import POSITIONS, resumable_fold
 from flightfold.plans.history import plan_versions
 from flightfold.plans.voyages import LOG_ORDER, STATE_COLUMNS, keyed, rows_of_voyages
+from flightfold.session import concurrently
+from flightfold.storage.scratch import Saved, materialize
+from flightfold.storage.tables import Transaction
 from flightfold.storage.warehouse import Warehouse, trial_warehouse
 
 STATE_TABLE = "voyage_state"
 
 
+def merge_states(
+    tables: Transaction, name: str, batch: DataFrame, columns: Sequence[str], **aggregates: str
+) -> Saved:
+    """Fold log rows into a table of resumable states, and return those of the batch's voyages.
+
+    A folder that holds one of these voyages is written anew in any case. All its states therefore
+    pass through the fold, which spares two joins of the wide rows with the batch's keys.
+    """
+    rows, how = keyed(batch), (["voyageid"], LOG_ORDER, columns)
+    if not (folders := tables.folders_holding(name, rows.select("voyageid"))):
+        return tables.append(name, resumable_fold(rows, *how, **aggregates))
+    new, known = rows.selectExpr("*", "true AS touched"), tables.read_folders(name, folders)
+    merged = materialize(resumable_fold(new, *how, known, touched="bool_or(touched)", **aggregates))
+    touched, others = (merged.where(it).drop("touched") for it in ("touched", "touched IS NULL"))
+    states, _ = concurrently(
+        tables.spark,
+        lambda: tables.append(name, touched),
+        lambda: tables.overwrite_folders(name, folders, others),
+    )
+    return states
+
+
 def upsert_states(warehouse: Warehouse, batch: DataFrame) -> int:
     """Merge log rows into the stored state table, field by field; return the voyages touched.
 

@@ -77,20 +77,31 @@ def resumable_fold(
     order: Sequence[str],
     columns: Sequence[str],
     earlier: DataFrame | None = None,
+    **aggregates: str,
 ) -> DataFrame:
     """``fold`` that also keeps each value's position, so that more rows can be folded in later.
 
-    With an ``earlier`` result, this gives what one fold of its rows and these would.
+    With an ``earlier`` result, this gives what one fold of its rows and these would. A further
+    aggregate must therefore read the column that it writes, as ``n="sum(n)"`` does.
+
+    Most values share the latest position, so it is kept once, at the end, and theirs are null.
     """
-    contenders = positioned(rows, order)
-    winners = {column: _winner(column) for column in columns}
-    if earlier is not None:
-        contenders = union_all([contenders, earlier])
-        winners = {
-            column: _winner(column, f"coalesce({POSITION}, {POSITIONS}[{index}])")
-            for index, column in enumerate(columns)
-        }
+    contenders = rows if earlier is None else union_all([rows, earlier])
+
+    def position(index: int) -> str:
+        kept = f"coalesce({POSITIONS}[{index}], get({POSITIONS}, {len(columns)}))"
+        return POSITION if earlier is None else f"IF({POSITIONS} IS NULL, {POSITION}, {kept})"
+
+    def contest(part: DataFrame) -> DataFrame:
+        winners = {column: _winner(column, position(index)) for index, column in enumerate(columns)}
+        return positioned(part, order).groupBy(*keys).agg(*named(**winners, **aggregates))
+
     values = (f"{column}.value AS {column}" for column in columns)
     positions = ", ".join(f"{column}.position" for column in columns)
-    folded = contenders.groupBy(*keys).agg(*named(**winners))
-    return folded.selectExpr(*keys, *values, f"array({positions}) AS {POSITIONS}")
+    older = f"transform({POSITIONS}, it -> IF(it = _latest, NULL, it))"
+    return (
+        summarise_by(contenders, keys, contest)
+        .selectExpr(*keys, *values, *aggregates, f"array({positions}) AS {POSITIONS}")
+        .selectExpr("*", f"array_max({POSITIONS}) AS _latest")
+        .selectExpr(*keys, *columns, *aggregates, f"concat({older}, array(_latest)) AS {POSITIONS}")
+    )

@@ -1,27 +1,48 @@
-"""Voyage states kept up to date from a stream of log rows, and their continuous export."""
+"""Voyage states kept up to date from a stream of log rows, and their continuous export.
+
+The folds so far live in warehouse tables and commit with each batch's output. Spark's state store
+keeps the partitions of its first start, so its tasks would grow with every larger batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightfold.jobs.exports import trial_destination
-from flightfold.plans.voyages import as_export_rows, fold_voyages, with_exportable
+from flightfold.jobs.voyage_tables import merge_states
+from flightfold.operators.fold import POSITIONS
+from flightfold.plans.voyages import (
+    STATE_COLUMNS,
+    as_export_rows,
+    fold_voyages,
+    keyed,
+    with_exportable,
+)
 from flightfold.schemas import VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.csv_export import Destination, csv_lines, publish
 from flightfold.storage.tables import Transaction
 from flightfold.storage.warehouse import Warehouse
-from flightfold.streaming.runner import catch_up, start_stream, start_upserts
+from flightfold.streaming.runner import catch_up, start_stream
 
 LIVE_STATES = "live_voyage_state"
+LIVE_FOLDS = "live_voyage_folds"
 EXPORTED = "exported_voyages"
 
 
 def start_voyage_states(
     log: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every voyage's state, and its number of log rows, in ``live_voyage_state``."""
-    states = fold_voyages(log, log_rows="count(1)")
-    return start_upserts(LIVE_STATES, ["voyageid"], states, warehouse, interval)
+    """Keep every voyage's state, and its number of log rows, in ``live_voyage_state``.
+
+    ``live_voyage_folds`` also remembers where in log order each value came from.
+    """
+
+    def store(tables: Transaction, batch: DataFrame, _: int) -> None:
+        rows = batch.selectExpr("*", "1L AS log_rows")
+        states = merge_states(tables, LIVE_FOLDS, rows, STATE_COLUMNS, log_rows="sum(log_rows)")
+        tables.upsert(LIVE_STATES, states.rows.drop(POSITIONS), ["voyageid"])
+
+    return start_stream(LIVE_STATES, keyed(log), warehouse, store, interval)
 
 
 def start_change_export(
