@@ -10,13 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightfold.jobs.exports import trial_destination
 from flightfold.jobs.voyage_tables import merge_states
 from flightfold.operators.fold import POSITIONS
-from flightfold.plans.voyages import (
-    STATE_COLUMNS,
-    as_export_rows,
-    fold_voyages,
-    keyed,
-    with_exportable,
-)
+from flightfold.plans.voyages import STATE_COLUMNS, as_export_rows, keyed, with_exportable
 from flightfold.schemas import VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
 from flightfold.storage.csv_export import Destination, csv_lines, publish
@@ -27,6 +21,7 @@ from flightfold.streaming.runner import catch_up, start_stream
 LIVE_STATES = "live_voyage_state"
 LIVE_FOLDS = "live_voyage_folds"
 EXPORTED = "exported_voyages"
+EXPORT_FOLDS = "change_export_folds"
 
 
 def start_voyage_states(
@@ -52,17 +47,20 @@ def start_change_export(
 
     Exports are numbered by batch, and ``exported_voyages`` holds what a consumer has after
     applying them in name order. A batch that stops before its commit is exported again.
+    ``change_export_folds`` keeps the states of all voyages, exportable or not.
     """
     rows = with_exportable(log, CodeLists.read(warehouse.snapshot()))
-    states = fold_voyages(rows, VOYAGE_FACTS, exportable="bool_or(exportable)")
 
-    def store(tables: Transaction, changed: DataFrame, batch_id: int) -> None:
-        due = as_export_rows(changed.where("exportable"), "voyageid")
+    def store(tables: Transaction, batch: DataFrame, batch_id: int) -> None:
+        changed = merge_states(
+            tables, EXPORT_FOLDS, batch, list(VOYAGE_FACTS), exportable="bool_or(exportable)"
+        )
+        due = as_export_rows(changed.rows.where("exportable"), "voyageid")
         voyages = tables.upsert(EXPORTED, due, ["voyageid"])
         if voyages.count:
             publish(csv_lines(voyages.rows), f"schedule_changes_{batch_id:010d}", destination)
 
-    return start_stream("change_export", states, warehouse, store, interval)
+    return start_stream("change_export", keyed(rows), warehouse, store, interval)
 
 
 def stream_voyage_state(spark: SparkSession, location: str) -> DataFrame:

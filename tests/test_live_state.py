@@ -11,7 +11,7 @@ from tests.compare import assert_same_table, duck
 from tests.plans import watching_plans
 
 
-@pytest.mark.parametrize("query", ["stream_voyage_state"])
+@pytest.mark.parametrize("query", ["stream_voyage_state", "stream_change_export"])
 def test_the_number_of_tasks_follows_the_size_of_the_batch(spark, odd, monkeypatch, query):
     [(size,)] = duck(odd).sql("SELECT count(voyageid) FROM schedule_log").fetchall()
     monkeypatch.setattr(grouping, "TASK_ROWS", size // 12)
