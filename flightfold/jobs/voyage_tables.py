@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.operators.fold import POSITIONS, resumable_fold
 from flightfold.plans.history import plan_versions
-from flightfold.plans.voyages import LOG_ORDER, STATE_COLUMNS, keyed, rows_of_voyages
+from flightfold.plans.voyages import LOG_ORDER, STATE_COLUMNS, keyed
 from flightfold.session import concurrently
 from flightfold.storage.scratch import Saved, materialize
 from flightfold.storage.tables import Transaction
@@ -41,15 +41,10 @@ def upsert_states(warehouse: Warehouse, batch: DataFrame) -> int:
     """Merge log rows into the stored state table, field by field; return the voyages touched.
 
     The table remembers where in log order each value came from, so batches may come late, out of
-    order or twice. Only the voyages in the batch are folded, and only their dates are written.
+    order or twice. Only the dates of the batch's voyages are read and written.
     """
     with warehouse.transaction(STATE_TABLE) as tables:
-        known = None
-        if tables.has(STATE_TABLE):
-            touched = keyed(batch).select("voyageid").distinct()
-            known = rows_of_voyages(tables, touched, STATE_TABLE)
-        states = resumable_fold(keyed(batch), ["voyageid"], LOG_ORDER, STATE_COLUMNS, known)
-        return tables.upsert(STATE_TABLE, states, ["voyageid"]).count
+        return merge_states(tables, STATE_TABLE, batch, STATE_COLUMNS).count
 
 
 def stored_states(warehouse: Warehouse) -> DataFrame:
