@@ -44,28 +44,33 @@ def consumer_holdings(sent: DataFrame) -> DataFrame:
 
 
 def compare_holdings(voyages: DataFrame, held: DataFrame) -> DataFrame:
-    """Whether each voyage is ``missing``, ``stale`` or ``current`` at the consumer.
+    """Each GUID of either side, with the copy ``held`` and the fields in which it is ``differing``.
 
     An export writes null and empty text alike, so the two are equal here.
     """
-    copies = held.selectExpr("voyage_guid", "struct(*) AS held")
+    copy = f"struct({', '.join(held.drop('voyage_guid').columns)}) AS held"
     texts = {name: f"nullif({name}, '')" for name, kind in VOYAGE_FACTS.items() if kind == "string"}
     differing = fields_where("NOT ({field} <=> held.{field})", VOYAGE_FACTS)
     return (
         voyages.withColumns(dict(zip(texts, named(**texts))))
-        .join(copies, "voyage_guid", "left")
+        .join(held.selectExpr("voyage_guid", copy), "voyage_guid", "full")
         .selectExpr("*", f"IF(held IS NULL, NULL, {differing}) AS differing")
-        .select(
-            "voyageid",
-            "voyage_guid",
-            *named(
-                times_sent="coalesce(held.times_sent, 0)",
-                export_date=utc_date("held.sent_at"),
-                finding="IF(held IS NULL, 'missing', IF(differing = '', 'current', 'stale'))",
-                stale_fields="coalesce(differing, '')",
-                resend_date=f"IF(differing = '', NULL, {utc_date('lastupdated')})",
-            ),
-        )
+        .select("voyageid", "voyage_guid", "exportable", "lastupdated", "held", "differing")
+    )
+
+
+def _findings(compared: DataFrame) -> DataFrame:
+    """Whether each exportable voyage is ``missing``, ``stale`` or ``current`` at the consumer."""
+    return compared.where("exportable").select(
+        "voyageid",
+        "voyage_guid",
+        *named(
+            times_sent="coalesce(held.times_sent, 0)",
+            export_date=utc_date("held.sent_at"),
+            finding="IF(differing IS NULL, 'missing', IF(differing = '', 'current', 'stale'))",
+            stale_fields="coalesce(differing, '')",
+            resend_date=f"IF(differing = '', NULL, {utc_date('lastupdated')})",
+        ),
     )
 
 
@@ -96,19 +101,19 @@ def reconcile_archive(warehouse: Warehouse, archive: str) -> Reconciliation:
         triggered = broadcast_if_small(exports.rows.where("sent_at IS NOT NULL"))
         rows = with_exportable(tables.read("schedule_log"), CodeLists.read(tables))
         states = fold_voyages(rows, VOYAGE_FACTS, exportable="bool_or(exportable)")
-        sent, voyages = concurrently(
-            spark,
-            lambda: materialize(splittable_join(lines, triggered, ["export_name"])),
-            lambda: materialize(as_export_rows(states, "voyageid", "exportable")),
-        )
-        readable = sent.where("unreadable IS NULL")
-        held = tables.overwrite("consumer_voyages", consumer_holdings(readable)).rows
-        listed = _problems(exports.rows, sent, held.join(voyages, "voyage_guid", "left_anti"))
-        judged = compare_holdings(voyages.where("exportable"), held)
-        findings, problems = concurrently(
+        voyages = as_export_rows(states, "voyageid", "exportable")
+        sent = materialize(splittable_join(lines, triggered, ["export_name"]))
+        # The holdings are compared where they were grouped, and all three tables follow from that.
+        holdings = consumer_holdings(sent.where("unreadable IS NULL"))
+        compared = materialize(compare_holdings(voyages, holdings))
+        held = compared.where("held IS NOT NULL").select("voyageid", "voyage_guid", "held.*")
+        listed = _problems(exports.rows, sent, held.where("voyageid IS NULL"))
+        judged = _findings(compared)
+        findings, problems, _ = concurrently(
             spark,
             lambda: tables.overwrite("archive_findings", judged, dates="collect_set(resend_date)"),
             lambda: tables.overwrite("archive_problems", listed),
+            lambda: tables.overwrite("consumer_voyages", held.drop("voyageid")),
         )
         tables.overwrite("dates_to_resend", findings.rows.select("resend_date").dropna().distinct())
     dates = sorted(findings.totals["dates"])
