@@ -20,14 +20,21 @@ from flightfold.jobs.intake import receive_deliveries
 from flightfold.operators.fold import fold
 from flightfold.operators.joins import lookup
 from flightfold.plans.marks import EXPORT_WRITER
+from flightfold.plans.schedule import IS_SCHEDULED_SLOT
 from flightfold.plans.update_index import index_folders
-from flightfold.plans.voyages import as_export_rows, keyed, rows_of_voyages, with_exportable
+from flightfold.plans.voyages import (
+    LOG_ORDER,
+    as_export_rows,
+    keyed,
+    rows_of_voyages,
+    with_exportable,
+)
 from flightfold.schemas import TABLES, VOYAGE_FACTS
 from flightfold.sources.codes import CodeLists
 from flightfold.sources.file_store import FileChanged
 from flightfold.storage.csv_export import Destination, csv_lines, publish
 from flightfold.storage.layouts import LAYOUTS
-from flightfold.storage.scratch import materialize
+from flightfold.storage.scratch import materialize, stash
 from flightfold.storage.tables import Snapshot, Transaction
 from flightfold.storage.warehouse import Warehouse, WriteConflict, trial_warehouse
 from flightfold.streaming.ingest import SOURCES, start_slot_ingest, start_status_ingest
@@ -73,7 +80,7 @@ def start_scheduling(
     names = ("slot_rows", "status_flights", "slot_staging")
     lines, flights, staged = stream_tables(warehouse, "scheduling", *names, batch_bytes=batch_bytes)
     # Staged rows only wake the stream: they are taken from the table, which is emptied with it.
-    arrivals = union_all([lines, flights, staged.select("voyageid")])
+    arrivals = union_all([lines.where(IS_SCHEDULED_SLOT), flights, staged.select("voyageid")])
 
     def store(tables: Transaction, batch: DataFrame, _: int) -> None:
         schedule_at_once(
@@ -98,11 +105,19 @@ def _due_voyages(tables: Snapshot) -> DataFrame:
 
 
 def _states_by_name(tables: Snapshot, voyages: DataFrame) -> DataFrame:
+    """The log is searched once, and only rows with ids of streamed files look up their file."""
     source_id = f"IF(feed = '{SLOT.code}', slot_id, flight_id) AS source_id"
-    logged = rows_of_voyages(tables, voyages).selectExpr("*", source_id)
-    streamed = logged.where(one_of(LAYOUTS[SOURCES].partition, tables.partitions(SOURCES)))
-    [(ranges,)] = streamed.selectExpr(LAYOUTS[SOURCES].partitions).collect()
-    ranked = lookup(logged, tables.read(SOURCES, ranges), ["feed", "source_id"]).selectExpr(
+    id_range = f"{LAYOUTS[SOURCES].partition} AS id_range"
+    has_known_ranges = not tables.folders(SOURCES, partitions=())
+    is_streamed = one_of("id_range", tables.partitions(SOURCES)) if has_known_ranges else "true"
+    needed = dict.fromkeys(["voyageid", *LOG_ORDER, *VOYAGE_FACTS])
+    logged = stash(
+        rows_of_voyages(tables, voyages).selectExpr(*needed, source_id).selectExpr("*", id_range),
+        ranges=f"collect_set(IF({is_streamed}, id_range, NULL))",
+    )
+    sources = tables.read(SOURCES, logged.totals["ranges"])
+    streamed = lookup(logged.rows.where(is_streamed), sources, ["feed", "source_id"])
+    ranked = union_all([streamed, logged.rows.where(f"NOT ({is_streamed})")]).selectExpr(
         "*",
         f"IF(feed = '{SLOT.code}', file_order, NULL) AS slot_file",
         f"IF(feed = '{STATUS.code}', file_order, NULL) AS flight_file",
